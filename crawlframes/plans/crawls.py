@@ -1,56 +1,36 @@
 """Jobs that crawl: one request, a table of requests, or a whole list of start URLs at once."""
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframes.defaults import KEYWORD
-from crawlframes.operators import frontier, requests, snapshot, text_logs
-from crawlframes.operators.crawl import Crawl, CrawlRules, SettingsChanged
+from crawlframes.operators import frontier, snapshot, text_logs
+from crawlframes.operators.crawl import Crawl, CrawlRules
+from crawlframes.operators.crawl_requests import (
+    DEFAULT_MAX_DEPTH,
+    DEFAULT_MAX_URLS,
+    check_requests,
+    run_requests,
+    single_request,
+    summarize_requests,
+    wide_seeds,
+)
 from crawlframes.operators.pages import FAIL_PAGE
 from crawlframes.operators.runs import count_by_depth
-from crawlframes.operators.web import LiveWeb, StoredWeb, Web
-from crawlframes.session import run_together
+from crawlframes.operators.web import LiveWeb, StoredWeb
 from crawlframes.sources.exports import write_text_logs
-from crawlframes.sources.folders import Folder, latest_run_folder, new_run_folder
+from crawlframes.sources.folders import Folder
 from crawlframes.sources.http import HttpClient
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.stored_table import StoredTable
-from crawlframes.sources.tables import SCHEMAS, read_for_parsing, read_table
+from crawlframes.sources.tables import read_for_parsing, read_table
 
 VISIT = ["url", "depth", "status", "keyword_found", "links_found"]
 
 
-def run_requests(checked: DataFrame, web: Web, output_dir: str | None, rules: CrawlRules = CrawlRules()) -> Crawl:
-    """Crawl a table of checked requests into a folder named by the start time, with the rejected ones set aside.
-
-    If the newest folder in ``output_dir`` holds an interrupted crawl of the same requests, that one is continued.
-    """
-    spark = checked.sparkSession
-    output_dir = output_folder(spark, output_dir)
-    seeds = requests.request_seeds(checked)
-    settings = {"web": type(web).__name__, "on_bad_link": web.on_bad_link}
-    crawl = _interrupted(output_dir, seeds, rules, settings) or Crawl(
-        spark, new_run_folder(spark, output_dir), rules, **settings
-    )
-    rejected = StoredTable(spark, f"{crawl.folder}/rejected_requests")
-    run_together(spark, lambda: crawl.start(seeds), lambda: rejected.replace(checked.where("rejected IS NOT NULL")))
-    crawl.run(web)
-    return crawl
-
-
-def _interrupted(output_dir: str, seeds: DataFrame, rules: CrawlRules, settings: dict) -> Crawl | None:
-    folder = latest_run_folder(seeds.sparkSession, output_dir)
-    try:
-        crawl = folder and Crawl(seeds.sparkSession, folder, rules, **settings)
-    except SettingsChanged:
-        return None
-    return crawl if crawl and crawl.pending and crawl.began_with(seeds) else None
-
-
 def _checked_requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    return requests.check_requests(read_table(spark, input_dir, "crawl_requests"))
+    return check_requests(read_table(spark, input_dir, "crawl_requests"))
 
 
 def _stored_web(spark: SparkSession, input_dir: str, on_bad_link: str = FAIL_PAGE) -> StoredWeb:
@@ -67,8 +47,8 @@ def keyword_crawl(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, on_bad_link: str = FAIL_PAGE
 ) -> DataFrame:
     """Run every request in ``crawl_requests`` over the stored web; one row per request and visited URL."""
-    crawl = run_requests(_checked_requests(spark, input_dir), _stored_web(spark, input_dir, on_bad_link), output_dir)
-    return crawl.visits().select("request_id", *VISIT)
+    checked, web = _checked_requests(spark, input_dir), _stored_web(spark, input_dir, on_bad_link)
+    return run_requests(checked, web, output_dir).visits().select("request_id", *VISIT)
 
 
 def crawl_results(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +59,8 @@ def crawl_results(spark: SparkSession, input_dir: str, output_dir: str | None =
 def same_host_crawl(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every request without leaving the host of its start URL."""
     checked, web = _checked_requests(spark, input_dir), _stored_web(spark, input_dir)
-    return run_requests(checked, web, output_dir, CrawlRules(same_host=True)).visits().select("request_id", *VISIT)
+    crawl = run_requests(checked, web, output_dir, CrawlRules(same_host=True))
+    return crawl.visits().select("request_id", *VISIT)
 
 
 def crawl_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +69,7 @@ def crawl_summary(spark: SparkSession, input_dir: str, output_dir: str | None =
     crawl = run_requests(checked, _stored_web(spark, input_dir), output_dir)
     Folder(spark, crawl.folder).write_json("timing.json", {"depths": crawl.depths_done, "seconds": crawl.seconds})
     logging.getLogger(__name__).info("Crawled %d depths in %.2f s", crawl.depths_done, crawl.seconds)
-    return requests.summarize_requests(checked, crawl.visits())
+    return summarize_requests(checked, crawl.visits())
 
 
 def crawl_log_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,8 +94,8 @@ def single_crawl(
     keyword: str,
     output_dir: str | None = None,
     *,
-    max_depth: int = requests.DEFAULT_MAX_DEPTH,
-    max_urls: int = requests.DEFAULT_MAX_URLS,
+    max_depth: int = DEFAULT_MAX_DEPTH,
+    max_urls: int = DEFAULT_MAX_URLS,
     async_mode: bool = False,
     on_bad_link: str = FAIL_PAGE,
     input_dir: str | None = None,
@@ -122,17 +103,14 @@ def single_crawl(
 ) -> DataFrame:
     """Crawl from one URL, over HTTP or over the responses in ``input_dir``, and write the visits and the text log."""
     cores = client.tasks or spark.sparkContext.defaultParallelism
-    request = (1, start_url, keyword, max_depth, max_urls, cores, async_mode, datetime.now(UTC))
-    checked = requests.check_requests(spark.createDataFrame([request], SCHEMAS["crawl_requests"]))
-    if reason := checked.first().rejected:
-        raise ValueError(f"The request was rejected: {reason}")
+    checked = single_request(spark, start_url, keyword, max_depth, max_urls, async_mode, cores)
     web = _stored_web(spark, input_dir, on_bad_link) if input_dir else LiveWeb(client, on_bad_link)
     crawl = run_requests(checked, web, output_dir)
     _write_logs(checked, crawl)
     return crawl.visits().select(*VISIT)
 
 
-def open_wide_crawl(
+def _open_wide_crawl(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None,
@@ -143,7 +121,7 @@ def open_wide_crawl(
     """The crawl saved in ``output_dir``, or a new one from ``start_urls``. Another keyword or mode is refused."""
     crawl = Crawl(spark, output_folder(spark, output_dir), rules, keyword=keyword, async_mode=async_mode)
     if not crawl.started:
-        crawl.start(requests.wide_seeds(read_table(spark, input_dir, "start_urls"), keyword, async_mode))
+        crawl.start(wide_seeds(read_table(spark, input_dir, "start_urls"), keyword, async_mode))
     return crawl
 
 
@@ -157,7 +135,7 @@ def resume_crawl(
     async_mode: bool = False,
 ) -> DataFrame:
     """Take the wide crawl in ``output_dir`` on to ``max_depth``; every visit shows the attempt that finished it."""
-    crawl = open_wide_crawl(spark, input_dir, output_dir, keyword, async_mode)
+    crawl = _open_wide_crawl(spark, input_dir, output_dir, keyword, async_mode)
     crawl.run(_stored_web(spark, input_dir), max_depth)
     visits = crawl.visits()
     StoredTable(spark, f"{crawl.folder}/depth_counts").replace(count_by_depth(visits), f"{crawl.depths_done} depths")
@@ -189,7 +167,7 @@ def focused_crawl(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keyword: str = KEYWORD
 ) -> DataFrame:
     """Follow a topic as far as it goes: beyond the start pages, only pages with the keyword are expanded."""
-    crawl = open_wide_crawl(spark, input_dir, output_dir, keyword, rules=CrawlRules(focused=True))
+    crawl = _open_wide_crawl(spark, input_dir, output_dir, keyword, rules=CrawlRules(focused=True))
     crawl.run(_stored_web(spark, input_dir))
     return crawl.visits().select(*VISIT)
 
@@ -198,7 +176,7 @@ def keyword_hit_paths(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keyword: str = KEYWORD, max_depth: int = 5
 ) -> DataFrame:
     """For every hit of a wide crawl, the shortest chain of links that leads to it from a start URL."""
-    crawl = open_wide_crawl(spark, input_dir, output_dir, keyword, rules=CrawlRules(keep_trails=True))
+    crawl = _open_wide_crawl(spark, input_dir, output_dir, keyword, rules=CrawlRules(keep_trails=True))
     crawl.run(_stored_web(spark, input_dir), max_depth)
     hits = crawl.visits().where(f"keyword_found AND depth < {max_depth:d}")
     return hits.selectExpr("url", "depth", "trail[0] AS start_url", "trail")
