@@ -9,7 +9,7 @@ from crawlframes.plans import crawls, links, logs, measurements, pages, predicti
 from crawlframes.session import build_session
 from crawlframes.sources.folders import new_run_folder
 from crawlframes.sources.http import HttpClient
-from crawlframes.sources.scratch import materialize
+from crawlframes.sources.scratch import save_table
 from crawlframes.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(spark, **options)
     else:
         del options["output_dir"]
-        result = materialize(job(spark, **options), f"{new_run_folder(spark, output_dir)}/{job.__name__}")
+        result = save_table(job(spark, **options), f"{new_run_folder(spark, output_dir)}/{job.__name__}")
     result.show(truncate=80)
     log.info("Results are in %s", output_dir)
 

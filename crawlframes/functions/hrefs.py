@@ -25,8 +25,8 @@ def resolve_hrefs(base: str | None, hrefs: list[str]) -> list[str]:
     directory = base_path[: base_path.rfind("/") + 1] if base_path or base_authority is None else "/"
 
     def resolve(href: str) -> str:
-        if href.startswith(("https://", "http://")):
-            return href
+        if href[:1] == "/" and "//" not in href and "/." not in href and href.isprintable():
+            return origin + href
         scheme, authority, path, query = _split(href)
         if scheme and scheme.lower() != base_scheme:
             return href
@@ -40,7 +40,7 @@ def resolve_hrefs(base: str | None, hrefs: list[str]) -> list[str]:
             target = origin + _without_dot_segments(re.sub("//+", "/", directory + path))
         return f"{target}?{query}" if query else target
 
-    return [resolve(href) for href in hrefs]
+    return [href if href.startswith(("https://", "http://")) else resolve(href) for href in hrefs]
 
 
 def _split(url: str) -> tuple:

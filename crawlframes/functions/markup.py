@@ -10,70 +10,63 @@ from html.entities import html5
 
 _BLANKS = " \t\n\f\r"
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTE_NAME = r"[^\s/>][^\s/>=]*+"
-_ATTRIBUTES = rf"""(?:[\s/]*+{_ATTRIBUTE_NAME}(?:\s*+=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))?)*+"""
-_TAG_END = r"[\s/]*+>?"
-_TAG_REST = f"(?:>|{_ATTRIBUTES}{_TAG_END})"
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))?"""
+# The character before the value tells its form: double quotes, single quotes, no value at all, or no quotes.
+_HREF = r"""href(?![^\s/>=])(?:\s*+=\s*+["']?)?(?P<href>(?<=")[^"]*+|(?<=')[^']*+|(?<=f)|[^\s>]*+)["']?"""
+_TAG_REST = rf"(?:>|(?:[\s/]*+{_ATTRIBUTE})*+[\s/]*+>?)"
 # Within a script's '<!-- ... -->', a nested script element doesn't end the outer one.
 _NESTED_SCRIPT = rf"<script{_NAME_END}.*?(?:</script{_NAME_END}|(?=-->)|\Z)"
 _SCRIPT_COMMENT = rf"<!(?=--)(?:{_NESTED_SCRIPT}|(?!-->|</script{_NAME_END}).)*+"
+# Frequent tags without effect. Taking them along with the markup before them halves the number of pieces.
+_IDLE_TAGS = r"(?:<(?:/a|/?(?:li|ul|p|div|span|td|tr))>)*+"
 _MARKUP = re.compile(
     rf"""<(?:
-        a{_NAME_END} (?P<anchor>{_ATTRIBUTES}) {_TAG_END}
-      | (?P<literal>title|textarea){_NAME_END} {_TAG_REST} (?P<content>.*?) (?=</(?P=literal){_NAME_END}|\Z)
-      | (?P<container>/?(?:pre|template)){_NAME_END} {_TAG_REST}
+        a{_NAME_END} (?:[\s/]*+(?:{_HREF}|{_ATTRIBUTE}))* [\s/]*+>?
+      | (?P<element>/?(?:pre|template)|(?P<literal>title|textarea)){_NAME_END} {_TAG_REST}
+        (?(literal) (?P<content>.*?) (?=</(?P=literal){_NAME_END}|\Z))
       | script{_NAME_END} {_TAG_REST} (?:[^<]++|{_SCRIPT_COMMENT}|<(?!/script{_NAME_END}))*+
       | style{_NAME_END} {_TAG_REST} (?:[^<]++|<(?!/style{_NAME_END}))*+
       | /?[a-z][^\s/>]*+ {_TAG_REST}
       | !-- (?:-?>|.*?(?:--!?>|\Z))
       | [!?/] [^>]*+ >?
-    )""",
+    ){_IDLE_TAGS}""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(rf"""({_ATTRIBUTE_NAME})(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""", re.ASCII)
 _CHARACTER_REFERENCE = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
 
 
 def read_page(html: str) -> tuple[str, list[str]]:
     """The text that a keyword is searched in, and the ``href`` of every ``a`` element in page order."""
     pieces = _MARKUP.split(html)
-    stretches, anchors, literals, contents, containers = (pieces[start::5] for start in range(5))
-    text = [_character_data(stretches[0], False)]
-    open_elements = {"pre": 0, "template": 0}
-    for literal, content, container, stretch in zip(literals, contents, containers, stretches[1:]):
-        if container:
-            name = container.lower().lstrip("/")
-            open_elements[name] = max(0, open_elements[name] + (-1 if container[0] == "/" else 1))
-        if content and not open_elements["template"]:
-            text.append(_character_data(content, open_elements["pre"] > 0 or literal.lower() == "textarea"))
-        if stretch and not open_elements["template"]:
-            text.append(_character_data(stretch, open_elements["pre"] > 0))
-    hrefs = (_href(attributes) for attributes in anchors if attributes)
-    return "".join(text), [href for href in hrefs if href is not None]
+    stretches, elements, contents = pieces[0::5], pieces[2::5], pieces[4::5]
+    changes = [place for place, element in enumerate(elements) if element] + [len(elements)]
+    text = [_character_data(stretches[: changes[0] + 1], keep_blanks=False)]
+    depth = {"pre": 0, "template": 0}
+    for place, next_change in zip(changes, changes[1:]):
+        tag = elements[place].lower()
+        if (name := tag.lstrip("/")) in depth:
+            depth[name] = depth[name] + 1 if tag == name else max(0, depth[name] - 1)
+        if not depth["template"]:
+            text.append(_character_data([contents[place]], depth["pre"] > 0 or tag == "textarea"))
+            text.append(_character_data(stretches[place + 1 : next_change + 1], depth["pre"] > 0))
+    hrefs = [_decoded(href, in_attribute=True) if "&" in href else href for href in pieces[1::5] if href is not None]
+    return "".join(text), hrefs
 
 
-def _character_data(stretch: str, keep_blanks: bool) -> str:
-    if "&" in stretch:
-        stretch = _decode_references(stretch, in_attribute=False)
-    if keep_blanks or not stretch or stretch.strip(_BLANKS):
-        return stretch
-    return "\n" if "\n" in stretch else " "
+def _character_data(stretches: list[str | None], keep_blanks: bool) -> str:
+    """Join stretches of text. One that is all white space shrinks to a line feed or a space."""
+    texts = [_decoded(stretch, in_attribute=False) if "&" in stretch else stretch for stretch in stretches if stretch]
+    if not keep_blanks:
+        texts = [text if text.lstrip(_BLANKS) else "\n" if "\n" in text else " " for text in texts]
+    return "".join(texts)
 
 
-def _href(attributes: str) -> str | None:
-    for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes)):
-        if name.lower() == "href":
-            value = double_quoted or single_quoted or bare
-            return _decode_references(value, in_attribute=True) if "&" in value else value
-    return None
-
-
-def _decode_references(text: str, in_attribute: bool) -> str:
+def _decoded(text: str, in_attribute: bool) -> str:
     def decode(match: re.Match) -> str:
         decimal, hexadecimal, name = match.groups()
         if name:
             # An attribute takes only whole names, so that a query such as '?a=1&copy=2' stays intact.
-            return html5.get(name, match[0]) if in_attribute else unescape(match[0])
+            return html5.get(name) or (match[0] if in_attribute else unescape(match[0]))
         # Eight significant digits are already beyond the last code point.
         code = int(decimal[:8]) if decimal else int(hexadecimal[:8], 16)
         return unescape(f"&#{code};") or chr(code)

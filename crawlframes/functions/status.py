@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RATE_LIMITED = "429"
 NOT_STORED = "NotInSnapshot"
 NO_STATUS = "NoStatus"
 BAD_LINK = "ValueError"
+RATE_LIMITED = "429"
+
+# The SQL condition for a log entry that was refused by rate limiting.
+IS_LIMITED = f"status = '{RATE_LIMITED}'"
 
 
 def fetch_status(status_code: Column, error: Column) -> Column:
@@ -22,10 +25,6 @@ def classify_status(status: Column) -> Column:
     return F.when(is_ok(status), "OK").when(status.rlike(r"\A[0-9]{3}\z"), "FAIL").otherwise("ERR")
 
 
-def is_rate_limited(status: Column) -> Column:
-    return status == RATE_LIMITED
-
-
 def is_transient_failure(status: Column) -> Column:
     """Whether trying again may help: rate limiting, a server error, or no answer at all."""
-    return is_rate_limited(status) | ~status.rlike(r"\A[0-46-9][0-9]{2}\z")
+    return (status == RATE_LIMITED) | ~status.rlike(r"\A[0-46-9][0-9]{2}\z")

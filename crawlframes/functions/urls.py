@@ -36,6 +36,7 @@ _IDENTITY_PARTS = r"(?s)\A[^:]*:(?://([^/?#]*))?((?:[^?#]*/)?[^?#;]*)[^?#]*(\?[^
 _HOST = r"://(?:[^/?#@]*+@)*+((?:[^/?#:]++|:(?![0-9]++(?:[/?#]|\z)))*+)"
 # Groups: scheme, authority, path, query.
 _PARTS = r"\A(https?)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+_DEFAULT_PORT = r"(?s)\A(?:(http:.*):80|(https:.*):443)\z"
 
 
 def _trimmed(url: Column) -> Column:
@@ -81,22 +82,21 @@ def without_fragment(url: Column | str) -> Column:
 
 
 def host_of(url: Column | str) -> Column:
-    """The lower-cased host without user and port; '' if the text has no '://'."""
-    return F.lower(F.regexp_extract(url, _HOST, 1))
+    """The lower-cased host without user and port; '' if there is no '://'.
+
+    It is never null, so a join on it gets no null filter that would work out every host a second time.
+    """
+    return F.coalesce(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
 def section_of(url: Column | str) -> Column:
     """The first path segment, which on most sites names a section such as 'docs' or 'shop'."""
-    return F.regexp_extract(url, r"://[^/?#]*/([^/?#]*)", 1)
+    return F.coalesce(F.regexp_extract(url, r"://[^/?#]*/([^/?#]*)", 1), F.lit(""))
 
 
 def canonical_url(url: Column | str) -> Column:
-    """One spelling for http(s) URLs that differ only in host case, default port, trailing slashes, fragment or
-    query order."""
+    """One spelling for web URLs that differ only in host case, default port, final slashes, fragment or query order."""
     scheme, authority, path, query = (F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3, 4))
-    origin = F.concat(scheme, F.lit("://"), F.lower(authority))
-    return F.concat_ws(
-        "?",
-        F.concat(F.regexp_replace(origin, r"(?s)\A(?:(http:.*):80|(https:.*):443)\z", "$1$2"), F.rtrim(path, F.lit("/"))),
-        F.nullif(F.array_join(F.sort_array(F.split(query, "&")), "&"), F.lit("")),
-    )
+    origin = F.regexp_replace(F.concat(scheme, F.lit("://"), F.lower(authority)), _DEFAULT_PORT, "$1$2")
+    sorted_query = F.array_join(F.sort_array(F.split(query, "&")), "&")
+    return F.concat_ws("?", F.concat(origin, F.rtrim(path, F.lit("/"))), F.nullif(sorted_query, F.lit("")))

@@ -60,7 +60,8 @@ def _move(ties: DataFrame, hosts: DataFrame, total_volume: int, sweep: int) -> D
     volumes = hosts.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     # Neighbours that move at once would swap places for ever. So at first a host only joins a larger one, and
     # afterwards a different quarter of the hosts stays put in each sweep.
-    may_move = f"pmod(xxhash64(host, {sweep}), 4) > 0" if sweep else "volume > degree OR (volume = degree AND community > host)"
+    is_larger = "volume > degree OR (volume = degree AND community > host)"
+    may_move = f"pmod(xxhash64(host, {sweep}), 4) > 0" if sweep else is_larger
     gain = f"links - degree / {total_volume} * (volume - IF(is_home, degree, 0))"
     return (
         lookup(_links_by_community(ties, hosts), volumes, "community")

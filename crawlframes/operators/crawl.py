@@ -7,16 +7,15 @@ A frontier row carries the options of its crawl, which saves a join with the req
 import logging
 import time
 from dataclasses import asdict, dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframes.functions.urls import host_of
 from crawlframes.operators.frontier import cap_frontier, drop_visited
-from crawlframes.operators.web import Web
 from crawlframes.session import run_together
 from crawlframes.sources.folders import Manifest
-from crawlframes.sources.scratch import materialize_measured
+from crawlframes.sources.scratch import write_measured
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +39,21 @@ class CrawlRules:
     keep_trails: bool = False
 
 
+class Web(Protocol):
+    """Where a crawl gets its pages."""
+
+    @property
+    def settings(self) -> dict:
+        """What must be the same for an interrupted crawl to be continued."""
+
+    def visit(self, crawl: "Crawl") -> DataFrame:
+        """The crawl's frontier, with ``status``, ``keyword_found``, ``links_found`` and ``links`` added to each row.
+
+        ``links`` are those that the crawl's rules allow, sorted and distinct; they count only where ``links_found`` is
+        above 0. Reading the result twice must not fetch or parse a page twice.
+        """
+
+
 class SettingsChanged(ValueError):
     """The folder holds a crawl that was made with other settings."""
 
@@ -53,108 +67,106 @@ class Crawl:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: CrawlRules = CrawlRules(), **settings):
+        self.spark = spark
         self.folder = str(folder)
-        self._spark = spark
-        self._rules = rules
+        self.rules = rules
         self._settings = {**asdict(rules), **settings}
-        self._manifest = Manifest(spark, self.folder)
-        self._attempt = self._manifest.state.get("attempt", 0) + 1
-        saved = self._manifest.state.get("settings", self._settings)
-        if saved != self._settings:
+        new = {"settings": self._settings, "attempt": 0, "frontiers": [], "visits": [], "seconds": 0.0}
+        self._manifest = Manifest(spark, self.folder, new)
+        self._attempt = self._manifest["attempt"] + 1
+        if (saved := self._manifest["settings"]) != self._settings:
             raise SettingsChanged(f"{self.folder} holds a crawl made with {saved}, not {self._settings}")
 
     @property
     def started(self) -> bool:
-        return "frontiers" in self._manifest.state
+        return bool(self._manifest["frontiers"])
 
     @property
     def depths_done(self) -> int:
-        return len(self._manifest.state.get("visits", []))
+        return len(self._manifest["visits"])
 
     @property
     def pending(self) -> int:
-        """The number of rows in the saved frontier."""
-        return self._manifest.state.get("pending", 0)
+        """The number of rows in the frontier."""
+        return self._manifest["frontiers"][-1]["rows"] if self.started else 0
 
     @property
     def seconds(self) -> float:
         """The measured time of all finished depths, over all attempts."""
-        return self._manifest.state.get("seconds", 0.0)
+        return self._manifest["seconds"]
 
     def start(self, seeds: DataFrame) -> None:
         """Save the frontier of depth 0, unless the crawl has one. A crawl with a cap must have a single seed."""
         if self.started:
             return
-        part = self._new_part(0)
-        measures = self._save_frontier(seeds.withColumn("trail", F.array("url")) if self._rules.keep_trails else seeds, part)
-        self._manifest.commit(frontiers=[part], seeds=measures.pop("fingerprint"), **measures)
+        if self.rules.keep_trails:
+            seeds = seeds.withColumn("trail", F.array("url"))
+        self._manifest.commit(frontiers=[self._save_frontier(seeds, self._new_part(0))])
 
     def began_with(self, seeds: DataFrame) -> bool:
-        return self._manifest.state.get("seeds") == seeds.selectExpr(_FINGERPRINT).first()[0]
+        return self._manifest["frontiers"][0]["fingerprint"] == seeds.selectExpr(_FINGERPRINT).first()[0]
 
     def run(self, web: Web, max_depth: int | None = None) -> None:
         """Crawl until no frontier is left, or until ``max_depth`` depths are done."""
         while self.pending and (max_depth is None or self.depths_done < max_depth):
             self._crawl_depth(web)
 
+    def frontier(self) -> DataFrame:
+        """The URLs of the next depth, each with the options of its crawl."""
+        return self._read("frontier", [self._manifest["frontiers"][-1]["part"]], _FRONTIER).drop("depth", "attempt")
+
     def visits(self) -> DataFrame:
         """One row per crawl and visited URL, failures included, with the attempt that finished its depth."""
-        return self._read("visits", self._manifest.state.get("visits", []), _VISITS)
+        return self._read("visits", self._manifest["visits"], _VISITS)
 
     def _crawl_depth(self, web: Web) -> None:
         began, depth, size = time.monotonic(), self.depths_done, self.pending
         part, next_part = self._new_part(depth), self._new_part(depth + 1)
-        frontiers = self._manifest.state["frontiers"]
-        reached = web.visit(self._read("frontier", frontiers[-1:], _FRONTIER).drop("depth", "attempt"), size, self.folder)
-        visited = self._read("frontier", frontiers, _FRONTIER)
-        _, measures = run_together(
-            self._spark,
+        reached = web.visit(self)
+        _, next_frontier = run_together(
+            self.spark,
             lambda: reached.drop(*_OPTIONS[1:], "links").write.parquet(f"{self.folder}/visits/{part}"),
-            lambda: self._save_frontier(self._expand(reached, visited, depth), next_part),
+            lambda: self._save_frontier(self._expand(reached, depth), next_part),
         )
         self._manifest.commit(
-            visits=[*self._manifest.state.get("visits", []), part],
-            frontiers=[*frontiers, next_part],
-            pending=measures["pending"],
-            largest_cap=measures["largest_cap"],
+            visits=[*self._manifest["visits"], part],
+            frontiers=[*self._manifest["frontiers"], next_frontier],
             seconds=self.seconds + time.monotonic() - began,
         )
         log.info("Depth %d: visited %d URLs, %d are next", depth, size, self.pending)
 
-    def _expand(self, reached: DataFrame, visited: DataFrame, depth: int) -> DataFrame:
+    def _expand(self, reached: DataFrame, depth: int) -> DataFrame:
         """The next frontier: the distinct unvisited links of this depth, cut to each crawl's cap."""
-        pages = reached.where(f"links IS NOT NULL AND links_found > 0 AND (max_depth IS NULL OR max_depth > {depth + 1})")
-        if self._rules.focused and depth > 0:
+        goes_deeper = f"max_depth IS NULL OR max_depth > {depth + 1}"
+        pages = reached.where(f"links IS NOT NULL AND links_found > 0 AND ({goes_deeper})")
+        if self.rules.focused and depth > 0:
             pages = pages.where("keyword_found")
-        if self._rules.same_host:
-            # Every page visited so far is on the start URL's host, so the page's own host stands for that.
-            pages = pages.withColumn("links", F.filter("links", lambda link: host_of(link) == host_of("url")))
         # Links are sorted, so a capped crawl can only take a page's first ones: its cap, plus those it has visited.
         reach = f"IF(max_urls > 0, least(size(links), max_urls * {depth + 1}L + 1), size(links))"
         links = pages.selectExpr("*", f"explode(slice(links, 1, CAST({reach} AS int))) AS link")
-        if self._rules.keep_trails:
+        if self.rules.keep_trails:
             found = links.groupBy(*_OPTIONS, "link").agg(F.expr("array_append(min_by(trail, url), link) AS trail"))
         else:
             found = links.select(*_OPTIONS, "link").distinct()
+        frontiers = self._manifest["frontiers"]
+        visited = self._read("frontier", [frontier["part"] for frontier in frontiers], _FRONTIER)
         unvisited = drop_visited(found.withColumnRenamed("link", "url"), visited, ["request_id"])
-        return cap_frontier(unvisited, ["request_id"], self._manifest.state["largest_cap"])
+        return cap_frontier(unvisited, ["request_id"], frontiers[-1]["largest_cap"])
 
     def _save_frontier(self, frontier: DataFrame, part: str) -> dict:
-        _, measures = materialize_measured(
-            frontier, f"{self.folder}/frontier/{part}", cap=F.max("max_urls"), fingerprint=F.expr(_FINGERPRINT)
-        )
-        return {"pending": measures["rows"], "largest_cap": measures["cap"] or 0, "fingerprint": measures["fingerprint"]}
+        metrics = {"largest_cap": F.expr("max(max_urls)"), "fingerprint": F.expr(_FINGERPRINT)}
+        return {"part": part, **write_measured(frontier, f"{self.folder}/frontier/{part}", **metrics)}
 
     def _new_part(self, depth: int) -> str:
         """The attempt is committed before it writes anything, so no two attempts share a folder."""
-        if self._manifest.state.get("attempt") != self._attempt:
-            self._manifest.commit(attempt=self._attempt, settings=self._settings)
+        if self._manifest["attempt"] != self._attempt:
+            self._manifest.commit(attempt=self._attempt)
         return f"depth={depth}/attempt={self._attempt}"
 
     def _read(self, table: str, parts: list[str], schema: str) -> DataFrame:
-        if self._rules.keep_trails:
+        if self.rules.keep_trails:
             schema += ", trail array<string>"
         if not parts:
-            return self._spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema)
         root = f"{self.folder}/{table}"
-        return self._spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{part}" for part in parts))
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{part}" for part in parts))

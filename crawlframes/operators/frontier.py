@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from crawlframes.functions.status import is_ok, is_transient_failure
 from crawlframes.functions.urls import host_of
-from crawlframes.operators.link_graph import link_pairs
+from crawlframes.operators.link_graph import graph_edges, link_pairs
 from crawlframes.operators.runs import log_entries
-from crawlframes.operators.skew import MAP_SIDE_LIMIT, lookup, number_rows, top_per_group
+from crawlframes.operators.skew import lookup, number_rows, top_per_group
+from crawlframes.sources.scratch import materialize, materialize_measured
+
+_SMALL_REACH = 500
 
 
 def seed_frontier(start_urls: DataFrame) -> DataFrame:
@@ -46,30 +49,49 @@ def cap_frontier(frontier: DataFrame, by: Sequence[str], largest_cap: int) -> Da
     return placed.where("max_urls <= 0 OR _place <= max_urls").drop("_group", "_place")
 
 
-def run_next_level(log: DataFrame, run_options: DataFrame, link_lists: DataFrame, largest_cap: int) -> DataFrame:
-    """The URLs that one more depth of each logged run would fetch under its cap, judging by known links."""
-    visited = log.groupBy("run_id", "url").agg(F.expr("max(depth) AS depth"))
-    # A run can only take a page's smallest links: as many as its cap, plus those it may have visited already.
-    runs = (
+def run_next_level(log: DataFrame, run_options: DataFrame, link_lists: DataFrame) -> DataFrame:
+    """The URLs that one more depth of each logged run would fetch under its cap, judging by known links.
+
+    A capped run can only take a page's smallest links: as many as its cap, plus those it has visited. Where that
+    ``reach`` is small, as for most runs, the whole run is worked out on bounded arrays in one row.
+    """
+    visited = materialize(log.groupBy("run_id", "url").agg(F.expr("max(depth) AS depth")))
+    reach = f"IF(max_urls > 0 AND pages + max_urls <= {_SMALL_REACH}, CAST(pages + max_urls AS int), NULL)"
+    runs, caps = materialize_measured(
         visited.groupBy("run_id")
-        .agg(F.expr("max(depth) AS depth"), F.expr("count(*) AS pages"))
-        .join(run_options.select("run_id", "max_urls"), "run_id")
-        .withColumn("reach", F.expr(f"IF(max_urls > 0 AND pages + max_urls <= {MAP_SIDE_LIMIT}, pages + max_urls, NULL)"))
+        .agg(F.expr("max(depth) AS last_depth"), F.expr("count(*) AS pages"))
+        .join(run_options, "run_id")
+        .selectExpr("run_id", "last_depth", "max_urls", f"{reach} AS reach"),
+        largest=F.expr("max(IF(reach IS NULL, max_urls, 0))"),
     )
-    last_level = lookup(visited, runs, ["run_id", "depth"]).withColumnRenamed("url", "src")
-    links = link_pairs(link_lists)
+    pages, links = lookup(visited, runs, "run_id"), graph_edges(link_lists).withColumnRenamed("src", "url")
+    small = _next_level_by_arrays(pages.where("reach IS NOT NULL"), links)
+    large = _next_level_by_rows(pages.where("reach IS NULL"), links, caps["largest"] or 0)
+    return small.unionByName(large).selectExpr("run_id", "url", "last_depth + 1 AS depth")
+
+
+def _next_level_by_arrays(pages: DataFrame, links: DataFrame) -> DataFrame:
     smallest_links = (
-        top_per_group(links, ["src"], ["dst"], MAP_SIDE_LIMIT, "place")
-        .groupBy("src")
+        top_per_group(links, ["url"], ["dst"], _SMALL_REACH, "place")
+        .groupBy("url")
         .agg(F.expr("sort_array(collect_list(dst)) AS links"))
     )
-    columns = ["run_id", "max_urls", "depth + 1 AS depth"]
-    of_small_runs = lookup(last_level.where("reach IS NOT NULL"), smallest_links, "src").selectExpr(
-        *columns, "explode(slice(links, 1, CAST(reach AS int))) AS url"
+    return (
+        lookup(pages, smallest_links, "url", "left")
+        .groupBy("run_id", "last_depth", "max_urls")
+        .agg(
+            F.expr("collect_list(url) AS visited"),
+            F.expr("flatten(collect_list(IF(depth = last_depth, slice(links, 1, reach), NULL))) AS found"),
+        )
+        .withColumn("url", F.expr("explode(slice(sort_array(array_except(found, visited)), 1, max_urls))"))
+        .select("run_id", "last_depth", "url")
     )
-    of_large_runs = lookup(last_level.where("reach IS NULL"), links, "src").selectExpr(*columns, "dst AS url")
-    candidates = drop_visited(of_small_runs.unionByName(of_large_runs).distinct(), visited, ["run_id"])
-    return cap_frontier(candidates, ["run_id"], largest_cap).select("run_id", "url", "depth")
+
+
+def _next_level_by_rows(pages: DataFrame, links: DataFrame, largest_cap: int) -> DataFrame:
+    linked = lookup(pages.where("depth = last_depth"), links, "url")
+    found = linked.selectExpr("run_id", "last_depth", "max_urls", "dst AS url").distinct()
+    return cap_frontier(drop_visited(found, pages, ["run_id"]), ["run_id"], largest_cap).drop("max_urls")
 
 
 def polite_fetch_schedule(link_lists: DataFrame, per_host: int) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframes.functions.status import RATE_LIMITED, classify_status
+from crawlframes.functions.status import IS_LIMITED, classify_status
 from crawlframes.functions.times import period_number
 from crawlframes.functions.urls import host_of
 from crawlframes.operators.runs import log_entries
 from crawlframes.operators.skew import lookup, running_total
 
-_LIMITED = f"status = '{RATE_LIMITED}'"
-
 
 def host_status_profile(log: DataFrame) -> DataFrame:
     """Each host's fetches by outcome, and its mean fetch time."""
@@ -23,7 +21,7 @@ def host_status_profile(log: DataFrame) -> DataFrame:
             F.expr("count_if(label = 'OK') AS ok_count"),
             F.expr("count_if(label = 'FAIL') AS fail_count"),
             F.expr("count_if(label = 'ERR') AS err_count"),
-            F.expr(f"count_if({_LIMITED}) AS limited"),
+            F.expr(f"count_if({IS_LIMITED}) AS limited"),
             F.expr("sum(fetch_ms) AS total_ms"),
             F.expr("count(fetch_ms) AS timed"),
         )
@@ -47,7 +45,7 @@ def rate_limit_episodes(log: DataFrame, gap_seconds: int) -> DataFrame:
     in_time = Window.partitionBy("host").orderBy("period")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
     periods = (
-        placed.where(_LIMITED)
+        placed.where(IS_LIMITED)
         .groupBy("host", "period")
         .agg(F.expr("min(logged_at) AS first_at"), F.expr("max(logged_at) AS last_at"))
         .withColumn("opens_at", F.when(pause <= gap_seconds * 1_000_000, None).otherwise(F.col("first_at")))
@@ -57,7 +55,7 @@ def rate_limit_episodes(log: DataFrame, gap_seconds: int) -> DataFrame:
     during = lookup(placed, periods, ["host", "period"]).where("logged_at BETWEEN began_at AND ended_at")
     episode = ["host", "began_at", "ended_at"]
     return (
-        log_entries(during, *episode, F.expr(f"IF({_LIMITED}, run_id, NULL) AS limited_run"))
+        log_entries(during, *episode, F.expr(f"IF({IS_LIMITED}, run_id, NULL) AS limited_run"))
         .groupBy(*episode)
         .agg(
             F.expr("count(limited_run) AS limited"),

@@ -26,7 +26,7 @@ _OPENING_STEPS = 3
 def cut_into_blocks(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Save ``(src, dst)`` rows with a ``block`` number that at most ``block_edges`` neighbouring rows share."""
     in_url_order = edges.select("src", "dst").repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
-    return materialize(in_url_order.selectExpr(f"monotonically_increasing_id() DIV {block_edges} AS block", "src", "dst"))
+    return materialize(in_url_order.selectExpr(f"monotonically_increasing_id() DIV {block_edges} AS block", "*"))
 
 
 def both_directions(blocks: DataFrame) -> DataFrame:

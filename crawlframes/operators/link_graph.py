@@ -1,4 +1,4 @@
-"""The link graph of noted link lists: a node per URL, and one edge from a page to each other URL in any of its lists."""
+"""The graph of the link lists: a node per URL, and one edge from a page to each other URL in any of its lists."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ def link_pairs(link_lists: DataFrame) -> DataFrame:
 
     Every node occurs as a ``dst``, so this one table describes the whole graph, isolated pages included.
     """
-    return link_lists.selectExpr("url AS src", f"{_LINKS_AND_PAGE} AS dst").where("dst IS NOT NULL").distinct()
+    pairs = link_lists.selectExpr("url AS src", f"{_LINKS_AND_PAGE} AS dst")
+    return pairs.where("src IS NOT NULL AND dst IS NOT NULL").distinct()
 
 
 def graph_edges(link_lists: DataFrame) -> DataFrame:
@@ -43,13 +44,17 @@ def link_degrees(link_lists: DataFrame) -> DataFrame:
     )
 
 
-def top_linked_pages(edges: DataFrame, per_host: int) -> DataFrame:
-    """Each host's pages with the most links from other hosts."""
+def top_linked_pages(link_lists: DataFrame, per_host: int) -> DataFrame:
+    """Each host's pages with the most links from other hosts. Links within a host are dropped before any shuffle."""
     linked = (
-        with_hosts(edges)
-        .where("src_host != dst_host")
-        .groupBy(F.expr("dst_host AS host"), F.expr("dst AS url"))
+        link_lists.withColumn("src_host", host_of("url"))
+        .selectExpr("url AS src", "src_host", "explode(links) AS url")
+        .where(F.isnotnull("url") & (host_of("url") != F.col("src_host")))
+        .select("src", "url")
+        .distinct()
+        .groupBy("url")
         .agg(F.expr("count(*) AS outside_links"))
+        .withColumn("host", host_of("url"))
     )
     top = top_per_group(linked, ["host"], [F.desc("outside_links"), "url"], per_host, "place")
     return top.selectExpr("host", "CAST(place AS int) AS place", "url", "outside_links")

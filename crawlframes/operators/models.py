@@ -1,6 +1,7 @@
 """Models learned from past runs: which URLs have the keyword, when hosts rate limit, and how long a crawl takes."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -10,15 +11,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframes.functions.status import is_rate_limited
+from crawlframes.functions.status import IS_LIMITED
 from crawlframes.functions.urls import host_of, section_of
-from crawlframes.operators.runs import log_entries
+from crawlframes.operators.runs import count_entries, log_entries
 from crawlframes.operators.skew import lookup
 from crawlframes.sources.http import CONCURRENT_REQUESTS
 from crawlframes.sources.scratch import discard, materialize_measured
 
-KEYWORD_FEATURES = ["host", "section", "topic", "level", "host_section", "topic_host", "topic_section"]
-RATE_LIMIT_FEATURES = ["host", "level", "load"]
+KEYWORD_FEATURES = ["host", "section", "topic", "depth"]
+RATE_LIMIT_FEATURES = ["host", "depth", "load"]
 SHORTEST_TIME = 0.1
 
 _IN_FLIGHT = f"(greatest(cores, 1) * IF(async_mode, {CONCURRENT_REQUESTS}D, 1D))"
@@ -27,58 +28,57 @@ _HASH_BITS = range(12, 23)
 
 
 def keyword_examples(log: DataFrame, options: DataFrame) -> DataFrame:
-    """Log entries with ``KEYWORD_FEATURES``, all known before the fetch, and whether the keyword was found."""
-    place = [host_of("url").alias("host"), section_of("url").alias("section")]
-    entries = log_entries(log, "run_id", "logged_at", "depth", "keyword_found", *place)
-    return lookup(entries, options.selectExpr("run_id", "lower(keyword) AS topic"), "run_id").selectExpr(
-        "entry_id",
-        "logged_at",
-        "keyword_found AS label",
-        "host",
-        "section",
-        "topic",
-        "CAST(depth AS string) AS level",
-        "concat_ws('/', host, section) AS host_section",
-        "concat_ws('/', topic, host) AS topic_host",
-        "concat_ws('/', topic, section) AS topic_section",
+    """Log rows with ``KEYWORD_FEATURES``, all known before the fetch, and whether the keyword was found."""
+    return lookup(log, options.selectExpr("run_id", "lower(keyword) AS topic"), "run_id").withColumns(
+        {"host": host_of("url"), "section": section_of("url"), "label": F.col("keyword_found")}
     )
 
 
 def rate_limit_examples(log: DataFrame, options: DataFrame) -> DataFrame:
-    """Log entries with ``RATE_LIMIT_FEATURES`` and whether they got a 429. Load is the log of requests in flight."""
-    label = is_rate_limited(F.col("status")).alias("label")
-    entries = log_entries(log, "run_id", "logged_at", "depth", host_of("url").alias("host"), label)
-    return lookup(entries, options.selectExpr("run_id", f"ln{_IN_FLIGHT} AS load"), "run_id").selectExpr(
-        "entry_id", "logged_at", "label", "host", "CAST(depth AS string) AS level", "load"
-    )
+    """Log rows with ``RATE_LIMIT_FEATURES`` and whether they got a 429. Load is the log of requests in flight."""
+    loads = options.selectExpr("run_id", f"ln{_IN_FLIGHT} AS load")
+    return lookup(log, loads, "run_id").withColumns({"host": host_of("url"), "label": F.expr(IS_LIMITED)})
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Logistic regression on hashed features; a constant if the examples don't have both labels.
+    """Logistic regression on hashed features and on pairs of the text ones; a constant without both labels.
 
     Equal examples are merged into weighted ones first, so the optimizer's passes read a fraction of the log.
     """
-    merged = examples.groupBy(*features, F.expr("CAST(label AS double) AS label")).agg(F.expr("count(*) AS weight"))
-    weighted, seen = materialize_measured(merged, total=F.sum("weight"), positive=F.expr("sum(weight * label)"))
+    merged = count_entries(examples, *features, "label").withColumn("label", F.expr("CAST(label AS double)"))
+    weighted, seen = materialize_measured(merged, total=F.sum("entries"), positive=F.expr("sum(entries * label)"))
     if not seen["rows"]:
         return _constant("probability", 0.5)
     if seen["positive"] in (0, seen["total"]):
         return _constant("probability", seen["positive"] / seen["total"])
+    texts = [name for name, data_type in weighted.dtypes if data_type == "string"]
+    pairs = {f"{first}_{second}": f"concat_ws('/', {first}, {second})" for first, second in combinations(texts, 2)}
+    columns = ", ".join(["*", *(f"{pair} AS {name}" for name, pair in pairs.items())])
     bits = next((bits for bits in _HASH_BITS if 1 << bits >= 2 * seen["rows"]), _HASH_BITS[-1])
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << bits)
-    # Without standardization the penalty acts as the same prior on every feature, so rare hosts stay near the mean.
-    regression = LogisticRegression(
-        weightCol="weight", probabilityCol="chances", regParam=5 / seen["total"], standardization=False, maxIter=15
-    )
-    model = Pipeline(stages=[hasher, regression]).fit(weighted)
+    stages = [
+        SQLTransformer(statement=f"SELECT {columns} FROM __THIS__"),
+        FeatureHasher(
+            inputCols=[*features, *pairs], categoricalCols=["depth"], outputCol="features", numFeatures=1 << bits
+        ),
+        # Without standardization the penalty is the same prior on every feature, so rare hosts stay near the mean.
+        LogisticRegression(
+            weightCol="entries", probabilityCol="chances", regParam=5 / seen["total"], standardization=False, maxIter=15
+        ),
+    ]
+    model = Pipeline(stages=stages).fit(weighted)
     discard(weighted)
     return model
 
 
-def with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``probability`` that a model of ``fit_classifier`` predicts."""
-    scored = model.transform(examples.drop("label"))
-    return scored.withColumn("probability", vector_to_array("chances")[1]) if "chances" in scored.columns else scored
+def probabilities(examples: DataFrame, features: Sequence[str], model: PipelineModel) -> DataFrame:
+    """Each ``entry_id`` with the ``probability`` that a model of ``fit_classifier`` predicts from its features alone.
+
+    Hashing is the costly step, so each distinct combination of features is scored once.
+    """
+    scored = model.transform(examples.select(*features).distinct())
+    probability = vector_to_array("chances")[1] if "chances" in scored.columns else F.col("probability")
+    by_features = scored.select(*features, probability.alias("probability"))
+    return log_entries(lookup(examples, by_features, features, "left"), "probability")
 
 
 # What a crawl's options say about its duration. A depth takes as many waves of requests as its cap needs.
@@ -100,7 +100,8 @@ _TIME_FEATURES = {
 
 def fit_run_time(runs: DataFrame) -> PipelineModel:
     """Least squares on the logarithm of the time of runs with their options, in one pass; 1 second without runs."""
-    examples, seen = materialize_measured(_with_time_features(runs).selectExpr(*_TIME_FEATURES, "ln(elapsed_time) AS label"))
+    labelled = _with_time_features(runs).selectExpr(*_TIME_FEATURES, "ln(elapsed_time) AS label")
+    examples, seen = materialize_measured(labelled)
     if not seen["rows"]:
         return _constant("log_time", 0.0)
     assembler = VectorAssembler(inputCols=list(_TIME_FEATURES), outputCol="features")

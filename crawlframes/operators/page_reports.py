@@ -34,13 +34,19 @@ def keyword_hits_by_host(responses: DataFrame, keyword: str) -> DataFrame:
 def watch_term_hits(responses: DataFrame, watch_terms: DataFrame, terms_per_pass: int = TERMS_PER_PASS) -> DataFrame:
     """Per term: the current pages and hosts that mention it.
 
-    One pass over the pages finds up to ``terms_per_pass`` terms at once, which bounds what every task has to hold.
+    One pass over the pages finds up to ``terms_per_pass`` terms at once, which bounds what any process holds.
     """
     terms = (row.term for row in watch_terms.select("term").dropna().distinct().toLocalIterator())
-    passes = list(iter(lambda: list(islice(terms, terms_per_pass)), [])) or [[]]
-    searched = (current_pages(parse_responses(responses, "terms", terms=some), "host", "parsed", "terms") for some in passes)
-    hits = (
-        reduce(DataFrame.unionByName, searched)
+    passes = [_term_hits(responses, list(islice(terms, terms_per_pass)))]
+    while more_terms := list(islice(terms, terms_per_pass)):
+        passes.append(materialize(_term_hits(responses, more_terms)))
+    hits = reduce(DataFrame.unionByName, passes)
+    return watch_terms.join(hits, "term", "left").select("term_id", "pages", "hosts", "first_url").fillna(0)
+
+
+def _term_hits(responses: DataFrame, terms: list[str]) -> DataFrame:
+    return (
+        current_pages(parse_responses(responses, "terms", terms=terms), "host", "parsed", "terms")
         .where("parsed")
         .selectExpr("explode(terms) AS term", "host", "url")
         .groupBy("term", "host")
@@ -48,7 +54,6 @@ def watch_term_hits(responses: DataFrame, watch_terms: DataFrame, terms_per_pass
         .groupBy("term")
         .agg(F.expr("sum(pages) AS pages"), F.expr("count(*) AS hosts"), F.expr("min(url) AS first_url"))
     )
-    return watch_terms.join(hits, "term", "left").select("term_id", "pages", "hosts", "first_url").fillna(0)
 
 
 def fetch_mode_differences(responses: DataFrame, keyword: str) -> DataFrame:
@@ -130,7 +135,8 @@ def redirect_link_drift(responses: DataFrame) -> DataFrame:
         .where("parsed")
         .withColumn("intended", link_targets(F.col("hrefs"), F.col("final_url")))
         .selectExpr("url", "posexplode(arrays_zip(targets, intended)) AS (pos, pair)")
-        .withColumns({"followed_link": clean_url(F.col("pair.targets")), "intended_link": clean_url(F.col("pair.intended"))})
+        .withColumn("followed_link", clean_url(F.col("pair.targets")))
+        .withColumn("intended_link", clean_url(F.col("pair.intended")))
         .where("followed_link != intended_link")
     )
     stored = current.selectExpr("url AS intended_link", "true AS stored")

@@ -37,7 +37,7 @@ def extract_hrefs(pages: DataFrame) -> DataFrame:
 
 
 def link_rows(scanned: DataFrame) -> DataFrame:
-    """From pages scanned for 'hrefs' and 'targets', one row per href with its ``pos``, ``kind`` and cleaned ``link``."""
+    """From pages scanned for 'hrefs' and 'targets', one row per href with ``pos``, ``kind`` and cleaned ``link``."""
     target = F.col("pair.targets")
     return (
         scanned.selectExpr("*", "posexplode(arrays_zip(hrefs, targets)) AS (pos, pair)")
@@ -67,9 +67,9 @@ def parse_responses(
         readable &= ~is_error_status(code)
     gated = responses.withColumn("html", F.when(readable, F.expr("coalesce(html, '')")))
     scanned = scan_pages(gated, *dict.fromkeys([*fields, "targets"]), terms=terms)
-    scanned = scanned.withColumn("_failed", F.exists("targets", is_malformed) if on_bad_link == FAIL_PAGE else F.lit(False))
+    fails = F.exists("targets", is_malformed) if on_bad_link == FAIL_PAGE else F.lit(False)
     failed = F.col("_failed")
-    outcomes = scanned.withColumns(
+    outcomes = scanned.withColumn("_failed", fails).withColumns(
         {
             "status": F.when(failed, BAD_LINK).otherwise(fetch_status(code, error)),
             "parsed": readable & ~failed,

@@ -9,6 +9,7 @@ from crawlframes.operators.skew import lookup
 from crawlframes.sources.scratch import discard, materialize, materialize_measured
 
 _STEPS_PER_WRITE = 5
+_LINKS_PER_ROW = 1000
 _HOT_OUT_DEGREE = 1_000_000
 
 
@@ -21,7 +22,7 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     every node sends 1 along k edges. Those walks need one shuffle per step and no global value, and the top-ups then
     follow from their totals.
     """
-    nodes, edges, node_count, has_hot_source = _numbered_graph(pairs, damping)
+    nodes, link_lists, node_count, has_hot_source = _numbered_graph(pairs, damping)
     # A plain join reuses the partitioning of the previous step; a page with millions of links has to be split instead.
     join = lookup if has_hot_source else DataFrame.join
     walk = nodes.selectExpr("id", "1D AS mass", "0 AS step")
@@ -30,8 +31,8 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         steps = range(first, min(first + _STEPS_PER_WRITE, iterations + 1))
         longer = []
         for step in steps:
-            arriving = join(edges, walk.selectExpr("id AS src", "mass"), "src").groupBy(F.expr("dst AS id"))
-            walk = arriving.agg(F.expr("sum(mass * weight) AS mass"), F.expr(f"{step} AS step"))
+            sent = join(link_lists, walk, "id").selectExpr("explode(targets) AS id", "mass * share AS mass")
+            walk = sent.groupBy("id").agg(F.expr("sum(mass) AS mass"), F.expr(f"{step} AS step"))
             longer.append(walk)
         saved, measures = materialize_measured(
             reduce(DataFrame.unionByName, longer),
@@ -40,8 +41,8 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         walks.append(saved)
         totals += [measures[f"total_{step}"] or 0.0 for step in steps]
         walk = saved.where(f"step = {steps[-1]}")
-    weights = F.lit(_top_ups(totals)[::-1])
-    scores = reduce(DataFrame.unionByName, walks).groupBy("id").agg(F.sum(F.col("mass") * F.get(weights, "step")).alias("score"))
+    top_up = F.get(F.lit(_top_ups(totals)[::-1]), "step")
+    scores = reduce(DataFrame.unionByName, walks).groupBy("id").agg(F.sum(top_up * F.col("mass")).alias("score"))
     return nodes.join(scores, "id").select("url", "score")
 
 
@@ -55,7 +56,7 @@ def _top_ups(totals: list[float]) -> list[float]:
 
 
 def _numbered_graph(pairs: DataFrame, damping: float) -> tuple[DataFrame, DataFrame, int, bool]:
-    """Replace URLs by numbers once, so that the iterations shuffle a few bytes per edge."""
+    """Number the URLs and pack each page's links into rows of bounded length, so that a step joins few, small rows."""
     pairs = materialize(pairs)
     degrees = (
         pairs.selectExpr("stack(2, src, CAST(src != dst AS int), dst, 0) AS (url, outgoing)")
@@ -66,11 +67,13 @@ def _numbered_graph(pairs: DataFrame, damping: float) -> tuple[DataFrame, DataFr
         degrees.selectExpr("*", "monotonically_increasing_id() AS id"),
         hot=F.expr(f"count_if(out_degree > {_HOT_OUT_DEGREE})"),
     )
-    edges = materialize(
+    link_lists = materialize(
         pairs.where("src != dst")
-        .join(nodes.selectExpr("url AS src", "id AS src_id", "out_degree"), "src")
-        .join(nodes.selectExpr("url AS dst", "id AS dst_id"), "dst")
-        .selectExpr("src_id AS src", "dst_id AS dst", f"{damping!r}D / out_degree AS weight")
+        .join(nodes.selectExpr("url AS dst", "id AS target"), "dst")
+        .join(nodes.withColumnRenamed("url", "src"), "src")
+        .groupBy("id", "out_degree", F.expr(f"pmod(hash(target), out_degree DIV {_LINKS_PER_ROW} + 1)"))
+        .agg(F.expr("collect_list(target) AS targets"))
+        .selectExpr("id", "targets", f"{damping!r}D / out_degree AS share")
     )
     discard(pairs)
-    return nodes, edges, measures["rows"], bool(measures["hot"])
+    return nodes, link_lists, measures["rows"], bool(measures["hot"])

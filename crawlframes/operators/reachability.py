@@ -36,8 +36,9 @@ def link_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFra
     """Each node's island when links count in both directions, named by its smallest URL."""
     blocks = cut_into_blocks(pairs, block_edges)
     own_labels = block_nodes(blocks).selectExpr("*", "0 AS cost", "node AS origin")
-    islands = spread_labels(both_directions(blocks), own_labels, hop_cost=0).selectExpr("node AS url", "origin AS component")
-    return with_group_totals(islands, ["component"], F.expr("count(*) AS members")).select("url", "component", "members")
+    islands = spread_labels(both_directions(blocks), own_labels, hop_cost=0)
+    sized = with_group_totals(islands, ["origin"], F.expr("count(*) AS members"))
+    return sized.selectExpr("node AS url", "origin AS component", "members")
 
 
 def strong_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:

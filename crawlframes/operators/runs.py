@@ -1,14 +1,15 @@
 """Logged runs: what each crawl did, and whether its log can be trusted.
 
-Log rows and run rows may be delivered twice. Copies are equal in every column, so they are removed by ``distinct`` on
-the id and the columns that a report needs; the id spreads that shuffle evenly however large one run is.
+Log rows and run rows may be delivered twice. Copies are equal in every column, so they are told apart by the id and the
+columns that a report needs; the id spreads that shuffle evenly however large one run is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframes.functions.status import RATE_LIMITED, classify_status
+from crawlframes.functions.status import IS_LIMITED, classify_status
 from crawlframes.operators.skew import lookup, running_total, with_group_totals
+from crawlframes.sources.scratch import materialize
 
 
 def log_entries(log: DataFrame, *columns: Column | str) -> DataFrame:
@@ -16,6 +17,20 @@ def log_entries(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("entry_id", *columns).distinct()
 
 
+def count_entries(log: DataFrame, *keys: str, **conditions: str) -> DataFrame:
+    """Per group, its number of ``entries`` and of those that meet each named SQL condition, copies counting once.
+
+    Ids are gathered as bits, 64 to a word, before the shuffle. A run logs neighbouring ids, so this moves far fewer
+    rows than ``log_entries`` would, and never more.
+    """
+    counts = {"entries": "true", **conditions}
+    bit = "shiftleft(1L, CAST(entry_id & 63 AS int))"
+    words = log.groupBy(*keys, F.expr("entry_id >> 6")).agg(
+        *(F.expr(f"bit_count(bit_or(IF({condition}, {bit}, 0))) AS {name}") for name, condition in counts.items())
+    )
+    return words.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
+
+
 def run_options(runs: DataFrame, studies: DataFrame, how: str = "inner") -> DataFrame:
     """One row per run, with the options of its study."""
     return lookup(runs.distinct(), studies.drop("started_at"), "study_id", how)
@@ -30,9 +45,16 @@ def count_by_depth(visits: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def crawl_totals(visits: DataFrame, *by: str) -> DataFrame:
-    """Pages attempted and keyword hits in all."""
-    return visits.groupBy(*by).agg(F.expr("count(*) AS total_pages"), F.expr("count_if(keyword_found) AS total_hits"))
+def crawl_totals(log: DataFrame) -> DataFrame:
+    """Each run's pages attempted and keyword hits."""
+    return count_entries(log, "run_id", total_hits="keyword_found").withColumnRenamed("entries", "total_pages")
+
+
+def visited_by_run(log: DataFrame) -> DataFrame:
+    """Each run's distinct URLs, with the first depth at which it fetched them and whether any fetch was a hit."""
+    return log.groupBy("run_id", "url").agg(
+        F.expr("min(depth) AS depth"), F.expr("bool_or(keyword_found) AS keyword_found")
+    )
 
 
 def depth_stats(log: DataFrame) -> DataFrame:
@@ -58,14 +80,8 @@ def depth_sections(log: DataFrame) -> DataFrame:
 def throttled_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Runs whose start page, or a quarter of whose fetches, were rate limited, beside their study's other runs."""
     counted = (
-        log_entries(log, "run_id", "depth", "keyword_found", F.expr(f"status = '{RATE_LIMITED}' AS limited"))
-        .groupBy("run_id")
-        .agg(
-            F.expr("bool_or(limited AND depth = 0) AS start_limited"),
-            F.expr("count(*) AS pages"),
-            F.expr("count_if(keyword_found) AS hits"),
-            F.expr("count_if(limited) AS limited"),
-        )
+        count_entries(log, "run_id", hits="keyword_found", limited=IS_LIMITED, at_start=f"{IS_LIMITED} AND depth = 0")
+        .selectExpr("run_id", "at_start > 0 AS start_limited", "entries AS pages", "hits", "limited")
         .join(runs.select("run_id", "study_id", "cores").distinct(), "run_id")
     )
     throttled = F.expr("start_limited OR 4 * limited >= pages")
@@ -82,12 +98,10 @@ def throttled_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
 def errors_by_concurrency(log: DataFrame, options: DataFrame) -> DataFrame:
     """How often each status occurs at each fetch mode and core count."""
     statuses = (
-        log_entries(log, "run_id", "status")
-        .groupBy("run_id", "status")
-        .count()
+        count_entries(log, "run_id", "status")
         .join(options, "run_id")
         .groupBy("async_mode", "cores", "status")
-        .agg(F.expr("sum(count) AS entries"), F.expr("count(*) AS runs"))
+        .agg(F.expr("sum(entries) AS entries"), F.expr("count(*) AS runs"))
     )
     share = F.expr("entries / sum(entries) OVER (PARTITION BY async_mode, cores) AS share")
     label = classify_status(F.col("status")).alias("label")
@@ -142,20 +156,19 @@ def level_stragglers(log: DataFrame) -> DataFrame:
 def run_page_overlap(log: DataFrame, valid_runs: DataFrame) -> DataFrame:
     """Compare the pages of each run with those of its study's earliest run."""
     base = F.expr("min(struct(started_at, run_id)).run_id AS base_run_id")
-    runs = with_group_totals(valid_runs, ["study_id"], base).select("run_id", "study_id", "base_run_id")
-    pages = log.groupBy("run_id", "url").agg(F.expr("bool_or(keyword_found) AS hit"))
-    run_pages = lookup(pages, runs, "run_id")
-    base_pages = run_pages.where("run_id = base_run_id").selectExpr("base_run_id", "url", "hit AS base_hit")
-    compared = (
-        lookup(run_pages, base_pages, ["base_run_id", "url"], "left")
+    runs = materialize(with_group_totals(valid_runs, ["study_id"], base).select("run_id", "study_id", "base_run_id"))
+    base_entries = lookup(log, runs.where("run_id = base_run_id"), "run_id", "left_semi")
+    base_pages = visited_by_run(base_entries).selectExpr("run_id AS base_run_id", "url", "keyword_found AS base_found")
+    compared = materialize(
+        lookup(lookup(visited_by_run(log), runs, "run_id"), base_pages, ["base_run_id", "url"], "left")
         .groupBy("run_id")
         .agg(
             F.expr("count(*) AS pages"),
-            F.expr("count(base_hit) AS shared_pages"),
-            F.expr("count_if(hit != base_hit) AS hit_conflicts"),
+            F.expr("count(base_found) AS shared_pages"),
+            F.expr("count_if(keyword_found != base_found) AS hit_conflicts"),
         )
     )
-    base_sizes = base_pages.groupBy("base_run_id").agg(F.expr("count(base_hit) AS base_pages"))
+    base_sizes = compared.selectExpr("run_id AS base_run_id", "pages AS base_pages")
     return (
         lookup(runs.join(compared, "run_id", "left"), base_sizes, "base_run_id", "left")
         .fillna(0)
@@ -176,18 +189,16 @@ def audit_runs(log: DataFrame, runs: DataFrame, studies: DataFrame) -> DataFrame
     options = run_options(runs, studies, "left").select("run_id", "study_id", "max_depth", "max_urls")
     urls = log.select("run_id", "url").distinct().groupBy("run_id").agg(F.expr("count(*) AS urls"))
     amounts = (
-        log_entries(log, "run_id", "depth")
-        .groupBy("run_id", "depth")
-        .count()
+        count_entries(log, "run_id", "depth")
         .join(options, "run_id", "left")
         .groupBy("run_id")
         .agg(
-            F.expr("sum(count) AS entries"),
+            F.expr("sum(entries) AS entries"),
             F.expr("max(depth) + 1L - count_if(depth >= 0) AS missing_depth"),
-            F.expr("sum(count) FILTER (WHERE study_id IS NULL) AS unknown_run"),
-            F.expr("sum(count) FILTER (WHERE study_id IS NOT NULL AND max_depth IS NULL) AS unknown_study"),
-            F.expr("sum(count) FILTER (WHERE depth >= max_depth) AS too_deep"),
-            F.expr("count_if(max_urls > 0 AND count > max_urls) AS over_cap"),
+            F.expr("sum(entries) FILTER (WHERE study_id IS NULL) AS unknown_run"),
+            F.expr("sum(entries) FILTER (WHERE study_id IS NOT NULL AND max_depth IS NULL) AS unknown_study"),
+            F.expr("sum(entries) FILTER (WHERE depth >= max_depth) AS too_deep"),
+            F.expr("count_if(max_urls > 0 AND entries > max_urls) AS over_cap"),
         )
         .join(urls, "run_id")
         .withColumn("repeated_url", F.expr("entries - urls"))

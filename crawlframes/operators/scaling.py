@@ -14,8 +14,7 @@ from crawlframes.functions.scaling import (
     sample_deviation,
     speedup,
 )
-from crawlframes.operators.runs import crawl_totals, log_entries, run_options
-from crawlframes.operators.skew import lookup
+from crawlframes.operators.runs import crawl_totals, run_options
 
 MEASURES = [
     "cores",
@@ -89,8 +88,7 @@ def with_speedup(stats: DataFrame) -> DataFrame:
 def first_run_totals(valid: DataFrame, log: DataFrame) -> DataFrame:
     """Pages and hits per study and core count, taken from its first run alone."""
     first_runs = valid.groupBy("study_id", "cores").agg(F.expr("min(struct(run_no, run_id)).run_id AS run_id"))
-    entries = log_entries(lookup(log, first_runs, "run_id", "left_semi"), "run_id", "keyword_found")
-    return first_runs.join(crawl_totals(entries, "run_id"), "run_id", "left").drop("run_id").fillna(0)
+    return first_runs.join(crawl_totals(log), "run_id", "left").drop("run_id").fillna(0)
 
 
 def scaling_table(valid: DataFrame, log: DataFrame, num_runs: int = 0) -> DataFrame:

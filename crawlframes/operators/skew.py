@@ -33,8 +33,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``, as a bigint column. Keys must not be null.
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    keep: Sequence[Column | str] = ("*",),
+) -> DataFrame:
+    """The ``keep`` columns, which include the keys, and each row's place in its group from 1. Keys must not be null.
 
     The rows are sorted into ranges of even size, so a large group spans many tasks. Each task numbers its own rows,
     and only one count per group and range passes through a window.
@@ -42,17 +48,17 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     ranged = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+        .select(*keep, F.expr("spark_partition_id() AS _range"), F.expr("monotonically_increasing_id() AS _serial"))
     )
     so_far = Window.partitionBy(*keys).orderBy("_range")
-    shifts = (
+    shifts = materialize(
         ranged.groupBy(*keys, "_range")
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last"))
         .withColumn("_through", F.sum("_rows").over(so_far))
         .selectExpr(*keys, "_range", "_through - _last AS _shift")
     )
-    numbered = ranged.join(shifts, [*keys, "_range"]).withColumn(name, F.expr("_serial + _shift"))
-    return numbered.select(*rows.columns, name)
+    numbered = ranged.join(shifts, [*keys, "_range"], "left")
+    return numbered.selectExpr(*ranged.columns[:-2], f"_serial + _shift AS {name}")
 
 
 def top_per_group(
@@ -66,54 +72,56 @@ def top_per_group(
     return placed.where(f"{name} <= {limit}")
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, chunk_bits: int = 24
-) -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: str, value: str, chunk_bits: int = 24) -> DataFrame:
     """Add ``running``, the sum of ``value`` over the group up to and including each row, and the group's ``total``.
 
-    ``order`` is an integer column that is unique within a group. Each stretch of ``2 ** chunk_bits`` order values is
-    summed on its own and then raised by the stretches before it.
+    ``order`` is an integer column that is unique within a group. Each chunk of ``2 ** chunk_bits`` order values is
+    summed on its own and then raised by the chunks before it.
     """
-    chunked, within, earlier = _chunked(rows, keys, order, chunk_bits)
-    sums = chunked.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_sum"))
-    carried = sums.select(
-        *keys,
-        "_chunk",
-        F.sum("_sum").over(earlier).alias("_carried"),
+    chunks = _Chunks(rows, keys, order, chunk_bits)
+    carried = chunks.summarize(F.sum(value).alias("_sum")).select(
+        *chunks.key,
+        F.sum("_sum").over(chunks.earlier).alias("_carried"),
         F.sum("_sum").over(Window.partitionBy(*keys)).alias("total"),
     )
     return (
-        chunked.withColumn("running", F.sum(value).over(within))
-        .join(carried, [*keys, "_chunk"])
+        chunks.rows.withColumn("running", F.sum(value).over(chunks.within))
+        .join(carried.hint("merge"), chunks.key)
         .withColumn("running", F.expr("running + coalesce(_carried, 0)"))
         .drop("_chunk", "_carried")
     )
 
 
 def carry_forward(
-    rows: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column], chunk_bits: int = 18
+    rows: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column], chunk_bits: int = 16
 ) -> DataFrame:
     """Add one column per entry of ``values``: its latest non-null value in the group, up to and including each row.
 
-    ``order`` is an integer column that is unique within a group; it is cut into stretches as in ``running_total``.
+    ``order`` is an integer column that is unique within a group; it is cut into chunks as in ``running_total``.
     """
-    chunked, within, earlier = _chunked(rows.withColumns(dict(values)), keys, order, chunk_bits)
+    chunks = _Chunks(rows.withColumns(dict(values)), keys, order, chunk_bits)
     latest = [F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {order})) AS {name}") for name in values]
-    carried = (
-        chunked.groupBy(*keys, "_chunk")
-        .agg(*latest)
-        .select(*keys, "_chunk", *(F.last(name, True).over(earlier).alias(f"_carried_{name}") for name in values))
+    carried = chunks.summarize(*latest).select(
+        *chunks.key, *(F.last(name, True).over(chunks.earlier).alias(f"_carried_{name}") for name in values)
     )
     return (
-        chunked.withColumns({name: F.last(name, True).over(within) for name in values})
-        .join(carried, [*keys, "_chunk"])
+        chunks.rows.withColumns({name: F.last(name, True).over(chunks.within) for name in values})
+        .join(carried.hint("merge"), chunks.key)
         .withColumns({name: F.coalesce(name, f"_carried_{name}") for name in values})
         .drop("_chunk", *(f"_carried_{name}" for name in values))
     )
 
 
-def _chunked(rows: DataFrame, keys: Sequence[str], order: str, chunk_bits: int):
-    """The rows with their stretch, the window along one stretch, and the window over a group's earlier stretches."""
-    within = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("_chunk", F.shiftright(order, chunk_bits)), within, earlier
+class _Chunks:
+    """Ordered groups cut into chunks, with the window along one chunk and that over a group's earlier chunks."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: str, chunk_bits: int):
+        self._order = order
+        self.key = [*keys, "_chunk"]
+        # The rows and the summaries can share this shuffle, as long as no null filter on the chunk sets them apart.
+        self.rows = rows.withColumn("_chunk", F.expr(f"coalesce({order} >> {chunk_bits}, 0)")).repartition(*self.key)
+        self.within = Window.partitionBy(*self.key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        self.earlier = Window.partitionBy(*keys).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+
+    def summarize(self, *aggregates: Column) -> DataFrame:
+        return self.rows.groupBy(*self.key).agg(F.min(self._order).alias("_start"), *aggregates)

@@ -68,10 +68,3 @@ def daily_discovery(log: DataFrame) -> DataFrame:
     return days.selectExpr(
         "*", "sum(new_urls) OVER (ORDER BY log_date) AS known_urls", "1 - new_urls / fetches AS repeat_share"
     )
-
-
-def visited_by_run(log: DataFrame) -> DataFrame:
-    """Each run's distinct URLs, with the first depth at which it fetched them and whether any fetch was a hit."""
-    return log.groupBy("run_id", "url").agg(
-        F.expr("min(depth) AS depth"), F.expr("bool_or(keyword_found) AS keyword_found")
-    )

@@ -3,8 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlframes.defaults import KEYWORD
+from crawlframes.functions.pages import is_error_status
+from crawlframes.functions.status import fetch_status
 from crawlframes.operators import frontier, snapshot, text_logs
 from crawlframes.operators.crawl import Crawl, CrawlRules
 from crawlframes.operators.crawl_requests import (
@@ -22,9 +25,9 @@ from crawlframes.operators.web import LiveWeb, StoredWeb
 from crawlframes.sources.exports import write_text_logs
 from crawlframes.sources.folders import Folder
 from crawlframes.sources.http import HttpClient
-from crawlframes.sources.scratch import output_folder
+from crawlframes.sources.scratch import output_folder, save_table
 from crawlframes.sources.stored_table import StoredTable
-from crawlframes.sources.tables import read_for_parsing, read_table
+from crawlframes.sources.tables import read_spread, read_table
 
 VISIT = ["url", "depth", "status", "keyword_found", "links_found"]
 
@@ -34,7 +37,7 @@ def _checked_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _stored_web(spark: SparkSession, input_dir: str, on_bad_link: str = FAIL_PAGE) -> StoredWeb:
-    return StoredWeb(read_for_parsing(spark, input_dir), on_bad_link)
+    return StoredWeb(read_spread(spark, input_dir, "responses"), on_bad_link)
 
 
 def _write_logs(checked: DataFrame, crawl: Crawl) -> DataFrame:
@@ -64,12 +67,12 @@ def same_host_crawl(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def crawl_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every request and give each its pages and hits, or why it was rejected. The time goes to ``timing.json``."""
+    """Run every request and give each its pages and hits, or why it was rejected; the time goes to timing.json."""
     checked = _checked_requests(spark, input_dir)
     crawl = run_requests(checked, _stored_web(spark, input_dir), output_dir)
     Folder(spark, crawl.folder).write_json("timing.json", {"depths": crawl.depths_done, "seconds": crawl.seconds})
     logging.getLogger(__name__).info("Crawled %d depths in %.2f s", crawl.depths_done, crawl.seconds)
-    return summarize_requests(checked, crawl.visits())
+    return save_table(summarize_requests(checked, crawl.visits()), f"{crawl.folder}/summary")
 
 
 def crawl_log_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,36 +113,29 @@ def single_crawl(
     return crawl.visits().select(*VISIT)
 
 
-def _open_wide_crawl(
+def _run_wide(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None,
     keyword: str,
+    max_depth: int | None,
     async_mode: bool = False,
+    start_table: str | None = None,
     rules: CrawlRules = CrawlRules(),
 ) -> Crawl:
-    """The crawl saved in ``output_dir``, or a new one from ``start_urls``. Another keyword or mode is refused."""
+    """Continue the crawl saved in ``output_dir``, or begin one. Another keyword or mode than before is refused."""
     crawl = Crawl(spark, output_folder(spark, output_dir), rules, keyword=keyword, async_mode=async_mode)
     if not crawl.started:
-        crawl.start(wide_seeds(read_table(spark, input_dir, "start_urls"), keyword, async_mode))
+        crawl.start(wide_seeds(read_table(spark, input_dir, "start_urls", start_table), keyword, async_mode))
+    crawl.run(_stored_web(spark, input_dir), max_depth)
     return crawl
 
 
-def resume_crawl(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    keyword: str = KEYWORD,
-    max_depth: int = 5,
-    async_mode: bool = False,
-) -> DataFrame:
-    """Take the wide crawl in ``output_dir`` on to ``max_depth``; every visit shows the attempt that finished it."""
-    crawl = _open_wide_crawl(spark, input_dir, output_dir, keyword, async_mode)
-    crawl.run(_stored_web(spark, input_dir), max_depth)
-    visits = crawl.visits()
-    StoredTable(spark, f"{crawl.folder}/depth_counts").replace(count_by_depth(visits), f"{crawl.depths_done} depths")
-    return visits.where(f"depth < {max_depth:d}").select(*VISIT, "attempt")
+def _counted_visits(crawl: Crawl, max_depth: int) -> DataFrame:
+    """Write the counts per depth, and return the visits down to ``max_depth``."""
+    visits, counts = crawl.visits(), StoredTable(crawl.spark, f"{crawl.folder}/depth_counts")
+    counts.replace(count_by_depth(visits), f"{crawl.depths_done} depths")
+    return visits.where(f"depth < {max_depth:d}")
 
 
 def wide_crawl(
@@ -147,13 +143,17 @@ def wide_crawl(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    start_table: str | None = None,
     keyword: str = KEYWORD,
     max_depth: int = 3,
     async_mode: bool = False,
 ) -> DataFrame:
-    """Crawl outward from all ``start_urls`` with one visited set and no cap; writes visits and counts per depth."""
-    visits = resume_crawl(spark, input_dir, output_dir, keyword=keyword, max_depth=max_depth, async_mode=async_mode)
-    return visits.drop("attempt")
+    """Crawl outward from all start URLs with one visited set and no cap, and write visits and counts per depth.
+
+    The start URLs are the ``url`` column of the Parquet table ``start_table``, by default ``start_urls``.
+    """
+    crawl = _run_wide(spark, input_dir, output_dir, keyword, max_depth, async_mode, start_table)
+    return _counted_visits(crawl, max_depth).select(*VISIT)
 
 
 def wide_crawl_async(
@@ -163,12 +163,25 @@ def wide_crawl_async(
     return wide_crawl(spark, input_dir, output_dir, keyword=keyword, max_depth=max_depth, async_mode=True)
 
 
+def resume_crawl(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    keyword: str = KEYWORD,
+    max_depth: int = 5,
+    async_mode: bool = False,
+) -> DataFrame:
+    """Take the wide crawl in the output folder deeper; every visit shows the attempt that finished its depth."""
+    crawl = _run_wide(spark, input_dir, output_dir, keyword, max_depth, async_mode)
+    return _counted_visits(crawl, max_depth).select(*VISIT, "attempt")
+
+
 def focused_crawl(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keyword: str = KEYWORD
 ) -> DataFrame:
     """Follow a topic as far as it goes: beyond the start pages, only pages with the keyword are expanded."""
-    crawl = _open_wide_crawl(spark, input_dir, output_dir, keyword, rules=CrawlRules(focused=True))
-    crawl.run(_stored_web(spark, input_dir))
+    crawl = _run_wide(spark, input_dir, output_dir, keyword, None, rules=CrawlRules(focused=True))
     return crawl.visits().select(*VISIT)
 
 
@@ -176,8 +189,7 @@ def keyword_hit_paths(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keyword: str = KEYWORD, max_depth: int = 5
 ) -> DataFrame:
     """For every hit of a wide crawl, the shortest chain of links that leads to it from a start URL."""
-    crawl = _open_wide_crawl(spark, input_dir, output_dir, keyword, rules=CrawlRules(keep_trails=True))
-    crawl.run(_stored_web(spark, input_dir), max_depth)
+    crawl = _run_wide(spark, input_dir, output_dir, keyword, max_depth, rules=CrawlRules(keep_trails=True))
     hits = crawl.visits().where(f"keyword_found AND depth < {max_depth:d}")
     return hits.selectExpr("url", "depth", "trail[0] AS start_url", "trail")
 
@@ -190,3 +202,10 @@ def seed_frontier(spark: SparkSession, input_dir: str) -> DataFrame:
 def fetch_frontier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer each start URL from the stored responses, with exactly one response or error."""
     return snapshot.fetch_stored(seed_frontier(spark, input_dir), read_table(spark, input_dir, "responses"))
+
+
+def capture_fetch_errors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The start URLs that a crawl cannot fetch, each with the HTTP code or the exception that it would log."""
+    code, error = F.col("status_code"), F.col("error")
+    failed = fetch_frontier(spark, input_dir).where(error.isNotNull() | is_error_status(code))
+    return failed.select("url", fetch_status(code, error).alias("status"))

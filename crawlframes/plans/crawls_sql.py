@@ -9,3 +9,8 @@ WITH {SNAPSHOT}
 SELECT f.url, response_id, status_code, IF(response_id IS NULL, 'NotInSnapshot', error) AS error, content_type, html
 FROM ({SEED_FRONTIER}) f LEFT JOIN snapshot s ON s.url = split_part(f.url, '#', 1)
 """
+
+CAPTURE_FETCH_ERRORS = f"""
+SELECT url, coalesce(error, status_code::VARCHAR) AS status FROM ({FETCH_FRONTIER})
+WHERE error NOT NULL OR status_code BETWEEN 400 AND 599
+"""

@@ -8,11 +8,11 @@ from crawlframes.operators import communities, frontier, link_graph, ranking, re
 from crawlframes.operators.runs import run_options
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.stored_table import StoredTable
-from crawlframes.sources.tables import read_table, read_tables
+from crawlframes.sources.tables import read_spread, read_table, read_tables
 
 
 def _lists(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "link_lists")
+    return read_spread(spark, input_dir, "link_lists")
 
 
 def _pairs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -41,12 +41,19 @@ def cap_frontier(spark: SparkSession, input_dir: str, *, max_urls: int = 100) ->
     return frontier.cap_frontier(pending, ["host"], max_urls).select("host", "url")
 
 
-def approx_next_frontier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The next frontier by a saved, compact summary of the visited set, at the loss of a few new URLs."""
-    lists = _lists(spark, input_dir)
-    summary = StoredTable(spark, f"{output_folder(spark, output_dir)}/visited_filter")
-    summary.replace(sketches.visited_filter(lists))
-    return sketches.drop_probably_visited(frontier.distinct_links(lists), summary.read())
+def approx_next_frontier(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, reuse_summary: bool = False
+) -> DataFrame:
+    """The next frontier by a compact summary of the visited set, at the loss of a few new URLs.
+
+    The summary is saved. With ``reuse_summary`` the links are tested against the one that an earlier run left.
+    """
+    folder = output_folder(spark, output_dir)
+    summary, passed = StoredTable(spark, f"{folder}/visited_filter"), StoredTable(spark, f"{folder}/next_frontier")
+    if not reuse_summary:
+        summary.replace(sketches.visited_filter(read_table(spark, input_dir, "link_lists")))
+    passed.replace(sketches.drop_probably_visited(distinct_links(spark, input_dir), summary.read()))
+    return passed.read()
 
 
 def polite_fetch_schedule(spark: SparkSession, input_dir: str, *, per_host: int = 10) -> DataFrame:
@@ -56,9 +63,8 @@ def polite_fetch_schedule(spark: SparkSession, input_dir: str, *, per_host: int
 
 def run_next_level(spark: SparkSession, input_dir: str) -> DataFrame:
     """The URLs that one more depth of every logged run would fetch under its cap."""
-    log, runs, studies, lists = read_tables(spark, input_dir, "crawl_log", "crawl_runs", "studies", "link_lists")
-    largest_cap = studies.agg(F.max("max_urls")).first()[0] or 0
-    return frontier.run_next_level(log, run_options(runs, studies), lists, largest_cap)
+    log, runs, studies = read_tables(spark, input_dir, "crawl_log", "crawl_runs", "studies")
+    return frontier.run_next_level(log, run_options(runs, studies), _lists(spark, input_dir))
 
 
 def url_variants(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,7 +79,7 @@ def link_degrees(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def top_linked_pages(spark: SparkSession, input_dir: str, *, per_host: int = 3) -> DataFrame:
     """Each site's pages that other sites link to most, as start URLs for later crawls."""
-    return link_graph.top_linked_pages(link_graph.graph_edges(_lists(spark, input_dir)), per_host)
+    return link_graph.top_linked_pages(_lists(spark, input_dir), per_host)
 
 
 def host_link_graph(spark: SparkSession, input_dir: str) -> DataFrame:

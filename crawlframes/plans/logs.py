@@ -17,8 +17,8 @@ def _log(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def crawl_log_entries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each log entry once, with its status split into an HTTP code and the name of an exception."""
-    entries = runs.log_entries(_log(spark, input_dir), "run_id", "depth", "url", "status", "keyword_found", "links_found")
-    text = F.col("status")
+    columns = ["run_id", "depth", "url", "status", "keyword_found", "links_found"]
+    entries, text = runs.log_entries(_log(spark, input_dir), *columns), F.col("status")
     answered = status.classify_status(text) != "ERR"
     split = {"status_code": F.when(answered, text.cast("int")), "error": F.when(~answered, text)}
     return entries.withColumns(split).drop("status")
@@ -26,7 +26,8 @@ def crawl_log_entries(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def classify_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label each log entry OK, FAIL or ERR."""
-    return runs.log_entries(_log(spark, input_dir), "status").withColumn("label", status.classify_status(F.col("status")))
+    entries = runs.log_entries(_log(spark, input_dir), "status")
+    return entries.withColumn("label", status.classify_status(F.col("status")))
 
 
 def format_log_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,14 +47,14 @@ def depth_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def crawl_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pages and keyword hits of every run; 0 and 0 for one that logged nothing."""
-    totals = runs.crawl_totals(runs.log_entries(_log(spark, input_dir), "run_id", "keyword_found"), "run_id")
+    totals = runs.crawl_totals(_log(spark, input_dir))
     known = read_table(spark, input_dir, "crawl_runs").select("run_id").distinct()
     return totals.join(known, "run_id", "full").fillna(0)
 
 
 def accumulate_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     """The visited set that each run built up over its depths, with the depth at which each URL entered it."""
-    return visited.visited_by_run(_log(spark, input_dir))
+    return runs.visited_by_run(_log(spark, input_dir))
 
 
 def throttled_runs(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -179,7 +179,8 @@ parsed AS (
     WINDOW above AS (PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 sections AS (
     SELECT file_id, line_no AS section_line, banner.cores::INT AS cores,
-           coalesce(TRY_CAST(banner.run_no AS INT), 1) AS run_no, coalesce(TRY_CAST(banner.runs AS INT), 1) AS total_runs
+           coalesce(TRY_CAST(banner.run_no AS INT), 1) AS run_no,
+           coalesce(TRY_CAST(banner.runs AS INT), 1) AS total_runs
     FROM matched WHERE banner.cores != '')"""
 
 IMPORT_CRAWL_LOGS = f"""

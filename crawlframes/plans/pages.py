@@ -10,7 +10,11 @@ from crawlframes.operators import page_reports, pages, snapshot
 from crawlframes.session import run_together
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.stored_table import StoredTable
-from crawlframes.sources.tables import read_for_parsing, read_table
+from crawlframes.sources.tables import read_spread, read_table
+
+
+def _responses(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_spread(spark, input_dir, "responses")
 
 
 def _once(responses: DataFrame, *columns) -> DataFrame:
@@ -54,14 +58,14 @@ def analyze_pages(
 ) -> DataFrame:
     """Give every response its crawl outcome: status, whether it has the keyword, and its links."""
     outcomes = pages.analyze_pages(
-        read_for_parsing(spark, input_dir), keyword, parse_error_pages=parse_error_pages, on_bad_link=on_bad_link
+        _responses(spark, input_dir), keyword, parse_error_pages=parse_error_pages, on_bad_link=on_bad_link
     )
     return _once(outcomes, "url", "status", "parsed", "keyword_found", "links")
 
 
 def search_saved_pages(spark: SparkSession, input_dir: str, *, keyword: str = "With") -> DataFrame:
     """Search a plain dump of HTML pages, which has no HTTP metadata, and extract their links."""
-    outcomes = pages.analyze_pages(pages.as_responses(read_for_parsing(spark, input_dir, "pages")), keyword)
+    outcomes = pages.analyze_pages(pages.as_responses(read_spread(spark, input_dir, "pages")), keyword)
     return outcomes.select("page_id", "status", "keyword_found", "links")
 
 
@@ -80,36 +84,36 @@ def html_content_gate(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def extract_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """The searchable text of every response, whatever its status or content type."""
-    return _once(pages.extract_text(read_for_parsing(spark, input_dir)), "text")
+    return _once(pages.extract_text(_responses(spark, input_dir)), "text")
 
 
 def keyword_match(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """Whether the text of each response has the keyword, also where a crawl would not look."""
-    texts = pages.extract_text(read_for_parsing(spark, input_dir))
+    texts = pages.extract_text(_responses(spark, input_dir))
     return _once(texts, page_columns.keyword_match("text", F.lit(keyword)).alias("keyword_found"))
 
 
 def extract_hrefs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The raw link targets of every response, in page order."""
-    return _once(pages.extract_hrefs(read_for_parsing(spark, input_dir)), "hrefs")
+    return _once(pages.extract_hrefs(_responses(spark, input_dir)), "hrefs")
 
 
 def resolve_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per href of every response: made absolute, classed and cleaned."""
-    scanned = pages.scan_pages(read_for_parsing(spark, input_dir), "hrefs", "targets")
+    scanned = pages.scan_pages(_responses(spark, input_dir), "hrefs", "targets")
     return pages.link_rows(_once(scanned, "hrefs", "targets"))
 
 
 def filter_web_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """The http and https links of every response, and how many of its hrefs lead elsewhere or nowhere."""
-    scanned = pages.scan_pages(read_for_parsing(spark, input_dir), "targets")
+    scanned = pages.scan_pages(_responses(spark, input_dir), "targets")
     linked = scanned.withColumn("links", urls.filter_web_links("targets"))
     return _once(linked, "links", F.expr("size(targets) - size(links) AS dropped"))
 
 
 def link_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     """The links that a crawl would find on the current pages, one row each, repeats included."""
-    return pages.link_edges(snapshot.current_pages(pages.parse_responses(read_for_parsing(spark, input_dir)), "links"))
+    return pages.link_edges(snapshot.current_pages(pages.parse_responses(_responses(spark, input_dir)), "links"))
 
 
 def clean_urls(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -121,19 +125,19 @@ def clean_urls(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def watch_term_hits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search all current pages for every term in ``watch_terms`` at once."""
-    return page_reports.watch_term_hits(read_for_parsing(spark, input_dir), read_table(spark, input_dir, "watch_terms"))
+    return page_reports.watch_term_hits(_responses(spark, input_dir), read_table(spark, input_dir, "watch_terms"))
 
 
 def keyword_hits_by_host(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """Which sites mention the keyword, and how much of each could be searched."""
-    return page_reports.keyword_hits_by_host(read_for_parsing(spark, input_dir), keyword)
+    return page_reports.keyword_hits_by_host(_responses(spark, input_dir), keyword)
 
 
 def sampled_hit_rate(
     spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD, per_host: int = 100, seed: int = 0
 ) -> DataFrame:
     """Estimate each site's hit rate from a random sample of its pages, before paying for a full search."""
-    return page_reports.sampled_hit_rate(read_for_parsing(spark, input_dir), keyword, per_host, seed)
+    return page_reports.sampled_hit_rate(_responses(spark, input_dir), keyword, per_host, seed)
 
 
 def fetch_mode_differences(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
@@ -143,17 +147,17 @@ def fetch_mode_differences(spark: SparkSession, input_dir: str, *, keyword: str
 
 def malformed_link_pages(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """The pages that a crawl loses to a malformed link, and what skipping such links would recover."""
-    return page_reports.malformed_link_pages(read_for_parsing(spark, input_dir), keyword)
+    return page_reports.malformed_link_pages(_responses(spark, input_dir), keyword)
 
 
 def broken_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every link on a current page whose target failed when last fetched."""
-    return page_reports.broken_links(read_for_parsing(spark, input_dir))
+    return page_reports.broken_links(_responses(spark, input_dir))
 
 
 def page_changes(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """How pages changed between fetches: text, keyword and links."""
-    return page_reports.page_changes(read_for_parsing(spark, input_dir), keyword)
+    return page_reports.page_changes(_responses(spark, input_dir), keyword)
 
 
 def redirect_link_drift(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that learn from what happened before a cut-off, save the model, and score what came after with the saved copy."""
+"""Jobs that learn from the time before a cut-off, save the model, and score what came after with the saved copy."""
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -11,7 +11,7 @@ from crawlframes.operators import models
 from crawlframes.operators.runs import run_options
 from crawlframes.operators.scaling import valid_runs
 from crawlframes.sources.folders import new_run_folder
-from crawlframes.sources.scratch import output_folder
+from crawlframes.sources.scratch import output_folder, save_table
 from crawlframes.sources.tables import read_tables
 
 
@@ -35,8 +35,10 @@ def predict_run_time(
     """How long a crawl will take, from its options alone."""
     runs = valid_runs(*read_tables(spark, input_dir, "crawl_runs", "studies"))
     timed, earlier = runs.where(F.col("elapsed_time") >= models.SHORTEST_TIME), _before("started_at", train_before)
-    model = models.saved_and_reloaded(models.fit_run_time(timed.where(earlier)), _model_path(spark, output_dir))
-    return models.with_predicted_time(timed.where(~earlier), model).select("run_id", "predicted_time")
+    folder = new_run_folder(spark, output_folder(spark, output_dir))
+    model = models.saved_and_reloaded(models.fit_run_time(timed.where(earlier)), f"{folder}/model")
+    scored = models.with_predicted_time(timed.where(~earlier), model)
+    return save_table(scored.select("run_id", "predicted_time"), f"{folder}/predictions")
 
 
 def _classify(
@@ -49,15 +51,11 @@ def _classify(
 ) -> DataFrame:
     log, runs, studies = read_tables(spark, input_dir, "crawl_log", "crawl_runs", "studies")
     examples, earlier = make_examples(log, run_options(runs, studies)), _before("logged_at", train_before)
-    trained = models.fit_classifier(examples.where(earlier), features)
-    model = models.saved_and_reloaded(trained, _model_path(spark, output_dir))
-    return models.with_probability(examples.where(~earlier), model).select("entry_id", "probability")
+    folder = new_run_folder(spark, output_folder(spark, output_dir))
+    model = models.saved_and_reloaded(models.fit_classifier(examples.where(earlier), features), f"{folder}/model")
+    return save_table(models.probabilities(examples.where(~earlier), features, model), f"{folder}/predictions")
 
 
 def _before(column: str, iso_time: str) -> Column:
     cutoff = datetime.fromisoformat(iso_time)
     return F.col(column) < F.lit(cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=UTC))
-
-
-def _model_path(spark: SparkSession, output_dir: str | None) -> str:
-    return f"{new_run_folder(spark, output_folder(spark, output_dir))}/model"

@@ -6,7 +6,7 @@ from crawlframes.operators import runs, scaling, text_logs
 from crawlframes.session import run_together
 from crawlframes.sources.exports import export_csv, export_json, write_text_logs
 from crawlframes.sources.folders import new_run_folder
-from crawlframes.sources.scratch import materialize, output_folder
+from crawlframes.sources.scratch import materialize, output_folder, save_table
 from crawlframes.sources.tables import read_table, read_tables
 
 _KEY = ["study_id", "cores"]
@@ -65,7 +65,7 @@ def scaling_report(
         table = materialize(table)
     report, _ = run_together(
         spark,
-        lambda: materialize(table.select("study_id", *scaling.MEASURES), f"{folder}/scaling"),
+        lambda: save_table(table.select("study_id", *scaling.MEASURES), f"{folder}/scaling"),
         lambda: invalid.write.parquet(f"{folder}/invalid_runs"),
     )
     if csv:
@@ -89,7 +89,8 @@ def scaling_csv_export(
 def scaling_json_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each study's scaling table as one JSON document at full precision, and read the documents back."""
     documents = _write_json(_table(spark, input_dir), _run_folder(spark, output_dir))
-    return documents.selectExpr("study_id", "posexplode(results) AS (pos, result)").select("study_id", "pos", "result.*")
+    results = documents.selectExpr("study_id", "posexplode(results) AS (pos, result)")
+    return results.select("study_id", "pos", "result.*")
 
 
 def run_logs_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -90,7 +90,8 @@ RUN_LOGS_EXPORT = f"""
 WITH {ENTRIES}, {_VALID},
 depths AS (
     SELECT run_id, depth, count(*) AS pages, count(*) FILTER (keyword_found) AS hits,
-           [printf('[DEPTH %d] Processing %d URLs', depth, count(*))] || list({ENTRY_LINE} ORDER BY url, entry_id) AS lines
+           [printf('[DEPTH %d] Processing %d URLs', depth, count(*))]
+           || list({ENTRY_LINE} ORDER BY url, entry_id) AS lines
     FROM entries GROUP BY run_id, depth),
 bodies AS (
     SELECT run_id, sum(pages) AS pages, sum(hits) AS hits, flatten(list(lines ORDER BY depth)) AS lines

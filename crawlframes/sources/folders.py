@@ -63,17 +63,20 @@ class Manifest:
     intact. A folder has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, initial: dict):
         self._folder = Folder(spark, f"{path}/_manifest")
         versions = [name for name in self._folder.names() if name.endswith(".json")]
         self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self.state = self._folder.read_json(versions[-1]) if versions else {}
+        self._state = self._folder.read_json(versions[-1]) if versions else initial
+
+    def __getitem__(self, key: str):
+        return self._state[key]
 
     def commit(self, **changes) -> None:
-        state = {**self.state, **changes}
+        state = {**self._state, **changes}
         self._folder.write_json(f"{self._version + 1:010d}.json", state)
         self._version += 1
-        self.state = state
+        self._state = state
 
 
 def new_run_folder(spark: SparkSession, output_dir: str) -> str:

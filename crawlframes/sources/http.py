@@ -6,10 +6,13 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import requests
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crawlframes.operators.pages import decode_bodies
@@ -47,19 +50,25 @@ class HttpClient:
     session_factory: Callable[[], requests.Session] = requests.Session
     tasks: int | None = None
 
-    def fetch(self, frontier: DataFrame, max_concurrent: int = 1) -> DataFrame:
+    def fetch(self, frontier: DataFrame, max_concurrent: int = 1, alone: Column | bool = False) -> DataFrame:
         """One response per row of ``frontier``, with at most ``max_concurrent`` requests in flight per task.
 
-        A request that fails gives a row with the name of the exception in ``error``; it never fails the job.
+        Rows for which ``alone`` is true are fetched first, one at a time. A request that fails gives a row with the
+        name of the exception in ``error``; it never fails the job.
         """
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            urls = (url for batch in batches for url in batch["url"].to_pylist())
-            return _in_batches(self._answers(urls, max_concurrent))
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for in_flight, group in groupby(rows, itemgetter("in_flight")):
+                yield from _in_batches(self._answers((row["url"] for row in group), in_flight))
 
         # The cost of a task is waiting time and not bytes, so the number of tasks is fixed here.
-        urls = frontier.select("url").repartition(self.tasks or frontier.sparkSession.sparkContext.defaultParallelism)
-        answers = urls.mapInArrow(fetch_partition, from_arrow_schema(_ANSWERS))
+        answers = (
+            frontier.select("url", F.when(F.lit(alone), 1).otherwise(max_concurrent).alias("in_flight"))
+            .repartition(self.tasks or frontier.sparkSession.sparkContext.defaultParallelism)
+            .sortWithinPartitions("in_flight")
+            .mapInArrow(fetch_partition, from_arrow_schema(_ANSWERS))
+        )
         return decode_bodies(answers).select("url", "status_code", "error", "content_type", "final_url", "html")
 
     def _answers(self, urls: Iterable[str], max_concurrent: int) -> Iterator[dict]:

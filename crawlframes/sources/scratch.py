@@ -26,23 +26,35 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_path(spark, "output")
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as a new Parquet table, in scratch space unless ``path`` is given, and read it back."""
-    spark = rows.sparkSession
-    target = path or scratch_path(spark)
-    rows.write.parquet(target)
-    table = spark.read.schema(rows.schema).parquet(target)
-    if not path:
-        _own_tables[table] = target
-    return table
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and read it back."""
+    rows.write.parquet(path)
+    return _read_back(rows, path)
 
 
-def materialize_measured(rows: DataFrame, path: str | None = None, **metrics: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, also returning the number of ``rows`` and further aggregates taken during the same write."""
+def write_measured(rows: DataFrame, path: str, **metrics: Column) -> dict:
+    """Write ``rows`` as a new Parquet table. Returns their number, and further aggregates taken in the same pass."""
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    table = materialize(rows.observe(observation, F.expr("count(*) AS rows"), *aggregates), path)
-    return table, observation.get
+    rows.observe(observation, F.expr("count(*) AS rows"), *aggregates).write.parquet(path)
+    return observation.get
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table."""
+    path = scratch_path(rows.sparkSession)
+    table = save_table(rows, path)
+    _own_tables[table] = path
+    return table
+
+
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, together with what ``write_measured`` returns."""
+    path = scratch_path(rows.sparkSession)
+    measures = write_measured(rows, path, **metrics)
+    table = _read_back(rows, path)
+    _own_tables[table] = path
+    return table, measures
 
 
 def discard(table: DataFrame) -> None:
@@ -52,6 +64,10 @@ def discard(table: DataFrame) -> None:
     own_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_path, True)
 
 
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,12 +1,13 @@
 """A Parquet table that changes atomically and applies each named load once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crawlframes.sources.folders import Folder, Manifest
+from crawlframes.sources.scratch import write_measured
 
 MAX_PARTS = 16
 
@@ -15,7 +16,7 @@ class StoredTable:
     """Parquet folders ("parts") and a manifest that says which of them make up the table.
 
     An upsert writes only the new rows, so its cost follows the size of the load and not of the table. ``merge``
-    reduces rows to one per key; it is applied on reading, and to fold the parts into one when there are too many.
+    reduces rows to one per key; it is applied on reading, and to fold parts together when there are too many.
     It must give the same result however the rows are split into parts.
     """
 
@@ -23,16 +24,16 @@ class StoredTable:
         self.path = str(path)
         self._spark = spark
         self._merge = merge
-        self._manifest = Manifest(spark, self.path)
+        self._manifest = Manifest(spark, self.path, {"rows_by_part": {}, "loads": []})
 
     @property
     def loads(self) -> list[str]:
         """Names of the loads applied so far, oldest first."""
-        return self._manifest.state.get("loads", [])
+        return self._manifest["loads"]
 
     @property
-    def _parts(self) -> list[str]:
-        return self._manifest.state.get("parts", [])
+    def _parts(self) -> dict[str, int]:
+        return self._manifest["rows_by_part"]
 
     def exists(self) -> bool:
         return bool(self._parts)
@@ -40,15 +41,13 @@ class StoredTable:
     def read(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been committed in {self.path}")
-        schema = StructType.fromJson(self._manifest.state["schema"])
-        rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in self._parts))
-        return self._merge(rows) if len(self._parts) > 1 else rows
+        return self._read(self._parts)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Make ``rows`` the whole table, unless it already is that load. Until then readers see the previous content."""
+        """Make ``rows`` the whole table, unless it already is that load. Until then readers see the old content."""
         if load not in self.loads:
             loads = [load] if load else []
-            self._manifest.commit(schema=rows.schema.jsonValue(), parts=[self._write(rows)], loads=loads)
+            self._manifest.commit(schema=rows.schema.jsonValue(), rows_by_part=self._write(rows), loads=loads)
 
     def upsert(self, rows: DataFrame, load: str, forget_earlier_loads: bool = False) -> None:
         """Merge in ``rows``, which hold one row per key. A load whose name was applied before has no effect.
@@ -57,21 +56,38 @@ class StoredTable:
         """
         if load in self.loads:
             return
-        parts = [*self._parts, self._write(rows)]
         loads = [load] if forget_earlier_loads else [*self.loads, load]
-        self._manifest.commit(schema=rows.schema.jsonValue(), parts=parts, loads=loads)
-        if len(parts) > MAX_PARTS:
-            self.compact()
+        self._manifest.commit(schema=rows.schema.jsonValue(), rows_by_part=self._parts | self._write(rows), loads=loads)
+        if len(self._parts) > MAX_PARTS:
+            self._fold(self._small_parts())
 
     def compact(self) -> None:
-        self._manifest.commit(parts=[self._write(self.read())])
+        """Rewrite the table as one part, which reads without a shuffle."""
+        self._fold(self._parts)
 
     def unused_parts(self) -> list[str]:
-        """Superseded and unfinished parts. They are left in place for running readers; a retention job may drop them."""
-        names = Folder(self._spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("part-") and name not in self._parts]
-
-    def _write(self, rows: DataFrame) -> str:
+        """Superseded and unfinished parts. They stay for running readers; a retention job may drop them."""
+        parts = {name for name in Folder(self._spark, self.path).names() if name.startswith("part-")}
+        return [f"{self.path}/{name}" for name in sorted(parts - self._parts.keys())]
+
+    def _small_parts(self) -> list[str]:
+        """The smallest parts, up to one that outweighs all before it. So a large part is seldom rewritten."""
+        small = []
+        for part in sorted(self._parts, key=self._parts.get):
+            if len(small) >= 2 and self._parts[part] > sum(map(self._parts.get, small)):
+                break
+            small.append(part)
+        return small
+
+    def _fold(self, parts: Collection[str]) -> None:
+        others = {part: rows for part, rows in self._parts.items() if part not in parts}
+        self._manifest.commit(rows_by_part=others | self._write(self._read(parts)))
+
+    def _read(self, parts: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest["schema"])
+        rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
+        return self._merge(rows) if len(parts) > 1 else rows
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
         part = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{part}")
-        return part
+        return {part: write_measured(rows, f"{self.path}/{part}")["rows"]}

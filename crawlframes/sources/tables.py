@@ -38,19 +38,19 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+def read_table(spark: SparkSession, input_dir: str, name: str, other_path: str | None = None) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(other_path or table_path(input_dir, name))
 
 
 def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, input_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, input_dir: str, name: str = "responses") -> DataFrame:
-    """Read a table of page bodies so that every core gets some to parse.
+def read_spread(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to work on, such as pages to parse or lists to flatten, onto every core.
 
-    Parsing costs far more per byte than the scan that Spark sizes its splits for. A table with fewer splits than
-    there are cores is therefore spread by its id column; a larger one is parsed where it is read.
+    Spark sizes its splits for a plain scan. A table with too few of them is therefore spread by its id column; a
+    larger one is worked on where it is read.
     """
     table = read_table(spark, input_dir, name)
     cores = spark.sparkContext.defaultParallelism

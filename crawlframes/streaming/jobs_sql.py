@@ -16,7 +16,8 @@ FROM counted LEFT JOIN runs USING (run_id) LEFT JOIN studies USING (study_id)
 STREAM_RATE_LIMIT_ALERTS = f"""
 WITH {ENTRIES},
 slotted AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, logged_at) AS slot FROM entries),
-windowed AS (SELECT {host("url")} AS host, status, unnest([slot, slot - INTERVAL 5 MINUTE]) AS window_start FROM slotted)
+windowed AS (
+    SELECT {host("url")} AS host, status, unnest([slot, slot - INTERVAL 5 MINUTE]) AS window_start FROM slotted)
 SELECT host, window_start, count(*) AS fetches, count(*) FILTER (status = '429') AS limited
 FROM windowed GROUP BY ALL HAVING limited >= 5 AND limited * 5 >= fetches
 """

@@ -1,5 +1,7 @@
 """Exactly-once sinks. Each keeps ``table`` and ``progress`` in one folder and continues from them after a stop."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +13,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -30,7 +33,7 @@ class AppendSink:
 
 
 class UpsertSink:
-    """A stored table with the latest row per key of a streaming aggregation. A batch writes only the keys it touched."""
+    """A table with the latest row per key of a streaming aggregation. A batch writes only the keys it touched."""
 
     def __init__(self, rows: DataFrame, folder: str, *keys: str):
         self._rows = rows
@@ -43,22 +46,30 @@ class UpsertSink:
 
     def read(self) -> DataFrame:
         spark = self._rows.sparkSession
-        table = self._table(spark)
-        return table.read().drop("_batch") if table.exists() else spark.createDataFrame([], self._rows.schema)
+        try:
+            return read_upserted(spark, self._folder, *self._keys)
+        except FileNotFoundError:
+            return spark.createDataFrame([], self._rows.schema)
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        table, load = self._table(changed.sparkSession), f"batch {batch_id}"
+        table, load = _upserted_table(changed.sparkSession, self._folder, self._keys), f"batch {batch_id}"
         if load in table.loads:
             # The job stopped between writing this batch and noting so. Its state still has to be computed and saved.
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed.selectExpr("*", f"{batch_id}L AS _batch"), load, forget_earlier_loads=True)
 
-    def _table(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, f"{self._folder}/table", self._latest)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_per_group(versions, self._keys, [F.desc("_batch")], 1, "_age").drop("_age")
+def read_upserted(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
+    """The current table of an ``UpsertSink``. Any session can read it, also while the stream is running."""
+    return _upserted_table(spark, folder, keys).read().drop("_batch")
+
+
+def _upserted_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> StoredTable:
+    def latest(versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, keys, [F.desc("_batch")], 1, "_age").drop("_age")
+
+    return StoredTable(spark, f"{folder}/table", latest)
 
 
 def run_sinks(*sinks: AppendSink | UpsertSink, poll_seconds: int | None = None) -> DataFrame:

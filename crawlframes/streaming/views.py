@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframes.functions.scaling import is_usable_time, sample_deviation
-from crawlframes.functions.status import is_ok, is_rate_limited
+from crawlframes.functions.status import IS_LIMITED, is_ok
 from crawlframes.functions.urls import host_of
 from crawlframes.operators.pages import analyze_pages, decode_bodies
 from crawlframes.operators.snapshot import valid_responses
@@ -48,14 +48,15 @@ def rate_limit_windows(log: DataFrame, min_limited: int, one_in: int) -> DataFra
 
     ``alert`` tells whether those are also at least one in ``one_in`` of its fetches. Later entries can turn it off.
     """
-    limited = is_rate_limited(F.col("status")).alias("limited")
+    limited = F.expr(IS_LIMITED).alias("limited")
     return (
         log.select("entry_id", "logged_at", host_of("url").alias("host"), limited)
         .dropDuplicates(["entry_id"])
         .groupBy("host", F.window("logged_at", "10 minutes", "5 minutes"))
         .agg(F.expr("count(*) AS fetches"), F.expr("count_if(limited) AS limited"))
         .where(f"limited >= {min_limited:d}")
-        .selectExpr("host", "window.start AS window_start", "fetches", "limited", f"limited * {one_in:d} >= fetches AS alert")
+        .selectExpr("host", "window.start AS window_start", "fetches", "limited")
+        .withColumn("alert", F.expr(f"limited * {one_in:d} >= fetches"))
     )
 
 

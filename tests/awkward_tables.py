@@ -26,12 +26,16 @@ _TEXTS = [
     "İLVEMAR ΚΑΛΥΒΡΟΣ 1 < 2 q++ 50%",
     "</div>plain",
 ]
-_HREFS = ["", "#top", "c", "../b", "./", "?y=2&amp;x=1", "/b;s=1", " /b/", "//b.test/3", "mailto:x@a.test", "HTTP://b.test/4"]
-_STATUSES = ["200"] * 8 + ["429"] * 4 + ["304", "404", "500", "599", "600", "999", "Timeout", "20", "2000", "٤٢٩", "200\n", ""]
+_HREFS = ["", "#top", "c", "../b", "./", "?y=2&amp;x=1", "/b;s=1", " /b/"]
+_HREFS += ["//b.test/3", "mailto:x@a.test", "HTTP://b.test/4"]
+_STATUSES = ["200"] * 8 + ["429"] * 4 + ["304", "404", "500", "599", "600", "999"]
+_STATUSES += ["Timeout", "20", "2000", "٤٢٩", "200\n", ""]
 _ANSWERS = [(200, None)] * 12 + [(code, None) for code in (204, 399, 400, 404, 429, 599, 999)]
 _ANSWERS += [(None, "Timeout"), (None, "ValueError"), (200, "SSLError"), (None, None)]
 _CONTENT_TYPES = ["text/html"] * 6 + ["text/html; charset=utf-8"] * 6 + ["TEXT/HTML", "application/pdf", None]
-_CHARSETS = ["", "; charset=utf-8", ';CHARSET=" UTF-8"', "; a=b; charset=ISO-8859-2", ";charset=windows-1250", "; charset=hex"]
+_CHARSETS = ["", "; charset=utf-8", ';CHARSET=" UTF-8"', "; a=b; charset=ISO-8859-2"]
+_CHARSETS += [";charset=windows-1250", "; charset=hex"]
+_TERMS = ["lantern", "Lantern", "lantern", "tern", "i̇lvemar", "ΒΡΟΣ", "50%", "_", "", None]
 _LOG_LINES = [
     *(f"  OK   200  {url}  keyword=YES  links=3" for url in PAGES[-5:]),
     "  FAIL 404  u  keyword=NO  links=1  keyword=NO  links=0",
@@ -69,12 +73,13 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
 
     def response() -> tuple:
         url, final_url = pick(PAGES), pick([None, None, "https://b.test/x/y?z", "ftp://a.test/"])
-        body = pick([html()] * 12 + [None, ""])
-        return url, url.split("/")[-2][:6], at(draw.randrange(3)), *pick(_ANSWERS), pick(_CONTENT_TYPES), final_url, body
+        host, body = url.split("/")[-2][:6], pick([html()] * 12 + [None, ""])
+        return url, host, at(draw.randrange(3)), *pick(_ANSWERS), pick(_CONTENT_TYPES), final_url, body
 
     def raw_fetch() -> tuple:
-        content_type = (pick(["Content-Type", "content-type"]), pick([f"text/html{pick(_CHARSETS)}"] * 8 + ["a/b", None]))
-        headers = pick([[("Server", "x"), content_type, ("CONTENT-TYPE", "text/html")]] * 8 + [[None, content_type], [], None])
+        name = pick(["Content-Type", "content-type"])
+        header = (name, pick([f"text/html{pick(_CHARSETS)}"] * 8 + ["a/b", None]))
+        headers = pick([[("Server", "x"), header, ("CONTENT-TYPE", "text/html")]] * 8 + [[None, header], [], None])
         body = pick([b"", b"\xef\xbb\xbf", b"\x81\xe2\x82"]) + html().encode()
         place = pick([1, 2, 5]), pick(PAGES[:12] + UNSTORED[:4]), at(draw.randrange(4))
         return *place, *pick(_ANSWERS), headers, pick([body] * 8 + [b"", None])
@@ -90,14 +95,15 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         return start_url, keyword, *options, pick([None, False, True]), at(draw.randrange(2000))
 
     def study() -> tuple:
-        crawl = pick(PAGES[:1]), pick(["a", "a", "A"]), pick([0, 3, 3, 3]), pick([0, 2, 2, 2, 2000]), pick([False, True])
-        return at(0), *crawl, pick([[1, 2, 4], [1, 2, 4], [4, 2, 4, 1], [16], []]), 3
+        crawl = pick(PAGES[:1]), pick(["a", "a", "A"]), pick([0, 3, 3, 3]), pick([0, 2, 2, 2, 2000])
+        return at(0), *crawl, pick([False, True]), pick([[1, 2, 4], [1, 2, 4], [4, 2, 4, 1], [16], []]), 3
 
     studies = rows(12, study)
 
     def run() -> tuple:
         seconds = pick([draw.uniform(0.1, 9)] * 6 + [0.0, 0.0, 3.0, 3.0, -1.0, None, float("nan"), float("inf")])
-        return pick(studies + [(-1,)])[0], pick([0, 1, 1, 2, 2, 4, 4, 8]), draw.randrange(5), at(draw.randrange(4)), seconds
+        study_id, cores = pick(studies + [(-1,)])[0], pick([0, 1, 1, 2, 2, 4, 4, 8])
+        return study_id, cores, draw.randrange(5), at(draw.randrange(4)), seconds
 
     runs = rows(130, run, copies=True)
 
@@ -114,7 +120,7 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         "link_lists": rows(45, link_list, copies=True),
         "start_urls": rows(14, lambda: (pick(PAGES[:4] + _HREFS + [None, "http://[bad", PAGES[9] + "#x"]), at(0))),
         "crawl_requests": rows(70, request),
-        "watch_terms": list(enumerate(["lantern", "Lantern", "lantern", "tern", "i̇lvemar", "ΒΡΟΣ", "50%", "_", "", None])),
+        "watch_terms": list(enumerate(_TERMS)),
         "studies": studies,
         "crawl_runs": runs,
         "crawl_log": rows(900, entry, copies=True),

@@ -115,7 +115,7 @@ def decoded_fetches(input_dir: str) -> list:
     """Each raw fetch once, oldest first, with its content type, charset, text and whether decoding lost bytes."""
     fetches = {}
     for fetch in records(input_dir, "raw_fetches"):
-        named = [header["value"] for header in fetch.headers or [] if header and header["name"].lower() == "content-type"]
+        named = [item["value"] for item in fetch.headers or [] if item and item["name"].lower() == "content-type"]
         content_type, charset, html, lossy = next(iter(named), None), None, None, None
         if "text/html" in (content_type or "") and fetch.body is not None:
             header = Message()

@@ -71,7 +71,8 @@ def assert_matches_sql(actual: DataFrame, input_dir: str, sql: str) -> None:
 
 def sql_statements(module) -> list[str]:
     """The names of the jobs that a module of SQL describes."""
-    return [name.lower() for name, sql in vars(module).items() if name.isupper() and sql.split()[0] in ("WITH", "SELECT")]
+    constants = {name: value for name, value in vars(module).items() if name.isupper()}
+    return [name.lower() for name, sql in constants.items() if sql.split()[0] in ("WITH", "SELECT")]
 
 
 def text_lines(folder: Path) -> list[str]:

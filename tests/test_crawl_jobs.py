@@ -37,6 +37,12 @@ def test_keyword_crawl(spark, input_dir, tmp_path):
     assert_rows(rejected, [(request.request_id, rejection(request)) for request, _ in crawled if rejection(request)])
 
 
+def test_crawl_results(spark, awkward_dir):
+    crawled = crawled_requests(awkward_dir)
+    expected = [(request.request_id, v.url, v.found, v.depth) for request, visits in crawled for v in visits]
+    assert_rows(crawls.crawl_results(spark, awkward_dir), expected)
+
+
 def test_same_host_crawl(spark, input_dir):
     expected = [
         (request.request_id, *visit[:5])
@@ -70,7 +76,8 @@ def test_crawl_log_report(spark, input_dir, tmp_path):
 
     written = text_lines(next(tmp_path.glob("*/logs")))
     assert not any(line.startswith("Finished: *") for line in written)
-    assert [re.sub(r"^Finished: \d+\.\d\ds", "Finished: *s", line) for line in written] == [e[2] for e in sorted(expected)]
+    untimed = [re.sub(r"^Finished: \d+\.\d\ds", "Finished: *s", line) for line in written]
+    assert untimed == [line for _, _, line in sorted(expected)]
 
 
 def entry_line(visit):

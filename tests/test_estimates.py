@@ -11,7 +11,7 @@ import pytest
 
 from crawlframes.operators import sketches
 from crawlframes.plans import links, links_sql, logs, predictions
-from crawlframes.sources.scratch import materialize
+from crawlframes.sources.scratch import save_table
 from tests.brute_force import distances, host, link_graph
 from tests.support import assert_rows, at, records, rows_of, sql_table, write_tables
 
@@ -62,7 +62,7 @@ def test_approximate_frontier_loses_few_urls_and_adds_none(spark, input_dir):
 
 def test_a_full_visited_filter_is_small_and_selective(spark, tmp_path):
     visited, new = (spark.range(200_000).selectExpr(f"concat('https://{name}.test/', id) AS url") for name in "ab")
-    summary = materialize(sketches.visited_filter(visited), str(tmp_path / "filter"))
+    summary = save_table(sketches.visited_filter(visited), str(tmp_path / "filter"))
     assert sum(part.stat().st_size for part in tmp_path.glob("filter/part-*")) <= 4 * 200_000
     assert sketches.drop_probably_visited(visited, summary).isEmpty()
     assert sketches.drop_probably_visited(new, summary).count() >= 0.998 * 200_000
@@ -134,7 +134,7 @@ def test_models_fall_back_to_constants(spark, tmp_path):
         tmp_path,
         studies=[(1, at(0), "https://a.test/", "word", 2, 10, False, [1], 1)],
         crawl_runs=[(1, 1, 1, 1, at(9000), 7.0)],
-        crawl_log=[(n, 1, 0, "https://a.test/", "200", n == 1, 0, at(seconds), 5) for n, seconds in [(1, 0), (2, 9000)]],
+        crawl_log=[(n, 1, 0, "https://a.test/", "200", n == 1, 0, at(time), 5) for n, time in [(1, 0), (2, 9000)]],
     )
     assert_rows(predictions.predict_keyword_hits(spark, tables), [(2, 1.0)])
     assert_rows(predictions.predict_rate_limits(spark, tables, train_before="2020-01-01"), [(1, 0.5), (2, 0.5)])

@@ -2,7 +2,18 @@
 
 import pytest
 
-from crawlframes.plans import crawls, crawls_sql, links, links_sql, logs, logs_sql, pages, pages_sql, studies, studies_sql
+from crawlframes.plans import (
+    crawls,
+    crawls_sql,
+    links,
+    links_sql,
+    logs,
+    logs_sql,
+    pages,
+    pages_sql,
+    studies,
+    studies_sql,
+)
 from crawlframes.streaming import jobs, jobs_sql
 from tests.support import assert_matches_sql, sql_statements
 

@@ -35,6 +35,20 @@ def test_a_load_counts_once_and_compaction_changes_nothing(spark, tmp_path, monk
     assert len(table.unused_parts()) == 3
 
 
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
+    table = StoredTable(spark, tmp_path, summed)
+    table.replace(amounts(spark, 100))
+    large_part = set(table.read().inputFiles())
+    for load in "abc":
+        table.upsert(amounts(spark, 1), load)
+    assert large_part < set(table.read().inputFiles())
+
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read(), [(0, 4), *((key, 1) for key in range(1, 100))])
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     StoredTable(spark, tmp_path).replace(amounts(spark, 1))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
@@ -43,11 +57,11 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
-    first, second = Manifest(spark, tmp_path), Manifest(spark, tmp_path)
+    first, second = Manifest(spark, tmp_path, {}), Manifest(spark, tmp_path, {})
     first.commit(owner="first")
     with pytest.raises(FileExistsError):
         second.commit(owner="second")
-    assert Manifest(spark, tmp_path).state == {"owner": "first"}
+    assert Manifest(spark, tmp_path, {})["owner"] == "first"
 
 
 def test_runs_in_the_same_second_get_their_own_folders(spark, tmp_path):
@@ -64,7 +78,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_they_can_be_discar
     scratch.discard(own)
     assert not own_folder.exists()
 
-    named = scratch.materialize(amounts(spark, 1), f"{tmp_path}/named")
+    named = scratch.save_table(amounts(spark, 1), f"{tmp_path}/named")
     with pytest.raises(KeyError):
         scratch.discard(named)
     assert_rows(named, [(0, 1)])
