@@ -7,6 +7,7 @@ the page, so matching never backtracks and takes linear time on any input.
 import re
 from html import unescape
 from html.entities import html5
+from itertools import compress, count, pairwise
 
 _BLANKS = " \t\n\f\r"
 _NAME_END = r"(?=[\s/>])"
@@ -32,25 +33,34 @@ _MARKUP = re.compile(
     ){_IDLE_TAGS}""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_CHARACTER_REFERENCE = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
+_ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
 
 
-def read_page(html: str) -> tuple[str, list[str]]:
-    """The text that a keyword is searched in, and the ``href`` of every ``a`` element in page order."""
-    pieces = _MARKUP.split(html)
-    stretches, elements, contents = pieces[0::5], pieces[2::5], pieces[4::5]
-    changes = [place for place, element in enumerate(elements) if element] + [len(elements)]
-    text = [_character_data(stretches[: changes[0] + 1], keep_blanks=False)]
-    depth = {"pre": 0, "template": 0}
-    for place, next_change in zip(changes, changes[1:]):
-        tag = elements[place].lower()
-        if (name := tag.lstrip("/")) in depth:
-            depth[name] = depth[name] + 1 if tag == name else max(0, depth[name] - 1)
-        if not depth["template"]:
-            text.append(_character_data([contents[place]], depth["pre"] > 0 or tag == "textarea"))
-            text.append(_character_data(stretches[place + 1 : next_change + 1], depth["pre"] > 0))
-    hrefs = [_decoded(href, in_attribute=True) if "&" in href else href for href in pieces[1::5] if href is not None]
-    return "".join(text), hrefs
+class Page:
+    """A page split at its markup: stretches of text, with the four groups of ``_MARKUP`` between them."""
+
+    def __init__(self, html: str):
+        self._pieces = _MARKUP.split(html)
+
+    def hrefs(self) -> list[str]:
+        """The ``href`` of every ``a`` element, in page order."""
+        found = self._pieces[1::5]
+        return [_decoded(href, in_attribute=True) if "&" in href else href for href in found if href is not None]
+
+    def text(self) -> str:
+        """The text that a keyword is searched in."""
+        stretches, elements, contents = self._pieces[0::5], self._pieces[2::5], self._pieces[4::5]
+        changes = [*compress(count(), elements), len(elements)]
+        text = [_character_data(stretches[: changes[0] + 1], keep_blanks=False)]
+        depth = {"pre": 0, "template": 0}
+        for place, next_change in pairwise(changes):
+            tag = elements[place].lower()
+            if (name := tag.lstrip("/")) in depth:
+                depth[name] = depth[name] + 1 if tag == name else max(0, depth[name] - 1)
+            if not depth["template"]:
+                text.append(_character_data([contents[place]], depth["pre"] > 0 or tag == "textarea"))
+                text.append(_character_data(stretches[place + 1 : next_change + 1], depth["pre"] > 0))
+        return "".join(text)
 
 
 def _character_data(stretches: list[str | None], keep_blanks: bool) -> str:
@@ -71,4 +81,4 @@ def _decoded(text: str, in_attribute: bool) -> str:
         code = int(decimal[:8]) if decimal else int(hexadecimal[:8], 16)
         return unescape(f"&#{code};") or chr(code)
 
-    return _CHARACTER_REFERENCE.sub(decode, text)
+    return _ENTITY.sub(decode, text)

@@ -3,13 +3,14 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from crawlframes.functions.hrefs import resolve_hrefs
-from crawlframes.functions.markup import read_page
+from crawlframes.functions.markup import Page
 from crawlframes.functions.urls import is_web
 
 _STRINGS = pa.list_(pa.string())
@@ -40,24 +41,22 @@ def page_content(html: Column, url: Column, fields: Sequence[str], terms: Sequen
     terms: those of ``terms`` that occur in the text, by the rule of ``keyword_match``.
     """
     result_type = pa.struct([(field, _FIELD_TYPES[field]) for field in fields])
+    needs_text, needs_hrefs = "text" in fields or "terms" in fields, "hrefs" in fields or "targets" in fields
 
     @F.arrow_udf(from_arrow_type(result_type))
     def read_pages(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        find_terms = _term_finder(terms) if "terms" in fields else None
+        find_terms = _term_finder(terms)
 
-        def content(page: str | None, base: str | None) -> dict:
-            if page is None:
+        def content(body: str | None, base: str | None) -> dict:
+            if body is None:
                 return {"text": None, "hrefs": [], "targets": [], "terms": []}
-            text, hrefs = read_page(page)
-            return {
-                "text": text,
-                "hrefs": hrefs,
-                "targets": resolve_hrefs(base, hrefs) if "targets" in fields else None,
-                "terms": find_terms(text) if find_terms else None,
-            }
+            page = Page(body)
+            text = page.text() if needs_text else ""
+            hrefs = page.hrefs() if needs_hrefs else []
+            return {"text": text, "hrefs": hrefs, "targets": resolve_hrefs(base, hrefs), "terms": find_terms(text)}
 
-        for pages, bases in batches:
-            yield pa.array(list(map(content, pages.to_pylist(), bases.to_pylist())), result_type)
+        for bodies, bases in batches:
+            yield pa.array(list(map(content, bodies.to_pylist(), bases.to_pylist())), result_type)
 
     return read_pages(html, F.when(is_web(url), url))
 
@@ -74,8 +73,6 @@ def link_targets(hrefs: Column, url: Column) -> Column:
 
 def _term_finder(terms: Sequence[str]) -> Callable[[str], list[str]]:
     """Aho-Corasick search, whose cost per page doesn't grow with the number of terms."""
-    import ahocorasick
-
     spellings = defaultdict(list)
     for term in set(terms):
         spellings[term.lower()].append(term)

@@ -9,6 +9,7 @@ several blocks share. The number of steps follows how often a path changes block
 
 import heapq
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframes.sources.scratch import discard, materialize, materialize_measured
+from crawlframes.sources.scratch import materialize, materialize_measured
 
 BLOCK_EDGES = 1 << 20
-# Nearly every block has work in the first steps, so these run as one plan without checking for the end.
-_OPENING_STEPS = 3
+_STEPS_PER_WRITE = 3
 
 
-def cut_into_blocks(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def cut_into_blocks(edges: DataFrame, block_edges: int, by: Sequence[str] = ()) -> DataFrame:
     """Save ``(src, dst)`` rows with a ``block`` number that at most ``block_edges`` neighbouring rows share."""
-    in_url_order = edges.select("src", "dst").repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
+    order = [*by, "src", "dst"]
+    in_url_order = edges.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(in_url_order.selectExpr(f"monotonically_increasing_id() DIV {block_edges} AS block", "*"))
 
 
@@ -34,30 +35,43 @@ def both_directions(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr("block", "stack(2, false, src, dst, true, dst, src) AS (backward, src, dst)")
 
 
-def block_nodes(blocks: DataFrame) -> DataFrame:
+def block_nodes(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One ``(block, node)`` row for each block that a node occurs in."""
-    return blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
+    return blocks.selectExpr(*by, "block", "explode(array(src, dst)) AS node").distinct()
 
 
-def spread_labels(blocks: DataFrame, labels: DataFrame, hop_cost: int, by: Sequence[str] = ()) -> DataFrame:
+def spread_labels(
+    blocks: DataFrame, labels: DataFrame, hop_cost: int, block_edges: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Give each ``node`` the smallest ``(cost, origin)`` that reaches it, each edge adding ``hop_cost`` on the way.
 
     ``labels`` is ``block_nodes`` with each node's own ``cost`` and ``origin``, both null if it has none. Columns named
     in ``by`` tell apart several graphs that are handled at once.
+
+    A label that is no greater than every label still on its way is final. Between writes the edges into such nodes
+    are dropped and the rest is cut anew, so later steps are cheap and a chain that straddled blocks comes together.
     """
-    group = [*by, "block"]
-    state = labels.selectExpr(*group, "node", "CAST(cost AS bigint) AS cost", "origin", "cost IS NOT NULL AS fresh")
-    for _ in range(_OPENING_STEPS):
-        state = _reconcile(_relax(blocks, state, group, hop_cost), by)
-    state, measures = materialize_measured(state, fresh=F.count_if("fresh"))
-    while measures["fresh"]:
-        busy = state.where("fresh").select(*group).distinct()
-        relaxed = _relax(blocks.join(busy, group, "left_semi"), state.join(busy, group, "left_semi"), group, hop_cost)
-        idle = state.join(busy, group, "left_anti").select(relaxed.columns)
-        previous = state
-        state, measures = materialize_measured(_reconcile(relaxed.unionByName(idle), by), fresh=F.count_if("fresh"))
-        discard(previous)
-    return state.where("first_copy").select(*by, "node", "cost", "origin")
+    node, finished = [*by, "node"], []
+    while True:
+        state = labels.withColumns({"cost": F.expr("CAST(cost AS bigint)"), "fresh": F.isnotnull("cost")})
+        for _ in range(_STEPS_PER_WRITE):
+            state = _reconcile(_relax(blocks, state, [*by, "block"], hop_cost), by)
+        least_fresh = "min(IF(fresh, struct(cost, origin), NULL))"
+        state, least = materialize_measured(
+            state.where("first_copy OR fresh"),
+            cost=F.expr(f"{least_fresh}.cost"),
+            origin=F.expr(f"{least_fresh}.origin"),
+        )
+        nodes = state.where("first_copy").select(*node, "cost", "origin")
+        if least["cost"] is None:
+            return reduce(DataFrame.unionByName, finished, nodes)
+        bound = F.struct(F.lit(least["cost"]).cast("bigint").alias("cost"), F.lit(least["origin"]).alias("origin"))
+        unsettled = nodes.where(F.isnull("cost") | (F.struct("cost", "origin") > bound))
+        needed = blocks.join(unsettled.withColumnRenamed("node", "dst"), [*by, "dst"], "left_semi")
+        blocks = cut_into_blocks(needed, block_edges, by)
+        copies = block_nodes(blocks, by)
+        labels = copies.join(nodes, node)
+        finished.append(nodes.join(copies, node, "left_anti"))
 
 
 def successor_lists(edges: pa.Table, nodes: pa.Array) -> list[list[int]]:

@@ -32,7 +32,9 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         longer = []
         for step in steps:
             sent = join(link_lists, walk, "id").selectExpr("explode(targets) AS id", "mass * share AS mass")
-            walk = sent.groupBy("id").agg(F.expr("sum(mass) AS mass"), F.expr(f"{step} AS step"))
+            # The next step's join implies this filter. Stating it lets that step and the write share one shuffle.
+            arriving = sent.where("id IS NOT NULL").groupBy("id")
+            walk = arriving.agg(F.expr("sum(mass) AS mass"), F.expr(f"{step} AS step"))
             longer.append(walk)
         saved, measures = materialize_measured(
             reduce(DataFrame.unionByName, longer),

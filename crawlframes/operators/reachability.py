@@ -28,7 +28,8 @@ def link_distance(pairs: DataFrame, start_urls: DataFrame, block_edges: int = BL
     """Each node's least number of links from a start URL, and the smallest start URL at that distance."""
     blocks = cut_into_blocks(pairs, block_edges)
     starts = start_urls.selectExpr("url AS node", "0 AS cost", "url AS origin").distinct()
-    reached = spread_labels(blocks, block_nodes(blocks).join(starts, "node", "left"), hop_cost=1)
+    labels = block_nodes(blocks).join(starts, "node", "left")
+    reached = spread_labels(blocks, labels, hop_cost=1, block_edges=block_edges)
     return reached.selectExpr("node AS url", "CAST(cost AS int) AS distance", "origin AS nearest_start")
 
 
@@ -36,7 +37,7 @@ def link_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFra
     """Each node's island when links count in both directions, named by its smallest URL."""
     blocks = cut_into_blocks(pairs, block_edges)
     own_labels = block_nodes(blocks).selectExpr("*", "0 AS cost", "node AS origin")
-    islands = spread_labels(both_directions(blocks), own_labels, hop_cost=0)
+    islands = spread_labels(both_directions(blocks), own_labels, hop_cost=0, block_edges=block_edges)
     sized = with_group_totals(islands, ["origin"], F.expr("count(*) AS members"))
     return sized.selectExpr("node AS url", "origin AS component", "members")
 
@@ -51,7 +52,7 @@ def strong_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataF
     graph = unsolved = cut_into_blocks(pairs, block_edges)
     nodes, led = None, []
     while unsolved is not None:
-        colours = materialize(_colour(unsolved))
+        colours = materialize(_colour(unsolved, block_edges))
         nodes = nodes or colours.select("node")
         led.append(colours.where("ancestor = descendant").selectExpr("node", "ancestor AS leader"))
         solved, unsolved = _split_colours(unsolved, colours.where("ancestor != descendant"), block_edges)
@@ -60,7 +61,7 @@ def strong_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataF
     return _describe(graph, materialize(members.selectExpr("node", "coalesce(leader, node) AS leader")))
 
 
-def _colour(blocks: DataFrame) -> DataFrame:
+def _colour(blocks: DataFrame, block_edges: int) -> DataFrame:
     # Well-linked nodes rank best, so the giant component is found at once. Ties are broken at random, which cuts a
     # chain into ever shorter pieces where URL order would take one node off it each time.
     ends = blocks.selectExpr("block", "stack(2, src, 0, 1, dst, 1, 0) AS (node, incoming, outgoing)")
@@ -71,7 +72,7 @@ def _colour(blocks: DataFrame) -> DataFrame:
         .selectExpr("*", "node AS origin", "explode(array(false, true)) AS backward")
     )
     return (
-        spread_labels(both_directions(blocks), ranked, hop_cost=0, by=["backward"])
+        spread_labels(both_directions(blocks), ranked, hop_cost=0, block_edges=block_edges, by=["backward"])
         .groupBy("node")
         .agg(
             F.expr("max(origin) FILTER (WHERE NOT backward) AS ancestor"),

@@ -8,7 +8,7 @@ from crawlframes.operators import frontier, hosts, runs, sketches, text_logs, vi
 from crawlframes.session import run_together
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.stored_table import StoredTable
-from crawlframes.sources.tables import read_table, read_tables
+from crawlframes.sources.tables import read_spread, read_table, read_tables
 
 
 def _log(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def visited_set_merge(spark: SparkSession, input_dir: str, output_dir: str, *, l
 
 def import_crawl_logs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse old text logs into a table of entries, with the lines that fit no layout set aside."""
-    lines, folder = read_table(spark, input_dir, "log_lines"), output_folder(spark, output_dir)
+    lines, folder = read_spread(spark, input_dir, "log_lines"), output_folder(spark, output_dir)
     entries, unreadable = StoredTable(spark, f"{folder}/entries"), StoredTable(spark, f"{folder}/unreadable_lines")
     run_together(
         spark,
@@ -135,5 +135,5 @@ def import_crawl_logs(spark: SparkSession, input_dir: str, output_dir: str | Non
 def import_run_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover a table of run timings from old text logs, checking each footer against its section's lines."""
     records = StoredTable(spark, f"{output_folder(spark, output_dir)}/run_records")
-    records.replace(text_logs.parse_run_records(read_table(spark, input_dir, "log_lines")))
+    records.replace(text_logs.parse_run_records(read_spread(spark, input_dir, "log_lines")))
     return records.read()

@@ -49,12 +49,11 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
 def read_spread(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to work on, such as pages to parse or lists to flatten, onto every core.
 
-    Spark sizes its splits for a plain scan. A table with too few of them is therefore spread by its id column; a
-    larger one is worked on where it is read.
+    Spark sizes its splits for a plain scan. A table with too few of them is therefore spread by its id; a larger one
+    is worked on where it is read.
     """
     table = read_table(spark, input_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if 2 * table.rdd.getNumPartitions() <= cores else table
+    return _spread(table, splits=table.rdd.getNumPartitions())
 
 
 def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -62,3 +61,15 @@ def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     # The file source refuses a path that is a single file, but accepts a glob that matches either a file or a folder.
     return reader.parquet(table_path(input_dir, f"{{{name}}}"))
+
+
+def stream_spread(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """``stream_table``, spread as by ``read_spread`` if the table is small when the stream starts."""
+    splits = read_table(spark, input_dir, name).rdd.getNumPartitions()
+    return _spread(stream_table(spark, input_dir, name), splits)
+
+
+def _spread(rows: DataFrame, splits: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    row_id = [column for column in rows.columns if column in (rows.columns[0], "line_no")]
+    return rows.repartition(cores, *row_id) if 2 * splits <= cores else rows

@@ -10,7 +10,7 @@ from crawlframes.defaults import KEYWORD
 from crawlframes.operators.runs import run_options
 from crawlframes.operators.snapshot import invalid_responses
 from crawlframes.sources.scratch import output_folder
-from crawlframes.sources.tables import read_tables, stream_table
+from crawlframes.sources.tables import read_tables, stream_spread, stream_table
 from crawlframes.streaming import views
 from crawlframes.streaming.sinks import AppendSink, UpsertSink, run_sinks
 
@@ -24,7 +24,7 @@ def stream_page_analysis(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Analyse responses as they arrive and append each outcome once."""
-    outcomes = views.page_outcomes(stream_table(spark, input_dir, "responses"), keyword)
+    outcomes = views.page_outcomes(stream_spread(spark, input_dir, "responses"), keyword)
     sink = AppendSink(outcomes, f"{output_folder(spark, output_dir)}/page_outcomes")
     return run_sinks(sink, poll_seconds=poll_seconds)
 
@@ -58,7 +58,7 @@ def stream_frontier(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep the frontier: add each newly discovered URL once and mark it when it is visited."""
-    states = views.frontier_states(stream_table(spark, input_dir, "link_lists"))
+    states = views.frontier_states(stream_spread(spark, input_dir, "link_lists"))
     sink = UpsertSink(states, f"{output_folder(spark, output_dir)}/frontier", "url")
     return run_sinks(sink, poll_seconds=poll_seconds)
 
@@ -72,10 +72,11 @@ def stream_keyword_watch(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Decode and search fresh fetches, keeping each URL's latest outcome and setting invalid fetches aside."""
-    fetches, folder = stream_table(spark, input_dir, "raw_fetches"), output_folder(spark, output_dir)
-    watched = UpsertSink(views.keyword_watch(fetches, keyword), f"{folder}/keyword_watch", "url")
-    rejected = AppendSink(invalid_responses(fetches, "fetch_id"), f"{folder}/invalid_fetches")
-    return run_sinks(watched, rejected, poll_seconds=poll_seconds)
+    watched = views.keyword_watch(stream_spread(spark, input_dir, "raw_fetches"), keyword)
+    invalid = invalid_responses(stream_table(spark, input_dir, "raw_fetches"), "fetch_id")
+    folder = output_folder(spark, output_dir)
+    sinks = UpsertSink(watched, f"{folder}/keyword_watch", "url"), AppendSink(invalid, f"{folder}/invalid_fetches")
+    return run_sinks(*sinks, poll_seconds=poll_seconds)
 
 
 def stream_run_time_stats(

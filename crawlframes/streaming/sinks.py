@@ -1,6 +1,7 @@
 """Exactly-once sinks. Each keeps ``table`` and ``progress`` in one folder and continues from them after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from crawlframes.operators.skew import top_per_group
 from crawlframes.sources.stored_table import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -88,13 +90,23 @@ def run_sinks(*sinks: AppendSink | UpsertSink, poll_seconds: int | None = None)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, poll_seconds: int | None) -> StreamingQuery:
-    """Start with state on disk, unless the session names a state store. A query keeps the settings it starts with."""
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    borrowed = {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK_STATE
-    for key, value in borrowed.items():
-        spark.conf.set(key, value)
-    try:
+    with _state_defaults(spark):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for a moment, the state settings that the session leaves open. A query keeps those it starts with."""
+    defaults = dict(_ON_DISK_STATE)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition is a state store of its own, and one machine has no use for Spark's default of 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
     finally:
-        for key in borrowed:
+        for key in unset:
             spark.conf.unset(key)

@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
-from crawlframes.operators import communities, reachability
+from crawlframes.operators import communities, label_spread, reachability
 from crawlframes.plans import links
 from tests.brute_force import distances, host, link_graph
 from tests.support import assert_rows, records, rows_of
@@ -98,6 +99,18 @@ def test_distances_cross_many_blocks(spark, chained_graph):
     assert_rows(result, expected_distances(chained_graph, starts))
 
 
+def test_a_chain_that_zigzags_between_blocks_takes_few_steps(spark):
+    pages = [f"page/{n:04d}" for n in range(4000)]
+    chain = random.Random(5).sample(pages, 200)
+    graph = dict.fromkeys(pages, set()) | {page: {following} for page, following in zip(chain, chain[1:])}
+    graph["home"] = set(pages) - set(chain[1:])
+    with mock.patch.object(label_spread, "cut_into_blocks", wraps=label_spread.cut_into_blocks) as cut_anew:
+        start_urls = spark.createDataFrame([("home",)], "url string")
+        result = reachability.link_distance(pairs_of(spark, graph), start_urls, block_edges=1024)
+    assert_rows(result, expected_distances(graph, ["home"]))
+    assert cut_anew.call_count == 1
+
+
 def test_islands_cross_many_blocks(spark, chained_graph):
     result = reachability.link_components(pairs_of(spark, chained_graph), block_edges=64)
     assert_rows(result, expected_islands(chained_graph))

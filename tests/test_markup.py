@@ -6,10 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crawlframes.functions.markup import read_page
+from crawlframes.functions.markup import Page
 from tests import brute_force
 
 
+def read_page(html):
+    page = Page(html)
+    return page.text(), page.hrefs()
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -35,7 +40,7 @@ from tests import brute_force
     ids=lambda value: ascii(value[:24]),
 )
 def test_text(html, text):
-    assert read_page(html)[0] == text
+    assert Page(html).text() == text
 
 
 @pytest.mark.parametrize(
@@ -51,7 +56,7 @@ def test_text(html, text):
     ],
 )
 def test_hrefs(html, hrefs):
-    assert read_page(html)[1] == hrefs
+    assert Page(html).hrefs() == hrefs
 
 
 FRAGMENTS = ["<p>", "</P>", "<pre>", "</pre>", "<template>", "</template>", "<a href='/a&amp;b'>", "<a x=y>", "</a>"]

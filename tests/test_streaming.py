@@ -83,6 +83,13 @@ def test_an_alert_is_withdrawn_by_later_entries(spark, tmp_path):
     assert_rows(deliver([25], "200"), [])
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
+    before = spark.conf.getAll
+    jobs.stream_frontier(spark, awkward_dir, tmp_path)
+    assert any(tmp_path.glob("frontier/progress/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_a_stop_right_after_writing_a_batch_counts_nothing_twice(spark, tmp_path, monkeypatch):
     def deliver(*runs):
         tables = write_tables(tmp_path / "in", crawl_runs=[(n, 1, 1, n, at(0), seconds) for n, seconds in runs])
