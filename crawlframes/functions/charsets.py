@@ -1,6 +1,8 @@
 """Turning fetched bytes into text by the charset that the server declared."""
 
 import codecs
+import re
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,49 +12,55 @@ from pyspark.sql.pandas.types import from_arrow_type
 # What HTTP/1.1 assumes for text without a charset parameter.
 DEFAULT_CHARSET = "iso-8859-1"
 
-_CHARSET_PARAMETER = r"(?i);\s*charset\s*=([^;]*)"
+_CHARSET_PARAMETER = re.compile(r";\s*charset\s*=([^;]*)", re.IGNORECASE | re.ASCII)
+_PLAINLY_UTF8 = r'(?i)\A[^;]*; ?charset=("?)utf-8\1\z'
 # Python codecs that accept bytes but are not character sets.
 _NOT_CHARSETS = {"charmap", "idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape", "utf-8-sig"}
-_DECODED = pa.struct([("text", pa.string()), ("lossy", pa.bool_())])
+_DECODED = pa.struct([("charset", pa.string()), ("html", pa.string()), ("lossy", pa.bool_())])
 
 
-def header_value(headers: Column | str, name: str) -> Column:
-    """The value of the first header called ``name`` in any case; null if there is none."""
-    return F.get(F.filter(headers, lambda header: F.lower(header["name"]) == name.lower()), 0)["value"]
+class Decoded(NamedTuple):
+    charset: str
+    html: str
+    lossy: bool
 
 
-def declared_charset(content_type: Column | str) -> Column:
-    """The first charset parameter of a Content-Type, lower-cased and unquoted, or the default."""
-    declared = F.get(F.regexp_extract_all(content_type, F.lit(_CHARSET_PARAMETER)), 0)
-    return F.coalesce(F.lower(F.btrim(declared, F.lit("\"' \t"))), F.lit(DEFAULT_CHARSET))
+def decode_body(body: bytes, content_type: str) -> Decoded:
+    """Decode leniently: bad bytes become U+FFFD and set ``lossy``. An unknown charset is read as UTF-8."""
+    declared = _CHARSET_PARAMETER.search(content_type)
+    charset = declared[1].strip("\"' \t").lower() if declared else DEFAULT_CHARSET
+    codec = _codec(charset)
+    try:
+        html, lossy = body.decode(codec), False
+    except UnicodeError:
+        html, lossy = body.decode(codec, "replace"), True
+    if codec == "utf-7":
+        # This codec alone can yield lone surrogates, which a Spark string cannot hold.
+        whole = html.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+        return Decoded(charset, whole, lossy or whole != html)
+    return Decoded(charset, html, lossy)
 
 
-def decode_leniently(body: Column, charset: Column) -> Column:
-    """``struct<text, lossy>``: bad bytes become U+FFFD and set ``lossy``. An unknown charset is read as UTF-8.
+def decoded(body: Column, content_type: Column) -> Column:
+    """``decode_body`` as a struct; null for a null body. Valid UTF-8, which is most of the web, never leaves the JVM.
 
     Spark's own ``decode`` knows only a few charsets and fails the job on a bad byte.
     """
 
     @F.arrow_udf(from_arrow_type(_DECODED))
-    def decode(bodies: pa.Array, charsets: pa.Array) -> pa.Array:
-        return pa.array(list(map(_decode, bodies.to_pylist(), charsets.to_pylist())), _DECODED)
+    def decode(bodies: pa.Array, content_types: pa.Array) -> pa.Array:
+        pairs = zip(bodies.to_pylist(), content_types.to_pylist())
+        return pa.array([None if raw is None else decode_body(raw, header) for raw, header in pairs], _DECODED)
 
-    return decode(body, charset)
+    is_plain = content_type.rlike(_PLAINLY_UTF8) & F.is_valid_utf8(body.cast("string"))
+    plain = F.struct(F.lit("utf-8").alias("charset"), body.cast("string").alias("html"), F.lit(False).alias("lossy"))
+    # A Python function is called for every row whatever the condition around it, so its input is emptied instead.
+    return F.when(is_plain, plain).otherwise(decode(F.when(~is_plain, body), content_type))
 
 
-def _decode(body: bytes | None, charset: str) -> tuple[str | None, bool | None]:
-    if body is None:
-        return None, None
-    codec = _codec(charset)
-    try:
-        text, lossy = body.decode(codec), False
-    except UnicodeError:
-        text, lossy = body.decode(codec, "replace"), True
-    if codec == "utf-7":
-        # This codec alone can yield lone surrogates, which a Spark string cannot hold.
-        whole = text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-        return whole, lossy or whole != text
-    return text, lossy
+def header_value(headers: Column | str, name: str) -> Column:
+    """The value of the first header called ``name`` in any case; null if there is none."""
+    return F.get(F.filter(headers, lambda header: F.lower(header["name"]) == name.lower()), 0)["value"]
 
 
 def _codec(charset: str) -> str:

@@ -13,6 +13,8 @@ from crawlframes.functions.hrefs import resolve_hrefs
 from crawlframes.functions.markup import Page
 from crawlframes.functions.urls import is_web
 
+HTML = "text/html"
+
 _STRINGS = pa.list_(pa.string())
 _FIELD_TYPES = {"text": pa.string(), "hrefs": _STRINGS, "targets": _STRINGS, "terms": _STRINGS}
 
@@ -24,7 +26,7 @@ def is_error_status(status_code: Column) -> Column:
 
 def is_html(content_type: Column) -> Column:
     """Whether a Content-Type header announces HTML. The test is case-sensitive, and a missing header fails it."""
-    return content_type.contains("text/html").eqNullSafe(True)
+    return content_type.contains(HTML).eqNullSafe(True)
 
 
 def keyword_match(text: Column | str, keyword: Column) -> Column:
@@ -58,7 +60,8 @@ def page_content(html: Column, url: Column, fields: Sequence[str], terms: Sequen
         for bodies, bases in batches:
             yield pa.array(list(map(content, bodies.to_pylist(), bases.to_pylist())), result_type)
 
-    return read_pages(html, F.when(is_web(url), url))
+    # A Spark string can hold bytes that are not UTF-8, and one such page must not fail the job.
+    return read_pages(F.make_valid_utf8(html), _base(url))
 
 
 def link_targets(hrefs: Column, url: Column) -> Column:
@@ -68,7 +71,11 @@ def link_targets(hrefs: Column, url: Column) -> Column:
     def resolve(bases: pa.Array, href_lists: pa.Array) -> pa.Array:
         return pa.array(list(map(resolve_hrefs, bases.to_pylist(), href_lists.to_pylist())), _STRINGS)
 
-    return resolve(F.when(is_web(url), url), hrefs)
+    return resolve(_base(url), hrefs)
+
+
+def _base(url: Column) -> Column:
+    return F.when(is_web(url), F.make_valid_utf8(url))
 
 
 def _term_finder(terms: Sequence[str]) -> Callable[[str], list[str]]:

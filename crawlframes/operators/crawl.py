@@ -113,7 +113,8 @@ class Crawl:
 
     def frontier(self) -> DataFrame:
         """The URLs of the next depth, each with the options of its crawl."""
-        return self._read("frontier", [self._manifest["frontiers"][-1]["part"]], _FRONTIER).drop("depth", "attempt")
+        parts = [self._manifest["frontiers"][-1]["part"]] if self.pending else []
+        return self._read("frontier", parts, _FRONTIER).drop("depth", "attempt")
 
     def visits(self) -> DataFrame:
         """One row per crawl and visited URL, failures included, with the attempt that finished its depth."""
@@ -122,11 +123,12 @@ class Crawl:
     def _crawl_depth(self, web: Web) -> None:
         began, depth, size = time.monotonic(), self.depths_done, self.pending
         part, next_part = self._new_part(depth), self._new_part(depth + 1)
+        is_last = self._manifest["frontiers"][-1]["max_depth"] == depth + 1
         reached = web.visit(self)
         _, next_frontier = run_together(
             self.spark,
             lambda: reached.drop(*_OPTIONS[1:], "links").write.parquet(f"{self.folder}/visits/{part}"),
-            lambda: self._save_frontier(self._expand(reached, depth), next_part),
+            lambda: {"rows": 0} if is_last else self._save_frontier(self._expand(reached, depth), next_part),
         )
         self._manifest.commit(
             visits=[*self._manifest["visits"], part],
@@ -154,8 +156,14 @@ class Crawl:
         return cap_frontier(unvisited, ["request_id"], frontiers[-1]["largest_cap"])
 
     def _save_frontier(self, frontier: DataFrame, part: str) -> dict:
-        metrics = {"largest_cap": F.expr("max(max_urls)"), "fingerprint": F.expr(_FINGERPRINT)}
-        return {"part": part, **write_measured(frontier, f"{self.folder}/frontier/{part}", **metrics)}
+        measures = write_measured(
+            frontier,
+            f"{self.folder}/frontier/{part}",
+            largest_cap=F.expr("max(max_urls)"),
+            max_depth=F.expr("IF(bool_or(max_depth IS NULL), NULL, max(max_depth))"),
+            fingerprint=F.expr(_FINGERPRINT),
+        )
+        return {"part": part, **measures}
 
     def _new_part(self, depth: int) -> str:
         """The attempt is committed before it writes anything, so no two attempts share a folder."""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from crawlframes.functions.status import is_ok, is_transient_failure
 from crawlframes.functions.urls import host_of
+from crawlframes.operators.entries import log_entries
 from crawlframes.operators.link_graph import graph_edges, link_pairs
-from crawlframes.operators.runs import log_entries
 from crawlframes.operators.skew import lookup, number_rows, top_per_group
 from crawlframes.sources.scratch import materialize, materialize_measured
 

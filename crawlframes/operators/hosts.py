@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlframes.functions.status import IS_LIMITED, classify_status
 from crawlframes.functions.times import period_number
 from crawlframes.functions.urls import host_of
-from crawlframes.operators.runs import log_entries
+from crawlframes.operators.entries import log_entries
 from crawlframes.operators.skew import lookup, running_total
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlframes.functions.status import IS_LIMITED
 from crawlframes.functions.urls import host_of, section_of
-from crawlframes.operators.runs import count_entries, log_entries
+from crawlframes.operators.entries import count_entries, log_entries
 from crawlframes.operators.skew import lookup
 from crawlframes.sources.http import CONCURRENT_REQUESTS
 from crawlframes.sources.scratch import discard, materialize_measured
@@ -26,6 +26,22 @@ _IN_FLIGHT = f"(greatest(cores, 1) * IF(async_mode, {CONCURRENT_REQUESTS}D, 1D))
 # Hashed features bound the model, which has to fit on one machine, however many hosts there are.
 _HASH_BITS = range(12, 23)
 
+# What a crawl's options say about its duration. A depth takes as many waves of requests as its cap needs.
+_LINK_LEVELS = "greatest(max_depth - 1D, 0)"
+_USUAL_CAP = "IF(max_urls > 0, max_urls, 100)"
+_TIME_FEATURES = {
+    "levels": "log1p(greatest(max_depth, 0))",
+    "pages": f"log1p({_USUAL_CAP} * {_LINK_LEVELS})",
+    "waves": f"log1p(ceil({_USUAL_CAP} / {_IN_FLIGHT}) * {_LINK_LEVELS})",
+    "workers": "ln(cores)",
+    "concurrent": "CAST(async_mode AS double)",
+    "concurrent_workers": "IF(async_mode, ln(cores), 0)",
+    "concurrent_pages": f"IF(async_mode, log1p({_USUAL_CAP} * {_LINK_LEVELS}), 0)",
+    "uncapped": "CAST(max_urls <= 0 AS double)",
+    "uncapped_growth": f"IF(max_urls <= 0, {_LINK_LEVELS}, 0)",
+    "cold": "CAST(run_no = 1 AS double)",
+}
+
 
 def keyword_examples(log: DataFrame, options: DataFrame) -> DataFrame:
     """Log rows with ``KEYWORD_FEATURES``, all known before the fetch, and whether the keyword was found."""
@@ -81,23 +97,6 @@ def probabilities(examples: DataFrame, features: Sequence[str], model: PipelineM
     return log_entries(lookup(examples, by_features, features, "left"), "probability")
 
 
-# What a crawl's options say about its duration. A depth takes as many waves of requests as its cap needs.
-_LINK_LEVELS = "greatest(max_depth - 1D, 0)"
-_USUAL_CAP = "IF(max_urls > 0, max_urls, 100)"
-_TIME_FEATURES = {
-    "levels": "log1p(greatest(max_depth, 0))",
-    "pages": f"log1p({_USUAL_CAP} * {_LINK_LEVELS})",
-    "waves": f"log1p(ceil({_USUAL_CAP} / {_IN_FLIGHT}) * {_LINK_LEVELS})",
-    "workers": "ln(cores)",
-    "concurrent": "CAST(async_mode AS double)",
-    "concurrent_workers": "IF(async_mode, ln(cores), 0)",
-    "concurrent_pages": f"IF(async_mode, log1p({_USUAL_CAP} * {_LINK_LEVELS}), 0)",
-    "uncapped": "CAST(max_urls <= 0 AS double)",
-    "uncapped_growth": f"IF(max_urls <= 0, {_LINK_LEVELS}, 0)",
-    "cold": "CAST(run_no = 1 AS double)",
-}
-
-
 def fit_run_time(runs: DataFrame) -> PipelineModel:
     """Least squares on the logarithm of the time of runs with their options, in one pass; 1 second without runs."""
     labelled = _with_time_features(runs).selectExpr(*_TIME_FEATURES, "ln(elapsed_time) AS label")

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframes.functions.charsets import declared_charset, decode_leniently, header_value
 from crawlframes.functions.pages import is_error_status, is_html, keyword_match, page_content
 from crawlframes.functions.status import BAD_LINK, fetch_status
 from crawlframes.functions.urls import clean_url, filter_web_links, is_malformed, url_kind
@@ -103,23 +102,3 @@ def as_responses(pages: DataFrame) -> DataFrame:
 def link_edges(outcomes: DataFrame) -> DataFrame:
     """One ``(src, pos, dst)`` row per link of analysed pages, repeats and self-links included."""
     return outcomes.selectExpr("url AS src", "posexplode(links) AS (pos, dst)")
-
-
-def decode_bodies(fetches: DataFrame) -> DataFrame:
-    """Replace ``headers`` and ``body`` by ``content_type``, ``charset``, ``html`` and ``lossy``.
-
-    The last three are null unless there is an HTML body. Valid UTF-8, which is most of the web, never leaves the JVM.
-    """
-    has_page = is_html(F.col("content_type")) & F.isnotnull("body")
-    labelled = (
-        fetches.withColumn("content_type", header_value("headers", "Content-Type"))
-        .withColumn("charset", F.when(has_page, declared_charset("content_type")))
-        .withColumn("_plain", F.expr("charset = 'utf-8' AND is_valid_utf8(CAST(body AS string))"))
-    )
-    decoded = decode_leniently(F.expr("IF(charset IS NOT NULL AND NOT _plain, body, NULL)"), F.col("charset"))
-    return (
-        labelled.withColumn("_decoded", decoded)
-        .withColumn("html", F.expr("IF(_plain, CAST(body AS string), _decoded.text)"))
-        .withColumn("lossy", F.expr("IF(_plain, false, _decoded.lossy)"))
-        .drop("headers", "body", "_plain", "_decoded")
-    )

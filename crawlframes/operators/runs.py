@@ -1,62 +1,14 @@
-"""Logged runs: what each crawl did, and whether its log can be trusted.
+"""Reports on logged runs: what each crawl did, and whether its log can be trusted."""
 
-Log rows and run rows may be delivered twice. Copies are equal in every column, so they are told apart by the id and the
-columns that a report needs; the id spreads that shuffle evenly however large one run is.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframes.functions.status import IS_LIMITED, classify_status
+from crawlframes.operators.entries import count_by_depth, count_entries, log_entries, run_options, visited_by_run
 from crawlframes.operators.skew import lookup, running_total, with_group_totals
 from crawlframes.sources.scratch import materialize
 
 
-def log_entries(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per ``entry_id``, with ``columns``."""
-    return log.select("entry_id", *columns).distinct()
-
-
-def count_entries(log: DataFrame, *keys: str, **conditions: str) -> DataFrame:
-    """Per group, its number of ``entries`` and of those that meet each named SQL condition, copies counting once.
-
-    Ids are gathered as bits, 64 to a word, before the shuffle. A run logs neighbouring ids, so this moves far fewer
-    rows than ``log_entries`` would, and never more.
-    """
-    counts = {"entries": "true", **conditions}
-    bit = "shiftleft(1L, CAST(entry_id & 63 AS int))"
-    words = log.groupBy(*keys, F.expr("entry_id >> 6")).agg(
-        *(F.expr(f"bit_count(bit_or(IF({condition}, {bit}, 0))) AS {name}") for name, condition in counts.items())
-    )
-    return words.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
-
-
-def run_options(runs: DataFrame, studies: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per run, with the options of its study."""
-    return lookup(runs.distinct(), studies.drop("started_at"), "study_id", how)
-
-
-def count_by_depth(visits: DataFrame, *by: str) -> DataFrame:
-    """Pages attempted, keyword hits and links found at each depth that was reached."""
-    return visits.groupBy(*by, "depth").agg(
-        F.expr("count(*) AS pages_crawled"),
-        F.expr("count_if(keyword_found) AS keyword_hits"),
-        F.expr("sum(links_found) AS links_found"),
-    )
-
-
-def crawl_totals(log: DataFrame) -> DataFrame:
-    """Each run's pages attempted and keyword hits."""
-    return count_entries(log, "run_id", total_hits="keyword_found").withColumnRenamed("entries", "total_pages")
-
-
-def visited_by_run(log: DataFrame) -> DataFrame:
-    """Each run's distinct URLs, with the first depth at which it fetched them and whether any fetch was a hit."""
-    return log.groupBy("run_id", "url").agg(
-        F.expr("min(depth) AS depth"), F.expr("bool_or(keyword_found) AS keyword_found")
-    )
-
-
 def depth_stats(log: DataFrame) -> DataFrame:
     """Each run's counts per depth, with running totals."""
     so_far = Window.partitionBy("run_id").orderBy("depth")

@@ -14,7 +14,7 @@ from crawlframes.functions.scaling import (
     sample_deviation,
     speedup,
 )
-from crawlframes.operators.runs import crawl_totals, run_options
+from crawlframes.operators.entries import crawl_totals, run_options
 
 MEASURES = [
     "cores",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframes.functions.times import utc_date
 from crawlframes.functions.urls import host_of
-from crawlframes.operators.runs import log_entries
+from crawlframes.operators.entries import log_entries
 from crawlframes.operators.skew import lookup
 
 # The visited filter: a Bloom filter in which a URL sets all of its bits in one 64-bit word (Putze et al., 2007).

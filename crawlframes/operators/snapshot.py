@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from crawlframes.functions.status import NOT_STORED
 from crawlframes.functions.urls import without_fragment
-from crawlframes.operators.pages import decode_bodies
 from crawlframes.operators.skew import lookup, top_per_group
 from crawlframes.session import run_together
+from crawlframes.sources.bodies import decode_bodies
 from crawlframes.sources.stored_table import StoredTable
 
 _VALID = "(status_code IS NULL AND error IS NOT NULL) OR (status_code IS NOT NULL AND error IS NULL)"

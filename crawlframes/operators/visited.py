@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.functions.times import utc_date
-from crawlframes.operators.runs import log_entries
+from crawlframes.operators.entries import log_entries
 from crawlframes.sources.stored_table import StoredTable
 
 

@@ -19,8 +19,8 @@ from crawlframes.operators.crawl_requests import (
     summarize_requests,
     wide_seeds,
 )
+from crawlframes.operators.entries import count_by_depth
 from crawlframes.operators.pages import FAIL_PAGE
-from crawlframes.operators.runs import count_by_depth
 from crawlframes.operators.web import LiveWeb, StoredWeb
 from crawlframes.sources.exports import write_text_logs
 from crawlframes.sources.folders import Folder

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlframes.functions.urls import host_of
 from crawlframes.operators import communities, frontier, link_graph, ranking, reachability, sketches
-from crawlframes.operators.runs import run_options
+from crawlframes.operators.entries import run_options
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.stored_table import StoredTable
 from crawlframes.sources.tables import read_spread, read_table, read_tables

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.functions import status
-from crawlframes.operators import frontier, hosts, runs, sketches, text_logs, visited
+from crawlframes.operators import entries, frontier, hosts, log_import, runs, sketches, text_logs, visited
 from crawlframes.session import run_together
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.stored_table import StoredTable
@@ -18,21 +18,21 @@ def _log(spark: SparkSession, input_dir: str) -> DataFrame:
 def crawl_log_entries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each log entry once, with its status split into an HTTP code and the name of an exception."""
     columns = ["run_id", "depth", "url", "status", "keyword_found", "links_found"]
-    entries, text = runs.log_entries(_log(spark, input_dir), *columns), F.col("status")
+    once, text = entries.log_entries(_log(spark, input_dir), *columns), F.col("status")
     answered = status.classify_status(text) != "ERR"
     split = {"status_code": F.when(answered, text.cast("int")), "error": F.when(~answered, text)}
-    return entries.withColumns(split).drop("status")
+    return once.withColumns(split).drop("status")
 
 
 def classify_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label each log entry OK, FAIL or ERR."""
-    entries = runs.log_entries(_log(spark, input_dir), "status")
-    return entries.withColumn("label", status.classify_status(F.col("status")))
+    statuses = entries.log_entries(_log(spark, input_dir), "status")
+    return statuses.withColumn("label", status.classify_status(F.col("status")))
 
 
 def format_log_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The line that stands for each entry in a text log."""
-    return runs.log_entries(text_logs.format_entries(_log(spark, input_dir)), "line")
+    return entries.log_entries(text_logs.format_entries(_log(spark, input_dir)), "line")
 
 
 def depth_sections(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,14 +47,14 @@ def depth_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def crawl_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pages and keyword hits of every run; 0 and 0 for one that logged nothing."""
-    totals = runs.crawl_totals(_log(spark, input_dir))
+    totals = entries.crawl_totals(_log(spark, input_dir))
     known = read_table(spark, input_dir, "crawl_runs").select("run_id").distinct()
     return totals.join(known, "run_id", "full").fillna(0)
 
 
 def accumulate_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     """The visited set that each run built up over its depths, with the depth at which each URL entered it."""
-    return runs.visited_by_run(_log(spark, input_dir))
+    return entries.visited_by_run(_log(spark, input_dir))
 
 
 def throttled_runs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def level_stragglers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def errors_by_concurrency(spark: SparkSession, input_dir: str) -> DataFrame:
     """Statuses by fetch mode and core count, which shows how errors grow with concurrency."""
-    options = runs.run_options(*read_tables(spark, input_dir, "crawl_runs", "studies"))
+    options = entries.run_options(*read_tables(spark, input_dir, "crawl_runs", "studies"))
     return runs.errors_by_concurrency(_log(spark, input_dir), options)
 
 
@@ -123,17 +123,17 @@ def visited_set_merge(spark: SparkSession, input_dir: str, output_dir: str, *, l
 def import_crawl_logs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse old text logs into a table of entries, with the lines that fit no layout set aside."""
     lines, folder = read_spread(spark, input_dir, "log_lines"), output_folder(spark, output_dir)
-    entries, unreadable = StoredTable(spark, f"{folder}/entries"), StoredTable(spark, f"{folder}/unreadable_lines")
+    parsed, unreadable = StoredTable(spark, f"{folder}/entries"), StoredTable(spark, f"{folder}/unreadable_lines")
     run_together(
         spark,
-        lambda: entries.replace(text_logs.parse_entries(lines)),
-        lambda: unreadable.replace(text_logs.unreadable_lines(lines)),
+        lambda: parsed.replace(log_import.parse_entries(lines)),
+        lambda: unreadable.replace(log_import.unreadable_lines(lines)),
     )
-    return entries.read()
+    return parsed.read()
 
 
 def import_run_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover a table of run timings from old text logs, checking each footer against its section's lines."""
     records = StoredTable(spark, f"{output_folder(spark, output_dir)}/run_records")
-    records.replace(text_logs.parse_run_records(read_spread(spark, input_dir, "log_lines")))
+    records.replace(log_import.parse_run_records(read_spread(spark, input_dir, "log_lines")))
     return records.read()

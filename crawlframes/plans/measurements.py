@@ -13,7 +13,7 @@ from crawlframes.plans import studies
 from crawlframes.sources.folders import new_run_folder
 from crawlframes.sources.http import HttpClient
 from crawlframes.sources.scratch import output_folder
-from crawlframes.sources.tables import SCHEMAS, table_path
+from crawlframes.sources.tables import one_row, table_path
 
 
 def scaling_study(
@@ -40,7 +40,7 @@ def scaling_study(
     folder = new_run_folder(spark, output_folder(spark, output_dir))
 
     def append(name: str, row: tuple) -> None:
-        spark.createDataFrame([row], SCHEMAS[name]).write.parquet(table_path(folder, name), mode="append")
+        one_row(spark, name, row).write.parquet(table_path(folder, name), mode="append")
 
     append("studies", (1, datetime.now(UTC), *options, list(cores), num_runs))
     plan = list(product(cores, range(1, num_runs + 1)))

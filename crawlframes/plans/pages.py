@@ -8,6 +8,7 @@ from crawlframes.functions import pages as page_columns
 from crawlframes.functions import urls
 from crawlframes.operators import page_reports, pages, snapshot
 from crawlframes.session import run_together
+from crawlframes.sources import bodies
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.stored_table import StoredTable
 from crawlframes.sources.tables import read_spread, read_table
@@ -44,7 +45,7 @@ def snapshot_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def decode_bodies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Decode each fetched HTML body by its declared charset, and flag those that strict decoding would reject."""
-    decoded = pages.decode_bodies(read_table(spark, input_dir, "raw_fetches"))
+    decoded = bodies.decode_bodies(read_table(spark, input_dir, "raw_fetches"))
     return decoded.select("fetch_id", "url", "content_type", "charset", "html", "lossy").dropDuplicates(["fetch_id"])
 
 

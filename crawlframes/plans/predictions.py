@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlframes.defaults import TRAIN_BEFORE
 from crawlframes.operators import models
-from crawlframes.operators.runs import run_options
+from crawlframes.operators.entries import run_options
 from crawlframes.operators.scaling import valid_runs
 from crawlframes.sources.folders import new_run_folder
 from crawlframes.sources.scratch import output_folder, save_table

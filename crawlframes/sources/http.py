@@ -15,27 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crawlframes.operators.pages import decode_bodies
+from crawlframes.functions.charsets import decode_body
+from crawlframes.functions.pages import HTML
 
 CONCURRENT_REQUESTS = 10
 
-_HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 _ANSWERS = pa.schema(
     [
         ("url", pa.string()),
         ("status_code", pa.int32()),
         ("error", pa.string()),
+        ("content_type", pa.string()),
         ("final_url", pa.string()),
-        ("headers", _HEADERS),
-        ("body", pa.binary()),
+        ("html", pa.string()),
     ]
 )
 _BATCH_ROWS = 2_000
-_BATCH_BYTES = 16 << 20
+_BATCH_CHARACTERS = 16 << 20
 # Requests queued per thread, so that one slow answer doesn't leave the other threads waiting.
 _QUEUE_DEPTH = 16
 
 
+class ForgetfulSession(requests.Session):
+    """Reuses connections but keeps cookies only along one chain of redirects, so no fetch depends on earlier ones."""
+
+    def get(self, url: str, **options) -> requests.Response:
+        self.cookies.clear()
+        return super().get(url, **options)
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How executors fetch pages: one GET per URL, following redirects, without retries.
@@ -47,7 +55,7 @@ class HttpClient:
 
     user_agent: str = "crawlframes/0.1"
     timeout: float = 10
-    session_factory: Callable[[], requests.Session] = requests.Session
+    session_factory: Callable[[], requests.Session] = ForgetfulSession
     tasks: int | None = None
 
     def fetch(self, frontier: DataFrame, max_concurrent: int = 1, alone: Column | bool = False) -> DataFrame:
@@ -63,13 +71,12 @@ class HttpClient:
                 yield from _in_batches(self._answers((row["url"] for row in group), in_flight))
 
         # The cost of a task is waiting time and not bytes, so the number of tasks is fixed here.
-        answers = (
+        return (
             frontier.select("url", F.when(F.lit(alone), 1).otherwise(max_concurrent).alias("in_flight"))
             .repartition(self.tasks or frontier.sparkSession.sparkContext.defaultParallelism)
             .sortWithinPartitions("in_flight")
             .mapInArrow(fetch_partition, from_arrow_schema(_ANSWERS))
         )
-        return decode_bodies(answers).select("url", "status_code", "error", "content_type", "final_url", "html")
 
     def _answers(self, urls: Iterable[str], max_concurrent: int) -> Iterator[dict]:
         thread = threading.local()
@@ -93,13 +100,14 @@ class HttpClient:
             answer = session.get(url, headers={"User-Agent": self.user_agent}, timeout=self.timeout, stream=True)
             with closing(answer):
                 content_type = answer.headers.get("Content-Type")
+                # Only HTML is ever read, so archives and videos are not downloaded.
+                is_page = HTML in (content_type or "")
                 return {
                     "url": url,
                     "status_code": answer.status_code,
+                    "content_type": content_type,
                     "final_url": answer.url if answer.history else None,
-                    "headers": [{"name": "Content-Type", "value": content_type}],
-                    # Only HTML is ever read, so archives and videos are not downloaded.
-                    "body": answer.content if "text/html" in (content_type or "") else None,
+                    "html": decode_body(answer.content, content_type).html if is_page else None,
                 }
         except Exception as failure:
             return {"url": url, "error": type(failure).__name__}
@@ -109,8 +117,8 @@ def _in_batches(answers: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for answer in answers:
         rows.append(answer)
-        size += len(answer.get("body") or b"")
-        if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+        size += len(answer.get("html") or "")
+        if len(rows) >= _BATCH_ROWS or size >= _BATCH_CHARACTERS:
             yield pa.RecordBatch.from_pylist(rows, _ANSWERS)
             rows, size = [], 0
     if rows:

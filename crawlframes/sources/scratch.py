@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+"""Writing Parquet tables, above all intermediate ones in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts lineage, survives the loss of any executor, and gives the optimizer the true size of the data.
 """

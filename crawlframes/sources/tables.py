@@ -1,6 +1,10 @@
 """The input tables and their declared schemas. Table ``name`` is the file or folder ``<input_dir>/<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FILES_PER_BATCH = 10_000
 
@@ -46,6 +50,13 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return [read_table(spark, input_dir, name) for name in names]
 
 
+def one_row(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
+    """A table with the schema of ``name`` and a single row."""
+    fields = zip(StructType.fromDDL(SCHEMAS[name]), values, strict=True)
+    columns = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields]
+    return spark.range(1, numPartitions=1).select(columns)
+
+
 def read_spread(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to work on, such as pages to parse or lists to flatten, onto every core.
 

@@ -7,7 +7,7 @@ Each processes the files that have arrived since its last run in ``output_dir``
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframes.defaults import KEYWORD
-from crawlframes.operators.runs import run_options
+from crawlframes.operators.entries import run_options
 from crawlframes.operators.snapshot import invalid_responses
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.tables import read_tables, stream_spread, stream_table

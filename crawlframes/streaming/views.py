@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from crawlframes.functions.scaling import is_usable_time, sample_deviation
 from crawlframes.functions.status import IS_LIMITED, is_ok
 from crawlframes.functions.urls import host_of
-from crawlframes.operators.pages import analyze_pages, decode_bodies
+from crawlframes.operators.pages import analyze_pages
 from crawlframes.operators.snapshot import valid_responses
+from crawlframes.sources.bodies import decode_bodies
 
 
 def page_outcomes(responses: DataFrame, keyword: str) -> DataFrame:

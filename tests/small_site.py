@@ -7,6 +7,8 @@ from urllib.parse import urldefrag
 import requests
 from pyspark import cloudpickle
 
+from crawlframes.sources.http import ForgetfulSession
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORIGIN = "https://s.test"
@@ -46,7 +48,7 @@ class _CannedAnswers(requests.adapters.BaseAdapter):
     def send(self, request, timeout=None, **_):
         path = urldefrag(request.url).url.removeprefix(ORIGIN)
         with open(self._request_log, "a") as log:
-            log.write(f"{request.method} {path} {request.headers['User-Agent']} {timeout}\n")
+            print(request.method, path, request.headers["User-Agent"], timeout, file=log)
         if path not in PAGES:
             raise requests.Timeout()
         answer = requests.Response()
@@ -61,7 +63,7 @@ class _CannedAnswers(requests.adapters.BaseAdapter):
 
 def session(request_log: str) -> requests.Session:
     """A real session, so redirects are followed as usual. Each request adds a line to the file ``request_log``."""
-    client = requests.Session()
+    client = ForgetfulSession()
     client.trust_env = False
     client.adapters.clear()
     client.mount("https://", _CannedAnswers(request_log))

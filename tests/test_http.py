@@ -43,8 +43,8 @@ def test_every_url_gives_one_row(spark, client, request_log, max_concurrent):
     assert sorted(request_log.read_text().splitlines()) == [f"GET {path} crawlframes/0.1 10" for path in paths]
 
 
-@pytest.mark.parametrize("max_concurrent", [1, 10])
-def test_a_task_uses_but_never_exceeds_its_concurrency(spark, max_concurrent):
+@pytest.mark.parametrize(("max_concurrent", "alone", "most"), [(1, False, 1), (10, False, 10), (10, True, 1)])
+def test_a_task_uses_but_never_exceeds_its_concurrency(spark, max_concurrent, alone, most):
     in_flight = set()
 
     def get(url, **_):
@@ -55,8 +55,14 @@ def test_a_task_uses_but_never_exceeds_its_concurrency(spark, max_concurrent):
         return SimpleNamespace(status_code=seen, headers={}, history=[], close=lambda: None)
 
     counting = HttpClient(session_factory=lambda: SimpleNamespace(get=get, close=lambda: None), tasks=1)
-    answers = counting.fetch(spark.range(40).selectExpr("CAST(id AS string) AS url"), max_concurrent)
-    assert_rows(answers.selectExpr("count(DISTINCT url)", "max(status_code)"), [(40, max_concurrent)])
+    answers = counting.fetch(spark.range(40).selectExpr("CAST(id AS string) AS url"), max_concurrent, alone)
+    assert_rows(answers.selectExpr("count(DISTINCT url)", "max(status_code)"), [(40, most)])
+
+
+def test_cookies_do_not_carry_over_to_the_next_fetch(request_log):
+    session = small_site.session(str(request_log))
+    session.cookies.set("seen", "yes")
+    assert "Cookie" not in session.get(f"{ORIGIN}/e").request.headers
 
 
 def test_live_crawls_share_their_fetches(spark, client, request_log, tmp_path):
