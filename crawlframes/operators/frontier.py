@@ -25,9 +25,13 @@ def distinct_links(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("explode(links) AS url").where("url IS NOT NULL").distinct()
 
 
-def drop_visited(frontier: DataFrame, visited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The frontier rows whose ``url`` is not in ``visited``. Each value of ``by`` has a visited set of its own."""
-    return frontier.join(visited.select(*by, "url"), [*by, "url"], "left_anti")
+def drop_visited(frontier: DataFrame, visited: DataFrame, by: Sequence[str] = (), repeats: bool = False) -> DataFrame:
+    """The frontier rows whose ``url`` is not in ``visited``. Each value of ``by`` has a visited set of its own.
+
+    A frontier with ``repeats`` can have a hot URL, and is joined so that it can be split.
+    """
+    join = lookup if repeats else DataFrame.join
+    return join(frontier, visited.select(*by, "url"), [*by, "url"], "left_anti")
 
 
 def next_frontier(pages: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframes.operators.skew import lookup
 from crawlframes.sources.scratch import materialize, materialize_measured
 
 BLOCK_EDGES = 1 << 20
@@ -67,7 +68,7 @@ def spread_labels(
             return reduce(DataFrame.unionByName, finished, nodes)
         bound = F.struct(F.lit(least["cost"]).cast("bigint").alias("cost"), F.lit(least["origin"]).alias("origin"))
         unsettled = nodes.where(F.isnull("cost") | (F.struct("cost", "origin") > bound))
-        needed = blocks.join(unsettled.withColumnRenamed("node", "dst"), [*by, "dst"], "left_semi")
+        needed = lookup(blocks, unsettled.withColumnRenamed("node", "dst"), [*by, "dst"], "left_semi")
         blocks = cut_into_blocks(needed, block_edges, by)
         copies = block_nodes(blocks, by)
         labels = copies.join(nodes, node)

@@ -94,7 +94,7 @@ def broken_links(responses: DataFrame) -> DataFrame:
     pages = materialize(current_pages(parse_responses(responses), failure, "links").select("url", "status", "links"))
     links = pages.selectExpr("url AS src", "explode(links) AS dst")
     broken = (
-        links.join(pages.where("status IS NOT NULL").selectExpr("url AS dst", "status"), "dst")
+        lookup(links, pages.where("status IS NOT NULL").selectExpr("url AS dst", "status"), "dst")
         .groupBy("src", "dst", "status")
         .agg(F.expr("count(*) AS occurrences"))
     )

@@ -69,10 +69,9 @@ def _numbered_graph(pairs: DataFrame, damping: float) -> tuple[DataFrame, DataFr
         degrees.selectExpr("*", "monotonically_increasing_id() AS id"),
         hot=F.expr(f"count_if(out_degree > {_HOT_OUT_DEGREE})"),
     )
+    to_numbers = lookup(pairs.where("src != dst"), nodes.selectExpr("url AS dst", "id AS target"), "dst")
     link_lists = materialize(
-        pairs.where("src != dst")
-        .join(nodes.selectExpr("url AS dst", "id AS target"), "dst")
-        .join(nodes.withColumnRenamed("url", "src"), "src")
+        lookup(to_numbers, nodes.withColumnRenamed("url", "src"), "src")
         .groupBy("id", "out_degree", F.expr(f"pmod(hash(target), out_degree DIV {_LINKS_PER_ROW} + 1)"))
         .agg(F.expr("collect_list(target) AS targets"))
         .selectExpr("id", "targets", f"{damping!r}D / out_degree AS share")

@@ -50,14 +50,15 @@ def strong_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataF
     problems: one that fits a block is solved in a task, and larger ones are coloured again.
     """
     graph = unsolved = cut_into_blocks(pairs, block_edges)
-    nodes, led = None, []
+    colourings, led = [], []
     while unsolved is not None:
         colours = materialize(_colour(unsolved, block_edges))
-        nodes = nodes or colours.select("node")
+        colourings.append(colours)
         led.append(colours.where("ancestor = descendant").selectExpr("node", "ancestor AS leader"))
         solved, unsolved = _split_colours(unsolved, colours.where("ancestor != descendant"), block_edges)
         led.append(solved)
-    members = nodes.join(reduce(DataFrame.unionByName, led), "node", "left")
+    # The first colouring has every node. One that no edge of its own colour touched is a component by itself.
+    members = colourings[0].join(reduce(DataFrame.unionByName, led), "node", "left")
     return _describe(graph, materialize(members.selectExpr("node", "coalesce(leader, node) AS leader")))
 
 
@@ -83,10 +84,9 @@ def _colour(blocks: DataFrame, block_edges: int) -> DataFrame:
 
 def _split_colours(edges: DataFrame, colours: DataFrame, block_edges: int) -> tuple[DataFrame, DataFrame | None]:
     """The leaders of the nodes in small colours, and the edges of large colours as blocks, if there are any."""
-    from_coloured = edges.where("src != dst").join(colours.withColumnRenamed("node", "src"), "src")
-    inner, measures = materialize_measured(
-        from_coloured.join(colours.withColumnRenamed("node", "dst"), ["dst", *_COLOUR], "left_semi").drop("block")
-    )
+    from_coloured = lookup(edges.where("src != dst"), colours.withColumnRenamed("node", "src"), "src")
+    within_colour = lookup(from_coloured, colours.withColumnRenamed("node", "dst"), ["dst", *_COLOUR], "left_semi")
+    inner, measures = materialize_measured(within_colour.drop("block"))
     small, large = inner, None
     if measures["rows"] > block_edges:
         sized = with_group_totals(inner, _COLOUR, F.expr(f"count(*) <= {block_edges} AS fits"))
@@ -120,9 +120,9 @@ def _leaders(edges: pa.Table) -> pa.Table:
 
 
 def _describe(edges: DataFrame, members: DataFrame) -> DataFrame:
+    from_component = lookup(edges, members.selectExpr("node AS src", "leader"), "src")
     with_exit = (
-        edges.join(members.selectExpr("node AS src", "leader"), "src")
-        .join(members.selectExpr("node AS dst", "leader"), ["dst", "leader"], "left_anti")
+        lookup(from_component, members.selectExpr("node AS dst", "leader"), ["dst", "leader"], "left_anti")
         .selectExpr("leader", "true AS has_exit")
         .distinct()
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.functions.times import utc_date
-from crawlframes.operators.entries import log_entries
+from crawlframes.operators.entries import count_entries, log_entries
 from crawlframes.sources.stored_table import StoredTable
 
 
@@ -57,14 +57,15 @@ def _one_row_per_url(visits: DataFrame) -> DataFrame:
 
 def daily_discovery(log: DataFrame) -> DataFrame:
     """Per UTC day, how much fetching found new URLs. Both windows see at most one row per day."""
-    days = (
-        log_entries(log, "url", utc_date("logged_at").alias("log_date"))
-        .groupBy("url", "log_date")
-        .count()
+    dated = log.withColumn("log_date", utc_date("logged_at"))
+    discovered = (
+        dated.select("url", "log_date")
+        .distinct()
         .withColumn("is_new", F.expr("log_date = min(log_date) OVER (PARTITION BY url)"))
         .groupBy("log_date")
-        .agg(F.expr("sum(count) AS fetches"), F.expr("count(*) AS urls"), F.expr("count_if(is_new) AS new_urls"))
+        .agg(F.expr("count(*) AS urls"), F.expr("count_if(is_new) AS new_urls"))
     )
+    days = count_entries(dated, "log_date").withColumnRenamed("entries", "fetches").join(discovered, "log_date")
     return days.selectExpr(
         "*", "sum(new_urls) OVER (ORDER BY log_date) AS known_urls", "1 - new_urls / fetches AS repeat_share"
     )

@@ -26,8 +26,8 @@ def distinct_links(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def drop_visited(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of ``start_urls`` that no earlier crawl has visited, repeats kept."""
-    visited = _lists(spark, input_dir).select("url").distinct()
-    return frontier.drop_visited(read_table(spark, input_dir, "start_urls"), visited).select("start_id", "url")
+    start_urls, lists = read_tables(spark, input_dir, "start_urls", "link_lists")
+    return frontier.drop_visited(start_urls, lists.select("url").distinct(), repeats=True).select("start_id", "url")
 
 
 def next_frontier(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,8 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column operation dominates the planning time of iterative jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -16,14 +20,22 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column operation dominates the planning time of iterative jobs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName("crawlframes").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("crawlframes").config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    fill_in_settings(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply those of ``defaults`` that the session leaves open, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

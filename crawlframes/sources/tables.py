@@ -69,7 +69,8 @@ def read_spread(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that arrive in it. A backlog is worked off in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    # By default Spark skips a file that was last modified over a week before the newest one. Here no file is too late.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
     # The file source refuses a path that is a single file, but accepts a glob that matches either a file or a folder.
     return reader.parquet(table_path(input_dir, f"{{{name}}}"))
 

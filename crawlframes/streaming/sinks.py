@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crawlframes.operators.skew import top_per_group
+from crawlframes.session import fill_in_settings
 from crawlframes.sources.stored_table import StoredTable
 
 _ON_DISK_STATE = {
@@ -102,9 +103,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if spark.sparkContext.master.startswith("local"):
         # Every partition is a state store of its own, and one machine has no use for Spark's default of 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = fill_in_settings(spark, defaults)
     try:
         yield
     finally:

@@ -10,16 +10,14 @@ from tests.support import write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption(
-        "--tables",
-        default="awkward,sf0.01",
-        help="comma-separated table sets for the job tests: 'awkward', 'empty' or a folder in TEST_DATA_DIR",
-    )
+    parser.addoption("--tables", help="comma-separated job inputs: awkward, empty, or folders in TEST_DATA_DIR")
 
 
 def pytest_generate_tests(metafunc):
     if "input_dir" in metafunc.fixturenames:
-        metafunc.parametrize("input_dir", metafunc.config.getoption("--tables").split(","), indirect=True)
+        usual = "awkward,sf0.01" if metafunc.definition.get_closest_marker("samples") else "awkward"
+        tables = metafunc.config.getoption("--tables") or usual
+        metafunc.parametrize("input_dir", tables.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,8 @@ import json
 import re
 from itertools import groupby
 
+import pytest
+
 from crawlframes.plans import crawls
 from crawlframes.sources.stored_table import StoredTable
 from tests.brute_force import crawl, crawl_request, host, rejection, snapshot
@@ -26,6 +28,7 @@ def hits(visits):
     return sum(visit.found for visit in visits)
 
 
+@pytest.mark.samples
 def test_keyword_crawl(spark, input_dir, tmp_path):
     crawled = crawled_requests(input_dir)
     expected = [(request.request_id, *visit[:5]) for request, visits in crawled for visit in visits]

@@ -27,6 +27,7 @@ def known_runs(input_dir):
     return {run.run_id: run for run in records(input_dir, "crawl_runs") if run.study_id in studies}
 
 
+@pytest.mark.samples
 def test_distinct_urls(spark, input_dir):
     by_day = defaultdict(set)
     for entry in entries(input_dir).values():
@@ -39,6 +40,7 @@ def test_distinct_urls(spark, input_dir):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+@pytest.mark.samples
 def test_latency_quantiles(spark, input_dir):
     by_host = defaultdict(list)
     for entry in entries(input_dir).values():
@@ -68,6 +70,7 @@ def test_a_full_visited_filter_is_small_and_selective(spark, tmp_path):
     assert sketches.drop_probably_visited(new, summary).count() >= 0.998 * 200_000
 
 
+@pytest.mark.samples
 def test_heavy_targets(spark, input_dir):
     lists = {page.list_id: page.links or [] for page in records(input_dir, "link_lists")}
     counts = Counter(link for page_links in lists.values() for link in page_links if link is not None)
@@ -82,6 +85,7 @@ def test_heavy_targets_survive_a_tail_that_overflows_the_sketch(spark):
     assert_rows(sketches.heavy_targets(lists, one_in=25), [("heavy", 2000)])
 
 
+@pytest.mark.samples
 def test_crawl_sizes(spark, input_dir):
     graph, visited = link_graph(input_dir), {page.url for page in records(input_dir, "link_lists")}
     estimates = {(url, depth): pages for url, depth, pages in rows_of(links.approx_crawl_size(spark, input_dir))}
@@ -129,6 +133,27 @@ def test_run_time_model_beats_the_median(spark, data_root):
     assert model_error <= 0.7 * sum(abs(math.log(median / run.elapsed_time)) for run in held_out)
 
 
+def test_predictions_follow_a_planted_pattern_and_ignore_the_scored_outcomes(spark, tmp_path):
+    urls = [f"https://h{n % 3}.test/{('docs', 'shop')[n % 2]}/{n}" for n in range(200)]
+    past = [(n, 1, 1, url, "200", "/docs/" in url, 0, at(0), None) for n, url in enumerate(urls)]
+
+    def predict(found):
+        unseen = ["https://new.test/docs/", "https://new.test/shop/", "", "no scheme"]
+        later = [(-n, 1, 7, url, "Timeout", found, 0, at(9000), None) for n, url in enumerate(unseen, 1)]
+        tables = write_tables(
+            tmp_path / str(found),
+            studies=[(1, at(0), urls[0], "", 2, 0, False, [], 1)],
+            crawl_runs=[(1, 1, 0, 1, at(0), None)] * 2,
+            crawl_log=past + later * 2 + [(-9, 2, 0, urls[0], "200", found, 0, at(9000), 1)],
+        )
+        return predictions.predict_keyword_hits(spark, tables)
+
+    rows = rows_of(predict(True))
+    assert [entry_id for entry_id, _ in rows] == [-1, -2, -3, -4]
+    assert rows[0][1] > 0.8 > rows[2][1] > 0.2 > rows[1][1]
+    assert_rows(predict(False), rows)
+
+
 def test_models_fall_back_to_constants(spark, tmp_path):
     tables = write_tables(
         tmp_path,

@@ -63,6 +63,7 @@ def test_link_components(spark, input_dir):
     assert_rows(links.link_components(spark, input_dir), expected_islands(link_graph(input_dir)))
 
 
+@pytest.mark.samples
 def test_strong_components(spark, input_dir):
     assert_rows(links.strong_components(spark, input_dir), expected_strong_components(link_graph(input_dir)))
 

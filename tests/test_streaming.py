@@ -1,5 +1,6 @@
 """Streaming jobs end with the same table however their rows are delivered, also across a stop."""
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -83,6 +84,15 @@ def test_an_alert_is_withdrawn_by_later_entries(spark, tmp_path):
     assert_rows(deliver([25], "200"), [])
 
 
+def test_a_file_from_long_ago_still_counts(spark, tmp_path):
+    for url in ("recent", "ancient"):
+        tables = write_tables(tmp_path / "in", link_lists=[(len(url), url, at(0), None)])
+        for late_file in tmp_path.glob("in/*/part-1.parquet"):
+            os.utime(late_file, (1, 1))
+        frontier = jobs.stream_frontier(spark, tables, tmp_path / "out")
+    assert_rows(frontier.select("url"), [("recent",), ("ancient",)])
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
     jobs.stream_frontier(spark, awkward_dir, tmp_path)
