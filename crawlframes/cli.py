@@ -16,6 +16,38 @@ log = logging.getLogger(__name__)
 
 _JOB_MODULES = (crawls, pages, links, logs, studies, measurements, predictions, streams)
 _CLIENT_OPTIONS = ("user_agent", "timeout", "tasks")
+_OPTION_HELP = {
+    "async_mode": "fetch ten pages at once per task, and also search HTML error pages",
+    "chart_series": "also write the points of the charts",
+    "cores": "comma-separated numbers of fetching tasks; the first is the baseline",
+    "csv": "also write the table as CSV",
+    "damping": "share of its score that a page passes along its links",
+    "gap_seconds": "longest pause between two 429 answers of one episode",
+    "input_dir": "folder of the input tables",
+    "iterations": "number of power iterations",
+    "json": "also write the table as JSON",
+    "keyword": "text to look for, case ignored",
+    "load": "name of this delivery; a name that was merged before has no effect",
+    "max_depth": "number of levels, the start URLs included",
+    "max_sweeps": "most passes in which hosts may change community",
+    "max_urls": "most URLs per level, 0 for no cap",
+    "min_limited": "least number of 429 answers in a window",
+    "num_runs": "runs per core count",
+    "on_bad_link": "what a malformed href does: fail_page or skip",
+    "one_in": "least share to report, as one in this many",
+    "parse_error_pages": "also parse responses with codes from 400 to 599",
+    "per_host": "number of URLs per host",
+    "poll_seconds": "keep running and look for new files at this interval",
+    "reuse_summary": "use the summary that an earlier run saved",
+    "run_logs": "also write the text logs",
+    "seed": "chooses the sample",
+    "start_table": "Parquet table with a url column, in place of start_urls",
+    "start_url": "where the crawl begins",
+    "tasks": "number of fetching tasks, one per core if left out",
+    "timeout": "seconds to wait for a connection or for data",
+    "train_before": "ISO date or time, in UTC, that divides training rows from scored rows",
+    "user_agent": "User-Agent header of every request",
+}
 
 
 def jobs() -> dict[str, Callable]:
@@ -67,12 +99,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = f"--{parameter.name.replace('_', '-')}"
     parsers = {int: int, int | None: int, float: float, tuple[int, ...]: _integers}
     parse = parsers.get(parameter.annotation, str)
+    text, required = _OPTION_HELP[parameter.name], parameter.default is parameter.empty
     if parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
-    elif parameter.default is parameter.empty:
-        command.add_argument(flag, type=parse, required=True)
+        command.add_argument(flag, action="store_true", help=text)
+    elif required or parameter.default is None:
+        command.add_argument(flag, type=parse, required=required, help=text)
     else:
-        command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, type=parse, default=parameter.default, help=f"{text} (default: %(default)s)")
 
 
 def _integers(text: str) -> tuple[int, ...]:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.functions import status
-from crawlframes.operators import entries, frontier, hosts, log_import, runs, sketches, text_logs, visited
+from crawlframes.operators import entries, frontier, hosts, log_import, runs, scaling, sketches, text_logs, visited
 from crawlframes.session import run_together
-from crawlframes.sources.scratch import output_folder
+from crawlframes.sources.scratch import materialize, output_folder
 from crawlframes.sources.stored_table import StoredTable
 from crawlframes.sources.tables import read_spread, read_table, read_tables
 
@@ -137,3 +137,10 @@ def import_run_records(spark: SparkSession, input_dir: str, output_dir: str | No
     records = StoredTable(spark, f"{output_folder(spark, output_dir)}/run_records")
     records.replace(log_import.parse_run_records(read_spread(spark, input_dir, "log_lines")))
     return records.read()
+
+
+def imported_scaling_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The scaling table of each study that survives only as an old text log."""
+    records = materialize(log_import.parse_run_records(read_spread(spark, input_dir, "log_lines")))
+    table = scaling.with_speedup(scaling.run_time_stats(scaling.runs_of_records(records)))
+    return table.selectExpr("study_id AS file_id", "cores", "runs", "avg_time", "std_time", "speedup", "karp_flatt")

@@ -1,6 +1,6 @@
 """What the exact log jobs return, in DuckDB SQL."""
 
-from crawlframes.plans.shared_sql import ENTRIES, ENTRY_LINE, LABEL, RUNS, host
+from crawlframes.plans.shared_sql import ENTRIES, ENTRY_LINE, LABEL, RUNS, host, timings
 
 CRAWL_LOG_ENTRIES = f"""
 WITH {ENTRIES}
@@ -200,3 +200,12 @@ records AS (
     FROM sections JOIN parsed USING (file_id, section_line) GROUP BY ALL)
 SELECT *, coalesce(stated_pages = entries AND stated_hits = hits, false) AS complete FROM records
 """
+
+IMPORTED_SCALING_REPORT = f"""
+WITH imported AS (
+    SELECT file_id AS study_id, line_no AS run_id, cores, run_no, elapsed_time,
+           [first(cores) OVER (PARTITION BY file_id ORDER BY line_no)] AS core_configs
+    FROM ({IMPORT_RUN_RECORDS})),
+{timings("imported WHERE cores >= 1 AND elapsed_time NOT NULL")}
+SELECT study_id AS file_id, cores, runs, avg_time, std_time, speedup, karp_flatt FROM timings
+"""

@@ -24,3 +24,22 @@ ENTRY_LINE = f"""translate(
 def host(url: str) -> str:
     authority = f"regexp_extract({url}, '://([^/?#]*)', 1)"
     return f"lower(replace(regexp_replace(split_part({authority}, '@', -1), ':[0-9]+$', ''), 'İ', 'i' || chr(775)))"
+
+
+def timings(runs: str) -> str:
+    """The table ``timings``: mean time, speedup and serial fraction of the given runs."""
+    return f"""
+means AS (
+    SELECT study_id, cores, core_configs, count(*) AS runs, list(elapsed_time ORDER BY run_no, run_id) AS run_times,
+           avg(elapsed_time) AS avg_time, coalesce(stddev_samp(elapsed_time), 0) AS std_time,
+           first(run_id ORDER BY run_no, run_id) AS first_run_id,
+           first(elapsed_time ORDER BY run_id) FILTER (run_no = 1) AS run_1,
+           first(elapsed_time ORDER BY run_id) FILTER (run_no = 2) AS run_2,
+           first(elapsed_time ORDER BY run_id) FILTER (run_no = 3) AS run_3
+    FROM {runs} GROUP BY ALL),
+timings AS (
+    SELECT m.*, b.avg_time AS baseline_time, m.cores::DOUBLE AS ideal_speedup,
+           CASE WHEN b.avg_time IS NULL THEN NULL WHEN m.avg_time = 0 THEN 'inf'::DOUBLE
+                ELSE b.avg_time / m.avg_time END AS speedup,
+           IF(m.cores = 1, 0, (1 / nullif(speedup, 0) - 1 / m.cores) / nullif(1 - 1 / m.cores, 0)) AS karp_flatt
+    FROM means m LEFT JOIN means b ON b.study_id = m.study_id AND b.cores = m.core_configs[1])"""

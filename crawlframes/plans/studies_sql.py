@@ -1,32 +1,13 @@
 """What the scaling jobs return, in DuckDB SQL."""
 
-from crawlframes.plans.shared_sql import ENTRIES, ENTRY_LINE, RUNS
+from crawlframes.plans.shared_sql import ENTRIES, ENTRY_LINE, RUNS, timings
 
 _VALID = f"""{RUNS},
 valid AS (
     SELECT runs.*, studies.* EXCLUDE (study_id, started_at) FROM runs JOIN studies USING (study_id)
     WHERE cores >= 1 AND isfinite(elapsed_time) AND elapsed_time >= 0)"""
 
-
-def _timings(runs: str) -> str:
-    return f"""
-means AS (
-    SELECT study_id, cores, core_configs, count(*) AS runs, list(elapsed_time ORDER BY run_no, run_id) AS run_times,
-           avg(elapsed_time) AS avg_time, coalesce(stddev_samp(elapsed_time), 0) AS std_time,
-           first(run_id ORDER BY run_no, run_id) AS first_run_id,
-           first(elapsed_time ORDER BY run_id) FILTER (run_no = 1) AS run_1,
-           first(elapsed_time ORDER BY run_id) FILTER (run_no = 2) AS run_2,
-           first(elapsed_time ORDER BY run_id) FILTER (run_no = 3) AS run_3
-    FROM {runs} GROUP BY ALL),
-timings AS (
-    SELECT m.*, b.avg_time AS baseline_time, m.cores::DOUBLE AS ideal_speedup,
-           CASE WHEN b.avg_time IS NULL THEN NULL WHEN m.avg_time = 0 THEN 'inf'::DOUBLE
-                ELSE b.avg_time / m.avg_time END AS speedup,
-           IF(m.cores = 1, 0, (1 / nullif(speedup, 0) - 1 / m.cores) / nullif(1 - 1 / m.cores, 0)) AS karp_flatt
-    FROM means m LEFT JOIN means b ON b.study_id = m.study_id AND b.cores = m.core_configs[1])"""
-
-
-_TIMINGS = f"{_VALID}, {_timings('valid')}"
+_TIMINGS = f"{_VALID}, {timings('valid')}"
 
 _SCALING = f"""{ENTRIES}, {_TIMINGS},
 scaling AS (
@@ -108,7 +89,7 @@ FROM (SELECT study_id, flatten(list(lines ORDER BY started_at, run_id)) AS lines
 """
 
 WARM_SCALING_REPORT = f"""
-WITH {_VALID}, {_timings("valid WHERE run_no > 1")},
+WITH {_VALID}, {timings("valid WHERE run_no > 1")},
 cold AS (SELECT study_id, cores, avg(elapsed_time) AS cold_time FROM valid WHERE run_no = 1 GROUP BY ALL)
 SELECT study_id, cores, runs AS warm_runs, avg_time, std_time, speedup, karp_flatt,
        cold_time / nullif(avg_time, 0) AS cold_factor

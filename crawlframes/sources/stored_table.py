@@ -31,6 +31,11 @@ class StoredTable:
         """Names of the loads applied so far, oldest first."""
         return self._manifest["loads"]
 
+    @property
+    def stored_rows(self) -> int:
+        """The number of rows in all parts, before they are merged."""
+        return sum(self._parts.values())
+
     @property
     def _parts(self) -> dict[str, int]:
         return self._manifest["rows_by_part"]

@@ -30,7 +30,10 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
         table = Path(table_path(str(folder), name))
         table.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+        # A running stream must never see half a file.
+        part, draft = table / f"part-{len(list(table.iterdir()))}.parquet", table / ".draft"
+        pq.write_table(content, draft)
+        draft.rename(part)
     return str(folder)
 
 

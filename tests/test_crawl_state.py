@@ -69,6 +69,11 @@ def test_too_many_keywords_are_not_indexed(spark, site, tmp_path, monkeypatch):
     assert not (tmp_path / "page_index").exists()
 
 
+def test_a_small_frontier_cuts_down_a_large_index(spark, site, monkeypatch):
+    monkeypatch.setattr(web, "MAX_BROADCAST_URLS", 3)
+    assert levels(crawls.wide_crawl(spark, site, max_depth=2)) == ["/*", "/a /b* /c.pdf"]
+
+
 def test_skipping_bad_links_keeps_the_hit(spark, site):
     visits = crawls.single_crawl(spark, f"{ORIGIN}/d", "lantern", on_bad_link="skip", input_dir=site)
     assert levels(visits) == ["/d*"]

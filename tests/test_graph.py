@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from crawlframes.operators import communities, label_spread, reachability
+from crawlframes.operators import communities, label_spread, ranking, reachability
 from crawlframes.plans import links
 from tests.brute_force import distances, host, link_graph
 from tests.support import assert_rows, records, rows_of
@@ -68,16 +68,25 @@ def test_strong_components(spark, input_dir):
     assert_rows(links.strong_components(spark, input_dir), expected_strong_components(link_graph(input_dir)))
 
 
-def test_page_rank(spark, input_dir):
-    graph = link_graph(input_dir)
+def expected_scores(graph, iterations):
     scores = {node: 1 / len(graph) for node in graph}
-    for _ in range(20):
+    for _ in range(iterations):
         arriving, stranded = Counter(), sum(score for node, score in scores.items() if not graph[node])
         for src, successors in graph.items():
             for dst in successors:
                 arriving[dst] += scores[src] / len(successors)
         scores = {node: 0.15 / len(graph) + 0.85 * (arriving[node] + stranded / len(graph)) for node in graph}
-    assert_rows(links.page_rank(spark, input_dir), scores.items())
+    return scores.items()
+
+
+def test_page_rank(spark, input_dir):
+    assert_rows(links.page_rank(spark, input_dir), expected_scores(link_graph(input_dir), 20))
+
+
+def test_page_rank_splits_a_page_with_very_many_links(spark, chained_graph, monkeypatch):
+    monkeypatch.setattr(ranking, "_LINKS_PER_ROW", 4)
+    monkeypatch.setattr(ranking, "_HOT_OUT_DEGREE", 20)
+    assert_rows(ranking.page_rank(pairs_of(spark, chained_graph), iterations=3), expected_scores(chained_graph, 3))
 
 
 @pytest.fixture(scope="module")

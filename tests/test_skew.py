@@ -1,10 +1,14 @@
 """The skew-proof operators equal plain windows and joins, and really spread a hot key."""
 
+from collections import Counter
+from itertools import chain
+
 import pytest
 from pyspark.sql import functions as F
 
 from crawlframes.operators import skew
-from tests.support import assert_rows, final_plan, rows_of, settings
+from crawlframes.sources import exports
+from tests.support import assert_rows, final_plan, rows_of, settings, text_lines
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -58,3 +62,15 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_totals(spark):
     with settings(spark, small_cluster):
         totalled = skew.with_group_totals(many, ["key"], F.count("*").alias("size"))
         assert "skew=true" in final_plan(totalled.groupBy("key").agg(F.max("x"), F.max("size")))
+
+
+def test_only_a_very_long_log_is_written_to_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_KEPT_TOGETHER", 100)
+    lines = [(log, n, f"{log} {n}") for log in range(20) for n in range(1, 2000 if log == 7 else 100)]
+    with settings(spark, UNMERGED_PARTITIONS):
+        table = spark.createDataFrame(lines[::-1], "log int, line_no bigint, line string")
+        exports.write_text_logs(table, "log", f"{tmp_path}/logs")
+    assert text_lines(tmp_path / "logs") == [line for _, _, line in lines]
+
+    logs_by_file = [set(part.read_text().split()[::2]) for part in tmp_path.glob("logs/part-*")]
+    assert [log for log, files in Counter(chain(*logs_by_file)).items() if files > 1] == ["7"]

@@ -6,7 +6,9 @@ from collections import defaultdict
 import pytest
 
 from crawlframes.sources.stored_table import StoredTable
-from crawlframes.streaming import jobs, jobs_sql
+from crawlframes.sources.tables import stream_table
+from crawlframes.streaming import jobs, jobs_sql, views
+from crawlframes.streaming.sinks import UpsertSink, read_upserted
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, at, records, write_tables
 
@@ -93,6 +95,19 @@ def test_a_file_from_long_ago_still_counts(spark, tmp_path):
     assert_rows(frontier.select("url"), [("recent",), ("ancient",)])
 
 
+def test_a_polling_stream_can_be_read_while_it_runs(spark, tmp_path):
+    tables, folder = write_tables(tmp_path / "in", link_lists=[(1, "a", at(5), ["b"])]), f"{tmp_path}/out"
+    query = UpsertSink(views.frontier_states(stream_table(spark, tables, "link_lists")), folder, "url").start(1)
+    try:
+        query.processAllAvailable()
+        assert_rows(read_upserted(spark, folder, "url").select("url", "state"), [("a", "visited"), ("b", "pending")])
+        write_tables(tmp_path / "in", link_lists=[(2, "b", at(0), None)])
+        query.processAllAvailable()
+        assert_rows(read_upserted(spark, folder, "url").select("url", "state"), [("a", "visited"), ("b", "visited")])
+    finally:
+        query.stop()
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
     jobs.stream_frontier(spark, awkward_dir, tmp_path)
