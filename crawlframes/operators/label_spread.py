@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframes.operators.skew import lookup
-from crawlframes.sources.scratch import materialize, materialize_measured
+from crawlframes.sources.scratch import discard, materialize, materialize_measured
 
 BLOCK_EDGES = 1 << 20
+# The cost of a node that no real label has reached. Edges add nothing to it.
+UNREACHED = 1 << 62
 _STEPS_PER_WRITE = 3
+# Cost and origin decide which label wins. The hops that it has come only serve to put edges in order.
+_LABEL = ["cost", "origin", "hops"]
 
 
-def cut_into_blocks(edges: DataFrame, block_edges: int, by: Sequence[str] = ()) -> DataFrame:
+def cut_into_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
     """Save ``(src, dst)`` rows with a ``block`` number that at most ``block_edges`` neighbouring rows share."""
-    order = [*by, "src", "dst"]
-    in_url_order = edges.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_url_order.selectExpr(f"monotonically_increasing_id() DIV {block_edges} AS block", "*"))
+    in_order = edges.select("src", "dst").repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
+    return _save_blocks(in_order, block_edges)
 
 
 def both_directions(blocks: DataFrame) -> DataFrame:
@@ -46,32 +49,34 @@ def spread_labels(
 ) -> DataFrame:
     """Give each ``node`` the smallest ``(cost, origin)`` that reaches it, each edge adding ``hop_cost`` on the way.
 
-    ``labels`` is ``block_nodes`` with each node's own ``cost`` and ``origin``, both null if it has none. Columns named
-    in ``by`` tell apart several graphs that are handled at once.
+    ``labels`` is ``block_nodes`` with the ``cost`` at which each node begins as its own origin. The origin of a node
+    that stays ``UNREACHED`` means nothing. Columns named in ``by`` tell apart several graphs that are handled at once.
 
     A label that is no greater than every label still on its way is final. Between writes the edges into such nodes
-    are dropped and the rest is cut anew, so later steps are cheap and a chain that straddled blocks comes together.
+    are dropped and the rest is regrouped, so later steps are cheap and few.
     """
-    node, finished = [*by, "node"], []
+    node, finished, steps = [*by, "node"], [], _STEPS_PER_WRITE
+    state = labels.selectExpr(
+        *node, "block", "CAST(cost AS bigint) AS cost", "node AS origin", "0L AS hops", f"cost < {UNREACHED} AS fresh"
+    )
     while True:
-        state = labels.withColumns({"cost": F.expr("CAST(cost AS bigint)"), "fresh": F.isnotnull("cost")})
-        for _ in range(_STEPS_PER_WRITE):
+        for _ in range(steps):
             state = _reconcile(_relax(blocks, state, [*by, "block"], hop_cost), by)
-        least_fresh = "min(IF(fresh, struct(cost, origin), NULL))"
-        state, least = materialize_measured(
+        least_fresh = f"min(IF(fresh AND cost < {UNREACHED}, struct(cost, origin), NULL))"
+        saved, least = materialize_measured(
             state.where("first_copy OR fresh"),
             cost=F.expr(f"{least_fresh}.cost"),
             origin=F.expr(f"{least_fresh}.origin"),
         )
-        nodes = state.where("first_copy").select(*node, "cost", "origin")
+        nodes = saved.where("first_copy").select(*node, *_LABEL)
         if least["cost"] is None:
             return reduce(DataFrame.unionByName, finished, nodes)
         bound = F.struct(F.lit(least["cost"]).cast("bigint").alias("cost"), F.lit(least["origin"]).alias("origin"))
-        unsettled = nodes.where(F.isnull("cost") | (F.struct("cost", "origin") > bound))
-        needed = lookup(blocks, unsettled.withColumnRenamed("node", "dst"), [*by, "dst"], "left_semi")
-        blocks = cut_into_blocks(needed, block_edges, by)
-        copies = block_nodes(blocks, by)
-        labels = copies.join(nodes, node)
+        unsettled = nodes.where(F.struct("cost", "origin") > bound).withColumnRenamed("node", "dst")
+        needed = lookup(blocks.where("src != dst"), unsettled, [*by, "dst"], "left_semi")
+        blocks, is_one_block = _regroup(needed, nodes, block_edges, by)
+        copies, steps = block_nodes(blocks, by), 1 if is_one_block else _STEPS_PER_WRITE
+        state = copies.join(nodes, node).withColumn("fresh", F.lit(True))
         finished.append(nodes.join(copies, node, "left_anti"))
 
 
@@ -83,25 +88,45 @@ def successor_lists(edges: pa.Table, nodes: pa.Array) -> list[list[int]]:
     return [by_source[start:end] for start, end in zip([0, *ends], ends)]
 
 
+def _regroup(edges: DataFrame, nodes: DataFrame, block_edges: int, by: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Cut edges into full blocks by the label of their source. Also tells whether one block holds them all.
+
+    Nodes with one origin are a connected stretch, and their hops put it in order, so the next label crosses it a block
+    per step. Stretches merge as labels spread. Even for a chain whose URLs are in no order, the number of regroupings
+    is thus about the logarithm of its length plus the number of blocks that it fills.
+    """
+    sources = nodes.withColumnRenamed("node", "src")
+    order = [*by, "origin", "hops", "src", "dst"]
+    labelled, measures = materialize_measured(lookup(edges, sources, [*by, "src"]).select(*order))
+    ranges = measures["rows"] // block_edges + 1
+    in_order = labelled.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    blocks = _save_blocks(in_order.drop("origin", "hops"), block_edges)
+    discard(labelled)
+    return blocks, ranges == 1
+
+
+def _save_blocks(sorted_edges: DataFrame, block_edges: int) -> DataFrame:
+    return materialize(sorted_edges.selectExpr(f"monotonically_increasing_id() DIV {block_edges} AS block", "*"))
+
+
 def _relax(blocks: DataFrame, state: DataFrame, group: Sequence[str], hop_cost: int) -> DataFrame:
     """Dijkstra's algorithm within each block, from the labels that are new to it."""
-    labels = state.select(*group, "node", "cost", "origin", "fresh")
+    labels = state.select(*group, "node", *_LABEL, "fresh")
 
     def relax_block(edges: pa.Table, nodes: pa.Table) -> pa.Table:
-        costs, origins = nodes["cost"].to_pylist(), nodes["origin"].to_pylist()
-        queue = sorted((costs[at], origins[at], at) for at in pc.indices_nonzero(nodes["fresh"]).to_pylist())
+        best, hops = list(zip(nodes["cost"].to_pylist(), nodes["origin"].to_pylist())), nodes["hops"].to_pylist()
+        queue = sorted((best[at], hops[at], at) for at in pc.indices_nonzero(nodes["fresh"]).to_pylist())
         successors = successor_lists(edges, nodes["node"].combine_chunks()) if queue else []
         while queue:
-            cost, origin, at = heapq.heappop(queue)
-            if (cost, origin) != (costs[at], origins[at]):
-                continue
-            offer = (cost + hop_cost, origin)
-            for target in successors[at]:
-                if costs[target] is None or offer < (costs[target], origins[target]):
-                    costs[target], origins[target] = offer
-                    heapq.heappush(queue, (*offer, target))
-        kept = {name: nodes[name] for name in (*group, "node")}
-        return pa.table({**kept, "cost": pa.array(costs, pa.int64()), "origin": pa.array(origins, nodes["node"].type)})
+            label, hops_here, at = heapq.heappop(queue)
+            if label is best[at]:
+                offer = (min(label[0] + hop_cost, UNREACHED), label[1])
+                for target in successors[at]:
+                    if offer < best[target]:
+                        best[target], hops[target] = offer, hops_here + 1
+                        heapq.heappush(queue, (offer, hops_here + 1, target))
+        relaxed = {name: pa.array(values, nodes[name].type) for name, values in zip(_LABEL, (*zip(*best), hops))}
+        return pa.table({name: nodes[name] for name in (*group, "node")} | relaxed)
 
     # Renaming gives the edges column ids of their own, which a cogroup of two views of one table needs.
     edges = blocks.select(*group, "src", "dst").toDF(*group, "src", "dst")
@@ -112,10 +137,8 @@ def _relax(blocks: DataFrame, state: DataFrame, group: Sequence[str], hop_cost:
 def _reconcile(labels: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give all copies of a node its best label. The window holds at most one row per block."""
     copies = f"OVER (PARTITION BY {', '.join([*by, 'node'])})"
-    return labels.selectExpr(
-        "*",
-        f"min(IF(cost IS NULL, NULL, struct(cost, origin))) {copies} AS best",
-        f"block = min(block) {copies} AS first_copy",
-    ).selectExpr(
-        *by, "block", "node", "best.*", "NOT (cost <=> best.cost AND origin <=> best.origin) AS fresh", "first_copy"
+    with_best = labels.selectExpr(
+        "*", f"min(struct(cost, origin, hops)) {copies} AS best", f"block = min(block) {copies} AS first_copy"
     )
+    is_fresh = "best.cost != cost OR best.origin != origin"
+    return with_best.selectExpr(*by, "block", "node", "best.*", f"{is_fresh} AS fresh", "first_copy")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlframes.operators.label_spread import (
     BLOCK_EDGES,
+    UNREACHED,
     block_nodes,
     both_directions,
     cut_into_blocks,
@@ -27,16 +28,19 @@ _COLOUR = ["ancestor", "descendant"]
 def link_distance(pairs: DataFrame, start_urls: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each node's least number of links from a start URL, and the smallest start URL at that distance."""
     blocks = cut_into_blocks(pairs, block_edges)
-    starts = start_urls.selectExpr("url AS node", "0 AS cost", "url AS origin").distinct()
-    labels = block_nodes(blocks).join(starts, "node", "left")
-    reached = spread_labels(blocks, labels, hop_cost=1, block_edges=block_edges)
-    return reached.selectExpr("node AS url", "CAST(cost AS int) AS distance", "origin AS nearest_start")
+    starts = start_urls.selectExpr("url AS node", "0L AS cost").distinct()
+    labels = block_nodes(blocks).join(starts, "node", "left").withColumn("cost", F.expr(f"ifnull(cost, {UNREACHED})"))
+    return spread_labels(blocks, labels, hop_cost=1, block_edges=block_edges).selectExpr(
+        "node AS url",
+        f"CAST(nullif(cost, {UNREACHED}) AS int) AS distance",
+        f"IF(cost < {UNREACHED}, origin, NULL) AS nearest_start",
+    )
 
 
 def link_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each node's island when links count in both directions, named by its smallest URL."""
     blocks = cut_into_blocks(pairs, block_edges)
-    own_labels = block_nodes(blocks).selectExpr("*", "0 AS cost", "node AS origin")
+    own_labels = block_nodes(blocks).selectExpr("*", "0 AS cost")
     islands = spread_labels(both_directions(blocks), own_labels, hop_cost=0, block_edges=block_edges)
     sized = with_group_totals(islands, ["origin"], F.expr("count(*) AS members"))
     return sized.selectExpr("node AS url", "origin AS component", "members")
@@ -70,7 +74,7 @@ def _colour(blocks: DataFrame, block_edges: int) -> DataFrame:
     ranked = (
         ends.groupBy("block", "node")
         .agg(F.expr(f"pmod(xxhash64(node), 1048576) - {degree} * 1048576 AS cost"))
-        .selectExpr("*", "node AS origin", "explode(array(false, true)) AS backward")
+        .selectExpr("*", "explode(array(false, true)) AS backward")
     )
     return (
         spread_labels(both_directions(blocks), ranked, hop_cost=0, block_edges=block_edges, by=["backward"])

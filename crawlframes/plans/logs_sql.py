@@ -47,11 +47,11 @@ counted AS (
     SELECT run_id, study_id, cores, bool_or(status = '429' AND depth = 0) AS start_limited, count(*) AS pages,
            count(*) FILTER (keyword_found) AS hits, count(*) FILTER (status = '429') AS limited
     FROM entries JOIN runs USING (run_id) GROUP BY ALL),
-judged AS (SELECT *, start_limited OR limited >= pages / 4 AS throttled FROM counted)
+marked AS (SELECT *, start_limited OR limited >= pages / 4 AS throttled FROM counted)
 SELECT * EXCLUDE (throttled),
        avg(pages) FILTER (NOT throttled) OVER study AS usual_pages,
        avg(hits) FILTER (NOT throttled) OVER study AS usual_hits
-FROM judged WINDOW study AS (PARTITION BY study_id) QUALIFY throttled
+FROM marked WINDOW study AS (PARTITION BY study_id) QUALIFY throttled
 """
 
 CRAWL_LOG_AUDIT = f"""

@@ -1,5 +1,6 @@
 """Graph algorithms against their definitions."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from unittest import mock
@@ -114,11 +115,21 @@ def test_a_chain_that_zigzags_between_blocks_takes_few_steps(spark):
     chain = random.Random(5).sample(pages, 200)
     graph = dict.fromkeys(pages, set()) | {page: {following} for page, following in zip(chain, chain[1:])}
     graph["home"] = set(pages) - set(chain[1:])
-    with mock.patch.object(label_spread, "cut_into_blocks", wraps=label_spread.cut_into_blocks) as cut_anew:
+    with mock.patch.object(label_spread, "_regroup", wraps=label_spread._regroup) as regroup:
         start_urls = spark.createDataFrame([("home",)], "url string")
         result = reachability.link_distance(pairs_of(spark, graph), start_urls, block_edges=1024)
     assert_rows(result, expected_distances(graph, ["home"]))
-    assert cut_anew.call_count == 1
+    assert regroup.call_count == 1
+
+
+def test_a_shuffled_chain_larger_than_a_block_takes_few_steps(spark):
+    chain = random.Random(5).sample([f"page/{n:04d}" for n in range(600)], 600)
+    graph = {page: {following} for page, following in zip(chain, chain[1:])} | {chain[-1]: set()}
+    with mock.patch.object(label_spread, "_regroup", wraps=label_spread._regroup) as regroup:
+        start_urls = spark.createDataFrame([(chain[0],)], "url string")
+        result = reachability.link_distance(pairs_of(spark, graph), start_urls, block_edges=128)
+    assert_rows(result, expected_distances(graph, chain[:1]))
+    assert regroup.call_count <= math.log2(len(chain)) + len(chain) / 128
 
 
 def test_islands_cross_many_blocks(spark, chained_graph):
