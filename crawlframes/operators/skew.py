@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframes.session import SKEW_SETTINGS, fill_in_settings
 from crawlframes.sources.scratch import materialize
 
 # Up to this limit Spark cuts each group to its top rows before the shuffle (its windowGroupLimitThreshold).
@@ -20,10 +21,14 @@ def lookup(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str =
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies on the
     join's partitioning. Neither holds next to an aggregation by the same key. Joining on the key's hash as well gives
-    the join a shuffle of its own. A side that turns out small is still broadcast.
+    the join a shuffle of its own. A side that turns out small is still broadcast. The settings that allow the split
+    are filled in if the session leaves them open.
     """
+    fill_in_settings(many.sparkSession, SKEW_SETTINGS)
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers of different types have different hashes, so both sides hash the type that they have in common.
+    common = many.select(keys).union(one.select(keys)).schema
+    key_hash = F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
     joined = many.withColumn("_hash", key_hash).join(one.withColumn("_hash", key_hash), [*keys, "_hash"], how)
     return joined.drop("_hash")
 

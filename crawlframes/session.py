@@ -11,11 +11,11 @@ _STARTUP_SETTINGS = {
     # Recording a Python call site for every column operation dominates the planning time of iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SQL_DEFAULTS = {
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_SQL_DEFAULTS = SKEW_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # URLs compress so well that a megabyte of them is a lot of work. These keep smaller inputs on several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",

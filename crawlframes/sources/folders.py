@@ -30,6 +30,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def create(self) -> str:
+        """Make the folder if it is missing. Returns its full name, which means the same on every machine."""
+        self._fs.mkdirs(self._root)
+        return self._fs.makeQualified(self._root).toString()
+
     def make(self, name: str) -> str:
         self._fs.mkdirs(self._child(name))
         return f"{self.path}/{name}"

@@ -12,6 +12,9 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframes.session import fill_in_settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # The scratch tables that this process has made. Nothing else can be discarded.
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -64,6 +67,40 @@ def discard(table: DataFrame) -> None:
     own_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_path, True)
 
 
+class Scratch:
+    """The intermediate tables of one operator, as a context that frees them on leaving.
+
+    Inside it, Spark also deletes the shuffle files behind a table once that is written, unless the session says
+    otherwise. So the disk holds one step's shuffles at a time.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables = []
+
+    def __enter__(self) -> "Scratch":
+        self._own_settings = fill_in_settings(self._spark, _FREE_SHUFFLES)
+        return self
+
+    def __exit__(self, *_) -> None:
+        for key in self._own_settings:
+            self._spark.conf.unset(key)
+        while self._tables:
+            discard(self._tables.pop())
+
+    def adopt(self, table: DataFrame) -> DataFrame:
+        """Take over a table that ``materialize`` returned."""
+        self._tables.append(table)
+        return table
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        return self.adopt(materialize(rows))
+
+    def measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        table, measures = materialize_measured(rows, **metrics)
+        return self.adopt(table), measures
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -73,7 +110,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     own_folder = tempfile.mkdtemp(prefix="crawlframes-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
