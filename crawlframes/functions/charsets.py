@@ -12,10 +12,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 # What HTTP/1.1 assumes for text without a charset parameter.
 DEFAULT_CHARSET = "iso-8859-1"
 
-_CHARSET_PARAMETER = re.compile(r";\s*charset\s*=([^;]*)", re.IGNORECASE | re.ASCII)
+# Groups: name and value. A quoted value may hold semicolons.
+_PARAMETER = re.compile(r';\s*+([^;=\s]*+)\s*+=\s*+("(?:[^"\\]|\\.)*+"|[^;]*)', re.ASCII)
 _PLAINLY_UTF8 = r'(?i)\A[^;]*; ?charset=("?)utf-8\1\z'
 # Python codecs that accept bytes but are not character sets.
 _NOT_CHARSETS = {"charmap", "idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape", "utf-8-sig"}
+# Codecs that drop a byte order mark, and the mark of their big-endian form. The forms with a fixed order keep it.
+_BIG_ENDIAN_MARKS = {"utf-16": codecs.BOM_UTF16_BE, "utf-32": codecs.BOM_UTF32_BE}
 _DECODED = pa.struct([("charset", pa.string()), ("html", pa.string()), ("lossy", pa.bool_())])
 
 
@@ -27,9 +30,11 @@ class Decoded(NamedTuple):
 
 def decode_body(body: bytes, content_type: str) -> Decoded:
     """Decode leniently: bad bytes become U+FFFD and set ``lossy``. An unknown charset is read as UTF-8."""
-    declared = _CHARSET_PARAMETER.search(content_type)
-    charset = declared[1].strip("\"' \t").lower() if declared else DEFAULT_CHARSET
+    declared = (value for name, value in _PARAMETER.findall(content_type) if name.lower() == "charset")
+    charset = next(declared, DEFAULT_CHARSET).strip("\"' \t").lower()
     codec = _codec(charset)
+    if codec in _BIG_ENDIAN_MARKS:
+        codec += "-be" if body.startswith(_BIG_ENDIAN_MARKS[codec]) else "-le"
     try:
         html, lossy = body.decode(codec), False
     except UnicodeError:

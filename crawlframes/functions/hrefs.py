@@ -9,13 +9,14 @@ _LEADING = "".join(map(chr, range(0x21)))
 _BREAKS = str.maketrans("", "", "\t\r\n")
 # Groups: scheme, authority, path, query.
 _PARTS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?")
+_IS_ABSOLUTE = re.compile(r"https?://[^/?#\t\r\n]").match
 
 
 def resolve_hrefs(base: str | None, hrefs: list[str]) -> list[str]:
     """The target of each href on the page at ``base``, a web URL. Without a base the hrefs are returned as they are.
 
     Unlike the RFC, an href with its own authority keeps its dot segments, merging relative paths collapses repeated
-    slashes, and an empty query or a scheme equal to the base's counts as absent.
+    slashes, and an empty authority, an empty query or a scheme equal to the base's counts as absent.
     """
     if base is None or not hrefs:
         return hrefs
@@ -30,7 +31,7 @@ def resolve_hrefs(base: str | None, hrefs: list[str]) -> list[str]:
         scheme, authority, path, query = _split(href)
         if scheme and scheme.lower() != base_scheme:
             return href
-        if authority is not None:
+        if authority:
             target = f"{base_scheme}://{authority}{path}"
         elif not path:
             target, query = origin + base_path, query or base_query
@@ -40,7 +41,7 @@ def resolve_hrefs(base: str | None, hrefs: list[str]) -> list[str]:
             target = origin + _without_dot_segments(re.sub("//+", "/", directory + path))
         return f"{target}?{query}" if query else target
 
-    return [href if href.startswith(("https://", "http://")) else resolve(href) for href in hrefs]
+    return [href if _IS_ABSOLUTE(href) else resolve(href) for href in hrefs]
 
 
 def _split(url: str) -> tuple:

@@ -1,7 +1,8 @@
 """Text and link targets of one page. Spark has no built-in for untidy HTML, so this runs in Python workers.
 
-One regular expression splits a page at its markup, following the HTML5 tokenizer. Every branch also accepts the end of
-the page, so matching never backtracks and takes linear time on any input.
+One regular expression splits a page at its markup. Tags and attributes are spelled as in HTML5, but only comments,
+scripts and styles hide markup, and a self-closed tag opens nothing. Every branch also accepts the end of the page, so
+matching takes linear time on any input.
 """
 
 import re
@@ -15,6 +16,8 @@ _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))?
 # The character before the value tells its form: double quotes, single quotes, no value at all, or no quotes.
 _HREF = r"""href(?![^\s/>=])(?:\s*+=\s*+["']?)?(?P<href>(?<=")[^"]*+|(?<=')[^']*+|(?<=f)|[^\s>]*+)["']?"""
 _TAG_REST = rf"(?:>|(?:[\s/]*+{_ATTRIBUTE})*+[\s/]*+>?)"
+# The rest of a tag that is not self-closed.
+_OPENING_REST = rf"(?:[\s/]*+{_ATTRIBUTE})*+(?:[\s/]++(?<!/))?+(?:>|\Z)"
 # Within a script's '<!-- ... -->', a nested script element doesn't end the outer one.
 _NESTED_SCRIPT = rf"<script{_NAME_END}.*?(?:</script{_NAME_END}|(?=-->)|\Z)"
 _SCRIPT_COMMENT = rf"<!(?=--)(?:{_NESTED_SCRIPT}|(?!-->|</script{_NAME_END}).)*+"
@@ -23,60 +26,56 @@ _IDLE_TAGS = r"(?:<(?:/a|/?(?:li|ul|p|div|span|td|tr))>)*+"
 _MARKUP = re.compile(
     rf"""<(?:
         a{_NAME_END} (?:[\s/]*+(?:{_HREF}|{_ATTRIBUTE}))* [\s/]*+>?
-      | (?P<element>/?(?:pre|template)|(?P<literal>title|textarea)){_NAME_END} {_TAG_REST}
-        (?(literal) (?P<content>.*?) (?=</(?P=literal){_NAME_END}|\Z))
-      | script{_NAME_END} {_TAG_REST} (?:[^<]++|{_SCRIPT_COMMENT}|<(?!/script{_NAME_END}))*+
-      | style{_NAME_END} {_TAG_REST} (?:[^<]++|<(?!/style{_NAME_END}))*+
+      | (?P<element>(?P<ends>/)?(?:pre|template|textarea)){_NAME_END} (?(ends){_TAG_REST}|{_OPENING_REST})
+      | script{_NAME_END} {_OPENING_REST} (?:[^<]++|{_SCRIPT_COMMENT}|<(?!/script{_NAME_END}))*+
+      | style{_NAME_END} {_OPENING_REST} (?:[^<]++|<(?!/style{_NAME_END}))*+
       | /?[a-z][^\s/>]*+ {_TAG_REST}
       | !-- (?:-?>|.*?(?:--!?>|\Z))
       | [!?/] [^>]*+ >?
     ){_IDLE_TAGS}""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
+_ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([a-zA-Z][a-zA-Z0-9]*;?))")
 
 
 class Page:
-    """A page split at its markup: stretches of text, with the four groups of ``_MARKUP`` between them."""
+    """A page split at its markup: stretches of text, with the three groups of ``_MARKUP`` between them."""
 
     def __init__(self, html: str):
         self._pieces = _MARKUP.split(html)
 
     def hrefs(self) -> list[str]:
         """The ``href`` of every ``a`` element, in page order."""
-        found = self._pieces[1::5]
-        return [_decoded(href, in_attribute=True) if "&" in href else href for href in found if href is not None]
+        return [_decoded(href) if "&" in href else href for href in self._pieces[1::4] if href is not None]
 
     def text(self) -> str:
         """The text that a keyword is searched in."""
-        stretches, elements, contents = self._pieces[0::5], self._pieces[2::5], self._pieces[4::5]
+        stretches, elements = self._pieces[0::4], self._pieces[2::4]
         changes = [*compress(count(), elements), len(elements)]
         text = [_character_data(stretches[: changes[0] + 1], keep_blanks=False)]
-        depth = {"pre": 0, "template": 0}
+        depth = {"pre": 0, "template": 0, "textarea": 0}
         for place, next_change in pairwise(changes):
-            tag = elements[place].lower()
-            if (name := tag.lstrip("/")) in depth:
-                depth[name] = depth[name] + 1 if tag == name else max(0, depth[name] - 1)
+            name = elements[place].lower().lstrip("/")
+            depth[name] = max(0, depth[name] - 1) if elements[place][0] == "/" else depth[name] + 1
             if not depth["template"]:
-                text.append(_character_data([contents[place]], depth["pre"] > 0 or tag == "textarea"))
-                text.append(_character_data(stretches[place + 1 : next_change + 1], depth["pre"] > 0))
+                keep_blanks = depth["pre"] + depth["textarea"] > 0
+                text.append(_character_data(stretches[place + 1 : next_change + 1], keep_blanks))
         return "".join(text)
 
 
-def _character_data(stretches: list[str | None], keep_blanks: bool) -> str:
+def _character_data(stretches: list[str], keep_blanks: bool) -> str:
     """Join stretches of text. One that is all white space shrinks to a line feed or a space."""
-    texts = [_decoded(stretch, in_attribute=False) if "&" in stretch else stretch for stretch in stretches if stretch]
+    texts = [_decoded(stretch) if "&" in stretch else stretch for stretch in stretches if stretch]
     if not keep_blanks:
         texts = [text if text.lstrip(_BLANKS) else "\n" if "\n" in text else " " for text in texts]
     return "".join(texts)
 
 
-def _decoded(text: str, in_attribute: bool) -> str:
+def _decoded(text: str) -> str:
     def decode(match: re.Match) -> str:
         decimal, hexadecimal, name = match.groups()
         if name:
-            # An attribute takes only whole names, so that a query such as '?a=1&copy=2' stays intact.
-            return html5.get(name) or (match[0] if in_attribute else unescape(match[0]))
+            return html5.get(name) or unescape(match[0])
         # Eight significant digits are already beyond the last code point.
         code = int(decimal[:8]) if decimal else int(hexadecimal[:8], 16)
         return unescape(f"&#{code};") or chr(code)

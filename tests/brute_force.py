@@ -13,6 +13,9 @@ from tests.support import records
 
 
 class _Reader(HTMLParser):
+    # Which elements hide markup differs between Python versions.
+    CDATA_CONTENT_ELEMENTS, RCDATA_CONTENT_ELEMENTS = ("script", "style"), ()
+
     def __init__(self):
         super().__init__()
         self.text, self.hrefs, self._stretch, self._inside = "", [], "", Counter()

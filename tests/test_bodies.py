@@ -19,6 +19,11 @@ CASES = [
     ("text/html; charset=unicode_escape", rb"\ud800", "unicode_escape", r"\ud800", False),
     ("text/html; charset=utf-7", b"+2AA-", "utf-7", "�", True),
     ("text/html; charset=a\x00", b"a", "a\x00", "a", False),
+    ("text/html; charset=utf-16", b"\xff\xfea\x00", "utf-16", "\ufeffa", False),
+    ("text/html; charset=UTF-16", b"\xfe\xff\x00a\x00", "utf-16", "\ufeffa\ufffd", True),
+    ("text/html; charset=utf-32", b"\x00\x00\xfe\xff", "utf-32", "\ufeff", False),
+    (r'text/html; note="a\"; charset=utf-8"; charset=iso-8859-2', b"\xbe", "iso-8859-2", "ž", False),
+    ('text/html; note="; charset=utf-8"', b"\xe9", "iso-8859-1", "é", False),
     ("text/html", None, None, None, None),
     ("TEXT/HTML", b"a", None, None, None),
 ]

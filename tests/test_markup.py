@@ -30,7 +30,12 @@ def read_page(html):
         ('<p a"b>c"d', 'c"d'),
         (" \t<p>\r\n </p> a  b <p>\xa0 </p>\f", " \n a  b \xa0  "),
         ("<pre>  <b>\n\n</b></pre>  <textarea>  </textarea><preview>  </preview>", "  \n\n    "),
-        ("<title>a<b>&amp;</title><textarea></p></textarea>", "a<b>&</p>"),
+        ("<title>a<b>&amp;</title><textarea></p></textarea>", "a&"),
+        ("<svg><title/></svg><a href=/x>l</a><script>lantern</script>", "l"),
+        ("<title>open <b>to the end<script>x</script>", "open to the end"),
+        ("<iframe><b>a</b></iframe><noframes><b>b</b></noframes><xmp><b>c</b></xmp>", "abc"),
+        ("<script/>a<style x='y' />b<template/>c<pre/>  <textarea/>\t", "abc  "),
+        ("<script src=a/>no</script><style / >no</style>yes", "yes"),
         ("&amp;lt; &amp &am &copy=1 &#76;&#x17E;&#0;&#128;&#1;&#xD800;", "&lt; & &am ©=1 Lž\ufffd€\x01\ufffd"),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
         ("&am<b>p;", "&amp;"),
@@ -50,9 +55,12 @@ def test_text(html, text):
         ("<a href><a href=><a><a name=n><a/href=x>", ["", "", "x"]),
         ('<a title="a>b href=no" data-href="/no" href=" /p\n">', [" /p\n"]),
         ('<a href="first"href="last">', ["last"]),
-        ('<a href="?a=1&amp;b=2&copy=3&amp;amp;&#65;&reg">', ["?a=1&b=2&copy=3&amp;A®"]),
+        ('<a href="?a=1&amp;b=2&copy=3&amp;amp;&#65;&reg">', ["?a=1&b=2©=3&amp;A®"]),
         ("<link href=a><area href=b><base href=c><abbr href=d></a href=e>", []),
         ("<!-- <a href=a> --><script><a href=b></script><style><a href=c></style><template><a href=d>", ["d"]),
+        ('<svg><title/></svg><a href="/x">l</a><script/><a href=/y>', ["/x", "/y"]),
+        ("<title><a href=a><p><a href=b>", ["a", "b"]),
+        *((f"<{tag}><a href=a></{tag}><a href=b>", ["a", "b"]) for tag in "title textarea iframe noframes xmp".split()),
     ],
 )
 def test_hrefs(html, hrefs):
@@ -61,6 +69,7 @@ def test_hrefs(html, hrefs):
 
 FRAGMENTS = ["<p>", "</P>", "<pre>", "</pre>", "<template>", "</template>", "<a href='/a&amp;b'>", "<a x=y>", "</a>"]
 FRAGMENTS += ["<script>a<b</script>", "<!-- <a href=x> -->", " ", "\n", "word", "&lt;", "&#32;", "1 < 2"]
+FRAGMENTS += "<title> <title/> </title> <textarea> </textarea> <script/> <pre/> <xmp> <iframe>".split()
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -77,7 +86,9 @@ def test_any_input_gives_storable_text(html):
     assert len("".join([text, *hrefs]).encode()) <= len(html)
 
 
-@pytest.mark.parametrize("piece", ["<a ", '<a x="', "<!--", "<script><!--<script>", "<title>", "<", "<p /", "&a"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", '<a x="', "<!--", "<script><!--<script>", "<title>", "<", "<p /", "&a", "<pre /"]
+)
 def test_hostile_pages_take_linear_time(piece):
     began = time.process_time()
     read_page(piece * 100_000)

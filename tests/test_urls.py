@@ -14,6 +14,10 @@ LINKS = {
     "": "https://Ex.test/a/b?q=1",
     "#x": "https://Ex.test/a/b?q=1",
     "?": "https://Ex.test/a/b?q=1",
+    "//": "https://Ex.test/a/b?q=1",
+    "///x/../y": "https://Ex.test/y",
+    "https:///x": "https://Ex.test/x",
+    "https://?z": "https://Ex.test/a/b?z",
     "c": "https://Ex.test/a/c",
     "HTTPS:c": "https://Ex.test/a/c",
     "./c/": "https://Ex.test/a/c/",
