@@ -1,72 +1,123 @@
-"""Communities of hosts that link mostly to each other."""
+"""Communities of hosts that link mostly to each other, by the Louvain method (Blondel et al., 2008).
+
+Nodes move to the neighbouring community that adds most modularity. When that no longer rises, each community becomes
+one node and the search begins again. Unlike plain label propagation, modularity discounts the links that a community
+would get by its size alone, so a host that everyone links to doesn't swallow the web.
+
+A graph is a table of ties ``(node, neighbour, links)`` in both directions, with a tie of every node to itself.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframes.operators.link_graph import with_hosts
 from crawlframes.operators.skew import lookup, with_group_totals
-from crawlframes.sources.scratch import discard, materialize, materialize_measured
+from crawlframes.session import run_together
+from crawlframes.sources.scratch import Scratch, discard, materialize, materialize_measured
 
-_SETTLED_SHARE = 0.05
+MIN_GAIN = 0.001
 
+# Neighbours that all move at once would swap places for ever, so a different part of them stays put in each sweep.
+_MOVING_SHARE = 0.6
+_ROUNDING = 1e-12
 
-def host_communities(pairs: DataFrame, max_sweeps: int = 10) -> DataFrame:
+
+def host_communities(pairs: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each host's ``community``, named by its smallest host. The graph is ``link_pairs``.
 
-    Hosts repeatedly join the neighbouring community that adds most modularity, as in the first phase of the Louvain
-    method (Blondel et al., 2008). Unlike plain label propagation this discounts the links that a community would get
-    by its size alone, so a host that everyone links to doesn't swallow the web. Sweeps end when few hosts still move.
+    The search ends when neither moving nor merging raises the modularity by ``min_gain``, however many steps that
+    takes. Hosts without links to or from others take no part in it and stay alone.
 
     ``members`` is the community's number of hosts. ``cohesion`` is the share of their links to or from other hosts
     that stay inside it, and null for a host without such links.
     """
-    ties = materialize(
-        with_hosts(pairs)
-        .selectExpr("stack(2, src_host, dst_host, dst_host, src_host) AS (host, neighbour)")
-        .groupBy("host", "neighbour")
-        .agg(F.expr("count_if(host != neighbour) AS links"))
-    )
-    alone = ties.groupBy("host").agg(F.expr("sum(links) AS degree"), F.expr("host AS community"))
-    hosts, totals = materialize_measured(alone, volume=F.sum("degree"))
-    for sweep in range(max_sweeps if totals["volume"] else 0):
-        previous = hosts
-        hosts, measures = materialize_measured(_move(ties, hosts, totals["volume"], sweep), moved=F.count_if("moved"))
-        discard(previous)
-        if measures["moved"] <= _SETTLED_SHARE * totals["rows"]:
+    spark, min_gain = pairs.sparkSession, max(min_gain, _ROUNDING)
+    with Scratch(spark) as scratch:
+        all_ties, totals = scratch.measured(
+            with_hosts(pairs)
+            .selectExpr("stack(2, src_host, dst_host, dst_host, src_host) AS (node, neighbour)")
+            .groupBy("node", "neighbour")
+            .agg(F.expr("count_if(node != neighbour) AS links")),
+            volume=F.sum("links"),
+        )
+        hosts, linked = all_ties.selectExpr("node AS host", "node").distinct(), all_ties.where("links > 0")
+        ties = scratch.table(linked.union(linked.selectExpr("node", "node AS neighbour", "0L AS links").distinct()))
+        while totals["volume"] and (moved := _move_nodes(ties, totals["volume"], min_gain)) is not None:
+            hosts, ties = run_together(
+                spark,
+                lambda: scratch.table(_renamed(hosts, moved, "node")),
+                lambda: scratch.table(_merged(_renamed(_renamed(ties, moved, "node"), moved, "neighbour"))),
+            )
+            discard(moved)
+        cohesion = ties.groupBy("node").agg(F.expr("sum(IF(node = neighbour, links, 0)) / sum(links) AS cohesion"))
+        named = with_group_totals(hosts, ["node"], F.expr("min(host) AS community"), F.expr("count(*) AS members"))
+        return materialize(lookup(named, cohesion, "node", "left").select("host", "community", "members", "cohesion"))
+
+
+def _move_nodes(ties: DataFrame, volume: int, min_gain: float) -> DataFrame | None:
+    """A scratch table of each node's ``community`` once modularity has stopped rising; None if it didn't rise at all.
+
+    A sweep whose moves undo each other is dropped and tried again with half as many, down to the single best move.
+    """
+    alone = ties.groupBy("node").agg(F.expr("sum(links) AS degree"), F.expr("node AS community"))
+    nodes, state = _propose(ties, alone, volume)
+    share, first_modularity = _MOVING_SHARE, state["modularity"]
+    for sweep in count():
+        if state["gains"] < min_gain:
             break
-    at_home = _links_by_community(ties, hosts).where("is_home")
-    return with_group_totals(
-        at_home,
-        ["community"],
-        F.expr("min(host) AS name"),
-        F.expr("count(*) AS members"),
-        F.expr("try_divide(sum(links), sum(degree)) AS cohesion"),
-    ).selectExpr("host", "name AS community", "members", "cohesion")
-
-
-def _links_by_community(ties: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each host's links into each neighbouring community and into its own, even if there are none."""
-    neighbouring = lookup(ties, hosts.selectExpr("host AS neighbour", "community"), "neighbour").drop("neighbour")
-    summed = (
-        neighbouring.unionByName(hosts.selectExpr("host", "community", "0L AS links"))
-        .groupBy("host", "community")
-        .agg(F.expr("sum(links) AS links"))
+        is_drawn = F.expr(f"shiftrightunsigned(xxhash64(node, {sweep}), 34)") < int(share * 2**30)
+        moves = is_drawn | (F.col("node") == state["best_mover"])
+        community = F.when(moves, F.col("proposal")).otherwise(F.col("community"))
+        trial, outcome = _propose(ties, nodes.withColumn("community", community), volume)
+        rise = outcome["modularity"] - state["modularity"]
+        if rise > _ROUNDING:
+            nodes, trial, state = trial, nodes, outcome
+        else:
+            share /= 2
+        discard(trial)
+        if _ROUNDING < rise < min_gain or share * 2**31 < 1:
+            break
+    if state["modularity"] - first_modularity < min_gain:
+        discard(nodes)
+        return None
+    return nodes
+
+
+def _propose(ties: DataFrame, nodes: DataFrame, volume: int) -> tuple[DataFrame, dict]:
+    """Save the nodes with the community that each would rather be in, and measure the modularity as they are."""
+    homes = nodes.selectExpr("node", "degree", "community AS home")
+    # A node's tie to itself leads home, so home is always among its choices; but those links move with it.
+    choices = (
+        lookup(ties, nodes.selectExpr("node AS neighbour", "community"), "neighbour")
+        .groupBy("node", "community")
+        .agg(F.expr("sum(links) AS links"), F.expr("sum(IF(node = neighbour, 0, links)) AS outward"))
+    )
+    volumes = nodes.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    pull = f"outward - degree / {volume} * (volume - IF(community = home, degree, 0))"
+    proposals = (
+        lookup(lookup(choices, volumes, "community"), homes, "node")
+        .groupBy("node", "degree", "home")
+        .agg(
+            F.expr(f"max(struct({pull}, community = home, community)).community AS proposal"),
+            F.expr(f"2 * (max({pull}) - max({pull}) FILTER (WHERE community = home)) / {volume} AS gain"),
+            F.expr(f"max(links - degree / {volume} * volume) FILTER (WHERE community = home) / {volume} AS modularity"),
+        )
     )
-    placed = lookup(summed, hosts.selectExpr("host", "degree", "community AS home"), "host")
-    return placed.selectExpr("host", "degree", "community", "links", "community = home AS is_home")
-
-
-def _move(ties: DataFrame, hosts: DataFrame, total_volume: int, sweep: int) -> DataFrame:
-    volumes = hosts.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    # Neighbours that move at once would swap places for ever. So at first a host only joins a larger one, and
-    # afterwards a different quarter of the hosts stays put in each sweep.
-    is_larger = "volume > degree OR (volume = degree AND community > host)"
-    may_move = f"pmod(xxhash64(host, {sweep}), 4) > 0" if sweep else is_larger
-    gain = f"links - degree / {total_volume} * (volume - IF(is_home, degree, 0))"
-    return (
-        lookup(_links_by_community(ties, hosts), volumes, "community")
-        .where(f"is_home OR {may_move}")
-        .groupBy("host", "degree")
-        .agg(F.expr(f"max(struct({gain} AS gain, is_home, community)) AS best"))
-        .selectExpr("host", "degree", "best.community", "NOT best.is_home AS moved")
+    return materialize_measured(
+        proposals.withColumnRenamed("home", "community"),
+        modularity=F.sum("modularity"),
+        gains=F.sum("gain"),
+        best_mover=F.expr("max(struct(gain, node)).node"),
     )
+
+
+def _renamed(rows: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Replace the node in a column by its community, if it has one."""
+    found = lookup(rows, nodes.selectExpr(f"node AS {column}", "community"), column, "left")
+    return found.withColumn(column, F.coalesce("community", column)).drop("community")
+
+
+def _merged(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("node", "neighbour").agg(F.expr("sum(links) AS links"))

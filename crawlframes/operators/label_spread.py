@@ -1,33 +1,52 @@
 """Spreading the smallest label along the edges of a graph, a block of edges at a time.
 
 Passing labels one edge per Spark job takes as many jobs as the longest path has edges, and paginated sites are chains
-of thousands of pages. Here the edges are sorted by URL, which keeps a site's pages together, and cut into blocks of
-bounded size. A task carries labels as far as they go within a block, and a shuffle then reconciles the nodes that
-several blocks share. The number of steps follows how often a path changes block, not its length (Tian et al., "From
-'think like a vertex' to 'think like a graph'", VLDB 2013). Blocks hold edges, so a hub is shared by many of them.
+of thousands of pages. Here the nodes are numbered in URL order, which keeps a site's pages together, and the sorted
+edges are cut into blocks. A task carries labels as far as they go within a block, and a shuffle then reconciles the
+nodes that several blocks share. The number of steps follows how often a path changes block, not its length (Tian et
+al., "From 'think like a vertex' to 'think like a graph'", VLDB 2013).
+
+Blocks hold edges, so a hub is shared by many of them. Edges and labels are numbers, so however long the URLs are, a
+task is handed at most ``BYTES_PER_EDGE`` for each edge of its block.
 """
 
-import heapq
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframes.functions.block_graph import BlockGraph
 from crawlframes.operators.skew import lookup
-from crawlframes.sources.scratch import discard, materialize, materialize_measured
+from crawlframes.sources.scratch import Scratch, discard, materialize, materialize_measured
 
 BLOCK_EDGES = 1 << 20
-# The cost of a node that no real label has reached. Edges add nothing to it.
-UNREACHED = 1 << 62
+# An edge's row and the rows of two nodes.
+BYTES_PER_EDGE = 108
+# The cost of a node that no real label has reached. Edges add nothing to it, and no cost is further from 0.
+UNREACHED = 1 << 38
+# Within a block a label is one number: its cost above the rank of its origin.
+_ORIGIN_BITS = 24
 _STEPS_PER_WRITE = 3
 # Cost and origin decide which label wins. The hops that it has come only serve to put edges in order.
 _LABEL = ["cost", "origin", "hops"]
 
 
+def number_graph(pairs: DataFrame, block_edges: int) -> tuple[DataFrame, DataFrame]:
+    """From ``link_pairs``, a table that gives each ``url`` a ``node`` number in the same order, and blocks of those."""
+    if 2 * block_edges > 1 << _ORIGIN_BITS:
+        raise ValueError(f"A block can have at most {1 << _ORIGIN_BITS - 1} edges")
+    with Scratch(pairs.sparkSession) as scratch:
+        pairs = scratch.table(pairs)
+        urls = pairs.selectExpr("explode(array(src, dst)) AS url").distinct().sort("url")
+        nodes = materialize(urls.withColumn("node", F.monotonically_increasing_id()))
+        for end in ("src", "dst"):
+            pairs = lookup(pairs, nodes.withColumnRenamed("url", end), end).drop(end).withColumnRenamed("node", end)
+        return nodes, cut_into_blocks(pairs, block_edges)
+
+
 def cut_into_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
     """Save ``(src, dst)`` rows with a ``block`` number that at most ``block_edges`` neighbouring rows share."""
     in_order = edges.select("src", "dst").repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
@@ -55,7 +74,7 @@ def spread_labels(
     A label that is no greater than every label still on its way is final. Between writes the edges into such nodes
     are dropped and the rest is regrouped, so later steps are cheap and few.
     """
-    node, finished, steps = [*by, "node"], [], _STEPS_PER_WRITE
+    node, finished, steps, given = [*by, "node"], [], _STEPS_PER_WRITE, blocks
     state = labels.selectExpr(
         *node, "block", "CAST(cost AS bigint) AS cost", "node AS origin", "0L AS hops", f"cost < {UNREACHED} AS fresh"
     )
@@ -70,24 +89,20 @@ def spread_labels(
         )
         nodes = saved.where("first_copy").select(*node, *_LABEL)
         if least["cost"] is None:
+            if blocks is not given:
+                discard(blocks)
             return reduce(DataFrame.unionByName, finished, nodes)
-        bound = F.struct(F.lit(least["cost"]).cast("bigint").alias("cost"), F.lit(least["origin"]).alias("origin"))
+        bound = F.struct(*(F.lit(least[name]).cast("bigint").alias(name) for name in ("cost", "origin")))
         unsettled = nodes.where(F.struct("cost", "origin") > bound).withColumnRenamed("node", "dst")
         needed = lookup(blocks.where("src != dst"), unsettled, [*by, "dst"], "left_semi")
-        blocks, is_one_block = _regroup(needed, nodes, block_edges, by)
-        copies, steps = block_nodes(blocks, by), 1 if is_one_block else _STEPS_PER_WRITE
+        superseded, (blocks, is_one_block) = blocks, _regroup(needed, nodes, block_edges, by)
+        if superseded is not given:
+            discard(superseded)
+        copies, steps = materialize(block_nodes(blocks, by)), 1 if is_one_block else _STEPS_PER_WRITE
         state = copies.join(nodes, node).withColumn("fresh", F.lit(True))
         finished.append(nodes.join(copies, node, "left_anti"))
 
 
-def successor_lists(edges: pa.Table, nodes: pa.Array) -> list[list[int]]:
-    """For each of ``nodes``, the positions of the nodes that its edges lead to."""
-    sources, targets = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
-    by_source = targets[np.argsort(sources, kind="stable")].tolist()
-    ends = np.cumsum(np.bincount(sources, minlength=len(nodes))).tolist()
-    return [by_source[start:end] for start, end in zip([0, *ends], ends)]
-
-
 def _regroup(edges: DataFrame, nodes: DataFrame, block_edges: int, by: Sequence[str]) -> tuple[DataFrame, bool]:
     """Cut edges into full blocks by the label of their source. Also tells whether one block holds them all.
 
@@ -110,22 +125,17 @@ def _save_blocks(sorted_edges: DataFrame, block_edges: int) -> DataFrame:
 
 
 def _relax(blocks: DataFrame, state: DataFrame, group: Sequence[str], hop_cost: int) -> DataFrame:
-    """Dijkstra's algorithm within each block, from the labels that are new to it."""
+    """Carry the labels that are new to a block as far as they go in it."""
     labels = state.select(*group, "node", *_LABEL, "fresh")
 
     def relax_block(edges: pa.Table, nodes: pa.Table) -> pa.Table:
-        best, hops = list(zip(nodes["cost"].to_pylist(), nodes["origin"].to_pylist())), nodes["hops"].to_pylist()
-        queue = sorted((best[at], hops[at], at) for at in pc.indices_nonzero(nodes["fresh"]).to_pylist())
-        successors = successor_lists(edges, nodes["node"].combine_chunks()) if queue else []
-        while queue:
-            label, hops_here, at = heapq.heappop(queue)
-            if label is best[at]:
-                offer = (min(label[0] + hop_cost, UNREACHED), label[1])
-                for target in successors[at]:
-                    if offer < best[target]:
-                        best[target], hops[target] = offer, hops_here + 1
-                        heapq.heappush(queue, (offer, hops_here + 1, target))
-        relaxed = {name: pa.array(values, nodes[name].type) for name, values in zip(_LABEL, (*zip(*best), hops))}
+        nodes = nodes.sort_by("node")
+        ids, costs, origins, hops, fresh = (nodes[name].to_numpy().copy() for name in ("node", *_LABEL, "fresh"))
+        origins, ranks = np.unique(origins, return_inverse=True)
+        best = (costs << _ORIGIN_BITS) + ranks
+        graph = BlockGraph(len(ids), *(np.searchsorted(ids, edges[end].to_numpy()) for end in ("src", "dst")))
+        graph.spread(best, hops, fresh, hop_cost << _ORIGIN_BITS, UNREACHED << _ORIGIN_BITS)
+        relaxed = dict(zip(_LABEL, (best >> _ORIGIN_BITS, origins[best % (1 << _ORIGIN_BITS)], hops)))
         return pa.table({name: nodes[name] for name in (*group, "node")} | relaxed)
 
     # Renaming gives the edges column ids of their own, which a cogroup of two views of one table needs.

@@ -1,23 +1,24 @@
 """What can be reached from where in the link graph. All results are exact, for paths of any length.
 
-The graph is given as ``link_pairs``.
+The graph is given as ``link_pairs``. All steps work on node numbers, and URLs return only in the result.
 """
 
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframes.functions.block_graph import BlockGraph
 from crawlframes.operators.label_spread import (
     BLOCK_EDGES,
     UNREACHED,
     block_nodes,
     both_directions,
     cut_into_blocks,
+    number_graph,
     spread_labels,
-    successor_lists,
 )
 from crawlframes.operators.skew import lookup, with_group_totals
 from crawlframes.sources.scratch import materialize, materialize_measured
@@ -27,23 +28,24 @@ _COLOUR = ["ancestor", "descendant"]
 
 def link_distance(pairs: DataFrame, start_urls: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each node's least number of links from a start URL, and the smallest start URL at that distance."""
-    blocks = cut_into_blocks(pairs, block_edges)
-    starts = start_urls.selectExpr("url AS node", "0L AS cost").distinct()
+    nodes, blocks = number_graph(pairs, block_edges)
+    starts = nodes.join(start_urls.select("url").distinct(), "url").selectExpr("node", "0L AS cost")
     labels = block_nodes(blocks).join(starts, "node", "left").withColumn("cost", F.expr(f"ifnull(cost, {UNREACHED})"))
-    return spread_labels(blocks, labels, hop_cost=1, block_edges=block_edges).selectExpr(
+    distances = spread_labels(blocks, labels, hop_cost=1, block_edges=block_edges).selectExpr(
         "node AS url",
         f"CAST(nullif(cost, {UNREACHED}) AS int) AS distance",
         f"IF(cost < {UNREACHED}, origin, NULL) AS nearest_start",
     )
+    return _with_urls(distances, nodes, "url", "nearest_start")
 
 
 def link_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each node's island when links count in both directions, named by its smallest URL."""
-    blocks = cut_into_blocks(pairs, block_edges)
+    nodes, blocks = number_graph(pairs, block_edges)
     own_labels = block_nodes(blocks).selectExpr("*", "0 AS cost")
     islands = spread_labels(both_directions(blocks), own_labels, hop_cost=0, block_edges=block_edges)
     sized = with_group_totals(islands, ["origin"], F.expr("count(*) AS members"))
-    return sized.selectExpr("node AS url", "origin AS component", "members")
+    return _with_urls(sized.selectExpr("node AS url", "origin AS component", "members"), nodes, "url", "component")
 
 
 def strong_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -53,8 +55,8 @@ def strong_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataF
     two agree, that node leads its component. No component spans two colours, so the other colours are separate
     problems: one that fits a block is solved in a task, and larger ones are coloured again.
     """
-    graph = unsolved = cut_into_blocks(pairs, block_edges)
-    colourings, led = [], []
+    nodes, graph = number_graph(pairs, block_edges)
+    unsolved, colourings, led = graph, [], []
     while unsolved is not None:
         colours = materialize(_colour(unsolved, block_edges))
         colourings.append(colours)
@@ -63,14 +65,25 @@ def strong_components(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataF
         led.append(solved)
     # The first colouring has every node. One that no edge of its own colour touched is a component by itself.
     members = colourings[0].join(reduce(DataFrame.unionByName, led), "node", "left")
-    return _describe(graph, materialize(members.selectExpr("node", "coalesce(leader, node) AS leader")))
+    described = _describe(graph, materialize(members.selectExpr("node", "coalesce(leader, node) AS leader")))
+    return _with_urls(described, nodes, "url", "component")
+
+
+def _with_urls(rows: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    """Replace the node numbers in these columns by their URLs."""
+    named = rows
+    for column in columns:
+        named = lookup(named, nodes.selectExpr(f"node AS {column}", "url AS _url"), column, "left")
+        named = named.drop(column).withColumnRenamed("_url", column)
+    return named.select(rows.columns)
 
 
 def _colour(blocks: DataFrame, block_edges: int) -> DataFrame:
     # Well-linked nodes rank best, so the giant component is found at once. Ties are broken at random, which cuts a
     # chain into ever shorter pieces where URL order would take one node off it each time.
     ends = blocks.selectExpr("block", "stack(2, src, 0, 1, dst, 1, 0) AS (node, incoming, outgoing)")
-    degree = "least(sum(sum(incoming)) OVER (PARTITION BY node), sum(sum(outgoing)) OVER (PARTITION BY node))"
+    degrees = ", ".join(f"sum(sum({end})) OVER (PARTITION BY node)" for end in ("incoming", "outgoing"))
+    degree = f"least({degrees}, {UNREACHED >> 20})"
     ranked = (
         ends.groupBy("block", "node")
         .agg(F.expr(f"pmod(xxhash64(node), 1048576) - {degree} * 1048576 AS cost"))
@@ -95,32 +108,13 @@ def _split_colours(edges: DataFrame, colours: DataFrame, block_edges: int) -> tu
     if measures["rows"] > block_edges:
         sized = with_group_totals(inner, _COLOUR, F.expr(f"count(*) <= {block_edges} AS fits"))
         small, large = sized.where("fits"), cut_into_blocks(sized.where("NOT fits"), block_edges)
-    solved = small.groupBy(*_COLOUR).applyInArrow(_leaders, "node string, leader string")
+    solved = small.groupBy(*_COLOUR).applyInArrow(_leaders, "node bigint, leader bigint")
     return solved, None if large is None or large.isEmpty() else large
 
 
 def _leaders(edges: pa.Table) -> pa.Table:
-    """Kosaraju's algorithm on the edges of one colour."""
-    nodes = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks))
-    unexplored = successor_lists(edges, nodes)
-    predecessors = successor_lists(pa.table({"src": edges["dst"], "dst": edges["src"]}), nodes)
-    finished, seen = [], set()
-    for root in range(len(nodes)):
-        path = [] if root in seen else [root]
-        while path:
-            seen.add(path[-1])
-            if not unexplored[path[-1]]:
-                finished.append(path.pop())
-            elif (successor := unexplored[path[-1]].pop()) not in seen:
-                path.append(successor)
-    leaders = [None] * len(nodes)
-    for root in reversed(finished):
-        waiting = [root]
-        while waiting:
-            if leaders[node := waiting.pop()] is None:
-                leaders[node] = root
-                waiting += predecessors[node]
-    return pa.table({"node": nodes, "leader": nodes.take(leaders)})
+    nodes, ends = np.unique(np.concatenate([edges[end].to_numpy() for end in ("src", "dst")]), return_inverse=True)
+    return pa.table({"node": nodes, "leader": nodes[BlockGraph(len(nodes), *ends.reshape(2, -1)).leaders()]})
 
 
 def _describe(edges: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ import random
 from collections import Counter, defaultdict
 from unittest import mock
 
+import numpy as np
 import pytest
 
+from crawlframes.functions.block_graph import BlockGraph
 from crawlframes.operators import communities, label_spread, ranking, reachability
 from crawlframes.plans import links
 from tests.brute_force import distances, host, link_graph
@@ -142,6 +144,29 @@ def test_colours_larger_than_a_block_are_split_again(spark, chained_graph):
     assert_rows(result, expected_strong_components(chained_graph))
 
 
+def test_blocks_stay_small_however_long_the_urls_are(spark):
+    urls = [f"https://long.test/{'x' * 2000}/{number}" for number in range(600)]
+    pairs = spark.createDataFrame(zip(urls[::2], urls[1::2]), "src string, dst string")
+    _, blocks = label_spread.number_graph(pairs, block_edges=64)
+    label = ["0L AS cost", "node AS origin", "0L AS hops", "true AS fresh"]
+    labels = label_spread.block_nodes(blocks).selectExpr("*", *label)
+    for (block,) in blocks.select("block").distinct().collect():
+        handed = sum(rows.where(f"block = {block}").coalesce(1).toArrow().nbytes for rows in (blocks, labels))
+        assert handed <= 64 * label_spread.BYTES_PER_EDGE
+
+
+def test_a_block_is_relaxed_in_sweeps_and_then_along_its_chains():
+    draw = random.Random(7)
+    graph = {node: set(draw.sample(range(1001), 3)) if node < 1000 else {(node + 1) % 3000} for node in range(3000)}
+    sources, targets = np.array([(node, target) for node in graph for target in graph[node]]).T
+    labels, hops = np.where(np.arange(3000) == 1000, 0, 10**6), np.zeros(3000, np.int64)
+    labels[:100] = 5
+    reached = {start: distances(graph, start) for start in (*range(100), 1000)}
+    expected = [min(labels[start] + found.get(node, 10**6) for start, found in reached.items()) for node in graph]
+    BlockGraph(3000, sources, targets).spread(labels, hops, labels < 10**6, step=1, ceiling=10**6)
+    assert labels.tolist() == expected
+
+
 def test_communities_cover_every_host_once(spark, input_dir):
     graph = link_graph(input_dir)
     rows = rows_of(links.host_communities(spark, input_dir))
@@ -167,3 +192,25 @@ def test_a_hub_does_not_merge_planted_communities(spark):
     graph = {page: {*group, "https://hub.test/"} - {page} for group in groups for page in group}
     found = {row[0]: row[1] for row in rows_of(communities.host_communities(pairs_of(spark, graph)))}
     assert [{found[host(page)] for page in group} for group in groups] == [{f"{name}0.test"} for name in "abcd"]
+
+
+def test_unlinked_hosts_change_no_community(spark):
+    draw, groups = random.Random(2), [[f"https://{name}{n:02d}.test/" for n in range(12)] for name in "abcd"]
+    graph = {page: {group[place - 1], *draw.sample(group, 3)} for group in groups for place, page in enumerate(group)}
+    for group, following in zip(groups, groups[1:]):
+        graph[group[0]].add(following[5])
+    unlinked = {f"https://z{n}.test/": {f"https://z{n}.test/inner"} for n in range(2000)}
+    few, many = (rows_of(communities.host_communities(pairs_of(spark, web))) for web in (graph, graph | unlinked))
+    assert [row[:3] for row in few] == [(host(page), host(group[0]), 12) for group in groups for page in group]
+    assert many[:48] == few and {row[2:] for row in many[48:]} == {(1, None)}
+
+
+def test_communities_of_the_sample_reach_a_least_modularity(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    community = {row[0]: row[1] for row in rows_of(links.host_communities(spark, folder))}
+    hosts = [(host(src), host(dst)) for src, successors in link_graph(folder).items() for dst in successors]
+    edges = [(community[one], community[other]) for one, other in hosts if one != other]
+    volumes = Counter(end for edge in edges for end in edge)
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    # Moving one host at a time on a single machine, the same method reaches 0.260 on this graph.
+    assert sum(one == other for one, other in edges) / len(edges) - by_chance >= 0.255
