@@ -17,8 +17,8 @@ def sample_deviation(seconds: Column | str) -> Column:
 
 
 def speedup(baseline: Column, seconds: Column) -> Column:
-    """How many times faster than the baseline: infinite for a time of 0, null without a baseline."""
-    return F.when(baseline.isNotNull(), F.coalesce(F.try_divide(baseline, seconds), F.lit(INFINITY)))
+    """How many times faster than the baseline: infinite for a time of 0, null if either time is missing."""
+    return F.when((baseline + seconds).isNotNull(), F.coalesce(F.try_divide(baseline, seconds), F.lit(INFINITY)))
 
 
 def ideal_speedup(cores: Column) -> Column:

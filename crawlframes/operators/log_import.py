@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframes.functions import log_layout as layout
-from crawlframes.operators.skew import carry_forward
+from crawlframes.operators.skew import carry_forward, with_group_totals
 
 _IS_ENTRY = "kind IN ('answered', 'unanswered')"
+# A study's log begins with an empty line, a rule and the first run's banner.
+_FIRST_BANNER_LINE = 3
 
 
 def unreadable_lines(log_lines: DataFrame) -> DataFrame:
@@ -48,10 +50,28 @@ def parse_entries(log_lines: DataFrame) -> DataFrame:
 
 def parse_run_records(log_lines: DataFrame) -> DataFrame:
     """One row per section, with what its footer states beside what its lines add up to."""
+    return parse_sections(log_lines).drop("names_run", "rules")
+
+
+def study_runs(sections: DataFrame) -> DataFrame:
+    """The sections of ``parse_sections`` that are runs of a study, in the shape of valid runs; each file is a study.
+
+    A section is doubtful, and loses its ``elapsed_time``, unless its footer agrees with its lines and no rule of a
+    further banner lies in it. Otherwise a footer and the next banner may be lost, and the time be the next run's.
+    The first section names the baseline, so a file that has lost its beginning has none.
+    """
+    baseline = F.expr(f"array(max(IF(line_no <= {_FIRST_BANNER_LINE} AND run_no = 1, cores, NULL))) AS core_configs")
+    runs = with_group_totals(sections.where("names_run AND cores >= 1"), ["file_id"], baseline)
+    trusted = runs.withColumn("elapsed_time", F.expr("IF(complete AND rules <= 1, elapsed_time, NULL)"))
+    return trusted.withColumnsRenamed({"file_id": "study_id", "line_no": "run_id"})
+
+
+def parse_sections(log_lines: DataFrame) -> DataFrame:
+    """``parse_run_records``, with whether the banner ``names_run`` and the number of ``rules`` after it."""
     # A footer takes effect on the line after it, since it still belongs to the section that it closes.
     lines = (
         _classified(log_lines)
-        .withColumn("hit", _is_hit())
+        .withColumns({"hit": _is_hit(), "rule": F.col("line") == layout.RULE})
         .selectExpr("*", "explode(IF(kind = 'footer', array(0, 1), array(0))) AS after")
         .selectExpr(
             "file_id",
@@ -59,6 +79,7 @@ def parse_run_records(log_lines: DataFrame) -> DataFrame:
             "IF(after = 1, 'outside', kind) AS kind",
             "IF(kind IN ('banner', 'footer'), line, NULL) AS line",
             "hit",
+            "rule",
         )
     )
     opened = {"opened_at": F.expr("IF(kind IN ('banner', 'outside'), place, NULL)")}
@@ -70,6 +91,7 @@ def parse_run_records(log_lines: DataFrame) -> DataFrame:
             F.expr("max(line) FILTER (WHERE kind = 'footer') AS footer"),
             F.expr(f"count_if({_IS_ENTRY}) AS entries"),
             F.expr("count_if(hit) AS hits"),
+            F.expr("count_if(rule) AS rules"),
         )
         .where("banner IS NOT NULL")
     )
@@ -84,6 +106,8 @@ def parse_run_records(log_lines: DataFrame) -> DataFrame:
         layout.captured("footer", layout.FOOTER_PATTERN, 3, "bigint").alias("stated_hits"),
         "entries",
         "hits",
+        "rules",
+        (F.regexp_extract("banner", layout.BANNER_PATTERN, 2) != "").alias("names_run"),
     ).selectExpr("*", "stated_pages <=> entries AND stated_hits <=> hits AS complete")
 
 

@@ -15,7 +15,6 @@ from crawlframes.functions.scaling import (
     speedup,
 )
 from crawlframes.operators.entries import crawl_totals, run_options
-from crawlframes.operators.skew import with_group_totals
 
 MEASURES = [
     "cores",
@@ -52,13 +51,6 @@ def invalid_runs(runs: DataFrame, studies: DataFrame) -> DataFrame:
     return check_runs(runs, studies).where("reason IS NOT NULL").select(*runs.columns, "reason")
 
 
-def runs_of_records(records: DataFrame) -> DataFrame:
-    """Imported run records as valid runs: each file is a study, and its first section names the baseline."""
-    first_cores = F.expr("array(min_by(cores, line_no)) AS core_configs")
-    timed = with_group_totals(records, ["file_id"], first_cores).where("cores >= 1 AND elapsed_time IS NOT NULL")
-    return timed.withColumnsRenamed({"file_id": "study_id", "line_no": "run_id"})
-
-
 def run_time_stats(valid: DataFrame, *more: Column) -> DataFrame:
     """One row per study and core count: its times in run order, their mean and deviation, and any ``more`` aggregates.
 

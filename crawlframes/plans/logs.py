@@ -140,7 +140,12 @@ def import_run_records(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def imported_scaling_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The scaling table of each study that survives only as an old text log."""
-    records = materialize(log_import.parse_run_records(read_spread(spark, input_dir, "log_lines")))
-    table = scaling.with_speedup(scaling.run_time_stats(scaling.runs_of_records(records)))
-    return table.selectExpr("study_id AS file_id", "cores", "runs", "avg_time", "std_time", "speedup", "karp_flatt")
+    """The scaling table of each study that survives only as an old text log.
+
+    Runs whose section is damaged are counted in ``doubtful_runs``, and their times are not used.
+    """
+    sections = materialize(log_import.parse_sections(read_spread(spark, input_dir, "log_lines")))
+    doubtful = F.expr("count_if(elapsed_time IS NULL) AS doubtful_runs")
+    table = scaling.with_speedup(scaling.run_time_stats(log_import.study_runs(sections), doubtful))
+    measures = ["runs", "doubtful_runs", "avg_time", "std_time", "speedup", "karp_flatt"]
+    return table.selectExpr("study_id AS file_id", "cores", *measures)

@@ -178,7 +178,7 @@ parsed AS (
     FROM matched
     WINDOW above AS (PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 sections AS (
-    SELECT file_id, line_no AS section_line, banner.cores::INT AS cores,
+    SELECT file_id, line_no AS section_line, TRY_CAST(banner.cores AS INT) AS cores,
            coalesce(TRY_CAST(banner.run_no AS INT), 1) AS run_no,
            coalesce(TRY_CAST(banner.runs AS INT), 1) AS total_runs
     FROM matched WHERE banner.cores != '')"""
@@ -202,10 +202,18 @@ SELECT *, coalesce(stated_pages = entries AND stated_hits = hits, false) AS comp
 """
 
 IMPORTED_SCALING_REPORT = f"""
-WITH imported AS (
-    SELECT file_id AS study_id, line_no AS run_id, cores, run_no, elapsed_time,
-           [first(cores) OVER (PARTITION BY file_id ORDER BY line_no)] AS core_configs
-    FROM ({IMPORT_RUN_RECORDS})),
-{timings("imported WHERE cores >= 1 AND elapsed_time NOT NULL")}
-SELECT study_id AS file_id, cores, runs, avg_time, std_time, speedup, karp_flatt FROM timings
+WITH {_PARSED_LINES},
+study_sections AS (
+    SELECT file_id, section_line AS line_no, count(*) FILTER (text = repeat('=', 60)) AS rules
+    FROM parsed GROUP BY ALL HAVING bool_or(banner.run_no != '')),
+imported AS (
+    SELECT file_id AS study_id, line_no AS run_id, cores, run_no,
+           IF(complete AND rules <= 1, elapsed_time, NULL) AS elapsed_time,
+           [max(cores) FILTER (line_no <= 3 AND run_no = 1) OVER (PARTITION BY file_id)] AS core_configs
+    FROM ({IMPORT_RUN_RECORDS}) JOIN study_sections USING (file_id, line_no) WHERE cores >= 1),
+{timings("imported")}
+SELECT study_id AS file_id, cores, list_count(run_times) AS runs,
+       len(run_times) - list_count(run_times) AS doubtful_runs,
+       avg_time, IF(avg_time IS NULL, NULL, std_time) AS std_time, speedup, karp_flatt
+FROM timings
 """
