@@ -15,22 +15,27 @@ from crawlframes.streaming import jobs as streams
 log = logging.getLogger(__name__)
 
 _JOB_MODULES = (crawls, pages, links, logs, studies, measurements, predictions, streams)
-_CLIENT_OPTIONS = ("user_agent", "timeout", "tasks")
+_CLIENT_OPTIONS = ("user_agent", "timeout", "tasks", "max_body_bytes")
 _OPTION_HELP = {
     "async_mode": "fetch ten pages at once per task, and also search HTML error pages",
     "chart_series": "also write the points of the charts",
     "cores": "comma-separated numbers of fetching tasks; the first is the baseline",
     "csv": "also write the table as CSV",
     "damping": "share of its score that a page passes along its links",
+    "fetch_table": "Parquet table of new fetches, in place of raw_fetches",
     "gap_seconds": "longest pause between two 429 answers of one episode",
+    "hash_bits": "the model has 2 to this power weights",
     "input_dir": "folder of the input tables",
     "iterations": "number of power iterations",
     "json": "also write the table as JSON",
     "keyword": "text to look for, case ignored",
     "load": "name of this delivery; a name that was merged before has no effect",
+    "max_body_bytes": "largest page to accept; a larger one gives an error",
+    "max_concurrent": "most requests in flight per task",
     "max_depth": "number of levels, the start URLs included",
-    "max_sweeps": "most passes in which hosts may change community",
+    "max_iterations": "most steps of the optimizer; a fit that has not converged by then is reported",
     "max_urls": "most URLs per level, 0 for no cap",
+    "min_gain": "least rise in modularity for which the search goes on",
     "min_limited": "least number of 429 answers in a window",
     "num_runs": "runs per core count",
     "on_bad_link": "what a malformed href does: fail_page or skip",
@@ -43,8 +48,9 @@ _OPTION_HELP = {
     "seed": "chooses the sample",
     "start_table": "Parquet table with a url column, in place of start_urls",
     "start_url": "where the crawl begins",
+    "store_dir": "folder of a page store, as page-snapshot writes it",
     "tasks": "number of fetching tasks, one per core if left out",
-    "timeout": "seconds to wait for a connection or for data",
+    "timeout": "seconds that one whole fetch may take",
     "train_before": "ISO date or time, in UTC, that divides training rows from scored rows",
     "user_agent": "User-Agent header of every request",
 }

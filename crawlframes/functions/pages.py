@@ -1,7 +1,6 @@
 """Pages as columns: which responses are parsed, what they contain, and whether a keyword occurs."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -16,7 +15,7 @@ from crawlframes.functions.urls import is_web
 HTML = "text/html"
 
 _STRINGS = pa.list_(pa.string())
-_FIELD_TYPES = {"text": pa.string(), "hrefs": _STRINGS, "targets": _STRINGS, "terms": _STRINGS}
+_FIELD_TYPES = {"text": pa.string(), "hrefs": _STRINGS, "targets": _STRINGS}
 
 
 def is_error_status(status_code: Column) -> Column:
@@ -34,31 +33,26 @@ def keyword_match(text: Column | str, keyword: Column) -> Column:
     return F.contains(F.lower(text), F.lower(keyword)).eqNullSafe(True)
 
 
-def page_content(html: Column, url: Column, fields: Sequence[str], terms: Sequence[str] = ()) -> Column:
+def page_content(html: Column, url: Column, fields: Sequence[str]) -> Column:
     """A struct of the chosen ``fields`` of a page, all taken in one pass over its HTML.
 
     text: the searchable text, null for null HTML.
     hrefs: the raw link targets in page order.
     targets: the hrefs made absolute against ``url``, not yet cleaned.
-    terms: those of ``terms`` that occur in the text, by the rule of ``keyword_match``.
     """
     result_type = pa.struct([(field, _FIELD_TYPES[field]) for field in fields])
-    needs_text, needs_hrefs = "text" in fields or "terms" in fields, "hrefs" in fields or "targets" in fields
+    needs_text, needs_hrefs = "text" in fields, "hrefs" in fields or "targets" in fields
 
-    @F.arrow_udf(from_arrow_type(result_type))
-    def read_pages(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        find_terms = _term_finder(terms)
-
-        def content(body: str | None, base: str | None) -> dict:
-            if body is None:
-                return {"text": None, "hrefs": [], "targets": [], "terms": []}
-            page = Page(body)
-            text = page.text() if needs_text else ""
-            hrefs = page.hrefs() if needs_hrefs else []
-            return {"text": text, "hrefs": hrefs, "targets": resolve_hrefs(base, hrefs), "terms": find_terms(text)}
+    def content(body: str | None, base: str | None) -> dict:
+        if body is None:
+            return {"text": None, "hrefs": [], "targets": []}
+        page = Page(body)
+        hrefs = page.hrefs() if needs_hrefs else []
+        return {"text": page.text() if needs_text else "", "hrefs": hrefs, "targets": resolve_hrefs(base, hrefs)}
 
-        for bodies, bases in batches:
-            yield pa.array(list(map(content, bodies.to_pylist(), bases.to_pylist())), result_type)
+    @F.arrow_udf(from_arrow_type(result_type))
+    def read_pages(bodies: pa.Array, bases: pa.Array) -> pa.Array:
+        return pa.array(list(map(content, bodies.to_pylist(), bases.to_pylist())), result_type)
 
     # A Spark string can hold bytes that are not UTF-8, and one such page must not fail the job.
     return read_pages(F.make_valid_utf8(html), _base(url))
@@ -74,25 +68,27 @@ def link_targets(hrefs: Column, url: Column) -> Column:
     return resolve(_base(url), hrefs)
 
 
-def _base(url: Column) -> Column:
-    return F.when(is_web(url), F.make_valid_utf8(url))
+def terms_in(text: Column | str, lowered_terms: Sequence[str]) -> Column:
+    """Those of the terms, which Spark has lower-cased, that ``keyword_match`` would find in the text.
+
+    The search is Aho-Corasick, whose cost per page doesn't grow with the number of terms.
+    """
 
+    @F.arrow_udf(from_arrow_type(_STRINGS))
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton, everywhere = ahocorasick.Automaton(), {""}.intersection(lowered_terms)
+        for term in filter(None, lowered_terms):
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+
+        def find(page: str) -> list[str]:
+            return sorted(everywhere.union(term for _, term in (automaton.iter(page) if len(automaton) else ())))
+
+        for pages in batches:
+            yield pa.array([[] if page is None else find(page) for page in pages.to_pylist()], _STRINGS)
+
+    return search(F.lower(text))
 
-def _term_finder(terms: Sequence[str]) -> Callable[[str], list[str]]:
-    """Aho-Corasick search, whose cost per page doesn't grow with the number of terms."""
-    spellings = defaultdict(list)
-    for term in set(terms):
-        spellings[term.lower()].append(term)
-    on_every_page = spellings.pop("", [])
-    if not spellings:
-        return lambda text: on_every_page
-    automaton = ahocorasick.Automaton()
-    for needle in spellings:
-        automaton.add_word(needle, needle)
-    automaton.make_automaton()
-
-    def find(text: str) -> list[str]:
-        needles = {needle for _, needle in automaton.iter(text.lower())}
-        return sorted(on_every_page + [term for needle in needles for term in spellings[needle]])
-
-    return find
+
+def _base(url: Column) -> Column:
+    return F.when(is_web(url), F.make_valid_utf8(url))

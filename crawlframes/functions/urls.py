@@ -33,6 +33,7 @@ _WEB_SCHEME = r"(?i)\Ahttps?:"
 _ALREADY_CLEAN = r"\Ahttps?://[^\[\];#\t\r\n]*+(?<!\?)\z"
 # Groups: authority, path up to the first ';' of its last segment, non-empty query.
 _IDENTITY_PARTS = r"(?s)\A[^:]*:(?://([^/?#]*))?((?:[^?#]*/)?[^?#;]*)[^?#]*(\?[^#]+)?.*"
+_REQUEST_PARTS = r"(?s)\A[^:]*:(?://([^/?#]*))?([^?#]*)(\?[^#]+)?.*"
 _HOST = r"://(?:[^/?#@]*+@)*+((?:[^/?#:]++|:(?![0-9]++(?:[/?#]|\z)))*+)"
 # Groups: scheme, authority, path, query.
 _PARTS = r"\A(https?)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -58,22 +59,20 @@ def url_kind(url: Column) -> Column:
     return F.when(is_malformed(url), "malformed").when(_trimmed(url).rlike(_WEB_SCHEME), "web").otherwise("other")
 
 
-def clean_url(url: Column) -> Column:
+def clean_url(url: Column, keep_parameters: bool = False) -> Column:
     """The form that identifies a page in a crawl; null unless the URL is of kind 'web'.
 
-    The scheme is lower-cased. The fragment, an empty query and the ';' parameters of the last path segment are
-    dropped. Host case, port, escapes and query order stay, since servers may tell them apart.
+    The scheme is lower-cased. The fragment, an empty query and, unless they are kept, the ';' parameters of the last
+    path segment are dropped. Host case, port, escapes and query order stay, since servers may tell them apart.
     """
-    trimmed = _trimmed(url)
-    rebuilt = F.concat(
-        F.lower(F.substring_index(trimmed, ":", 1)), F.regexp_replace(trimmed, _IDENTITY_PARTS, "://$1$2$3")
-    )
+    trimmed, parts = _trimmed(url), _REQUEST_PARTS if keep_parameters else _IDENTITY_PARTS
+    rebuilt = F.concat(F.lower(F.substring_index(trimmed, ":", 1)), F.regexp_replace(trimmed, parts, "://$1$2$3"))
     return F.when(url.rlike(_ALREADY_CLEAN), url).when(is_web(url), rebuilt)
 
 
 def filter_web_links(targets: Column | str) -> Column:
     """The cleaned web links in an array of absolute URLs, in order and with repeats."""
-    return F.array_compact(F.transform(targets, clean_url))
+    return F.array_compact(F.transform(targets, lambda target: clean_url(target)))
 
 
 def without_fragment(url: Column | str) -> Column:

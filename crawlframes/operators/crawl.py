@@ -7,6 +7,7 @@ A frontier row carries the options of its crawl, which saves a join with the req
 import logging
 import time
 from dataclasses import asdict, dataclass
+from itertools import chain, count
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,17 @@ from pyspark.sql import functions as F
 
 from crawlframes.operators.frontier import cap_frontier, drop_visited
 from crawlframes.session import run_together
-from crawlframes.sources.folders import Manifest
-from crawlframes.sources.scratch import write_measured
+from crawlframes.sources.folders import Folder, Manifest
+from crawlframes.sources.scratch import Scratch, write_measured
 
 log = logging.getLogger(__name__)
 
 _OPTIONS = ["request_id", "keyword", "async_mode", "max_depth", "max_urls"]
 _FRONTIER = "request_id bigint, keyword string, async_mode boolean, max_depth int, max_urls int, url string"
-_VISITS = "request_id bigint, url string, status string, keyword_found boolean, links_found int, depth int, attempt int"
+_VISITS = (
+    "request_id bigint, url string, status string, keyword_found boolean, links_found int, lossy boolean, "
+    "depth int, attempt int"
+)
 _FINGERPRINT = f"bit_xor(xxhash64({', '.join(_OPTIONS)}, url))"
 
 
@@ -46,16 +50,20 @@ class Web(Protocol):
     def settings(self) -> dict:
         """What must be the same for an interrupted crawl to be continued."""
 
-    def visit(self, crawl: "Crawl") -> DataFrame:
-        """The crawl's frontier, with ``status``, ``keyword_found``, ``links_found`` and ``links`` added to each row.
+    def prepare(self, crawl: "Crawl") -> None:
+        """Do what can be done for a crawl while its seeds are still being saved."""
 
-        ``links`` are those that the crawl's rules allow, sorted and distinct; they count only where ``links_found`` is
-        above 0. Reading the result twice must not fetch or parse a page twice.
+    def visit(self, crawl: "Crawl", scratch: Scratch) -> DataFrame:
+        """The crawl's frontier, with ``status``, ``keyword_found``, ``links_found``, ``lossy`` and ``links`` added.
+
+        ``lossy`` tells whether decoding the body lost bytes, if that is known. ``links`` are those that the crawl's
+        rules allow, sorted and distinct; they count only where ``links_found`` is above 0. Reading the result twice
+        must not fetch or parse a page twice; ``scratch`` lasts until the depth is saved.
         """
 
 
 class SettingsChanged(ValueError):
-    """The folder holds a crawl that was made with other settings."""
+    """The folder holds a crawl that was made with other settings or seeds."""
 
 
 class Crawl:
@@ -72,8 +80,9 @@ class Crawl:
         self.rules = rules
         self._settings = {**asdict(rules), **settings}
         new = {"settings": self._settings, "attempt": 0, "frontiers": [], "visits": [], "seconds": 0.0}
-        self._manifest = Manifest(spark, self.folder, new)
+        self._manifest = Manifest(spark, self.folder, new | {"outputs": None})
         self._attempt = self._manifest["attempt"] + 1
+        self._outputs = {}
         if (saved := self._manifest["settings"]) != self._settings:
             raise SettingsChanged(f"{self.folder} holds a crawl made with {saved}, not {self._settings}")
 
@@ -95,13 +104,21 @@ class Crawl:
         """The measured time of all finished depths, over all attempts."""
         return self._manifest["seconds"]
 
+    @property
+    def finished(self) -> bool:
+        return self._manifest["outputs"] is not None
+
     def start(self, seeds: DataFrame) -> None:
         """Save the frontier of depth 0, unless the crawl has one. A crawl with a cap must have a single seed."""
         if self.started:
             return
         if self.rules.keep_trails:
             seeds = seeds.withColumn("trail", F.array("url"))
-        self._manifest.commit(frontiers=[self._save_frontier(seeds, self._new_part(0))])
+        crowded, part = seeds.where("max_urls > 0").groupBy("request_id").count().where("count > 1"), self._new_part(0)
+        frontier, is_allowed = run_together(self.spark, lambda: self._save_frontier(seeds, part), crowded.isEmpty)
+        if not is_allowed:
+            raise ValueError("A crawl with a cap must have a single start URL")
+        self._manifest.commit(frontiers=[frontier])
 
     def began_with(self, seeds: DataFrame) -> bool:
         return self._manifest["frontiers"][0]["fingerprint"] == seeds.selectExpr(_FINGERPRINT).first()[0]
@@ -111,6 +128,17 @@ class Crawl:
         while self.pending and (max_depth is None or self.depths_done < max_depth):
             self._crawl_depth(web)
 
+    def output_path(self, name: str) -> str:
+        """Where to write an output: under its name, or with a number after it if an interrupted attempt took that."""
+        folder = Folder(self.spark, self.folder)
+        names = chain([name], (f"{name}-{number}" for number in count(2)))
+        self._outputs[name] = next(unused for unused in names if not folder.has(unused))
+        return f"{self.folder}/{self._outputs[name]}"
+
+    def finish(self) -> None:
+        """Commit that all outputs are written, and under which names. Until then the crawl counts as interrupted."""
+        self._manifest.commit(outputs=self._outputs)
+
     def frontier(self) -> DataFrame:
         """The URLs of the next depth, each with the options of its crawl."""
         parts = [self._manifest["frontiers"][-1]["part"]] if self.pending else []
@@ -124,12 +152,13 @@ class Crawl:
         began, depth, size = time.monotonic(), self.depths_done, self.pending
         part, next_part = self._new_part(depth), self._new_part(depth + 1)
         is_last = self._manifest["frontiers"][-1]["max_depth"] == depth + 1
-        reached = web.visit(self)
-        _, next_frontier = run_together(
-            self.spark,
-            lambda: reached.drop(*_OPTIONS[1:], "links").write.parquet(f"{self.folder}/visits/{part}"),
-            lambda: {"rows": 0} if is_last else self._save_frontier(self._expand(reached, depth), next_part),
-        )
+        with Scratch(self.spark) as scratch:
+            reached = web.visit(self, scratch)
+            _, next_frontier = run_together(
+                self.spark,
+                lambda: reached.drop(*_OPTIONS[1:], "links").write.parquet(f"{self.folder}/visits/{part}"),
+                lambda: {"rows": 0} if is_last else self._save_frontier(self._expand(reached, depth), next_part),
+            )
         self._manifest.commit(
             visits=[*self._manifest["visits"], part],
             frontiers=[*self._manifest["frontiers"], next_frontier],

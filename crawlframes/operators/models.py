@@ -1,5 +1,6 @@
 """Models learned from past runs: which URLs have the keyword, when hosts rate limit, and how long a crawl takes."""
 
+import logging
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -21,10 +22,12 @@ from crawlframes.sources.scratch import discard, materialize_measured
 KEYWORD_FEATURES = ["host", "section", "topic", "depth"]
 RATE_LIMIT_FEATURES = ["host", "depth", "load"]
 SHORTEST_TIME = 0.1
+# Hashed features bound the model, which has to fit on one machine, however many hosts there are.
+HASH_BITS = 18
+MAX_ITERATIONS = 100
 
 _IN_FLIGHT = f"(greatest(cores, 1) * IF(async_mode, {CONCURRENT_REQUESTS}D, 1D))"
-# Hashed features bound the model, which has to fit on one machine, however many hosts there are.
-_HASH_BITS = range(12, 23)
+_TOLERANCE = 1e-3
 
 # What a crawl's options say about its duration. A depth takes as many waves of requests as its cap needs.
 _LINK_LEVELS = "greatest(max_depth - 1D, 0)"
@@ -56,10 +59,14 @@ def rate_limit_examples(log: DataFrame, options: DataFrame) -> DataFrame:
     return lookup(log, loads, "run_id").withColumns({"host": host_of("url"), "label": F.expr(IS_LIMITED)})
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], hash_bits: int = HASH_BITS, max_iterations: int = MAX_ITERATIONS
+) -> PipelineModel:
     """Logistic regression on hashed features and on pairs of the text ones; a constant without both labels.
 
-    Equal examples are merged into weighted ones first, so the optimizer's passes read a fraction of the log.
+    Equal examples are merged into weighted ones first, so the optimizer's passes read a fraction of the log. The model
+    has ``2 ** hash_bits`` weights at any input size. The fit runs until it converges, and warns if ``max_iterations``
+    stops it before that.
     """
     merged = count_entries(examples, *features, "label").withColumn("label", F.expr("CAST(label AS double)"))
     weighted, seen = materialize_measured(merged, total=F.sum("entries"), positive=F.expr("sum(entries * label)"))
@@ -70,18 +77,24 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineMode
     texts = [name for name, data_type in weighted.dtypes if data_type == "string"]
     pairs = {f"{first}_{second}": f"concat_ws('/', {first}, {second})" for first, second in combinations(texts, 2)}
     columns = ", ".join(["*", *(f"{pair} AS {name}" for name, pair in pairs.items())])
-    bits = next((bits for bits in _HASH_BITS if 1 << bits >= 2 * seen["rows"]), _HASH_BITS[-1])
     stages = [
         SQLTransformer(statement=f"SELECT {columns} FROM __THIS__"),
         FeatureHasher(
-            inputCols=[*features, *pairs], categoricalCols=["depth"], outputCol="features", numFeatures=1 << bits
+            inputCols=[*features, *pairs], categoricalCols=["depth"], outputCol="features", numFeatures=1 << hash_bits
         ),
         # Without standardization the penalty is the same prior on every feature, so rare hosts stay near the mean.
         LogisticRegression(
-            weightCol="entries", probabilityCol="chances", regParam=5 / seen["total"], standardization=False, maxIter=15
+            weightCol="entries",
+            probabilityCol="chances",
+            regParam=5 / seen["total"],
+            standardization=False,
+            maxIter=max_iterations,
+            tol=_TOLERANCE,
         ),
     ]
     model = Pipeline(stages=stages).fit(weighted)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        logging.getLogger(__name__).warning("The fit has not converged in %d iterations", max_iterations)
     discard(weighted)
     return model
 

@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframes.functions.pages import is_error_status, link_targets
+from crawlframes.functions.pages import is_error_status, link_targets, terms_in
 from crawlframes.functions.status import fetch_status
 from crawlframes.functions.urls import clean_url, is_malformed, is_web
 from crawlframes.operators.pages import SKIP, analyze_pages, parse_responses, with_keyword_found
@@ -15,6 +15,8 @@ from crawlframes.operators.snapshot import current_pages
 from crawlframes.sources.scratch import materialize
 
 TERMS_PER_PASS = 100_000
+# Two numbers for each of so many hosts are broadcast.
+_LARGEST_HOSTS = 500_000
 
 
 def keyword_hits_by_host(responses: DataFrame, keyword: str) -> DataFrame:
@@ -36,6 +38,7 @@ def watch_term_hits(responses: DataFrame, watch_terms: DataFrame, terms_per_pass
 
     One pass over the pages finds up to ``terms_per_pass`` terms at once, which bounds what any process holds.
     """
+    watch_terms = watch_terms.withColumn("term", F.lower("term"))
     terms = (row.term for row in watch_terms.select("term").dropna().distinct().toLocalIterator())
     passes = [_term_hits(responses, list(islice(terms, terms_per_pass)))]
     while more_terms := list(islice(terms, terms_per_pass)):
@@ -46,7 +49,7 @@ def watch_term_hits(responses: DataFrame, watch_terms: DataFrame, terms_per_pass
 
 def _term_hits(responses: DataFrame, terms: list[str]) -> DataFrame:
     return (
-        current_pages(parse_responses(responses, "terms", terms=terms), "host", "parsed", "terms")
+        current_pages(parse_responses(responses, "text"), "host", "parsed", terms_in("text", terms).alias("terms"))
         .where("parsed")
         .selectExpr("explode(terms) AS term", "host", "url")
         .groupBy("term", "host")
@@ -146,16 +149,24 @@ def redirect_link_drift(responses: DataFrame) -> DataFrame:
 
 
 def sampled_hit_rate(responses: DataFrame, keyword: str, per_host: int, seed: int) -> DataFrame:
-    """Each host's hit rate in a uniform sample of its current pages. Only the sampled pages are parsed.
+    """Each host's hit rate in a uniform sample of its current pages.
 
-    The sample is the URLs with the smallest seeded hashes, so it depends on neither row order nor partitioning.
+    The sample is the URLs with the smallest seeded hashes, so it depends on neither row order nor partitioning. It is
+    drawn without the bodies, which are never shuffled: the greatest hash drawn from each of the largest hosts tells
+    where they are read which of them need no parsing.
     """
-    current = current_pages(responses, "host").withColumn("draw", F.xxhash64(F.lit(seed), "url"))
-    drawn = top_per_group(current, ["host"], ["draw", "url"], per_host, "place")
-    outcomes = analyze_pages(responses.join(drawn, "response_id", "left_semi"), keyword)
+    draw, host_hash = F.xxhash64(F.lit(seed), "url").alias("draw"), F.xxhash64("host").alias("host_hash")
+    current = current_pages(responses, "host", draw)
+    drawn = materialize(top_per_group(current, ["host"], ["draw", "url"], per_host, "place"))
+    # The more pages a host has, the smaller the last hash drawn.
+    last_draws = drawn.groupBy(host_hash).agg(F.expr("max(draw) AS last_draw"), F.expr("max(place) AS pages"))
+    largest = last_draws.where(f"pages = {per_host:d}").drop("pages").orderBy("last_draw").limit(_LARGEST_HOSTS)
+    candidates = responses.select("*", draw, host_hash).join(F.broadcast(largest), "host_hash", "left")
+    outcomes = analyze_pages(candidates.where("last_draw IS NULL OR draw <= last_draw"), keyword)
     samples = (
-        outcomes.select("host", "url", "keyword_found")
-        .distinct()
+        outcomes.groupBy("response_id")
+        .agg(F.expr("bool_or(keyword_found) AS keyword_found"))
+        .join(drawn, "response_id")
         .groupBy("host")
         .agg(
             F.expr("CAST(count(*) AS int) AS sample_size"),

@@ -4,8 +4,6 @@ Every operator here works row by row without a shuffle, and accepts a streaming
 group or join, so page bodies stay on the executor that read them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +15,10 @@ FAIL_PAGE = "fail_page"
 SKIP = "skip"
 
 
-def scan_pages(pages: DataFrame, *fields: str, terms: Sequence[str] = ()) -> DataFrame:
+def scan_pages(pages: DataFrame, *fields: str) -> DataFrame:
     """Replace ``html`` by the chosen fields of ``page_content``. 'targets' needs a ``url`` column."""
     url = F.col("url") if "targets" in fields else F.expr("CAST(NULL AS string)")
-    content = page_content(F.col("html"), url, fields, terms)
+    content = page_content(F.col("html"), url, fields)
     # A generator keeps later filters from being pushed below it, which would parse every page a second time.
     return pages.select("*", F.inline(F.array(content))).drop("html")
 
@@ -45,12 +43,15 @@ def link_rows(scanned: DataFrame) -> DataFrame:
     )
 
 
+def fails_page(on_bad_link: str) -> bool:
+    """Whether this choice lets one malformed href fail its whole page."""
+    if on_bad_link not in (FAIL_PAGE, SKIP):
+        raise ValueError(f"on_bad_link must be '{FAIL_PAGE}' or '{SKIP}', not {on_bad_link!r}")
+    return on_bad_link == FAIL_PAGE
+
+
 def parse_responses(
-    responses: DataFrame,
-    *fields: str,
-    terms: Sequence[str] = (),
-    parse_error_pages: bool = False,
-    on_bad_link: str = FAIL_PAGE,
+    responses: DataFrame, *fields: str, parse_error_pages: bool = False, on_bad_link: str = FAIL_PAGE
 ) -> DataFrame:
     """Replace ``html`` by ``status``, ``parsed``, ``links`` and the chosen fields of ``page_content``.
 
@@ -58,15 +59,13 @@ def parse_responses(
     By default one malformed href fails the whole page; with ``on_bad_link='skip'`` just that link is lost.
     The extra fields count only where ``parsed`` is true.
     """
-    if on_bad_link not in (FAIL_PAGE, SKIP):
-        raise ValueError(f"on_bad_link must be '{FAIL_PAGE}' or '{SKIP}', not {on_bad_link!r}")
     code, error = F.col("status_code"), F.col("error")
     readable = F.expr("error IS NULL AND status_code IS NOT NULL") & is_html(F.col("content_type"))
     if not parse_error_pages:
         readable &= ~is_error_status(code)
     gated = responses.withColumn("html", F.when(readable, F.expr("coalesce(html, '')")))
-    scanned = scan_pages(gated, *dict.fromkeys([*fields, "targets"]), terms=terms)
-    fails = F.exists("targets", is_malformed) if on_bad_link == FAIL_PAGE else F.lit(False)
+    scanned = scan_pages(gated, *dict.fromkeys([*fields, "targets"]))
+    fails = F.exists("targets", is_malformed) if fails_page(on_bad_link) else F.lit(False)
     failed = F.col("_failed")
     outcomes = scanned.withColumn("_failed", fails).withColumns(
         {
@@ -78,6 +77,22 @@ def parse_responses(
     return outcomes.drop("_failed") if "targets" in fields else outcomes.drop("_failed", "targets")
 
 
+def index_pages(responses: DataFrame) -> DataFrame:
+    """Replace ``html`` by all that any crawl needs of it, whatever its keyword, mode and rule for malformed links.
+
+    That is ``search_text`` (in lower case, and null unless the response is answered HTML), ``has_bad_link``,
+    ``links_found`` and the sorted, distinct ``links``.
+    """
+    parsed = parse_responses(responses, "text", "targets", parse_error_pages=True, on_bad_link=SKIP)
+    index = {
+        "search_text": F.lower("text"),
+        "has_bad_link": F.exists("targets", is_malformed),
+        "links_found": F.size("links"),
+        "links": F.expr("sort_array(array_distinct(links))"),
+    }
+    return parsed.withColumns(index).drop("text", "targets", "status", "parsed")
+
+
 def analyze_pages(
     responses: DataFrame, keyword: str | Column, *, parse_error_pages: bool = False, on_bad_link: str = FAIL_PAGE
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 """Estimates from mergeable summaries, for questions whose exact answers would need a far larger shuffle."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ _URLS_PER_WORD = 2.4
 _BITS_PER_URL = 7
 _WORDS_PER_ROW = 64
 _MIN_WORDS = 1024
+# A filter that is broadcast has this many words at most, and stays selective up to some ten million URLs.
+_BROADCAST_WORDS = 1 << 20
 _URL_BITS = " | ".join(f"shiftleft(1L, CAST((_bit_hash >>> {6 * n}) & 63 AS int))" for n in range(_BITS_PER_URL))
 
 
@@ -56,14 +60,34 @@ def visited_filter(visited: DataFrame) -> DataFrame:
     )
 
 
-def drop_probably_visited(frontier: DataFrame, summary: DataFrame) -> DataFrame:
-    """Remove every URL that is in a ``visited_filter``, and with them a few that are not."""
+def links_of_batches(pages: DataFrame) -> DataFrame:
+    """Every URL in a ``links`` column, once per batch of pages. That thins out a hot URL without a shuffle."""
+
+    def distinct_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"url": batch["links"].flatten().unique().drop_null()}) for batch in batches)
+
+    return pages.select("links").mapInArrow(distinct_links, "url string")
+
+
+def drop_probably_visited(found: DataFrame, summary: DataFrame) -> DataFrame:
+    """The distinct values of ``url`` that are not in a ``visited_filter``, less a few that it wrongly holds.
+
+    The URLs are shuffled once, to their row of the filter. They are tested there, and only those that pass are merged.
+    """
     header = summary.select("size").first()
     if header is None:
-        return frontier
-    words = summary.selectExpr("first_word", "posexplode(words)").selectExpr("first_word + pos AS _word", "col AS _set")
-    tested = _filter_positions(frontier, header["size"]).join(words, "_word", "left")
-    return tested.where("_set IS NULL OR (_set & _bits) != _bits").select(*frontier.columns)
+        return found.select("url").distinct()
+    placed = _filter_positions(found, header["size"]).withColumn("_row", F.expr(f"_word - _word % {_WORDS_PER_ROW}"))
+    is_visited = F.expr(f"_row = first_word AND (words[CAST(_word % {_WORDS_PER_ROW} AS int)] & _bits) = _bits")
+    return placed.join(summary, is_visited, "left_anti").select("_row", "url").distinct().select("url")
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``url`` is in ``wanted``, and some others, by a filter of bounded size. No row is shuffled."""
+    words = _filter_positions(wanted, _BROADCAST_WORDS).groupBy(F.expr("_word AS word"))
+    is_wanted = F.expr("_word = word AND (bits & _bits) = _bits")
+    bits = F.broadcast(words.agg(F.expr("bit_or(_bits) AS bits")))
+    return _filter_positions(rows, _BROADCAST_WORDS).join(bits, is_wanted, "left_semi").select(*rows.columns)
 
 
 def _filter_positions(urls: DataFrame, size: int) -> DataFrame:

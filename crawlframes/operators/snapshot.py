@@ -1,17 +1,17 @@
-"""The page store: the newest valid response for each URL, and how later fetches are merged into it."""
+"""The newest valid response for each URL, and answering a frontier from those."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframes.functions.status import NOT_STORED
 from crawlframes.functions.urls import without_fragment
-from crawlframes.operators.skew import lookup, top_per_group
-from crawlframes.session import run_together
-from crawlframes.sources.bodies import decode_bodies
-from crawlframes.sources.stored_table import StoredTable
+from crawlframes.operators.sketches import maybe_among
+from crawlframes.operators.skew import top_per_group
+
+SNAPSHOT = ["url", "response_id", "host", "fetched_at", "status_code", "error", "content_type", "final_url", "html"]
 
 _VALID = "(status_code IS NULL AND error IS NOT NULL) OR (status_code IS NOT NULL AND error IS NULL)"
-_PAGE_COLUMNS = ["fetched_at", "status_code", "error", "content_type", "html"]
+_ANSWER = ["status_code", "error", "content_type", "html"]
 
 
 def valid_responses(responses: DataFrame) -> DataFrame:
@@ -38,72 +38,22 @@ def current_pages(responses: DataFrame, *columns: Column | str) -> DataFrame:
     return newest_per_url(valid_responses(responses).select("url", "response_id", "fetched_at", *columns))
 
 
-def page_snapshot(responses: DataFrame) -> DataFrame:
-    """The whole newest valid response for each URL."""
-    return newest_per_url(valid_responses(responses)).select(
-        "url", "response_id", "host", "fetched_at", "status_code", "error", "content_type", "final_url", "html"
-    )
+def wanted_pages(frontier: DataFrame) -> DataFrame:
+    """The distinct URLs that a server would be asked for, which are without a fragment."""
+    return frontier.select(without_fragment("url").alias("url")).distinct()
 
 
 def fetch_stored(frontier: DataFrame, responses: DataFrame) -> DataFrame:
-    """Answer each row of ``frontier`` from stored responses: exactly one of ``status_code`` and ``error`` is set.
+    """``answer_frontier`` straight from responses. Those that no row asks for are dropped where they are read."""
+    return answer_frontier(frontier, current_pages(maybe_among(responses, wanted_pages(frontier)), *_ANSWER))
 
-    Like a server, the lookup ignores a fragment. The store is cut down to the wanted URLs first, so a small frontier
-    is broadcast and moves only the bodies it asks for.
-    """
-    wanted = frontier.withColumn("_page", without_fragment("url"))
-    reached = lookup(responses, wanted.selectExpr("_page AS url").distinct(), "url", "left_semi")
-    pages = current_pages(reached, "status_code", "error", "content_type", "html").withColumnRenamed("url", "_page")
+
+def answer_frontier(frontier: DataFrame, pages: DataFrame) -> DataFrame:
+    """Answer each distinct ``url`` from a table with one page per URL: exactly one of code and ``error`` is set."""
+    answers = pages.selectExpr("url AS _page", *_ANSWER, "response_id")
     return (
-        lookup(wanted, pages, "_page", "left")
-        .withColumn("error", F.when(F.isnull("response_id"), NOT_STORED).otherwise(F.col("error")))
-        .drop("_page", "fetched_at")
+        frontier.withColumn("_page", without_fragment("url"))
+        .join(answers, "_page", "left")
+        .withColumn("error", F.expr(f"IF(status_code IS NULL, coalesce(error, '{NOT_STORED}'), NULL)"))
+        .select(*frontier.columns, "response_id", *_ANSWER)
     )
-
-
-class PageStore:
-    """A stored page table that takes daily batches of raw fetches, in any order and any number of times."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._pages = StoredTable(spark, f"{path}/pages", _newest_version)
-        self._rejected = StoredTable(spark, f"{path}/rejected_fetches")
-
-    def initialize(self, responses: DataFrame) -> None:
-        """Fill a new store with the snapshot of ``responses``. An existing store is left as it is."""
-        if not self._pages.exists():
-            origin = ["CAST(NULL AS bigint) AS fetch_id", "true AS had_original"]
-            self._pages.replace(page_snapshot(responses).selectExpr("url", *_PAGE_COLUMNS, *origin))
-
-    def merge_pending(self, raw_fetches: DataFrame) -> None:
-        """Merge every batch that is not in the store yet, in ascending order."""
-        for (batch_no,) in raw_fetches.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
-            self.merge_batch(raw_fetches, batch_no)
-
-    def merge_batch(self, raw_fetches: DataFrame, batch_no: int) -> None:
-        load = f"batch {batch_no}"
-        if load in self._pages.loads and load in self._rejected.loads:
-            return
-        batch = raw_fetches.where(F.col("batch_no") == batch_no)
-        pages = decode_bodies(newest_per_url(valid_responses(batch), "fetch_id"))
-        versions = pages.selectExpr("url", *_PAGE_COLUMNS, "fetch_id", "false AS had_original")
-        run_together(
-            self._spark,
-            lambda: self._pages.upsert(versions, load),
-            lambda: self._rejected.upsert(invalid_responses(batch, "fetch_id"), load),
-        )
-
-    def pages(self) -> DataFrame:
-        """One row per URL. ``outcome`` tells whether its original row was 'kept' or 'updated', or it was 'inserted'."""
-        outcome = "CASE WHEN fetch_id IS NULL THEN 'kept' WHEN had_original THEN 'updated' ELSE 'inserted' END"
-        return self._pages.read().withColumn("outcome", F.expr(outcome)).drop("had_original")
-
-    def rejected(self) -> DataFrame:
-        return self._rejected.read()
-
-
-def _newest_version(versions: DataFrame) -> DataFrame:
-    # An original row has a null fetch_id, which sorts first: on a tie in time the raw fetch wins.
-    winner = F.max_by(F.struct(*_PAGE_COLUMNS, "fetch_id"), F.struct("fetched_at", "fetch_id"))
-    merged = versions.groupBy("url").agg(winner.alias("winner"), F.expr("bool_or(had_original) AS had_original"))
-    return merged.select("url", "winner.*", "had_original")

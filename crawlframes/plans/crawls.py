@@ -1,4 +1,8 @@
-"""Jobs that crawl: one request, a table of requests, or a whole list of start URLs at once."""
+"""Jobs that crawl: one request, a table of requests, or a whole list of start URLs at once.
+
+A crawl of the stored web reads the page store in ``store_dir``, as ``page_snapshot`` and ``snapshot_upsert`` keep it
+up. Without one it first builds a store of its own from ``responses``.
+"""
 
 import logging
 
@@ -9,22 +13,26 @@ from crawlframes.defaults import KEYWORD
 from crawlframes.functions.pages import is_error_status
 from crawlframes.functions.status import fetch_status
 from crawlframes.operators import frontier, snapshot, text_logs
-from crawlframes.operators.crawl import Crawl, CrawlRules
+from crawlframes.operators.crawl import Crawl, CrawlRules, SettingsChanged
 from crawlframes.operators.crawl_requests import (
     DEFAULT_MAX_DEPTH,
     DEFAULT_MAX_URLS,
     check_requests,
+    compare_visits,
+    crawled_requests,
     run_requests,
     single_request,
     summarize_requests,
     wide_seeds,
 )
 from crawlframes.operators.entries import count_by_depth
+from crawlframes.operators.page_store import PageStore
 from crawlframes.operators.pages import FAIL_PAGE
 from crawlframes.operators.web import LiveWeb, StoredWeb
+from crawlframes.session import run_together
 from crawlframes.sources.exports import write_text_logs
-from crawlframes.sources.folders import Folder
-from crawlframes.sources.http import HttpClient
+from crawlframes.sources.folders import Folder, Manifest, new_run_folder
+from crawlframes.sources.http import CONCURRENT_REQUESTS, HttpClient
 from crawlframes.sources.scratch import output_folder, save_table
 from crawlframes.sources.stored_table import StoredTable
 from crawlframes.sources.tables import read_spread, read_table
@@ -36,49 +44,69 @@ def _checked_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return check_requests(read_table(spark, input_dir, "crawl_requests"))
 
 
-def _stored_web(spark: SparkSession, input_dir: str, on_bad_link: str = FAIL_PAGE) -> StoredWeb:
-    return StoredWeb(read_spread(spark, input_dir, "responses"), on_bad_link)
+def _stored_web(spark: SparkSession, input_dir: str, store_dir: str | None, on_bad_link: str = FAIL_PAGE) -> StoredWeb:
+    return StoredWeb(read_table(spark, input_dir, "responses"), on_bad_link, store_dir)
 
 
 def _write_logs(checked: DataFrame, crawl: Crawl) -> DataFrame:
     lines = text_logs.request_logs(checked, crawl.visits())
-    write_text_logs(text_logs.with_seconds(lines, crawl.seconds), "request_id", f"{crawl.folder}/logs")
-    return lines
+    return write_text_logs(lines, "request_id", crawl.output_path("logs"), text_logs.timed_line(crawl.seconds))
+
+
+def _write_summary(checked: DataFrame, crawl: Crawl) -> DataFrame:
+    folder = Folder(crawl.spark, crawl.folder)
+    if not folder.has("timing.json"):
+        folder.write_json("timing.json", {"depths": crawl.depths_done, "seconds": crawl.seconds})
+    logging.getLogger(__name__).info("Crawled %d depths in %.2f s", crawl.depths_done, crawl.seconds)
+    return save_table(summarize_requests(checked, crawl.visits()), crawl.output_path("summary"))
 
 
 def keyword_crawl(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, on_bad_link: str = FAIL_PAGE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    on_bad_link: str = FAIL_PAGE,
 ) -> DataFrame:
     """Run every request in ``crawl_requests`` over the stored web; one row per request and visited URL."""
-    checked, web = _checked_requests(spark, input_dir), _stored_web(spark, input_dir, on_bad_link)
+    checked, web = _checked_requests(spark, input_dir), _stored_web(spark, input_dir, store_dir, on_bad_link)
     return run_requests(checked, web, output_dir).visits().select("request_id", *VISIT)
 
 
-def crawl_results(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_results(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Run every request and list just where its keyword was and wasn't found."""
-    return keyword_crawl(spark, input_dir, output_dir).select("request_id", "url", "keyword_found", "depth")
+    visits = keyword_crawl(spark, input_dir, output_dir, store_dir=store_dir)
+    return visits.select("request_id", "url", "keyword_found", "depth")
 
 
-def same_host_crawl(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def same_host_crawl(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Run every request without leaving the host of its start URL."""
-    checked, web = _checked_requests(spark, input_dir), _stored_web(spark, input_dir)
+    checked, web = _checked_requests(spark, input_dir), _stored_web(spark, input_dir, store_dir)
     crawl = run_requests(checked, web, output_dir, CrawlRules(same_host=True))
     return crawl.visits().select("request_id", *VISIT)
 
 
-def crawl_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Run every request and give each its pages and hits, or why it was rejected; the time goes to timing.json."""
     checked = _checked_requests(spark, input_dir)
-    crawl = run_requests(checked, _stored_web(spark, input_dir), output_dir)
-    Folder(spark, crawl.folder).write_json("timing.json", {"depths": crawl.depths_done, "seconds": crawl.seconds})
-    logging.getLogger(__name__).info("Crawled %d depths in %.2f s", crawl.depths_done, crawl.seconds)
-    return save_table(summarize_requests(checked, crawl.visits()), f"{crawl.folder}/summary")
+    with crawled_requests(checked, _stored_web(spark, input_dir, store_dir), output_dir) as crawl:
+        return _write_summary(checked, crawl)
 
 
-def crawl_log_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_log_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Run every request and write its text log. The returned lines have '*' where the files have the time."""
     checked = _checked_requests(spark, input_dir)
-    return _write_logs(checked, run_requests(checked, _stored_web(spark, input_dir), output_dir))
+    with crawled_requests(checked, _stored_web(spark, input_dir, store_dir), output_dir) as crawl:
+        return _write_logs(checked, crawl)
 
 
 def live_crawl(
@@ -86,9 +114,9 @@ def live_crawl(
 ) -> DataFrame:
     """Run every request over HTTP, and write the visits and the text logs."""
     checked = _checked_requests(spark, input_dir)
-    crawl = run_requests(checked, LiveWeb(client), output_dir)
-    _write_logs(checked, crawl)
-    return crawl.visits().select("request_id", *VISIT)
+    with crawled_requests(checked, LiveWeb(client), output_dir) as crawl:
+        _write_logs(checked, crawl)
+    return crawl.visits().select("request_id", *VISIT, "lossy")
 
 
 def single_crawl(
@@ -102,32 +130,39 @@ def single_crawl(
     async_mode: bool = False,
     on_bad_link: str = FAIL_PAGE,
     input_dir: str | None = None,
+    store_dir: str | None = None,
     client: HttpClient = HttpClient(),
 ) -> DataFrame:
-    """Crawl from one URL, over HTTP or over the responses in ``input_dir``, and write the visits and the text log."""
+    """Crawl from one URL, over HTTP or over the stored web of ``input_dir``.
+
+    Writes the visits, the text log and the result record with pages and hits in total and per depth.
+    """
+    if store_dir and not input_dir:
+        raise ValueError("A crawl of a page store also needs the input_dir with its responses")
     cores = client.tasks or spark.sparkContext.defaultParallelism
     checked = single_request(spark, start_url, keyword, max_depth, max_urls, async_mode, cores)
-    web = _stored_web(spark, input_dir, on_bad_link) if input_dir else LiveWeb(client, on_bad_link)
-    crawl = run_requests(checked, web, output_dir)
-    _write_logs(checked, crawl)
+    web = _stored_web(spark, input_dir, store_dir, on_bad_link) if input_dir else LiveWeb(client, on_bad_link)
+    with crawled_requests(checked, web, output_dir) as crawl:
+        run_together(spark, lambda: _write_logs(checked, crawl), lambda: _write_summary(checked, crawl))
     return crawl.visits().select(*VISIT)
 
 
 def _run_wide(
-    spark: SparkSession,
-    input_dir: str,
+    web: StoredWeb,
+    start_urls: DataFrame,
     output_dir: str | None,
     keyword: str,
     max_depth: int | None,
     async_mode: bool = False,
-    start_table: str | None = None,
     rules: CrawlRules = CrawlRules(),
 ) -> Crawl:
-    """Continue the crawl saved in ``output_dir``, or begin one. Another keyword or mode than before is refused."""
+    """Continue the crawl saved in ``output_dir``, or begin one. Other start URLs, keyword or mode are refused."""
+    spark, seeds = start_urls.sparkSession, wide_seeds(start_urls, keyword, async_mode)
     crawl = Crawl(spark, output_folder(spark, output_dir), rules, keyword=keyword, async_mode=async_mode)
-    if not crawl.started:
-        crawl.start(wide_seeds(read_table(spark, input_dir, "start_urls", start_table), keyword, async_mode))
-    crawl.run(_stored_web(spark, input_dir), max_depth)
+    if crawl.started and not crawl.began_with(seeds):
+        raise SettingsChanged(f"{crawl.folder} holds a crawl from other start URLs")
+    run_together(spark, lambda: web.prepare(crawl), lambda: crawl.start(seeds))
+    crawl.run(web, max_depth)
     return crawl
 
 
@@ -143,6 +178,7 @@ def wide_crawl(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    store_dir: str | None = None,
     start_table: str | None = None,
     keyword: str = KEYWORD,
     max_depth: int = 3,
@@ -152,15 +188,24 @@ def wide_crawl(
 
     The start URLs are the ``url`` column of the Parquet table ``start_table``, by default ``start_urls``.
     """
-    crawl = _run_wide(spark, input_dir, output_dir, keyword, max_depth, async_mode, start_table)
+    web, start_urls = _stored_web(spark, input_dir, store_dir), read_table(spark, input_dir, "start_urls", start_table)
+    crawl = _run_wide(web, start_urls, output_dir, keyword, max_depth, async_mode)
     return _counted_visits(crawl, max_depth).select(*VISIT)
 
 
 def wide_crawl_async(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keyword: str = KEYWORD, max_depth: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    start_table: str | None = None,
+    keyword: str = KEYWORD,
+    max_depth: int = 3,
 ) -> DataFrame:
     """The wide crawl in concurrent mode, which also searches HTML error pages and follows their links."""
-    return wide_crawl(spark, input_dir, output_dir, keyword=keyword, max_depth=max_depth, async_mode=True)
+    options = {"store_dir": store_dir, "start_table": start_table, "keyword": keyword, "max_depth": max_depth}
+    return wide_crawl(spark, input_dir, output_dir, async_mode=True, **options)
 
 
 def resume_crawl(
@@ -168,28 +213,85 @@ def resume_crawl(
     input_dir: str,
     output_dir: str,
     *,
+    store_dir: str | None = None,
     keyword: str = KEYWORD,
     max_depth: int = 5,
     async_mode: bool = False,
 ) -> DataFrame:
-    """Take the wide crawl in the output folder deeper; every visit shows the attempt that finished its depth."""
-    crawl = _run_wide(spark, input_dir, output_dir, keyword, max_depth, async_mode)
+    """Take the wide crawl in the output folder deeper; every visit shows the attempt that finished its depth.
+
+    The start URLs are read only if the crawl was stopped before it had saved them.
+    """
+    crawl = Crawl(spark, output_dir, keyword=keyword, async_mode=async_mode)
+    if not crawl.started:
+        crawl.start(wide_seeds(read_table(spark, input_dir, "start_urls"), keyword, async_mode))
+    crawl.run(_stored_web(spark, input_dir, store_dir), max_depth)
     return _counted_visits(crawl, max_depth).select(*VISIT, "attempt")
 
 
+def recrawl_changes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    fetch_table: str | None = None,
+    start_table: str | None = None,
+    keyword: str = KEYWORD,
+    max_depth: int = 3,
+) -> DataFrame:
+    """Crawl the page store, merge new fetches into it, crawl it again, and report the pages and hits gained or lost.
+
+    A crawl is kept under the version of the store that it read. So a stop during the merge doesn't lose the earlier
+    state, and the next delivery is compared with this one's second crawl without repeating it.
+    """
+    folder = output_folder(spark, output_dir)
+    store_dir = store_dir or f"{folder}/page_store"
+    store = PageStore(spark, store_dir).initialize(read_table(spark, input_dir, "responses"))
+    start_urls = read_table(spark, input_dir, "start_urls", start_table)
+    progress, changes = Manifest(spark, f"{folder}/crawls", {"before": None}), StoredTable(spark, f"{folder}/changes")
+
+    def visits_at(version: str) -> DataFrame:
+        web, crawl_dir = _stored_web(spark, input_dir, store_dir), f"{folder}/crawls/{version}-depth{max_depth}"
+        return _run_wide(web, start_urls, crawl_dir, keyword, max_depth).visits()
+
+    if progress["before"] and progress["max_depth"] != max_depth:
+        raise SettingsChanged(f"{folder} holds an unfinished comparison of depth {progress['max_depth']}")
+    before = progress["before"] or store.version
+    old = visits_at(before)
+    progress.commit(before=before, max_depth=max_depth)
+    store.merge_pending(read_table(spark, input_dir, "raw_fetches", fetch_table))
+    changes.replace(compare_visits(old, visits_at(store.version)), f"{store.version} to depth {max_depth}")
+    progress.commit(before=None)
+    return changes.read()
+
+
 def focused_crawl(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keyword: str = KEYWORD
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
     """Follow a topic as far as it goes: beyond the start pages, only pages with the keyword are expanded."""
-    crawl = _run_wide(spark, input_dir, output_dir, keyword, None, rules=CrawlRules(focused=True))
+    web, start_urls = _stored_web(spark, input_dir, store_dir), read_table(spark, input_dir, "start_urls")
+    crawl = _run_wide(web, start_urls, output_dir, keyword, None, rules=CrawlRules(focused=True))
     return crawl.visits().select(*VISIT)
 
 
 def keyword_hit_paths(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, keyword: str = KEYWORD, max_depth: int = 5
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    keyword: str = KEYWORD,
+    max_depth: int = 5,
 ) -> DataFrame:
     """For every hit of a wide crawl, the shortest chain of links that leads to it from a start URL."""
-    crawl = _run_wide(spark, input_dir, output_dir, keyword, max_depth, rules=CrawlRules(keep_trails=True))
+    web, start_urls = _stored_web(spark, input_dir, store_dir), read_table(spark, input_dir, "start_urls")
+    crawl = _run_wide(web, start_urls, output_dir, keyword, max_depth, rules=CrawlRules(keep_trails=True))
     hits = crawl.visits().where(f"keyword_found AND depth < {max_depth:d}")
     return hits.selectExpr("url", "depth", "trail[0] AS start_url", "trail")
 
@@ -199,9 +301,25 @@ def seed_frontier(spark: SparkSession, input_dir: str) -> DataFrame:
     return frontier.seed_frontier(read_table(spark, input_dir, "start_urls"))
 
 
-def fetch_frontier(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Answer each start URL from the stored responses, with exactly one response or error."""
-    return snapshot.fetch_stored(seed_frontier(spark, input_dir), read_table(spark, input_dir, "responses"))
+def fetch_frontier(spark: SparkSession, input_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Answer each start URL from a page store, or else from the responses, with exactly one response or error."""
+    seeds = seed_frontier(spark, input_dir)
+    if store_dir:
+        return snapshot.answer_frontier(seeds, PageStore(spark, store_dir).join(snapshot.wanted_pages(seeds)))
+    return snapshot.fetch_stored(seeds, read_table(spark, input_dir, "responses"))
+
+
+def fetch_concurrent(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_concurrent: int = CONCURRENT_REQUESTS,
+    client: HttpClient = HttpClient(),
+) -> DataFrame:
+    """Fetch every URL that the link lists lead to over HTTP, once, and store the responses."""
+    urls = frontier.distinct_links(read_spread(spark, input_dir, "link_lists"))
+    return client.store(urls, f"{new_run_folder(spark, output_folder(spark, output_dir))}/responses", max_concurrent)
 
 
 def capture_fetch_errors(spark: SparkSession, input_dir: str) -> DataFrame:

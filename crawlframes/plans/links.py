@@ -48,11 +48,11 @@ def approx_next_frontier(
 
     The summary is saved. With ``reuse_summary`` the links are tested against the one that an earlier run left.
     """
-    folder = output_folder(spark, output_dir)
+    lists, folder = read_table(spark, input_dir, "link_lists"), output_folder(spark, output_dir)
     summary, passed = StoredTable(spark, f"{folder}/visited_filter"), StoredTable(spark, f"{folder}/next_frontier")
     if not reuse_summary:
-        summary.replace(sketches.visited_filter(read_table(spark, input_dir, "link_lists")))
-    passed.replace(sketches.drop_probably_visited(distinct_links(spark, input_dir), summary.read()))
+        summary.replace(sketches.visited_filter(lists))
+    passed.replace(sketches.drop_probably_visited(sketches.links_of_batches(lists), summary.read()))
     return passed.read()
 
 
@@ -87,9 +87,9 @@ def host_link_graph(spark: SparkSession, input_dir: str) -> DataFrame:
     return link_graph.host_link_graph(link_graph.graph_edges(_lists(spark, input_dir)))
 
 
-def host_communities(spark: SparkSession, input_dir: str, *, max_sweeps: int = 10) -> DataFrame:
+def host_communities(spark: SparkSession, input_dir: str, *, min_gain: float = communities.MIN_GAIN) -> DataFrame:
     """Groups of sites that link mostly to each other, to choose the scope of a crawl."""
-    return communities.host_communities(_pairs(spark, input_dir), max_sweeps)
+    return communities.host_communities(_pairs(spark, input_dir), min_gain)
 
 
 def link_distance(spark: SparkSession, input_dir: str) -> DataFrame:

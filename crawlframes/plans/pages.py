@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from crawlframes.defaults import KEYWORD
 from crawlframes.functions import pages as page_columns
 from crawlframes.functions import urls
-from crawlframes.operators import page_reports, pages, snapshot
+from crawlframes.operators import page_reports, pages, redirects, snapshot
+from crawlframes.operators.page_store import PageStore
 from crawlframes.session import run_together
 from crawlframes.sources import bodies
 from crawlframes.sources.scratch import output_folder
 from crawlframes.sources.stored_table import StoredTable
 from crawlframes.sources.tables import read_spread, read_table
 
+MERGED_PAGE = ["url", "fetched_at", "status_code", "error", "content_type", "html", "fetch_id", "outcome"]
+
 
 def _responses(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_spread(spark, input_dir, "responses")
@@ -24,23 +27,25 @@ def _once(responses: DataFrame, *columns) -> DataFrame:
 
 
 def page_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the page store, the newest valid response per URL, with invalid rows set aside. A rerun replaces it."""
+    """Build the page store, the newest valid response per URL, with invalid rows set aside. A rerun replaces it.
+
+    Crawls read the store if they are given its folder as ``store_dir``.
+    """
     responses, folder = read_table(spark, input_dir, "responses"), output_folder(spark, output_dir)
-    store, rejected = StoredTable(spark, f"{folder}/snapshot"), StoredTable(spark, f"{folder}/rejected_responses")
+    store, rejected = PageStore(spark, folder), StoredTable(spark, f"{folder}/rejected_responses")
     run_together(
         spark,
-        lambda: store.replace(snapshot.page_snapshot(responses)),
+        lambda: store.build(responses),
         lambda: rejected.replace(snapshot.invalid_responses(responses, "response_id")),
     )
-    return store.read()
+    return store.pages().select(snapshot.SNAPSHOT)
 
 
 def snapshot_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the batches of ``raw_fetches`` that are not yet in the stored page table; older rows never win."""
-    store = snapshot.PageStore(spark, output_folder(spark, output_dir))
-    store.initialize(read_table(spark, input_dir, "responses"))
+    """Merge the batches of ``raw_fetches`` that are not yet in the page store; older rows never win."""
+    store = PageStore(spark, output_folder(spark, output_dir)).initialize(read_table(spark, input_dir, "responses"))
     store.merge_pending(read_table(spark, input_dir, "raw_fetches"))
-    return store.pages()
+    return store.pages().select(MERGED_PAGE)
 
 
 def decode_bodies(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -164,3 +169,8 @@ def page_changes(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD)
 def redirect_link_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Links that a crawl gets wrong by resolving them against the requested URL and not the redirect's target."""
     return page_reports.redirect_link_drift(read_table(spark, input_dir, "responses"))
+
+
+def redirect_chains(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow every redirecting URL in ``web_answers`` to its end, which shows loops, dead ends and slow chains."""
+    return redirects.redirect_chains(read_table(spark, input_dir, "web_answers"))

@@ -16,17 +16,31 @@ from crawlframes.sources.tables import read_tables
 
 
 def predict_keyword_hits(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, train_before: str = TRAIN_BEFORE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_before: str = TRAIN_BEFORE,
+    hash_bits: int = models.HASH_BITS,
+    max_iterations: int = models.MAX_ITERATIONS,
 ) -> DataFrame:
     """The chance that a URL has the keyword, to rank a frontier before fetching it."""
-    return _classify(spark, input_dir, output_dir, train_before, models.keyword_examples, models.KEYWORD_FEATURES)
+    task = models.keyword_examples, models.KEYWORD_FEATURES
+    return _classify(spark, input_dir, output_dir, train_before, *task, hash_bits, max_iterations)
 
 
 def predict_rate_limits(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, train_before: str = TRAIN_BEFORE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_before: str = TRAIN_BEFORE,
+    hash_bits: int = models.HASH_BITS,
+    max_iterations: int = models.MAX_ITERATIONS,
 ) -> DataFrame:
     """The chance that a host answers 429 at a given mode and core count, to choose a safe concurrency."""
-    return _classify(spark, input_dir, output_dir, train_before, models.rate_limit_examples, models.RATE_LIMIT_FEATURES)
+    task = models.rate_limit_examples, models.RATE_LIMIT_FEATURES
+    return _classify(spark, input_dir, output_dir, train_before, *task, hash_bits, max_iterations)
 
 
 def predict_run_time(
@@ -48,11 +62,14 @@ def _classify(
     train_before: str,
     make_examples: Callable[[DataFrame, DataFrame], DataFrame],
     features: Sequence[str],
+    hash_bits: int,
+    max_iterations: int,
 ) -> DataFrame:
     log, runs, studies = read_tables(spark, input_dir, "crawl_log", "crawl_runs", "studies")
     examples, earlier = make_examples(log, run_options(runs, studies)), _before("logged_at", train_before)
     folder = new_run_folder(spark, output_folder(spark, output_dir))
-    model = models.saved_and_reloaded(models.fit_classifier(examples.where(earlier), features), f"{folder}/model")
+    fitted = models.fit_classifier(examples.where(earlier), features, hash_bits, max_iterations)
+    model = models.saved_and_reloaded(fitted, f"{folder}/model")
     return save_table(models.probabilities(examples.where(~earlier), features, model), f"{folder}/predictions")
 
 

@@ -21,6 +21,11 @@ class Folder:
         self._root = self._to_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_name(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The folder's entries in ascending order; none if it doesn't exist."""
         if not self._fs.exists(self._root):
@@ -31,9 +36,9 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def create(self) -> str:
-        """Make the folder if it is missing. Returns its full name, which means the same on every machine."""
+        """Make the folder if it is missing, and return its full name."""
         self._fs.mkdirs(self._root)
-        return self._fs.makeQualified(self._root).toString()
+        return self.full_name
 
     def make(self, name: str) -> str:
         self._fs.mkdirs(self._child(name))
@@ -72,7 +77,7 @@ class Manifest:
         self._folder = Folder(spark, f"{path}/_manifest")
         versions = [name for name in self._folder.names() if name.endswith(".json")]
         self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self._state = self._folder.read_json(versions[-1]) if versions else initial
+        self._state = initial | (self._folder.read_json(versions[-1]) if versions else {})
 
     def __getitem__(self, key: str):
         return self._state[key]

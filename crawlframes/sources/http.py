@@ -1,10 +1,11 @@
 """Fetching a DataFrame of URLs over HTTP."""
 
 import threading
+import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, closing
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -14,9 +15,11 @@ import requests
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from urllib3 import HTTPResponse
 
 from crawlframes.functions.charsets import decode_body
 from crawlframes.functions.pages import HTML
+from crawlframes.sources.scratch import save_table
 
 CONCURRENT_REQUESTS = 10
 
@@ -28,12 +31,18 @@ _ANSWERS = pa.schema(
         ("content_type", pa.string()),
         ("final_url", pa.string()),
         ("html", pa.string()),
+        ("lossy", pa.bool_()),
     ]
 )
 _BATCH_ROWS = 2_000
 _BATCH_CHARACTERS = 16 << 20
 # Requests queued per thread, so that one slow answer doesn't leave the other threads waiting.
 _QUEUE_DEPTH = 16
+_CHUNK_BYTES = 64 << 10
+
+
+class BodyTooLarge(requests.RequestException):
+    """A page is larger than the client accepts."""
 
 
 class ForgetfulSession(requests.Session):
@@ -51,18 +60,24 @@ class HttpClient:
     ``session_factory`` is the transport. It is called once per fetching thread and returns anything with the ``get``
     and ``close`` of ``requests.Session``. ``tasks`` is the number of fetching tasks, by default one per core; a host
     can see up to ``tasks * max_concurrent`` requests at once. Spark repeats the requests of a task that it loses.
+
+    ``timeout`` is the seconds that a whole fetch may take, its redirects and its body included. A page that takes
+    longer, or has more than ``max_body_bytes``, gives an error and never a part of its body.
     """
 
     user_agent: str = "crawlframes/0.1"
     timeout: float = 10
     session_factory: Callable[[], requests.Session] = ForgetfulSession
     tasks: int | None = None
+    max_body_bytes: int = 32 << 20
 
     def fetch(self, frontier: DataFrame, max_concurrent: int = 1, alone: Column | bool = False) -> DataFrame:
         """One response per row of ``frontier``, with at most ``max_concurrent`` requests in flight per task.
 
         Rows for which ``alone`` is true are fetched first, one at a time. A request that fails gives a row with the
-        name of the exception in ``error``; it never fails the job.
+        name of the exception in ``error``; it never fails the job. ``lossy`` tells whether decoding lost bytes.
+
+        The result is lazy, and every action on it sends the requests. Save it first, as ``store`` does.
         """
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +93,10 @@ class HttpClient:
             .mapInArrow(fetch_partition, from_arrow_schema(_ANSWERS))
         )
 
+    def store(self, frontier: DataFrame, path: str, max_concurrent: int = 1) -> DataFrame:
+        """Fetch a frontier once into a new Parquet table, and return that."""
+        return save_table(self.fetch(frontier, max_concurrent), path)
+
     def _answers(self, urls: Iterable[str], max_concurrent: int) -> Iterator[dict]:
         thread = threading.local()
         with ExitStack() as sessions, ThreadPoolExecutor(max_concurrent) as pool:
@@ -96,22 +115,69 @@ class HttpClient:
                 yield queued.popleft().result()
 
     def _get(self, session: requests.Session, url: str) -> dict:
+        deadline = _Deadline(self.timeout)
+        options = {"headers": {"User-Agent": self.user_agent}, "hooks": {"response": deadline.check_hop}}
         try:
-            answer = session.get(url, headers={"User-Agent": self.user_agent}, timeout=self.timeout, stream=True)
-            with closing(answer):
+            with closing(session.get(url, timeout=self.timeout, stream=True, **options)) as answer:
                 content_type = answer.headers.get("Content-Type")
-                # Only HTML is ever read, so archives and videos are not downloaded.
-                is_page = HTML in (content_type or "")
-                return {
+                row = {
                     "url": url,
                     "status_code": answer.status_code,
                     "content_type": content_type,
                     "final_url": answer.url if answer.history else None,
-                    "html": decode_body(answer.content, content_type).html if is_page else None,
                 }
+                # Only HTML is ever read, so archives and videos are not downloaded.
+                if HTML in (content_type or ""):
+                    _, row["html"], row["lossy"] = decode_body(self._body(answer, deadline), content_type)
+                return row
         except Exception as failure:
             return {"url": url, "error": type(failure).__name__}
 
+    def _body(self, answer: requests.Response, deadline: "_Deadline") -> bytearray:
+        body = bytearray()
+        with deadline.watching(answer):
+            for chunk in answer.iter_content(_CHUNK_BYTES):
+                deadline.check()
+                body += chunk
+                if len(body) > self.max_body_bytes:
+                    raise BodyTooLarge()
+        return body
+
+
+class _Deadline:
+    """The time by which one fetch must be over. The timeout of ``requests`` itself applies to each read alone."""
+
+    def __init__(self, seconds: float):
+        self._end = time.monotonic() + seconds
+
+    def check(self) -> None:
+        if time.monotonic() >= self._end:
+            raise requests.ReadTimeout()
+
+    def check_hop(self, answer: requests.Response, **_) -> None:
+        """Called for every answer in a chain of redirects, whose bodies the session would read without any limit."""
+        if isinstance(answer.raw, HTTPResponse) and (answer.is_redirect or time.monotonic() >= self._end):
+            answer.raw.close()
+        self.check()
+
+    @contextmanager
+    def watching(self, answer: requests.Response) -> Iterator[None]:
+        """Shut the answer's connection down when the time is up, since a read waits until its chunk is full."""
+        connection = getattr(answer, "raw", None)
+
+        def interrupt() -> None:
+            # The body may have ended, and its connection gone, at this very moment.
+            with suppress(OSError, RuntimeError, ValueError):
+                connection.shutdown()
+
+        with ExitStack() as afterwards:
+            afterwards.callback(self.check)
+            if hasattr(connection, "shutdown"):
+                timer = threading.Timer(self._end - time.monotonic(), interrupt)
+                afterwards.callback(timer.cancel)
+                timer.start()
+            yield
+
 
 def _in_batches(answers: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0

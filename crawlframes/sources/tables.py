@@ -35,6 +35,10 @@ SCHEMAS = {
         "links_found int, logged_at timestamp, fetch_ms int"
     ),
     "log_lines": "file_id bigint, line_no int, line string",
+    "web_answers": (
+        "answer_id bigint, url string, status_code int, error string, content_type string, location string, "
+        "body binary, answer_ms int"
+    ),
 }
 
 

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from crawlframes.sources.tables import SCHEMAS, table_path
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(seconds: float) -> datetime:
     """A time that many seconds after 23:50 UTC, so that small offsets cross midnight."""
@@ -89,6 +91,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def moved_columns(rows: DataFrame, with_rows: bool = False) -> list[tuple]:
+    """The columns of each shuffle and sort that ran; or, ``with_rows``, those of each shuffle with its row count."""
+    rows.collect()
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            nodes.append(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        nodes += (node.children().apply(place) for place in range(node.children().size()))
+        if kind == "ShuffleExchangeExec" or kind == "SortExec" and not with_rows:
+            columns = tuple(node.schema().fieldNames())
+            found.append((columns, node.metrics().apply("shuffleRecordsWritten").value()) if with_rows else columns)
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,16 +1,18 @@
 """The rules of a crawl on a small site, and stopping and continuing one."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from crawlframes.operators import web
+from crawlframes.operators import page_store, web
 from crawlframes.operators.crawl import Crawl, SettingsChanged
 from crawlframes.operators.crawl_requests import check_requests, request_seeds, run_requests
 from crawlframes.plans import crawls
 from crawlframes.sources.tables import read_table
 from tests import small_site
 from tests.small_site import ORIGIN
-from tests.support import at, rows_of, write_tables
+from tests.support import assert_rows, at, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +51,8 @@ def files(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
-@pytest.mark.parametrize("index_share", [0.6, 100], ids=["indexed_midway", "never_indexed"])
-def test_modes_caps_and_fragments(spark, site, tmp_path, index_share):
-    stored = web.StoredWeb(read_table(spark, site, "responses"), index_share=index_share)
+def test_modes_caps_and_fragments(spark, site, tmp_path):
+    stored = web.StoredWeb(read_table(spark, site, "responses"))
     crawl = run_requests(check_requests(read_table(spark, site, "crawl_requests")), stored, tmp_path)
     assert {number: levels(crawl.visits().where(f"request_id = {number}")) for number in range(1, 6)} == {
         1: ["/*", "/a /b* /c.pdf", "/d /down /gone"],
@@ -60,18 +61,27 @@ def test_modes_caps_and_fragments(spark, site, tmp_path, index_share):
         4: ["/#top*", "/a /b* /c.pdf", "/* /d /down /gone"],
         5: ["/gone"],
     }
-    assert any(tmp_path.glob("*/page_index")) == (index_share < 1)
 
 
-def test_too_many_keywords_are_not_indexed(spark, site, tmp_path, monkeypatch):
-    monkeypatch.setattr(web, "MAX_INDEXED_KEYWORDS", 0)
-    assert levels(crawls.wide_crawl(spark, site, tmp_path, max_depth=1)) == ["/*"]
-    assert not (tmp_path / "page_index").exists()
+def test_a_capped_crawl_with_two_seeds_is_refused(spark, site, tmp_path):
+    seeds = request_seeds(check_requests(read_table(spark, site, "crawl_requests"))).where("max_urls > 0")
+    with pytest.raises(ValueError, match="single start URL"):
+        Crawl(spark, tmp_path).start(seeds.withColumn("request_id", F.expr("1L")))
+    assert not Crawl(spark, tmp_path).started
+
+
+@pytest.mark.parametrize("job", [crawls.wide_crawl, crawls.focused_crawl, crawls.keyword_hit_paths])
+def test_other_start_urls_in_the_same_folder_are_refused(spark, site, tmp_path, job):
+    other = write_tables(tmp_path, responses=small_site.stored_rows(at(0)), start_urls=[(1, f"{ORIGIN}/e", at(0))])
+    job(spark, other, tmp_path / "crawl")
+    with pytest.raises(SettingsChanged, match="other start URLs"):
+        job(spark, site, tmp_path / "crawl")
 
 
-def test_a_small_frontier_cuts_down_a_large_index(spark, site, monkeypatch):
-    monkeypatch.setattr(web, "MAX_BROADCAST_URLS", 3)
-    assert levels(crawls.wide_crawl(spark, site, max_depth=2)) == ["/*", "/a /b* /c.pdf"]
+def test_a_single_crawl_leaves_its_result_record(spark, site, tmp_path):
+    crawls.single_crawl(spark, f"{ORIGIN}/", "lantern", tmp_path, input_dir=site)
+    summary = spark.read.parquet(str(next(tmp_path.glob("*/summary"))))
+    assert_rows(summary.select("total_pages", "total_hits", "stats_per_depth"), [(4, 2, [(0, 1, 1), (1, 3, 1)])])
 
 
 def test_skipping_bad_links_keeps_the_hit(spark, site):
@@ -93,7 +103,8 @@ def test_a_wide_crawl_continues_after_a_stop(spark, site, tmp_path):
 
     # Neither the start URLs nor the pages of the finished depth are needed any more.
     remaining = write_tables(tmp_path / "tables", responses=small_site.stored_rows(at(0))[1:])
-    visits = crawls.resume_crawl(spark, remaining, folder)
+    with mock.patch.object(page_store, "index_pages", side_effect=AssertionError("a page was parsed again")):
+        visits = crawls.resume_crawl(spark, remaining, folder)
     assert levels(visits) == ["/*", "/a /b* /c.pdf", "/d /down /gone"]
     assert set(rows_of(visits.select("depth", "attempt"))) == {(0, 1), (1, 3), (2, 3)}
 

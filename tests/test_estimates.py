@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 import pandas as pd
 import pytest
 
-from crawlframes.operators import sketches
+from crawlframes.operators import models, sketches
 from crawlframes.plans import links, links_sql, logs, predictions
 from crawlframes.sources.scratch import save_table
 from tests.brute_force import distances, host, link_graph
@@ -154,6 +154,14 @@ def test_predictions_follow_a_planted_pattern_and_ignore_the_scored_outcomes(spa
     assert_rows(predict(False), rows)
 
 
+def test_a_classifier_has_the_width_asked_for_and_reports_a_fit_that_was_cut_short(spark, caplog):
+    columns = ["id AS entry_id", "string(id % 7) AS host", "1 AS depth", "id % 7 < 2 AS label"]
+    examples = spark.range(300).selectExpr(columns)
+    for max_iterations, warns in [(models.MAX_ITERATIONS, False), (1, True)]:
+        model = models.fit_classifier(examples, ["host", "depth"], hash_bits=9, max_iterations=max_iterations)
+        assert (model.stages[-1].numFeatures, "not converged" in caplog.text) == (512, warns)
+
+
 def test_models_fall_back_to_constants(spark, tmp_path):
     tables = write_tables(
         tmp_path,

@@ -1,12 +1,16 @@
 """Fetching and crawling over HTTP, with transports that open no connection."""
 
+import io
 import threading
 import time
 from collections import Counter
 from functools import partial
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+import requests
+import urllib3
 
 from crawlframes.plans import crawls, logs, measurements
 from crawlframes.sources.http import HttpClient
@@ -37,7 +41,7 @@ def test_every_url_gives_one_row(spark, client, request_log, max_concurrent):
         ("https://[bad", None, "InvalidURL", None, None, None),
     ]
     frontier = spark.createDataFrame([row[:1] for row in expected], "url string")
-    assert_rows(client.fetch(frontier, max_concurrent), expected)
+    assert_rows(client.fetch(frontier, max_concurrent), [(*row, row[-1] and False) for row in expected])
 
     paths = ["/c.pdf", "/down", "/e", "/gone", "/new/place", "/old/place"]
     assert sorted(request_log.read_text().splitlines()) == [f"GET {path} crawlframes/0.1 10" for path in paths]
@@ -59,6 +63,78 @@ def test_a_task_uses_but_never_exceeds_its_concurrency(spark, max_concurrent, al
     assert_rows(answers.selectExpr("count(DISTINCT url)", "max(status_code)"), [(40, most)])
 
 
+def fetched_by(spark, get, **options) -> tuple:
+    """The error, text and loss of one fetch from a transport with this ``get``."""
+    stand_in = HttpClient(session_factory=lambda: SimpleNamespace(get=get, close=lambda: None), tasks=1, **options)
+    return tuple(stand_in.fetch(spark.sql("SELECT 'u' AS url")).select("error", "html", "lossy").first())
+
+
+@pytest.mark.parametrize(
+    ("pause", "chunk", "chunks", "expected"),
+    [
+        (0.05, b"x", 10**9, ("ReadTimeout", None, None)),
+        (0, b"x" * 1024, 10**9, ("BodyTooLarge", None, None)),
+        (0, b"\xff", 2, (None, "\ufffd\ufffd", True)),
+    ],
+    ids=["dripping", "endless", "undecodable"],
+)
+def test_a_body_is_whole_or_an_error(spark, pause, chunk, chunks, expected):
+    def get(url, **_):
+        headers = {"Content-Type": "text/html; charset=utf-8"}
+        body = (time.sleep(pause) or chunk for _ in range(chunks))
+        return SimpleNamespace(status_code=200, headers=headers, history=[], iter_content=lambda _: body, close=list)
+
+    assert fetched_by(spark, get, timeout=0.5, max_body_bytes=100_000) == expected
+
+
+def test_a_read_that_blocks_is_interrupted_at_the_deadline(spark):
+    def get(url, **_):
+        answer, shut_down = requests.Response(), threading.Event()
+        answer.status_code, answer.headers["Content-Type"] = 200, "text/html"
+        answer.raw = SimpleNamespace(shutdown=shut_down.set, read=lambda _: shut_down.wait(60) and b"", close=list)
+        return answer
+
+    began = time.monotonic()
+    assert fetched_by(spark, get, timeout=0.3) == ("ReadTimeout", None, None)
+    assert time.monotonic() - began < 30
+
+
+def test_the_deadline_covers_redirects_and_their_bodies_are_not_read():
+    class Unreadable(io.RawIOBase):
+        def read(self, *_):
+            raise AssertionError("the body of a redirect was read")
+
+    class SlowRedirects(requests.adapters.HTTPAdapter):
+        def send(self, request, **_):
+            time.sleep(0.1)
+            raw = urllib3.HTTPResponse(Unreadable(), {"Location": "on"}, 302, preload_content=False)
+            return self.build_response(request, raw)
+
+    with requests.Session() as session:
+        session.mount("https://", SlowRedirects())
+        assert HttpClient(timeout=0.35)._get(session, ORIGIN) == {"url": ORIGIN, "error": "ReadTimeout"}
+
+
+def test_stored_responses_are_fetched_once_however_often_they_are_read(spark, client, request_log, tmp_path):
+    tables = write_tables(tmp_path, link_lists=[(1, "u", at(0), [f"{ORIGIN}/e", f"{ORIGIN}/down", f"{ORIGIN}/e"])])
+    responses = crawls.fetch_concurrent(spark, tables, client=client)
+    assert responses.count() == len(responses.collect()) == len(request_log.read_text().splitlines()) == 2
+
+
+def test_a_stop_while_the_log_is_written_resumes_without_a_request(spark, client, request_log, tmp_path):
+    def stop_midway(lines, log_id, path, written):
+        lines.limit(1).select(written).write.text(path)
+        raise InterruptedError
+
+    tables = write_tables(tmp_path, crawl_requests=[(1, f"{ORIGIN}/", "lantern", 2, 0, 1, False, at(0))])
+    with mock.patch.object(crawls, "write_text_logs", stop_midway), pytest.raises(InterruptedError):
+        crawls.live_crawl(spark, tables, tmp_path / "out", client=client)
+    assert crawls.live_crawl(spark, tables, tmp_path / "out", client=client).count() == 4
+    (folder,) = (tmp_path / "out").iterdir()
+    assert len(request_log.read_text().splitlines()) == 4
+    assert text_lines(folder / "logs-2")[-1].endswith("Pages: 4 | Hits: 2")
+
+
 def test_cookies_do_not_carry_over_to_the_next_fetch(request_log):
     session = small_site.session(str(request_log))
     session.cookies.set("seen", "yes")

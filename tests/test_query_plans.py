@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from crawlframes.operators import page_reports, pages
+from crawlframes.operators import page_reports, pages, scaling, sketches, text_logs
 from crawlframes.plans import logs, studies
-from crawlframes.sources.tables import read_table
-from tests.support import assert_rows, final_plan, rows_of
+from crawlframes.sources.scratch import materialize
+from crawlframes.sources.tables import read_table, read_tables
+from tests.support import NO_BROADCAST, assert_rows, final_plan, moved_columns, rows_of, settings
 
 
 @pytest.fixture
@@ -46,3 +47,18 @@ def test_terms_beyond_one_pass_give_the_same_hits(spark, responses, awkward_dir)
 def test_a_sample_does_not_depend_on_partitioning(responses):
     sample = rows_of(page_reports.sampled_hit_rate(responses, "lantern", 3, seed=0))
     assert_rows(page_reports.sampled_hit_rate(responses.repartition(3), "lantern", 3, seed=0), sample)
+
+
+def test_text_logs_are_sorted_once_and_numbered_without_a_shuffle(spark, awkward_dir):
+    runs, known, log = read_tables(spark, awkward_dir, "crawl_runs", "studies", "crawl_log")
+    with settings(spark, NO_BROADCAST):
+        assert final_plan(text_logs.study_logs(scaling.valid_runs(runs, known), log)).count("rangepartitioning") == 1
+        assert moved_columns(studies.run_logs_export(spark, awkward_dir)) == []
+
+
+def test_links_are_shuffled_once_to_be_tested_against_the_visited_filter(spark, awkward_dir):
+    lists = read_table(spark, awkward_dir, "link_lists")
+    with settings(spark, NO_BROADCAST):
+        summary = materialize(sketches.visited_filter(lists))
+        new = sketches.drop_probably_visited(sketches.links_of_batches(lists), summary)
+        assert sum("url" in columns for columns, _ in moved_columns(new, with_rows=True)) == 1

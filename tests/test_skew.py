@@ -1,14 +1,13 @@
 """The skew-proof operators equal plain windows and joins, and really spread a hot key."""
 
-from collections import Counter
-from itertools import chain
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from crawlframes.operators import skew
 from crawlframes.sources import exports
-from tests.support import assert_rows, final_plan, rows_of, settings, text_lines
+from tests.support import NO_BROADCAST, assert_rows, final_plan, moved_columns, rows_of, settings, text_lines
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -64,13 +63,22 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_totals(spark):
         assert "skew=true" in final_plan(totalled.groupBy("key").agg(F.max("x"), F.max("size")))
 
 
-def test_only_a_very_long_log_is_written_to_several_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "LINES_KEPT_TOGETHER", 100)
-    lines = [(log, n, f"{log} {n}") for log in range(20) for n in range(1, 2000 if log == 7 else 100)]
-    with settings(spark, UNMERGED_PARTITIONS):
-        table = spark.createDataFrame(lines[::-1], "log int, line_no bigint, line string")
-        exports.write_text_logs(table, "log", f"{tmp_path}/logs")
+def test_keys_of_different_types_find_each_other(spark):
+    narrow, wide = (spark.range(3).selectExpr(f"CAST(id AS {kind}) AS key") for kind in ("int", "bigint"))
+    assert skew.lookup(narrow, wide, "key").count() == skew.lookup(wide, narrow, "key").count() == 3
+
+
+@pytest.mark.parametrize("logs", [20, 0])
+def test_a_long_log_continues_over_files_that_an_index_puts_in_order(spark, tmp_path, logs):
+    lines = [(log, n, f"{log} {n}") for log in range(logs) for n in range(1, 2000 if log == 7 else 100)]
+    table = spark.createDataFrame(lines[::-1], "log bigint, line_no bigint, line string")
+    with settings(spark, UNMERGED_PARTITIONS | NO_BROADCAST | {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        numbered = exports.write_text_logs(table.sort("log", "line_no").drop("line_no"), "log", f"{tmp_path}/logs")
+        assert moved_columns(numbered) == []
+    assert_rows(numbered, lines)
     assert text_lines(tmp_path / "logs") == [line for _, _, line in lines]
 
-    logs_by_file = [set(part.read_text().split()[::2]) for part in tmp_path.glob("logs/part-*")]
-    assert [log for log, files in Counter(chain(*logs_by_file)).items() if files > 1] == ["7"]
+    files = json.loads((tmp_path / "logs" / exports.LOG_INDEX).read_text())["files"]
+    contents = [(tmp_path / "logs" / file["name"]).read_text().splitlines() for file in files]
+    assert [content[0] for content in contents] == [f"{file['log']} {file['line_no']}" for file in files]
+    assert sum(contents, []) == [line for _, _, line in lines] and all(len(content) < 1000 for content in contents)

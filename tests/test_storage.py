@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from crawlframes.operators.snapshot import PageStore
+from crawlframes.operators.page_store import PageStore
 from crawlframes.plans import logs, pages
 from crawlframes.sources import scratch, stored_table
 from crawlframes.sources.folders import RUN_NAME_FORMAT, Manifest, latest_run_folder, new_run_folder
