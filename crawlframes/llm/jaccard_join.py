@@ -80,7 +80,8 @@ def near_duplicate_groups(
         distinct = linkable.join(copies.where("doc_id = first"), "doc_id", "left_semi")
         spread = distinct.repartition(shuffle_partitions(documents.sparkSession), "doc_id")
         sets = scratch.table(spread.mapInArrow(partial(_with_signatures, similarity, class_levels), _SETS))
-        groups = profiles.join(copies, "doc_id", "left").selectExpr("doc_id", "size", "coalesce(first, doc_id) AS label")
+        label = "coalesce(first, doc_id) AS label"
+        groups = profiles.join(copies, "doc_id", "left").selectExpr("doc_id", "size", label)
         for merges in _Linker(scratch, sets, similarity, block_tokens).merges():
             groups = _relabel(groups, merges)
         return materialize(groups.selectExpr("doc_id", "size AS n_shingles", "label AS component_id"))
@@ -203,8 +204,8 @@ class _Linker:
             .selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
         )
         threshold = self._threshold
-        filled = lookup(tiles, blocks.join(self._sets, "doc_id"), "block")
-        return filled.groupBy("low", "high").applyInArrow(lambda tile: _link_tile(tile, threshold), "a bigint, b bigint")
+        filled = lookup(tiles, blocks.join(self._sets, "doc_id"), "block").groupBy("low", "high")
+        return filled.applyInArrow(lambda tile: _link_tile(tile, threshold), "a bigint, b bigint")
 
 
 def _reaches(threshold: Fraction, overlap, both_sizes):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframes.llm.arrays import LOW_BYTES, Texts, offsets_of, runs
+from crawlframes.llm.arrays import LOW_BYTES, Texts, runs
 from crawlframes.operators.skew import top_per_group
 from crawlframes.sources.scratch import Scratch
 
@@ -101,7 +101,7 @@ class LanguageModel:
             nodes = kept.select(_COUNTS.names).toArrow().sort_by("lang")
         heads, sizes = runs(nodes["lang"].combine_chunks().dictionary_encode().indices.to_numpy())
         parts = (nodes.slice(head, size) for head, size in zip(heads, sizes))
-        trees = {part["lang"][0].as_py(): ContextTree(part["gram"].to_numpy(), part["count"].to_numpy()) for part in parts}
+        trees = {p["lang"][0].as_py(): ContextTree(p["gram"].to_numpy(), p["count"].to_numpy()) for p in parts}
         return cls(trees, max_order)
 
     def identify(self, documents: DataFrame, output: str = "language") -> DataFrame:

@@ -144,7 +144,8 @@ class _Page:
     def _features(self, block: Block) -> Features:
         in_core, tag = block.element in self._in_core, block.element.tag
         log_length, link_share = min(len(block.text).bit_length(), 10), math.ceil(4 * block.link_share - 0.5) / 4
-        return Features(1, in_core, log_length, link_share, block.text.endswith(_SENTENCE_ENDS), tag == "p", tag == "h1")
+        ends_sentence = block.text.endswith(_SENTENCE_ENDS)
+        return Features(1, in_core, log_length, link_share, ends_sentence, tag == "p", tag == "h1")
 
     def _edges(self) -> Iterator[tuple[int, int, int]]:
         """Marked boilerplate is put between the parts of an article at will, so it has no hold on its neighbours."""
@@ -215,7 +216,7 @@ def _name_words(element: Element) -> set[str]:
 def _is_content(element: Element) -> bool:
     if element.tag in ("article", "main"):
         return True
-    return bool(element.names) and element.tag in ("div", "section", "td") and bool(_name_words(element) & _CONTENT_NAMES)
+    return element.tag in ("div", "section", "td") and not _CONTENT_NAMES.isdisjoint(_name_words(element))
 
 
 def _tree_distance(one: Element, other: Element) -> int:

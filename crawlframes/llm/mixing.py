@@ -20,7 +20,8 @@ def word_count(text: Column | str) -> Column:
 
 def cycling_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Give distinct sources the ``weights`` in turn, over and over, in code point order with null last."""
-    ranked = number_rows(sources.selectExpr("source", "true AS every"), ["every"], [F.asc_nulls_last("source")], "place")
+    one_group = sources.selectExpr("source", "true AS every")
+    ranked = number_rows(one_group, ["every"], [F.asc_nulls_last("source")], "place")
     cycle = F.lit([float(weight) for weight in weights])
     return ranked.select("source", cycle[((F.col("place") - 1) % len(weights)).cast("int")].alias("weight"))
 

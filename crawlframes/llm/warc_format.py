@@ -90,7 +90,8 @@ class ArchiveRange:
         block_end = offset + block_start + length
         if self._read(block_end, len(_BLANK_LINE)) != _BLANK_LINE:
             return None
-        return Record(block_end + len(_BLANK_LINE), fields, self._read(block_end - length, length) if with_block else b"")
+        block = self._read(block_end - length, length) if with_block else b""
+        return Record(block_end + len(_BLANK_LINE), fields, block)
 
     def _gzip_record(self, offset: int, with_block: bool) -> Record | None:
         """Only inflating a member tells where it ends. Unless the block is wanted, it is dropped on the way."""

@@ -63,5 +63,6 @@ def test_likeness_falls_with_the_share_that_is_replaced(spark):
         rows.append((text, "Inserted " + text, text[:half] + prose(rng, half)[:half], prose(rng, half)[: len(text)]))
     texts = spark.createDataFrame(rows, "text string, shifted string, halved string, unrelated string")
     prints = texts.select([fingerprint(F.col(name)).alias(name) for name in texts.columns])
-    for shifted, halved, unrelated in prints.select([likeness(F.col("text"), F.col(c)) for c in texts.columns[1:]]).collect():
+    scores = prints.select([likeness(F.col("text"), F.col(name)) for name in texts.columns[1:]])
+    for shifted, halved, unrelated in scores.collect():
         assert shifted > 0.8 > halved > 0.2 > unrelated

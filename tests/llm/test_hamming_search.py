@@ -40,7 +40,8 @@ def test_close_neighbours_are_proved_without_meeting_most_codes(monkeypatch):
 
 
 def test_odd_rows_and_empty_tables(spark):
-    rows = table(spark, [(1, b"\x01"), (1, b"\x03"), (1, b"\x03"), (2, b""), (3, b"\x03\xff"), (4, None), (None, b"\3")], CODES)
+    odd = [(1, b"\x01"), (1, b"\x03"), (1, b"\x03"), (2, b""), (3, b"\x03\xff"), (4, None), (None, b"\x03")]
+    rows = table(spark, odd, CODES)
     usable = {1: b"\x03", 2: b"", 3: b"\x03\xff"}
     assert sorted(map(tuple, nearest_codes(rows, rows, 5).collect())) == brute_force(usable, usable, 5)
     nothing = table(spark, [], CODES)

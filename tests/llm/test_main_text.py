@@ -108,10 +108,11 @@ def test_fitting_learns_from_a_bounded_sample(spark):
 def test_the_job_finds_the_articles_without_a_shuffle(spark, data_root):
     def article_of(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (html.unescape(re.sub("<.*?>", "", block)) for block in blocks)
+        return "\n".join(" ".join(text.split()) for text in texts if text.strip())
 
     folder = f"{data_root}/sf0.01"
     expected = {row.page_id: article_of(row.html) for row in jobs.read(spark, folder, "pages").collect()}
     articles = jobs.page_articles(spark, folder)
-    assert {row.page_id: (row.text, row.n_chars) for row in articles.collect()} == {i: (t, len(t)) for i, t in expected.items()}
+    assert {row.page_id: row.text for row in articles.collect() if row.n_chars == len(row.text)} == expected
     assert "Exchange" not in plan_of(articles) and plan_of(articles).count("ArrowEvalPython") == 1

@@ -21,7 +21,9 @@ def clamp_and_reshare(sizes: dict, weights: dict, share: float, epochs: float) -
     return targets
 
 
-@pytest.mark.parametrize(("share", "expected"), [(1.5, [0, 20, 200, 1445]), (0.01, [0, 3.7, 3.7, 3.7]), (3, [0, 20, 200, 2000])])
+@pytest.mark.parametrize(
+    ("share", "expected"), [(1.5, [0, 20, 200, 1445]), (0.01, [0, 3.7, 3.7, 3.7]), (3, [0, 20, 200, 2000])]
+)
 def test_water_filling_by_hand(spark, share, expected):
     sources = spark.createDataFrame([(size, 1.0) for size in (0, 10, 100, 1000)], "source_size bigint, weight double")
     assert [row.target for row in water_fill(sources, share, 2).collect()] == pytest.approx(expected)
@@ -32,7 +34,8 @@ def test_the_job_meets_its_targets_with_whole_documents(spark, tmp_path):
     order = ["", "B", "a", "empty", "hot", "é", "￿", "\U0001f600", None]
     sources = [*rng.choices(order[:3] + order[4:], [1, 3, 9, 30, 1, 5, 2, 4], k=900), "empty", "empty"]
     sizes = [rng.choice([0, 1, 5, 40, 300]) for _ in range(899)] + [20_000, 0, 0]
-    rows = [(i, "x\xa0y\t" * n or rng.choice([None, "", " "]), source) for i, (n, source) in enumerate(zip(sizes, sources))]
+    texts = ["x\xa0y\t" * size or rng.choice([None, "", " "]) for size in sizes]
+    rows = list(zip(range(len(texts)), texts, sources))
     table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     totals = {source: sum(n for n, own in zip(sizes, sources) if own == source) for source in order}
     targets = clamp_and_reshare(totals, dict(zip(order, [3, 1, 2] * 3)), 1.5, 2)
@@ -46,7 +49,8 @@ def test_the_job_meets_its_targets_with_whole_documents(spark, tmp_path):
 
 
 def test_the_sample_follows_the_plan_in_any_row_order_and_keeps_all_columns(spark):
-    rows = [(i, "w " * (i % 7), "ab"[i % 2]) for i in range(200)] + [(None, "w", None), (5, "w w w w w", "b"), (999, "w", "c")]
+    rows = [(i, "w " * (i % 7), "ab"[i % 2]) for i in range(200)]
+    rows += [(None, "w", None), (5, "w w w w w", "b"), (999, "w", "c")]
     weights = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 1.0), (None, 1.0)], "source string, weight double")
     documents = table(spark, rows, SCHEMA)
     mixer, reordered = Mixer(documents), Mixer(documents.repartition(5))

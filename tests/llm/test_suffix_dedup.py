@@ -36,16 +36,22 @@ def awkward_corpus() -> list[tuple]:
     passage, line, long_text = prose(rng, 60, "fr"), prose(rng, 9), prose(rng, 30_000, "de")
     exact = "".join(rng.choices("abcdefgh", k=100))
     texts = [None, "", "short", exact, exact[:99], f"<{exact}>", f"<{exact[:99]}>", exact[:50], exact[50:], exact * 2]
-    texts += ["a" * 70_000, "a" * 100, "ab" * 400, "\0" * 300, long_text, long_text[5_000:90_000] + "!" + long_text[:999]]
+    texts += ["a" * 70_000, "a" * 100, "ab" * 400, "\0" * 300]
+    texts += [long_text, long_text[5_000:90_000] + "!" + long_text[:999]]
     texts += [f"{prose(rng, rng.randrange(30))} {passage[rng.randrange(99) :]} {prose(rng, 5)}" for _ in range(60)]
-    texts += [f"{rng.choice('xyz') * 40}{line}{prose(rng, 1)}{rng.choice('uv') * 40}" for _ in range(150)] + [passage] * 40
+    texts += [f"{rng.choice('xyz') * 40}{line}{prose(rng, 1)}{rng.choice('uv') * 40}" for _ in range(150)]
+    texts += [passage] * 40
     ids = rng.sample(range(-(2**62), 2**62 - 1), len(texts))
     twice = prose(rng, 40)
     return [*zip(ids, texts), (7, twice), (7, twice), (7, "another " + twice), (None, passage), (None, None)]
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"a" * 30]), min_size=1), st.integers(1, 70), st.integers(1, 40))
+@given(
+    st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"a" * 30]), min_size=1),
+    st.integers(1, 70),
+    st.integers(1, 40),
+)
 def test_deep_shallow_sorting_is_a_stable_sort(parts, length, shallow_depth):
     data = b"".join(parts)
     starts = np.arange(len(data))
@@ -77,7 +83,10 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_matches_brute_force_and_shuffles_the_texts_once(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = [tuple(row) for row in jobs.read(spark, folder, "documents").select("doc_id", "text").collect()]
-    expected = {(i, n, n - len(kept), len(s), hashlib.sha256(kept).hexdigest()) for i, n, s, kept in brute_force(rows, 100)}
+    expected = {
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(rows, 100)
+    }
     report = jobs.repeated_passages(spark, folder)
     assert set(map(tuple, report.collect())) == expected
     assert plan_of(report).count("FileScan") == 1

@@ -17,7 +17,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def resource(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: folded\r\n line\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: folded\r\n line\r\n"
+    return head + b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
 
 
 def stored(record: bytes) -> bytes:
@@ -61,7 +62,7 @@ def test_the_rest_of_a_damaged_file_is_reported(spark, tmp_path):
 
 def test_the_job_reads_back_what_it_wrote(spark, tmp_path):
     bodies = [None, "", "é😀\r\n\r\n", resource(b"inner").decode(), prose(random.Random(16), 300_000), *["copy"] * 30]
-    rows = [(number - 3, None if number % 2 else "http://a.example/é \r\nX: y", body) for number, body in enumerate(bodies)]
+    rows = [(n - 3, None if n % 2 else "http://a.example/é \r\nX: y", body) for n, body in enumerate(bodies)]
     table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     payloads = {page_id: (body or "").encode() for page_id, _, body in rows}
     largest = {payload: page_id for page_id, payload in payloads.items()}
