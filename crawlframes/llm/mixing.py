@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframes.operators.skew import lookup, number_rows, running_total
-from crawlframes.sources.scratch import materialize
+from crawlframes.sources.scratch import Scratch, materialize
 
 
 def word_count(text: Column | str) -> Column:
@@ -70,13 +70,14 @@ class Mixer:
         """
         given = weights.groupBy(_key()).agg(F.sum("weight").cast("double").alias("weight"))
         weighted = self.sources.select("*", _key()).join(given, "key", "left")
-        weighted = materialize(weighted.withColumn("weight", F.expr("greatest(weight, 0)")))
-        targets = (
-            water_fill(weighted, budget_share, max_epochs)
-            .withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
-            .withColumn("rest", F.expr("target - epochs * source_size"))
-        )
-        return materialize(targets.join(self._fractions(targets), "key", "left").drop("key", "rest"))
+        with Scratch(weights.sparkSession) as scratch:
+            weighted = scratch.table(weighted.withColumn("weight", F.expr("greatest(weight, 0)")))
+            targets = (
+                water_fill(weighted, budget_share, max_epochs)
+                .withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
+                .withColumn("rest", F.expr("target - epochs * source_size"))
+            )
+            return materialize(targets.join(self._fractions(targets, scratch), "key", "left").drop("key", "rest"))
 
     def repetitions(self, rules: DataFrame) -> DataFrame:
         """Each document's ``doc_id``, ``source``, ``size`` and ``copies``, and its source's size and target."""
@@ -87,10 +88,10 @@ class Mixer:
         rows = _with_copies(self._documents.select(F.struct("*").alias("row"), _key(), self._draw), rules)
         return rows.selectExpr("row", "explode(array_repeat(0, CAST(copies AS int)))").select("row.*")
 
-    def _fractions(self, targets: DataFrame) -> DataFrame:
+    def _fractions(self, targets: DataFrame, scratch: Scratch) -> DataFrame:
         draws = self._sizes.groupBy("key", "draw").agg(F.sum("size").alias("size"))
         queued = running_total(draws, ["key"], "draw", "size", chunk_bits=52)
-        queued = materialize(lookup(queued, targets.where("rest > 0").select("key", "rest"), "key"))
+        queued = scratch.table(lookup(queued, targets.where("rest > 0").select("key", "rest"), "key"))
         cuts = queued.groupBy("key").agg(
             F.expr("max(IF(running <= rest, draw, NULL)) AS last_draw"),
             F.expr("min(IF(running <= rest, rest - running, rest)) AS gap"),
