@@ -26,9 +26,11 @@ def lookup(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str =
     """
     fill_in_settings(many.sparkSession, SKEW_SETTINGS)
     keys = [on] if isinstance(on, str) else list(on)
-    # Equal numbers of different types have different hashes, so both sides hash the type that they have in common.
-    common = many.select(keys).union(one.select(keys)).schema
-    key_hash = F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+    hashed = keys
+    if any(many.schema[key].dataType != one.schema[key].dataType for key in keys):
+        # Equal numbers of different types have different hashes, so both sides hash the type that they have in common.
+        hashed = [F.col(field.name).cast(field.dataType) for field in many.select(keys).union(one.select(keys)).schema]
+    key_hash = F.xxhash64(*hashed)
     joined = many.withColumn("_hash", key_hash).join(one.withColumn("_hash", key_hash), [*keys, "_hash"], how)
     return joined.drop("_hash")
 
