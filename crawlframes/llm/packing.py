@@ -13,11 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from crawlframes.llm.arrays import slices_by_weight
 from crawlframes.llm.tokens import ID_BYTES, Encoder
 
 POOL_PIECES = 4096
@@ -29,7 +31,8 @@ _PACKED = pa.schema(
         *((name, pa.binary()) for name in ("ids", "loss_mask")),
     ]
 )
-_BATCH_TOKENS = 1 << 20
+_SLICE_BYTES = 1 << 20
+_BATCH_TOKENS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), pool_pieces: i
     piece. Each row is an example with its own ``example_id``, also if its ``doc_id`` is null or repeated. Equally
     good pieces are taken in input order. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _pack(examples, F.col("ids"), F.col("loss_mask"), lambda ids, mask: (ids or b"", mask), limits, pool_pieces)
+    return _pack(examples, F.col("ids"), F.col("loss_mask"), lambda *columns: columns, limits, pool_pieces)
 
 
 def pack_texts(
@@ -86,9 +89,10 @@ def pack_texts(
     encoder = texts.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
     end = end_id.to_bytes(ID_BYTES, "little")
 
-    def tokenize(prompt_text: bytes | None, text: bytes | None) -> tuple[bytes, bytes | None]:
-        given = encoder.value.encode(prompt_text) if prompt_text else b""
-        return given + encoder.value.encode(text or b"") + end, bytes(len(given) // ID_BYTES) if prompt else None
+    def tokenize(prompts: pa.Array, bodies: pa.Array) -> tuple[pa.Array, pa.Array]:
+        given = encoder.value.encode(prompts)
+        masks = [bytes(len(ids) // ID_BYTES) if prompt else None for ids in given.to_pylist()]
+        return pc.binary_join_element_wise(given, encoder.value.encode(bodies), end, b""), pa.array(masks, pa.binary())
 
     return _pack(texts, F.col(prompt) if prompt else F.lit(None), F.col("text"), tokenize, limits, pool_pieces)
 
@@ -96,14 +100,19 @@ def pack_texts(
 def _pack(
     rows: DataFrame, first: Column, second: Column, to_ids_and_mask: Callable, limits: Limits, pool_pieces: int
 ) -> DataFrame:
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in batch.columns[1:])
+            for doc_ids, *content in (batch[part].columns for part in slices_by_weight(sizes, _SLICE_BYTES)):
+                yield from zip(*(column.to_pylist() for column in (doc_ids, *to_ids_and_mask(*content))))
+
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task that is run again has the same partition number, and so hands out the same ids.
         first_id = TaskContext.get().partitionId() << 33
-        values = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         pieces = (
             piece
-            for example_id, (doc_id, *content) in enumerate(values, first_id)
-            for piece in _cut(doc_id, example_id, *to_ids_and_mask(*content), limits)
+            for example_id, (doc_id, ids, mask) in enumerate(examples(batches), first_id)
+            for piece in _cut(doc_id, example_id, ids or b"", mask, limits)
         )
         return _in_batches(enumerate(_sequences(pieces, limits, pool_pieces), first_id))
 

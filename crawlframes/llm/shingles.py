@@ -7,19 +7,19 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from crawlframes.llm.arrays import GOLDEN, LOW_BYTES, Texts, changes, mix, offsets_of, ranges, runs
+from crawlframes.llm.arrays import GOLDEN, Texts, changes, mix, offsets_of, ranges, runs
+from crawlframes.llm.words import find_words, hash_words
 
 # A shingle in at most 2 ** 5 documents is a signature by itself. Up to 2 ** 10 it takes two, and beyond that three.
 CLASS_LEVELS = (5, 10)
 
-_LONG_WORD = 32
-
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit hashes of each text's shingles, ascending, and the offsets of the texts in them."""
-    hashes, word_offsets = _word_hashes(Texts(pc.ascii_lower(column)))
+    texts = Texts(pc.ascii_lower(column))
+    starts, lengths = find_words(texts)
+    hashes, word_offsets = hash_words(texts, starts, lengths), np.searchsorted(starts, texts.offsets)
     word_counts = np.diff(word_offsets)
     counts = np.where(word_counts >= words, word_counts - words + 1, word_counts > 0)
     offsets = offsets_of(counts)
@@ -36,23 +36,6 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, words: int) -> tuple[np.nda
     return shingles[distinct], offsets_of(distinct)[offsets]
 
 
-def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    in_word = np.zeros(len(texts.data) + 2, bool)
-    in_word[1:-1] = (texts.data != 0x20) & ((texts.data < 0x09) | (texts.data > 0x0D))
-    is_edge = in_word[1:] != in_word[:-1]
-    is_edge[texts.offsets] = True
-    starts = np.flatnonzero(is_edge & in_word[1:])
-    lengths = np.flatnonzero(is_edge & in_word[:-1]) - starts
-    hashes = mix(lengths.view(np.uint64) * GOLDEN ^ (texts.words[starts] & LOW_BYTES[np.minimum(lengths, 8)]))
-    for at in range(8, _LONG_WORD, 8):
-        longer = np.flatnonzero(lengths > at)
-        more = texts.words[starts[longer] + at] & LOW_BYTES[np.minimum(lengths[longer] - at, 8)]
-        hashes[longer] = mix(hashes[longer] ^ more)
-    for word in np.flatnonzero(lengths > _LONG_WORD):
-        hashes[word] = xxhash.xxh3_64_intdigest(texts.data[starts[word] : starts[word] + lengths[word]])
-    return hashes, np.searchsorted(starts, texts.offsets)
-
-
 def prefix_signatures(
     tokens: np.ndarray, levels: np.ndarray, size: int, threshold: Fraction, class_levels: tuple[int, ...]
 ) -> tuple[np.ndarray, int]:

@@ -2,17 +2,23 @@
 
 import os
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from crawlframes.llm.arrays import Texts, binary_array, offsets_of, ranges
+from crawlframes.llm.words import find_words, hash_words
+
 ID_BYTES = 4
 
-_CACHED_WORDS = 1_200_000
-_CACHED_WORD_BYTES = 48
-_WORDS_PER_CALL = 500
-_PROBE = "  Two  words,\tit's 12 3 .\n\nEnd\r\x0b\x0c \N{COMBINING ACUTE ACCENT}e \N{GREEK CAPITAL LETTER SIGMA} "
+# A cache takes 16 bytes a slot and 4 an id, 56 MB in all.
+_CACHE_SLOTS = 1 << 21
+_CACHE_IDS = 6 << 20
+_STRINGS_PER_CALL = 500
+_PROBE = "  Two  words,\tit's. 12 3 ,a.b.,)\n\nEnd\r\x0b\x0c \N{COMBINING ACUTE ACCENT}e ΩΣ "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,29 +29,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes UTF-8 texts without adding special tokens. Broadcast it, and each worker sets it up once.
 
-    If the tokenizer drops white space and joins no token across it, a text's ids are those of its words. Words recur
-    so often that a bounded cache of their ids then saves most of the work.
+    Some tokenizers drop white space and end a token there and before the comma or full stop after a word. A probe text
+    tells whether this one does. A text's ids are then those of its words, and words recur so often that a bounded cache
+    of their ids, under a 64-bit hash, saves most of the work.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._ids_of_word: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        if not self._goes_by_words:
-            return self._encode_each([text])[0]
-        cache, words = self._ids_of_word, text.split()
-        if len(cache) > _CACHED_WORDS:
-            # Words are met roughly in the order of their frequency, so the latest are the ones to forget.
-            for _ in range(len(cache) - _CACHED_WORDS * 7 // 8):
-                cache.popitem()
-        new = list(set(words).difference(cache))
-        cache.update(zip(new, self._encode_each(new)))
-        ids = b"".join(map(cache.__getitem__, words))
-        for word in new:
-            if len(word) > _CACHED_WORD_BYTES:
-                del cache[word]
-        return ids
+
+    def encode(self, column: pa.Array) -> pa.Array:
+        """The packed ids of each text; none for null."""
+        texts = Texts(column)
+        return self._encode_words(texts) if self._goes_by_words else self._encode_whole(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -56,15 +51,62 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _cache(self) -> "_WordCache":
+        return _WordCache()
+
     @cached_property
     def _goes_by_words(self) -> bool:
-        whole, *words = self._encode_each([_PROBE.encode(), *_PROBE.encode().split()])
-        return whole == b"".join(words)
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for at in range(0, len(texts), _WORDS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[at : at + _WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            packed += [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-        return packed
+        probe = Texts(pa.array([_PROBE]))
+        return self._encode_words(probe) == self._encode_whole(probe)
+
+    def _encode_whole(self, texts: Texts) -> pa.Array:
+        ids, counts = self._tokenize(texts, texts.offsets[:-1], texts.lengths)
+        return binary_array(ids, offsets_of(counts))
+
+    def _encode_words(self, texts: Texts) -> pa.Array:
+        marks = np.flatnonzero((texts.data == ord(",")) | (texts.data == ord(".")))
+        before = texts.data[marks - 1]
+        starts, lengths = find_words(texts, marks[(before >= ord("a")) & (before <= ord("z"))])
+        hashes = hash_words(texts, starts, lengths)
+        places, counts, known = self._cache.find(hashes)
+        new, firsts, which = np.unique(hashes[~known], return_index=True, return_inverse=True)
+        new_ids, new_counts = self._tokenize(texts, starts[~known][firsts], lengths[~known][firsts])
+        places[~known], counts[~known] = self._cache.add(new, new_ids, new_counts)[which], new_counts[which]
+        offsets = offsets_of(counts)[np.searchsorted(starts, texts.offsets)]
+        return binary_array(self._cache.ids[ranges(places, counts)], offsets)
+
+    def _tokenize(self, texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokenizer's ids for these stretches of bytes, one after the other, and how many each has."""
+        data, stretches = memoryview(texts.data), np.column_stack([starts, starts + lengths])
+        ids, counts = [np.zeros(0, "<u4")], []
+        for at in range(0, len(stretches), _STRINGS_PER_CALL):
+            strings = [str(data[a:b], "utf-8", "replace") for a, b in stretches[at : at + _STRINGS_PER_CALL].tolist()]
+            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+            counts += map(len, found)
+        return np.concatenate(ids), np.array(counts, np.int64)
+
+
+class _WordCache:
+    """Where the ids of words lie in ``ids``. A slot goes to the first word that asks, which tends to be frequent."""
+
+    def __init__(self):
+        self._slots = np.zeros(_CACHE_SLOTS, [("hash", np.uint64), ("place", np.int32), ("count", np.int32)])
+        self.ids, self._used = np.zeros(_CACHE_IDS, "<u4"), 0
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        slots = self._slots.take((hashes % _CACHE_SLOTS).view(np.int64))
+        return slots["place"].astype(np.int64), slots["count"].astype(np.int64), slots["hash"] == hashes
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Put the ids of new words after the others and return their places. A full cache has them until next time."""
+        places, end = self._used + offsets_of(counts)[:-1], self._used + len(ids)
+        if end > len(self.ids):
+            self.ids = np.resize(self.ids, end + len(ids))
+        self.ids[self._used : end] = ids
+        if end <= _CACHE_IDS:
+            free = self._slots["hash"][hashes % _CACHE_SLOTS] == 0
+            entries = np.rec.fromarrays([hashes[free], places[free], counts[free]], self._slots.dtype)
+            self._slots[hashes[free] % _CACHE_SLOTS], self._used = entries, end
+        return places
