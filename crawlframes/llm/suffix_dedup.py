@@ -30,7 +30,7 @@ from crawlframes.llm.shards import Levels, Shards
 MIN_BYTES = 100
 
 _SCAN_BYTES = 1 << 15
-_SORTED_PIECES = 1 << 13
+_SORTED_PIECES = 1 << 12
 _LAST_ID = np.iinfo(np.int64).max
 # Bit i of ``windows`` stands for the window at byte ``start + i`` of the text in ``row`` of ``shard``.
 _REPEATS = pa.schema([("shard", pa.int32()), ("row", pa.int32()), ("start", pa.int32()), ("windows", pa.int64())])
@@ -152,8 +152,9 @@ def _pieces_to_sort(cutter: _Cutter, buckets: int, hot_level: int, shard: pa.Tab
     lengths = sent.windows + overhang
     routes = (sent.anchors << 6).view(np.int64) + sent.shifts
     doc_ids = shard["doc_id"].fill_null(_LAST_ID).to_numpy()[texts.owners(sent.starts)]
-    view = memoryview(texts.data)
-    contents = pa.array([view[at : at + n] for at, n in zip(sent.starts.tolist(), lengths.tolist())], pa.binary())
+    # Arrow never releases a memoryview that it is given, so the pieces are cut from a copy.
+    data = texts.data.tobytes()
+    contents = pa.array([data[at : at + n] for at, n in zip(sent.starts.tolist(), lengths.tolist())], pa.binary())
     to_sort = table(sent.starts, masks, sent.anchors, routes, doc_ids, contents)
 
     repeated = ranges(copies.starts, copies.windows)
@@ -194,15 +195,20 @@ def _find_repeats(bucket: pa.Table, min_bytes: int) -> pa.Table:
 
 
 def _later_windows(pieces: pa.Table, min_bytes: int) -> pa.Table:
-    """Sort the suffixes of pieces that are in corpus order. Equal windows have their anchor in the same place."""
-    texts = Texts(pieces["piece"])
-    owners, bits = _unpack_bits(pieces["windows"].to_numpy())
-    starts, same_shift = texts.offsets[owners] + bits, pieces["route"].to_numpy()[owners] - bits
-    order, differs = sort_suffixes(texts.data, starts, np.full(len(starts), min_bytes), same_shift)
-    later = np.sort(order[~differs])
-    heads, _ = runs(owners[later])
-    places = pieces.select(["shard", "row", "start"]).take(owners[later[heads]])
-    return places.append_column("windows", pa.array(_pack_bits(bits[later], heads)))
+    """Sort the suffixes of pieces that are in corpus order.
+
+    Equal windows have their anchor in the same place, so a crowd of pieces is sorted a few such places at a time.
+    """
+    texts, routes, masks = Texts(pieces["piece"]), pieces["route"].to_numpy(), pieces["windows"].to_numpy()
+    repeats = np.zeros(len(masks), np.int64)
+    for shifts in np.array_split(np.arange(64), min(64, max(1, len(masks) // _SORTED_PIECES))):
+        # A window's bit is the place of the anchor in its piece, less that in the window.
+        chosen = np.bitwise_or.reduce(np.uint64(1 << 63) >> shifts.view(np.uint64)) >> (~routes & 63).view(np.uint64)
+        owners, bits = _unpack_bits(masks & chosen.view(np.int64))
+        starts, same_shift = texts.offsets[owners] + bits, routes[owners] - bits
+        order, differs = sort_suffixes(texts.data, starts, np.full(len(starts), min_bytes), same_shift)
+        np.add.at(repeats, owners[order[~differs]], np.int64(1) << bits[order[~differs]])
+    return pieces.select(["shard", "row", "start"]).append_column("windows", pa.array(repeats)).filter(repeats != 0)
 
 
 def _cut_out(min_bytes: int, whole_characters: bool, shard: pa.Table, repeats: pa.Table) -> pa.Table:
