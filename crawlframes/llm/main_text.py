@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from operator import mul
 from typing import NamedTuple
 
@@ -21,21 +22,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframes.llm.min_cut import source_side
-from crawlframes.llm.page_blocks import HEADINGS, Block, Element, read_blocks
+from crawlframes.llm.page_blocks import HEADINGS, Block, Element, read_layout
 
 SAMPLE_PAGES = 2_000
 
 # Elements, and words in class names, ids and roles, by which pages commonly mark what is not their article.
-_BOILERPLATE_TAGS = frozenset("aside dialog fieldset footer form header menu nav search".split())
+_BOILERPLATE_TAGS = frozenset("aside dialog fieldset footer menu nav search".split())
 _BOILERPLATE_NAMES = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist
     comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond responses search share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar
-    topbar trending widget""".split()
+    reply respond responses search share sharing signup social sponsor sponsored subscribe teaser toolbar topbar
+    trending""".split()
 )
+# Marks that are also put on a wrapper of the whole page, and those that an article's own heading may have.
+_LAYOUT_NAMES = frozenset("form rail side sidebar widget".split())
 _HEADER_NAMES = frozenset("head header".split())
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
 # Class names such as 'has-sidebar' or 'tag-social' describe an element's surroundings or topic, not its purpose.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:category|tag)-\S*|(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -46,11 +50,11 @@ _MARKED = 20.0
 _SMOOTHNESS = 3.0
 _FARTHEST_NEIGHBOUR = 6
 _UNITS = 16
-_EXAMPLES_PER_LABEL = 20
+_EXAMPLES_PER_LABEL = 5
 
 
 class Features(NamedTuple):
-    """What the classifier sees of a block, or the weight that it gives each of these."""
+    """What the classifier sees of a block, each from 0 to 1, or the weight that it gives each of these."""
 
     bias: float
     in_core: float
@@ -58,20 +62,20 @@ class Features(NamedTuple):
     link_share: float
     ends_sentence: float
     is_paragraph: float
-    is_title: float
+    is_headline: float
 
 
 @dataclass(frozen=True)
 class BlockClassifier:
     """Logistic regression on blocks. The default weights are the prior from which ``fit`` starts."""
 
-    weights: Features = Features(-7.0, 6.0, 0.45, -3.5, 0.6, 0.6, 3.0)
+    weights: Features = Features(-7.0, 6.0, 4.5, -3.5, 0.6, 0.6, 6.5)
 
     def fit(self, pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> "BlockClassifier":
         """Refine the weights on the ``html`` of at most ``sample_pages`` pages, those with the least hash of their id.
 
-        Pages label themselves where they have an article element: its blocks are content unless they are marked as
-        boilerplate, and marked blocks are not. Without such pages the weights stay as they are.
+        Pages label themselves where they have an article element: its unmarked blocks are content, and marked blocks
+        around it are boilerplate. Without such pages the weights stay as they are.
         """
         draws = pages.select(F.xxhash64("page_id").alias("draw"), F.make_valid_utf8("html").alias("html"))
         last_draw = draws.select("draw").orderBy("draw").limit(sample_pages).agg(F.max("draw")).first()[0]
@@ -84,8 +88,8 @@ class BlockClassifier:
     def _most_probable(self, features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> Features:
         """Maximize the posterior under a unit normal prior, by Newton steps with the curvature's upper bound.
 
-        The blocks of one site are far from independent, and markup labels more of the content than of the boilerplate.
-        So each label counts as the same small number of examples.
+        The blocks of one site are far from independent, and markup labels more of the content than of the boilerplate,
+        some of it wrongly. So each label counts as the same small number of examples.
         """
         weights = prior = np.array(self.weights)
         of_same_label = np.where(labels, counts @ labels, counts @ (1 - labels))
@@ -123,13 +127,14 @@ class _Page:
     """A page's blocks, which of its elements are marked as boilerplate, and the "core" that holds most of its prose."""
 
     def __init__(self, html: str):
-        self._elements, self._blocks = read_blocks(html)
+        self._title, self._elements, self._blocks = read_layout(html)
         self._prose = dict.fromkeys(self._elements, 0.0)
         for block in self._blocks:
             self._prose[block.element] += len(block.text) * (1 - block.link_share)
         self._in_article = self._within({element for element in self._elements if element.tag == "article"})
         self._marked = self._within(self._boilerplate())
         self._in_core = self._within({self._core()})
+        self._headline = self._find_headline()
 
     def main_text(self, weights: Features) -> str:
         odds = (sum(map(mul, weights, self._features(b))) - _MARKED * (b.element in self._marked) for b in self._blocks)
@@ -138,14 +143,22 @@ class _Page:
 
     def examples(self) -> set[tuple[Features, bool]]:
         """Blocks that look the same count once, so that a long page doesn't outweigh the others."""
-        labelled = self._in_article | self._marked if self._in_article - self._marked else ()
-        return {(self._features(b), b.element not in self._marked) for b in self._blocks if b.element in labelled}
+        content = self._in_article - self._marked
+        labelled = content and content | (self._marked - self._in_core)
+        return {(self._features(b), b.element in content) for b in self._blocks if b.element in labelled}
 
     def _features(self, block: Block) -> Features:
         in_core, tag = block.element in self._in_core, block.element.tag
-        log_length, link_share = min(len(block.text).bit_length(), 10), math.ceil(4 * block.link_share - 0.5) / 4
+        log_length, link_share = min(len(block.text).bit_length() / 10, 1), math.ceil(4 * block.link_share - 0.5) / 4
         ends_sentence = block.text.endswith(_SENTENCE_ENDS)
-        return Features(1, in_core, log_length, link_share, ends_sentence, tag == "p", tag == "h1")
+        return Features(1, in_core, log_length, link_share, ends_sentence, tag == "p", block is self._headline)
+
+    def _find_headline(self) -> Block | None:
+        """The top heading that opens the core, or else one that stands at most a byline before it."""
+        unmarked = [block for block in self._blocks if block.element not in self._marked]
+        first = next((place for place, block in enumerate(unmarked) if block.element in self._in_core), 0)
+        nearest = reversed(unmarked[max(0, first - 2) : first + 1])
+        return next((block for block in nearest if block.element.tag in ("h1", "h2")), None)
 
     def _edges(self) -> Iterator[tuple[int, int, int]]:
         """Marked boilerplate is put between the parts of an article at will, so it has no hold on its neighbours."""
@@ -164,45 +177,59 @@ class _Page:
                 tops.add(element)
         return tops
 
+    def _around(self, bottoms: set[Element]) -> set[Element]:
+        """These elements and all above them."""
+        for element in self._elements[:0:-1]:
+            if element in bottoms:
+                bottoms.add(element.parent)
+        return bottoms
+
     def _boilerplate(self) -> set[Element]:
-        """The marked elements, but for an article's own header and for wrappers of the title and most of the prose."""
-        prose, has_title = dict(self._prose), set()
+        """The marked elements, but for an article's own header and for wrappers of the article."""
+        prose = dict(self._prose)
         for element in self._elements[:0:-1]:
             prose[element.parent] += prose[element]
-            if element.tag in ("h1", "main") or element in has_title:
-                has_title.update((element, element.parent))
-        marked = set()
-        for element in self._elements:
-            if not element.names and element.tag not in _BOILERPLATE_TAGS:
-                continue
-            words = _name_words(element)
-            is_header = element.tag == "header" or words & _HEADER_NAMES
-            heads_article = is_header and (element in self._in_article or words & _CONTENT_NAMES - {"main"})
-            wraps_article = 2 * prose[element] > prose[self._elements[0]] and not is_header
-            if is_header or element.tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_NAMES:
-                if not (element in has_title and (heads_article or wraps_article)):
-                    marked.add(element)
-        return marked
+        has_title, has_heading, has_content = (
+            self._around(set(filter(test, self._elements)))
+            for test in (lambda e: e.tag in ("h1", "main"), lambda e: e.tag in HEADINGS, _is_content)
+        )
+
+        def is_marked(element: Element) -> bool:
+            words = _name_words(element) | {element.tag}
+            signs = [element in has_title, element in has_content, 2 * prose[element] > prose[self._elements[0]]]
+            if element.tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_NAMES:
+                return not (signs[0] and signs[2])
+            if words & _HEADER_NAMES:
+                return not (element in has_heading and (element in self._in_article or words & _ARTICLE_NAMES))
+            return bool(words & _LAYOUT_NAMES) and sum(signs) < 2
+
+        return set(filter(is_marked, self._elements))
 
     def _core(self) -> Element:
         """The element with the most unmarked prose close below it, or the article element around that one.
 
-        Prose counts half for each level that it lies deeper. A title or a name such as 'post' doubles the score.
+        Prose counts half for each level that it lies deeper. A name such as 'post' doubles the score, and so does a top
+        heading; a heading with which the page's title begins makes it eightfold.
         """
-        scores, boosts = defaultdict(float), defaultdict(int)
-        for element in reversed(self._elements):
-            if element in self._marked:
-                continue
-            is_leaf = element.parent and element not in scores and not _is_content(element)
-            if is_leaf:
-                scores[element.parent] += self._prose[element]
-                boosts[element.parent] |= element.tag == "h1"
+        scores, doublings, is_split = defaultdict(float), defaultdict(int), set()
+        for previous, block in pairwise([None, *self._blocks]):
+            element = block.element
+            if previous and previous.element is element:
+                is_split.add(element)
+            if element.tag in HEADINGS and element not in self._marked and not block.link_share:
+                weight = 3 if self._title.startswith(block.text) else element.tag == "h1"
+                doublings[element.parent] = max(doublings[element.parent], weight)
+        for element in (element for element in reversed(self._elements) if element not in self._marked):
+            holds_blocks = element in scores or _is_content(element) or element in is_split and element.tag != "p"
+            if element.parent and not holds_blocks:
+                counts = element.tag not in HEADINGS or element in self._in_article
+                scores[element.parent] += counts * self._prose[element]
                 continue
             scores[element] += self._prose[element]
-            boosts[element] += _is_content(element) + (element in self._in_article)
+            doublings[element] += _is_content(element) + (element in self._in_article)
             if element.parent:
                 scores[element.parent] += scores[element] / 2
-        core = max(scores, key=lambda element: scores[element] * 2 ** boosts[element])
+        core = max(scores, key=lambda element: scores[element] * 2 ** doublings[element])
         headed = {element.parent for element in self._elements if element.tag in HEADINGS}
         while core.parent in self._in_article or core.tag == "section" and core.parent in headed:
             core = core.parent
@@ -210,6 +237,8 @@ class _Page:
 
 
 def _name_words(element: Element) -> set[str]:
+    if not element.names:
+        return set()
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", element.names))}
 
 

@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -54,42 +55,53 @@ class Block:
     element: Element
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's elements, parents first, and its non-empty blocks in page order. No markup is an error."""
+class Layout(NamedTuple):
+    """A page's title, its elements with parents first, and its non-empty blocks in page order."""
+
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def read_layout(html: str) -> Layout:
+    """No markup is an error. A single line break is a space, and two in a row end a block."""
     reader = _BlockReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
-    return reader.elements, reader.blocks
+    return Layout(" ".join(reader.title.split()), reader.elements, reader.blocks)
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("body", "", None, 0)], []
+        self.title, self.elements, self.blocks = "", [Element("body", "", None, 0)], []
         self._element = self.elements[0]
         self._open_counts = dict.fromkeys(_BLOCKS, 0)
-        self._texts, self._linked, self._in_link = [], 0, False
-        self._unseen_tag, self._unseen_depth, self._hidden_from = None, 0, None
+        self._texts, self._linked, self._in_link, self._after_break = [], 0, False, False
+        self._unseen_tag, self._open_unseen, self._hidden_from = None, {}, None
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if self._unseen_tag:
-            self._unseen_depth += tag == self._unseen_tag
+            self._open_unseen[tag] = self._open_unseen.get(tag, 0) + 1
         elif tag in _BLOCKS:
             self._open(tag, dict(attributes))
+        elif tag == "hr" or tag == "br" and self._after_break:
+            self._end_block()
         elif tag == "br":
             self._texts.append(" ")
-        elif tag == "hr":
-            self._end_block()
+            self._after_break = True
         elif tag in _UNSEEN or attributes and tag not in _NOT_OPENED and _is_hidden(dict(attributes)):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, {tag: 1}
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_tag:
-            self._unseen_depth -= tag == self._unseen_tag
-            self._unseen_tag = self._unseen_tag if self._unseen_depth else None
-        elif tag in _BLOCKS:
+        if self._unseen_tag and self._open_unseen.get(tag):
+            self._open_unseen[tag] -= 1
+            self._unseen_tag = self._unseen_tag if self._open_unseen[self._unseen_tag] else None
+        elif tag in _BLOCKS and (self._open_counts[tag] or not self._unseen_tag):
+            # The end of a block also ends an unseen element that was left open in it.
+            self._unseen_tag = None
             self._end_block()
             remaining = self._open_counts[tag] - 1
             while self._open_counts[tag] > remaining >= 0:
@@ -101,6 +113,9 @@ class _BlockReader(HTMLParser):
         if not self._unseen_tag and not self._hidden_from:
             self._texts.append(data)
             self._linked += len(data.strip()) if self._in_link else 0
+            self._after_break &= data.isspace()
+        elif self._unseen_tag == "title":
+            self.title += data
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Outside XML, '<![' begins a comment. The inherited method fails on sections that it doesn't know."""

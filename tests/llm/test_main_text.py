@@ -38,6 +38,26 @@ CASES = {
         f"<div>{f'<div><b>Ann</b><p>{ASIDE}</p></div>' * 4}</div></div><div>(c) The Post</div>",
         ARTICLE,
     ),
+    "short article, many unmarked comments": (
+        f"<title>Fog | The Post</title><div><h1>The Post</h1></div><div><h2>Fog</h2><p>{FIRST}</p></div>"
+        f"<div>{f'<div><p>{ASIDE}</p><p>Reply</p></div>' * 12}</div>",
+        f"Fog\n{FIRST}",
+    ),
+    "line breaks": (
+        f"<div>{MENU}</div><div>{FIRST}<br> <br>{SECOND}</div><div>Opening hours and how to find us</div>",
+        f"{FIRST}\n{SECOND}",
+    ),
+    "blog widget": (
+        f"<div class='widget'><div class='post'><div class='post-header'><h3>Fog</h3></div><div>{FIRST}</div>"
+        f"<div>{SECOND}</div></div></div><div class='widget'><div class='content'><p>{ASIDE}</p></div></div>",
+        f"Fog\n{FIRST}\n{SECOND}",
+    ),
+    "headline apart": (
+        f"<div><h1>The Post</h1>{MENU}</div><div><h1>Fog</h1></div><div><p>{FIRST}<p>Yes<p>{SECOND}</div>",
+        ARTICLE,
+    ),
+    "only a heading": (f"<nav>{MENU}</nav><article><h1>Fog</h1></article><div>(c) The Post</div>", "Fog"),
+    "unclosed control": (f"<div><button>Menu</div><article>{BODY}</article>", ARTICLE),
     "table layout": (f"<table><tr><td>{MENU}<td>{BODY}<tr><td>All rights reserved</table>", ARTICLE),
     "wrapping form": (f"<form><nav>{MENU}</nav><div class='content-sidebar-wrap'>{BODY}</div></form>", ARTICLE),
     "interruptions": (
