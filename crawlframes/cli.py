@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from crawlframes.plans import crawls, links, logs, measurements, pages, predictions, studies
 from crawlframes.session import build_session
@@ -28,6 +28,7 @@ _OPTION_HELP = {
     "input_dir": "folder of the input tables",
     "iterations": "number of power iterations",
     "json": "also write the table as JSON",
+    "k": "number of neighbours per query",
     "keyword": "text to look for, case ignored",
     "load": "name of this delivery; a name that was merged before has no effect",
     "max_body_bytes": "largest page to accept; a larger one gives an error",
@@ -51,6 +52,7 @@ _OPTION_HELP = {
     "store_dir": "folder of a page store, as page-snapshot writes it",
     "tasks": "number of fetching tasks, one per core if left out",
     "timeout": "seconds that one whole fetch may take",
+    "tokenizer_dir": "folder of the tokenizer files, TOKENIZER_DIR if left out",
     "train_before": "ISO date or time, in UTC, that divides training rows from scored rows",
     "user_agent": "User-Agent header of every request",
 }
@@ -66,10 +68,10 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crawlframes", description="Run a crawl or an analysis of crawls on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -83,8 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``offered`` commands, by default one of ``jobs``."""
+    options = vars(build_parser(offered).parse_args(argv))
     job = options.pop("job")
     parameters = inspect.signature(job).parameters
     if "client" in parameters:
