@@ -5,6 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframes.operators.skew import lookup, number_rows
+from crawlframes.sources.scratch import materialize_measured
+
+PART_TURNS = 1024
+
+_SIDES = ("chosen", "rejected")
 _TURNS = "array<struct<role: string, text: string>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -48,18 +54,7 @@ class ChatTemplate:
         return F.concat(F.lit(self.opening), turn["role"], F.lit(self.after_role))
 
 
-def gather_conversations(turns: DataFrame) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, a row per ``conv_id`` with its ``turns`` in order.
-
-    Repeated rows count once and are merged before the shuffle. Different rows with the same number all stay, ordered by
-    role and text; a null number comes first. Rows with a null ``conv_id`` form one conversation. A conversation is one
-    training example and has to fit into a row.
-    """
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
-    return turns.groupBy("conv_id").agg(F.transform(ordered, lambda turn: turn.dropFields("turn")).alias("turns"))
-
-
-def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Split each pair of a ``chosen`` and a ``rejected`` array of ``(role, text)`` at their longest common prefix.
 
     Returns a row per input row, without a shuffle: ``conv_id``, ``prompt_turns``, the rendered ``prompt``, the rendered
@@ -70,28 +65,80 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     A null conversation is empty, and so is a null role or text. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    chosen, rejected, shared = F.col("chosen"), F.col("rejected"), F.col("prompt_turns")
-    agreement = F.array_append(F.zip_with(chosen, rejected, lambda one, other: one.eqNullSafe(other)), False)
-    split = (
-        pairs.select("conv_id", _without_nulls(chosen).alias("chosen"), _without_nulls(rejected).alias("rejected"))
-        .withColumn("prompt_turns", (F.array_position(agreement, False) - 1).cast("int"))
-        .withColumns(
-            {
-                "prompt": F.slice(chosen, 1, shared),
-                "chosen": F.slice(chosen, shared + 1, F.size(chosen)),
-                "rejected": F.slice(rejected, shared + 1, F.size(rejected)),
-            }
+    whole = pairs.selectExpr("conv_id", "0L AS first_turn", *_SIDES)
+    return _rendered(_compared(whole, template), template).drop("first_turn")
+
+
+def format_preferences(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
+    """``format_pairs`` for two tables with a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    No task gathers more than ``part_turns`` turns of a conversation. A longer pair comes out in several rows, whose
+    texts join up in the order of ``first_turn``; each has the ``status`` of the whole pair.
+
+    Repeated rows count once. Different rows with the same number all stay, ordered by role and text, and a null number
+    comes first. Rows with a null ``conv_id`` form one conversation, and one that a table lacks is empty there.
+    """
+    turns = DataFrame.unionByName(
+        *(
+            rows.selectExpr("struct(conv_id) AS pair", f"'{side}' AS side", "struct(turn, role, text) AS turn")
+            for side, rows in zip(_SIDES, (chosen, rejected))
         )
     )
-    replies = [F.array_contains(turns["role"], template.trained_role) for turns in (chosen, rejected)]
-    status = F.when(chosen == rejected, "identical").when(replies[0] & replies[1], "ok").otherwise("no_reply")
-    return split.select(
+    lengths = turns.groupBy("pair", "side").count()
+    long_pairs, found = materialize_measured(lengths.where(F.col("count") > part_turns).select("pair").distinct())
+    short = lookup(turns, long_pairs, "pair", "left_anti").withColumn("first_turn", F.expr("0L"))
+    parts = _compared(_gathered(short), template)
+    if found["rows"]:
+        parts = parts.unionByName(_in_parts(lookup(turns, long_pairs, "pair", "left_semi"), template, part_turns))
+    return _rendered(parts, template)
+
+
+def _in_parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Compare long conversations part by part, and tell every part where its whole pair forks and last replies."""
+    placed = number_rows(turns.distinct(), ["pair", "side"], ["turn"], "place")
+    first_turn = F.expr(f"(place - 1) DIV {part_turns:d} * {part_turns:d}")
+    parts = _compared(_gathered(placed.withColumn("first_turn", first_turn)), template)
+    replies = [f"{side}_reply" for side in _SIDES]
+    wholes = parts.groupBy("pair").agg(F.min("fork").alias("fork"), *(F.max(name).alias(name) for name in replies))
+    return lookup(parts.drop("fork", *replies), wholes, "pair")
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
+    return turns.groupBy("pair", "first_turn").agg(*sides).withColumn("conv_id", F.col("pair.conv_id"))
+
+
+def _compared(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Add the number of the first turn that differs, as ``fork``, and that of each side's last reply; else null."""
+    first, chosen, rejected = F.col("first_turn"), F.col("chosen"), F.col("rejected")
+    agreement = F.zip_with(chosen, rejected, lambda one, other: one.eqNullSafe(other))
+
+    def last_reply(turns: Column) -> Column:
+        return F.array_max(F.transform(turns, lambda turn, place: F.when(turn["role"] == template.trained_role, place)))
+
+    return (
+        parts.withColumns({side: _without_nulls(F.col(side)) for side in _SIDES})
+        .withColumn("fork", F.when(chosen != rejected, first + F.array_position(agreement, False) - 1))
+        .withColumns({f"{side}_reply": first + last_reply(F.col(side)) for side in _SIDES})
+    )
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    shared = "CAST(IF(fork IS NULL, size(chosen), least(greatest(fork - first_turn, 0), size(chosen))) AS int)"
+    split = parts.selectExpr(
         "conv_id",
-        status.alias("status"),
-        "prompt_turns",
-        *(template.render(F.col(part)).alias(part) for part in ("prompt", "chosen", "rejected")),
-        *(template.loss_spans(F.col(part)).alias(f"{part}_mask") for part in ("chosen", "rejected")),
+        "first_turn",
+        """CASE WHEN fork IS NULL THEN 'identical'
+                WHEN chosen_reply >= fork AND rejected_reply >= fork THEN 'ok'
+                ELSE 'no_reply' END AS status""",
+        f"{shared} AS prompt_turns",
+        f"slice(chosen, 1, {shared}) AS prompt",
+        *(f"slice({side}, {shared} + 1, size({side})) AS {side}" for side in _SIDES),
     )
+    texts = {name: template.render(F.col(name)) for name in ("prompt", *_SIDES)}
+    return split.withColumns(texts | {f"{side}_mask": template.loss_spans(F.col(side)) for side in _SIDES})
 
 
 def _without_nulls(turns: Column) -> Column:

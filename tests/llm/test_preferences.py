@@ -2,10 +2,11 @@
 
 import random
 
-from crawlframes.llm.preferences import ChatTemplate, format_preferences, gather_conversations
+from crawlframes.llm.preferences import ChatTemplate, format_pairs, format_preferences
 from tests.llm.support import plan_of, table
 
 TURNS = "array<struct<role: string, text: string>>"
+ROWS = "conv_id bigint, turn bigint, role string, text string"
 PAIRS = f"conv_id bigint, chosen {TURNS}, rejected {TURNS}"
 
 
@@ -35,7 +36,7 @@ def test_matches_brute_force_without_python_or_a_shuffle(spark):
     for conv_id in range(3, 300):
         start = rng.choices(turns, k=rng.randrange(4))
         rows.append((conv_id, *(start + rng.choices(turns, k=rng.randrange(4)) for _ in range(2))))
-    result = format_preferences(table(spark, rows, PAIRS))
+    result = format_pairs(table(spark, rows, PAIRS))
     assert list(map(tuple, result.collect())) == [brute_force(*row) for row in rows]
     assert not any(node in plan_of(result) for node in ("Python", "Arrow", "Exchange"))
 
@@ -43,14 +44,34 @@ def test_matches_brute_force_without_python_or_a_shuffle(spark):
 def test_another_template_by_hand(spark):
     question = ("human", "2+2?")
     pairs = table(spark, [(1, [question, ("bot", "4")], [question, ("bot", "five")])], PAIRS)
-    row = format_preferences(pairs, ChatTemplate("[", "] ", "</s>", "", "bot")).first()
+    row = format_pairs(pairs, ChatTemplate("[", "] ", "</s>", "", "bot")).first()
     assert tuple(row) == (1, "ok", 1, "[human] 2+2?</s>", "[bot] 4</s>", "[bot] five</s>", [(6, 11)], [(6, 14)])
 
 
-def test_gathering_orders_turns_and_merges_repeated_rows(spark):
-    schema = "conv_id bigint, turn bigint, role string, text string"
-    rows = [(1, 10, "user", "c"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, None, None, None)]
-    gathered = dict(gather_conversations(table(spark, [*rows, (None, 0, "user", "z")], schema)).collect())
-    assert gathered == {1: [(None, None), ("user", "a"), ("user", "b"), ("user", "c")], None: [("user", "z")]}
-    assert gather_conversations(table(spark, [], schema)).collect() == []
-    assert format_preferences(table(spark, [], PAIRS)).collect() == []
+def test_long_conversations_come_in_parts_that_join_up(spark):
+    rng, pairs = random.Random(10), []
+    turns = [(role, text) for role in ("user", "assistant") for text in ("yes", "no", None)]
+    for conv_id in [None, *range(60)]:
+        start = rng.choices(turns, k=rng.choice([1, 2, 4, 8, 13, 300]))
+        pairs.append((conv_id, *(start + rng.choices(turns, k=rng.choice([0, 1, 2, 9])) for _ in range(2))))
+    chosen, rejected = (
+        table(spark, [(pair[0], side * n, *turn) for pair in pairs for n, turn in enumerate(pair[side])] * side, ROWS)
+        for side in (1, 2)
+    )
+    parts = sorted(format_preferences(chosen, rejected, part_turns=4).collect(), key=lambda part: part.first_turn)
+    for conv_id, status, shared, *texts, good_mask, _ in (brute_force(*pair) for pair in pairs):
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert {part.status for part in own} == {status} and sum(part.prompt_turns for part in own) == shared
+        assert ["".join(part[name] for part in own) for name in ("prompt", "chosen", "rejected")] == texts
+        trained = [part.chosen[start:end] for part in own for start, end in part.chosen_mask]
+        assert trained == [texts[1][start:end] for start, end in good_mask]
+    assert max((part.prompt + part.chosen).count("<|im_end|>") for part in parts) == 4
+
+
+def test_turn_tables_with_ties_repeats_and_a_missing_side(spark):
+    rows = [(1, 10, "u", "c"), (1, 2, "u", "b"), (1, 2, "u", "a"), (1, 2, "u", "a"), (1, None, None, None)]
+    nothing = table(spark, [], ROWS)
+    result = format_preferences(table(spark, rows, ROWS), nothing, ChatTemplate("", ":", ";", "", "u"))
+    assert result.collect() == [(1, 0, "no_reply", 0, "", ":;u:a;u:b;u:c;", "", [(4, 6), (8, 10), (12, 14)], [])]
+    assert not any(node in plan_of(result) for node in ("Python", "Arrow"))
+    assert format_preferences(nothing, nothing).collect() == format_pairs(table(spark, [], PAIRS)).collect() == []
