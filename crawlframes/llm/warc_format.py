@@ -10,6 +10,8 @@ from pyarrow import fs
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+# The version line and the field lines after it. The first other line ends a false record, however much text follows.
+_HEADER_LINES = re.compile(_VERSION_LINE.pattern + rb"(?:(?:[\w!#$%&'*+.^`|~-]++:|[ \t])[^\n]*+(?<=\r)\n)*+")
 _GZIP_MEMBER = re.compile(b"\x1f\x8b\x08")
 _GZIP = 16 + zlib.MAX_WBITS
 _MAGIC_BYTES = 10
@@ -82,7 +84,7 @@ class ArchiveRange:
 
     def _plain_record(self, offset: int, with_block: bool) -> Record | None:
         size = _FIRST_READ
-        while _BLANK_LINE not in (head := self._read(offset, size)) and len(head) == size < _MAX_HEADER_BYTES:
+        while _ends_within_header(head := self._read(offset, size)) and len(head) == size < _MAX_HEADER_BYTES:
             size *= 4
         if not (parsed := _parse_head(head)):
             return None
@@ -117,11 +119,14 @@ class ArchiveRange:
         return Record(offset - len(inflater.unused_data), fields, data[block_start : block_start + length * with_block])
 
 
+def _ends_within_header(data: bytes) -> bool:
+    return bool(lines := _HEADER_LINES.match(data)) and data.find(b"\n", lines.end()) < 0
+
+
 def _parse_head(data: bytes) -> tuple[dict[str, str], int, int] | None:
     """The fields of the record header that ``data`` begins with, and the start and length of its block."""
-    end = data.find(_BLANK_LINE)
-    if end < 0 or not _VERSION_LINE.match(data):
+    if not (lines := _HEADER_LINES.match(data)) or not (head := data[: lines.end() + 2]).endswith(_BLANK_LINE):
         return None
-    _, fields, _ = split_header(data[:end])
+    _, fields, _ = split_header(head)
     length = fields.get("content-length", "")
-    return (fields, end + len(_BLANK_LINE), int(length)) if re.fullmatch("[0-9]{1,18}", length) else None
+    return (fields, len(head), int(length)) if re.fullmatch("[0-9]{1,18}", length) else None

@@ -40,6 +40,13 @@ def test_archives_inside_payloads_are_not_records(spark, tmp_path, name, wrap, r
     assert {(row.record_type, row.warc_headers["x-note"]) for row in found} == {("resource", "folded line")}
 
 
+def test_a_payload_full_of_version_lines_and_a_very_long_header(spark, tmp_path):
+    payload, url = "WARC/1.0\r\nName: value\r\n" * 50_000, "http://a.example/" + "x" * 100_000
+    archives = write_archives(table(spark, [(1, url, payload)], PAGES), str(tmp_path), compressed=False)
+    (record,) = read_archives(archives).collect()
+    assert (record.warc_headers["warc-target-uri"], bytes(record.payload)) == (url, payload.encode())
+
+
 def test_the_rest_of_a_damaged_file_is_reported(spark, tmp_path):
     whole = resource(b"x" * 300)
     files = {
