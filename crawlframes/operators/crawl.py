@@ -180,7 +180,7 @@ class Crawl:
         else:
             found = links.select(*_OPTIONS, "link").distinct()
         frontiers = self._manifest["frontiers"]
-        visited = self._read("frontier", [frontier["part"] for frontier in frontiers], _FRONTIER)
+        visited = self._read("frontier", [frontier["part"] for frontier in frontiers], _FRONTIER).where(goes_deeper)
         unvisited = drop_visited(found.withColumnRenamed("link", "url"), visited, ["request_id"])
         return cap_frontier(unvisited, ["request_id"], frontiers[-1]["largest_cap"])
 
