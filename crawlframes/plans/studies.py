@@ -38,7 +38,7 @@ def _write_json(table: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_logs(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
-    lines = text_logs.study_logs(_valid_runs(spark, input_dir), read_table(spark, input_dir, "crawl_log"))
+    lines = text_logs.study_logs(materialize(_valid_runs(spark, input_dir)), read_table(spark, input_dir, "crawl_log"))
     return write_text_logs(lines, "study_id", f"{folder}/logs")
 
 

@@ -60,6 +60,14 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return table, measures
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike a table, the result keeps its partitions and their order."""
+    context, folder = rows.sparkSession.sparkContext, _checkpoint_dir(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def discard(table: DataFrame) -> None:
     """Free a scratch table that ``materialize`` returned in this process and that nothing reads any more."""
     spark = table.sparkSession
