@@ -4,6 +4,8 @@ Documents have ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. Furth
 names, and every step turns an empty table into an empty one.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ from crawlframes.operators.skew import top_per_group
 def keep_known_languages(documents: DataFrame, min_score: float = 0.5, max_bits_per_byte: float = 8.0) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
-    A document goes if its text is null or has no letter, if no language scores ``min_score``, or if even the best one
-    needs more than ``max_bits_per_byte`` and so doesn't compress it. A null ``lang`` is filled with the prediction.
-    If no document has a label, only those without a letter go. Repeated rows are judged alike.
+    A document goes if its text is null or has no letter, or if no language scores ``min_score``. One without a label
+    may be in a language that was never learnt, so it also goes if even the best needs more than ``max_bits_per_byte``;
+    otherwise it gets that ``lang``. If no document has a label, only those without a letter go. Repeated rows are
+    judged alike.
     """
     model = LanguageModel.fit(documents)
     if not model.trees:
@@ -31,7 +34,8 @@ def keep_known_languages(documents: DataFrame, min_score: float = 0.5, max_bits_
     # A generator keeps the filter from being pushed below the scoring, which would then run twice.
     return _unpacked(
         identified.selectExpr("columns", "text", "inline(array(language))")
-        .where((F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte))
+        .where(F.col("score") >= min_score)
+        .where(F.col("bits_per_byte") <= F.when(F.isnull("columns.lang"), max_bits_per_byte).otherwise(math.inf))
         .withColumn("columns", F.col("columns").withField("lang", F.coalesce("columns.lang", "lang"))),
         documents,
     )
@@ -67,8 +71,12 @@ def mix_sources(documents: DataFrame) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize every row, repeats included, and pack the ids into sequences of 4,096; see ``pack_texts``."""
-    return pack_texts(documents, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID).drop("loss_tokens", "loss_mask")
+    """Tokenize every row, repeats included, and pack the ids into sequences of 4,096; see ``pack_texts``.
+
+    Each piece has a checksum of its ids, for whoever loads them.
+    """
+    pieces = pack_texts(documents, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
+    return pieces.drop("loss_tokens", "loss_mask").withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _packed(documents: DataFrame) -> DataFrame:
