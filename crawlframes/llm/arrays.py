@@ -12,6 +12,12 @@ LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses a worker, which would else keep the peak of every operator."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the SplitMix64 finalizer."""
     mixed = values ^ (values >> 30)
@@ -75,10 +81,12 @@ class Texts:
     """A string or binary column as one run of bytes. Text i is ``data[offsets[i] : offsets[i + 1]]``; null is empty."""
 
     def __init__(self, column: pa.Array | pa.ChunkedArray):
-        values = [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
-        padded = np.frombuffer(b"".join([*values, bytes(8)]), np.uint8)
-        self.lengths = np.fromiter(map(len, values), np.int64, len(values))
-        self.offsets = offsets_of(self.lengths)
+        values = column.cast(pa.large_binary()).fill_null(b"")
+        values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+        _, offsets, data = values.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+        padded = np.append(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.zeros(8, np.uint8))
+        self.offsets, self.lengths = offsets - offsets[0], np.diff(offsets)
         self.data = padded[:-8]
         self.words = words_at(padded)
 

@@ -7,7 +7,6 @@ parameter, leave Spark.
 A string of bytes is held as a number: a 1 followed by its bytes. So ``gram >> 8`` is the context of its last byte.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframes.llm.arrays import LOW_BYTES, Texts, runs
+from crawlframes.llm.arrays import LOW_BYTES, Texts, release_memory, runs
 from crawlframes.operators.skew import top_per_group
 from crawlframes.sources.scratch import Scratch
 
@@ -25,8 +24,8 @@ UNDETERMINED = "und"
 MAX_ORDER = 4
 MAX_NODES = 1 << 20
 
-_SLICE_BYTES = 4 << 20
-_COUNTED_GRAMS = 1 << 21
+_SLICE_BYTES = 1 << 20
+_COUNTED_GRAMS = 1 << 19
 # Code lengths are added up as whole multiples of this fraction of a bit, so a sum doesn't depend on the batch.
 _UNITS_PER_BIT = 1 << 24
 _BEYOND = np.iinfo(np.int64).max
@@ -118,7 +117,9 @@ class LanguageModel:
 
         @F.arrow_udf("lang string, score double, bits_per_byte double")
         def best_language(texts: pa.Array) -> pa.Array:
-            return model.value._best(Texts(texts))
+            languages = model.value._best(Texts(texts))
+            release_memory()
+            return languages
 
         text = F.col("text")
         return documents.withColumn(output, F.when(has_letter(text), best_language(text)).otherwise(unknown))
@@ -127,15 +128,17 @@ class LanguageModel:
         """The bits of each text (columns) in each language (rows). Each distinct gram of a slice is looked up once."""
         units = np.zeros((len(self.trees), len(texts.lengths)), np.int64)
         for at, grams in _gram_slices(texts, self.max_order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-            places, bounds = places[encoded.indices.to_numpy()], np.clip(texts.offsets - at, 0, len(grams))
+            bounds = np.clip(texts.offsets - at, 0, len(grams))
             present = np.flatnonzero(np.diff(bounds))
-            for row, tree in zip(units, self.trees.values()):
-                costs = np.rint(tree.code_lengths(distinct) * _UNITS_PER_BIT).astype(np.int64)
-                row[present] += np.add.reduceat(costs[places], bounds[present])
+            units[:, present] += self._summed_units(grams, bounds[present])
         return units / _UNITS_PER_BIT
 
+    def _summed_units(self, grams: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        encoded = pa.array(grams).dictionary_encode()
+        distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        costs = (np.rint(tree.code_lengths(distinct) * _UNITS_PER_BIT).astype(np.int64) for tree in self.trees.values())
+        return [np.add.reduceat(cost[places][encoded.indices.to_numpy()], starts) for cost in costs]
+
     def _best(self, texts: Texts) -> pa.Array:
         bits = self.code_lengths(texts)
         fewest, names = bits.min(axis=0), pa.array(list(self.trees)).take(bits.argmin(axis=0))
@@ -176,24 +179,29 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def _count_grams(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the longest gram at every byte. A task adds up its counts until they fill a buffer."""
-    buffered: dict[str, list[np.ndarray]] = defaultdict(list)
+    counted: dict[str, np.ndarray] = {}
 
     def flush() -> Iterator[pa.RecordBatch]:
-        while buffered:
-            lang, parts = buffered.popitem()
-            grams, counts = np.concatenate(parts, axis=1)
-            order = np.argsort(grams, kind="stable")
-            heads, _ = runs(grams[order])
-            totals = np.add.reduceat(counts[order], heads)
-            yield pa.record_batch([pa.repeat(lang, len(heads)), grams[order[heads]], totals], _COUNTS)
+        while counted:
+            lang, (grams, counts) = counted.popitem()
+            yield pa.record_batch([pa.repeat(lang, len(grams)), grams, counts], _COUNTS)
 
     for batch in batches:
+        release_memory()
         langs = batch["lang"].dictionary_encode()
         for index, lang in enumerate(langs.dictionary.to_pylist()):
             for _, grams in _gram_slices(Texts(batch["text"].filter(langs.indices.to_numpy() == index)), max_order):
-                grams.sort()
-                heads, counts = runs(grams)
-                buffered[lang].append(np.stack([grams[heads], counts]))
-                if sum(part.shape[1] for parts in buffered.values() for part in parts) > _COUNTED_GRAMS:
+                counted[lang] = _with_grams(counted.get(lang, np.zeros((2, 0), np.int64)), grams)
+                if sum(table.shape[1] for table in counted.values()) > _COUNTED_GRAMS:
                     yield from flush()
     yield from flush()
+
+
+def _with_grams(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Add grams to a row of distinct grams and a row of their counts."""
+    grams.sort()
+    heads, counts = runs(grams)
+    both = np.concatenate([table, [grams[heads], counts]], axis=1)
+    grams, counts = both[:, np.argsort(both[0], kind="stable")]
+    heads, _ = runs(grams)
+    return np.stack([grams[heads], np.add.reduceat(counts, heads)])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crawlframes.llm.arrays import slices_by_weight
+from crawlframes.llm.arrays import release_memory, slices_by_weight
 from crawlframes.llm.tokens import ID_BYTES, Encoder
 
 POOL_PIECES = 4096
@@ -114,7 +114,8 @@ def _pack(
             for example_id, (doc_id, ids, mask) in enumerate(examples(batches), first_id)
             for piece in _cut(doc_id, example_id, ids or b"", mask, limits)
         )
-        return _in_batches(enumerate(_sequences(pieces, limits, pool_pieces), first_id))
+        yield from _in_batches(enumerate(_sequences(pieces, limits, pool_pieces), first_id))
+        release_memory()
 
     content = [first.cast("binary").alias("first"), second.cast("binary").alias("second")]
     return rows.select(F.col("doc_id").cast("bigint"), *content).mapInArrow(pack_partition, from_arrow_schema(_PACKED))

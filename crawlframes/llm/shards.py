@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crawlframes.llm.arrays import Texts, binary_array, offsets_of, runs
+from crawlframes.llm.arrays import Texts, binary_array, offsets_of, release_memory, runs
 
 _KEYS_PER_BUCKET = 1 << 21
 
@@ -84,6 +84,7 @@ class Shards:
 
 
 def _in_order(shard: pa.Table) -> pa.Table:
+    release_memory()
     return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
