@@ -31,6 +31,8 @@ _PACKED = pa.schema(
         *((name, pa.binary()) for name in ("ids", "loss_mask")),
     ]
 )
+# Every task ends with a sequence that is partly empty. With this much input that is about one in a thousand.
+_LEAST_TASK_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 20
 _BATCH_TOKENS = 1 << 19
 
@@ -118,7 +120,14 @@ def _pack(
         release_memory()
 
     content = [first.cast("binary").alias("first"), second.cast("binary").alias("second")]
-    return rows.select(F.col("doc_id").cast("bigint"), *content).mapInArrow(pack_partition, from_arrow_schema(_PACKED))
+    tasks = min(max(1, _estimated_bytes(rows) // _LEAST_TASK_BYTES), 1 << 30)
+    given = rows.select(F.col("doc_id").cast("bigint"), *content).coalesce(tasks)
+    return given.mapInArrow(pack_partition, from_arrow_schema(_PACKED))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate: for a table the size of its files, and a very large number if it knows none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _cut(doc_id: int | None, example_id: int, ids: bytes, mask: bytes | None, limits: Limits) -> Iterator[_Piece]:
