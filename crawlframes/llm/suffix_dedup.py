@@ -30,7 +30,8 @@ from crawlframes.llm.shards import Levels, Shards
 MIN_BYTES = 100
 
 _SCAN_BYTES = 1 << 15
-_SORTED_PIECES = 1 << 12
+_SORTED_AT_ONCE = 1 << 18
+_SORTED_PIECES = _SORTED_AT_ONCE // 64
 _LAST_ID = np.iinfo(np.int64).max
 # Bit i of ``windows`` stands for the window at byte ``start + i`` of the text in ``row`` of ``shard``.
 _REPEATS = pa.schema([("shard", pa.int32()), ("row", pa.int32()), ("start", pa.int32()), ("windows", pa.int64())])
@@ -92,7 +93,7 @@ class _Pieces(NamedTuple):
     shifts: np.ndarray
     anchors: np.ndarray
 
-    def take(self, which: np.ndarray) -> "_Pieces":
+    def take(self, which: np.ndarray | slice) -> "_Pieces":
         return _Pieces(*(column[which] for column in self))
 
 
@@ -140,10 +141,9 @@ def _pieces_to_sort(cutter: _Cutter, buckets: int, hot_level: int, shard: pa.Tab
     pieces = cutter.pieces(texts)
     levels = levels_of(pieces.anchors).astype(np.int64)
     pieces, levels = pieces.take(levels > 0), levels[levels > 0]
-    same_length = (pieces.anchors << 6).view(np.int64) + pieces.windows - 1
-    order, differs = sort_suffixes(texts.data, pieces.starts, pieces.windows + overhang, same_length)
-    copies, firsts = pieces.take(np.sort(order[~differs])), np.sort(order[differs])
-    sent, masks = _salted(texts, cutter.min_bytes, pieces.take(firsts), np.maximum(levels[firsts] - hot_level, 0))
+    is_copy = _later_pieces(texts, pieces, overhang)
+    copies, salt_bits = pieces.take(is_copy), np.maximum(levels[~is_copy] - hot_level, 0)
+    sent, masks = _salted(texts, cutter.min_bytes, pieces.take(~is_copy), salt_bits)
 
     def table(starts: np.ndarray, windows: np.ndarray, spread: np.ndarray, *rest: pa.Array | np.ndarray) -> pa.Table:
         rows, number = texts.owners(starts), pa.repeat(shard["shard"][0], len(starts))
@@ -165,6 +165,17 @@ def _pieces_to_sort(cutter: _Cutter, buckets: int, hot_level: int, shard: pa.Tab
     return pa.concat_tables([to_sort, found])
 
 
+def _later_pieces(texts: Texts, pieces: _Pieces, overhang: int) -> np.ndarray:
+    """Which pieces equal an earlier one. Periodic text has a piece for every byte, so they are sorted in portions."""
+    is_copy = np.zeros(len(pieces.starts), bool)
+    for at in range(0, len(is_copy), _SORTED_AT_ONCE):
+        some = pieces.take(slice(at, at + _SORTED_AT_ONCE))
+        same_length = (some.anchors << 6).view(np.int64) + some.windows - 1
+        order, differs = sort_suffixes(texts.data, some.starts, some.windows + overhang, same_length)
+        is_copy[at + order] = ~differs
+    return is_copy
+
+
 def _salted(texts: Texts, min_bytes: int, pieces: _Pieces, salt_bits: np.ndarray) -> tuple[_Pieces, np.ndarray]:
     """Repeat each piece for every salt that its windows hash to, with a salted anchor and a mask of those windows."""
     owners = np.repeat(np.arange(len(salt_bits)), pieces.windows)

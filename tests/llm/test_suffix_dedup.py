@@ -36,7 +36,7 @@ def awkward_corpus() -> list[tuple]:
     passage, line, long_text = prose(rng, 60, "fr"), prose(rng, 9), prose(rng, 30_000, "de")
     exact = "".join(rng.choices("abcdefgh", k=100))
     texts = [None, "", "short", exact, exact[:99], f"<{exact}>", f"<{exact[:99]}>", exact[:50], exact[50:], exact * 2]
-    texts += ["a" * 70_000, "a" * 100, "ab" * 400, "\0" * 300]
+    texts += ["a" * 300_000, "a" * 100, "ab" * 400, "\0" * 300]
     texts += [long_text, long_text[5_000:90_000] + "!" + long_text[:999]]
     texts += [f"{prose(rng, rng.randrange(30))} {passage[rng.randrange(99) :]} {prose(rng, 5)}" for _ in range(60)]
     texts += [f"{rng.choice('xyz') * 40}{line}{prose(rng, 1)}{rng.choice('uv') * 40}" for _ in range(150)]
