@@ -26,7 +26,7 @@ from crawlframes.llm.arrays import binary_array, flatten, offsets_of, ranges
 from crawlframes.llm.components import smallest_reachable
 from crawlframes.llm.shards import Levels, Shards, shuffle_partitions
 from crawlframes.llm.shingles import CLASS_LEVELS, prefix_signatures, shingle_sets
-from crawlframes.operators.skew import lookup
+from crawlframes.operators.skew import lookup, with_group_totals
 from crawlframes.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
@@ -183,11 +183,20 @@ class _Linker:
         return both.where(F.expr("a != b") & similar).select("a", "b")
 
     def _tile_links(self, postings: DataFrame) -> DataFrame:
-        """Deal the sets into blocks of their likes, and verify two blocks together if they may have a new link."""
-        members = (
-            postings.groupBy("doc_id")
-            .agg(F.expr("min(label) AS label"), F.expr("xxhash64(min(main), min(label) = min(main)) AS home"))
-            .join(self._sets.selectExpr("doc_id", f"size + {_SET_WEIGHT} AS weight"), "doc_id")
+        """Deal the sets into blocks of their likes, and verify two blocks together if they may have a new link.
+
+        Sets are alike if the largest group within two signatures of them is the same, and both or neither are in it.
+        So a crowd is sent once to all the sets at its edge, and not once to each.
+        """
+        members = with_group_totals(
+            postings.select("doc_id", "label").distinct(), ["label"], F.expr("struct(count(*), label) AS crowd")
+        )
+        for _ in range(2):
+            told = postings.join(members.drop("label"), "doc_id")
+            met = with_group_totals(told, ["signature"], F.expr("max(crowd) AS largest"))
+            members = self._scratch.table(met.groupBy("doc_id", "label").agg(F.expr("max(largest) AS crowd")))
+        members = members.join(self._sets, "doc_id").selectExpr(
+            "doc_id", "label", "xxhash64(crowd.label, crowd.label = label) AS home", f"size + {_SET_WEIGHT} AS weight"
         )
         homes = members.groupBy("home").agg(F.ceil(F.sum("weight") / self._block_tokens).alias("parts"))
         block = "xxhash64(home, pmod(xxhash64(doc_id), parts)) AS block"
