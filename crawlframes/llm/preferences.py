@@ -11,6 +11,8 @@ from crawlframes.sources.scratch import materialize_measured
 PART_TURNS = 1024
 
 _SIDES = ("chosen", "rejected")
+# A join key that is never null.
+_PAIR = "struct(conv_id) AS pair"
 _TURNS = "array<struct<role: string, text: string>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -72,42 +74,57 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 def format_preferences(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """``format_pairs`` for two tables with a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
+    """``format_parts`` for two tables of turns, as ``gather_conversations`` takes them.
 
-    No task gathers more than ``part_turns`` turns of a conversation. A longer pair comes out in several rows, whose
-    texts join up in the order of ``first_turn``; each has the ``status`` of the whole pair.
-
-    Repeated rows count once. Different rows with the same number all stay, ordered by role and text, and a null number
-    comes first. Rows with a null ``conv_id`` form one conversation, and one that a table lacks is empty there.
+    A conversation that one table lacks is empty there.
     """
-    turns = DataFrame.unionByName(
-        *(
-            rows.selectExpr("struct(conv_id) AS pair", f"'{side}' AS side", "struct(turn, role, text) AS turn")
-            for side, rows in zip(_SIDES, (chosen, rejected))
+    good, bad = (
+        gather_conversations(turns, part_turns).selectExpr(
+            _PAIR, "first_turn", f"is_split AS {side}_is_split", f"turns AS {side}"
         )
+        for side, turns in zip(_SIDES, (chosen, rejected))
     )
-    lengths = turns.groupBy("pair", "side").count()
-    long_pairs, found = materialize_measured(lengths.where(F.col("count") > part_turns).select("pair").distinct())
-    short = lookup(turns, long_pairs, "pair", "left_anti").withColumn("first_turn", F.expr("0L"))
-    parts = _compared(_gathered(short), template)
-    if found["rows"]:
-        parts = parts.unionByName(_in_parts(lookup(turns, long_pairs, "pair", "left_semi"), template, part_turns))
-    return _rendered(parts, template)
-
-
-def _in_parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
-    """Compare long conversations part by part, and tell every part where its whole pair forks and last replies."""
-    placed = number_rows(turns.distinct(), ["pair", "side"], ["turn"], "place")
-    first_turn = F.expr(f"(place - 1) DIV {part_turns:d} * {part_turns:d}")
-    parts = _compared(_gathered(placed.withColumn("first_turn", first_turn)), template)
-    replies = [f"{side}_reply" for side in _SIDES]
-    wholes = parts.groupBy("pair").agg(F.min("fork").alias("fork"), *(F.max(name).alias(name) for name in replies))
-    return lookup(parts.drop("fork", *replies), wholes, "pair")
-
-
-def _gathered(turns: DataFrame) -> DataFrame:
-    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
-    return turns.groupBy("pair", "first_turn").agg(*sides).withColumn("conv_id", F.col("pair.conv_id"))
+    parts = good.join(bad, ["pair", "first_turn"], "full").selectExpr(
+        "pair.conv_id", "first_turn", "(chosen_is_split OR rejected_is_split) IS TRUE AS is_split", *_SIDES
+    )
+    return format_parts(parts, template)
+
+
+def gather_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, a row per conversation with its ``turns`` in order.
+
+    No task gathers more than ``part_turns`` turns of a conversation. A longer one ``is_split`` into rows that say how
+    many turns come before their ``first_turn``.
+
+    Repeated rows count once. Different rows with the same number all stay, ordered by role and text, and a null number
+    comes first. Rows with a null ``conv_id`` form one conversation.
+    """
+    turns = turns.selectExpr(_PAIR, "struct(turn, role, text) AS turn")
+    long_ones, found = materialize_measured(turns.groupBy("pair").count().where(F.col("count") > part_turns))
+    parts = _gathered(lookup(turns, long_ones, "pair", "left_anti"), "0L", is_split=False)
+    if not found["rows"]:
+        return parts
+    placed = number_rows(lookup(turns, long_ones, "pair", "left_semi").distinct(), ["pair"], ["turn"], "place")
+    return parts.unionByName(_gathered(placed, f"(place - 1) DIV {part_turns:d} * {part_turns:d}", is_split=True))
+
+
+def format_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``format_pairs`` for rows that also have the ``first_turn`` and ``is_split`` of ``gather_conversations``.
+
+    A split pair forks at the first difference in any of its parts. Its rows all have the ``status`` of the whole pair,
+    and their texts join up in the order of ``first_turn``.
+    """
+    compared = _compared(parts.selectExpr("conv_id", _PAIR, "first_turn", "is_split", *_SIDES), template)
+    split, replies = compared.where("is_split"), [f"{side}_reply" for side in _SIDES]
+    wholes = split.groupBy("pair").agg(F.min("fork").alias("fork"), *(F.max(name).alias(name) for name in replies))
+    informed = lookup(split.drop("fork", *replies), wholes, "pair")
+    return _rendered(compared.where("is_split IS NOT TRUE").unionByName(informed), template)
+
+
+def _gathered(turns: DataFrame, first_turn: str, is_split: bool) -> DataFrame:
+    in_order = F.transform(F.sort_array(F.collect_set("turn")), lambda turn: turn.dropFields("turn"))
+    parts = turns.groupBy("pair", F.expr(first_turn).alias("first_turn")).agg(in_order.alias("turns"))
+    return parts.select("pair.conv_id", "first_turn", F.lit(is_split).alias("is_split"), "turns")
 
 
 def _compared(parts: DataFrame, template: ChatTemplate) -> DataFrame:
