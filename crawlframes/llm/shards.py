@@ -2,21 +2,29 @@
 
 Substring and shingle operators have a key for every few bytes of text. As rows, those keys would outweigh the corpus
 many times. Here each shard counts its own keys first and sends them in packed blocks, four bytes a key, so a key that
-a third of all documents share reaches its counting task once per shard.
+a third of all documents share is sent once per shard. The blocks are added up along a tree, so however large the
+corpus is, such a key reaches a task at most ``fan_in`` times.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlframes.llm.arrays import Texts, binary_array, offsets_of, release_memory, runs
 
+FAN_IN = 1 << 16
+
 _KEYS_PER_BUCKET = 1 << 21
+_LARGEST_COUNT = np.iinfo(np.uint32).max
+_BLOCKS = "shard int, bucket int, slots binary, counts binary"
+_ANSWERS = "shard int, bucket int, levels binary"
 
 # Gives each of a shard's keys its level: the corpus has the key at most 2 ** level times.
 Levels = Callable[[np.ndarray], np.ndarray]
@@ -33,13 +41,20 @@ class Shards:
     same place. However many steps of a query read the shards, Spark shuffles the texts once.
     """
 
-    def __init__(self, documents: DataFrame, shard_bytes: int):
+    def __init__(self, documents: DataFrame, shard_bytes: int, fan_in: int = FAN_IN):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        self._fan_in = fan_in
         self.total_bytes = documents.selectExpr("sum(coalesce(octet_length(text), 0) + 16L)").first()[0] or 0
         self._least_groups = shuffle_partitions(documents.sparkSession)
         self.count = max(self._least_groups, math.ceil(self.total_bytes / shard_bytes))
         shard = F.expr(f"CAST(pmod(xxhash64(doc_id, IF(doc_id IS NULL, text, NULL)), {self.count}) AS int)")
         self._rows = documents.withColumn("shard", shard)
 
+    def team_sizes(self) -> Iterator[int]:
+        """How many neighbouring shards have met after each level of the tree, but for the last, where all do."""
+        return takewhile(lambda size: size < self.count, (self._fan_in**level for level in count(1)))
+
     def apply_with(
         self, others: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
@@ -74,13 +89,16 @@ class Shards:
             levels = Texts(answers.sort_by("bucket")["levels"]).data
             return function(shard, lambda keys: levels[np.unique(counters_of(keys), return_inverse=True)[1]])
 
-        answers = (
-            self._rows.groupBy("shard")
-            .applyInArrow(count_shard, "shard int, bucket int, slots binary, counts binary")
-            .groupBy("bucket")
-            .applyInArrow(_answer_blocks, "shard int, bucket int, levels binary")
-        )
-        return self.apply_with(answers, apply, schema)
+        blocks = self._rows.groupBy("shard").applyInArrow(count_shard, _BLOCKS)
+        return self.apply_with(self._answers(blocks, self.count), apply, schema)
+
+    def _answers(self, blocks: DataFrame, senders: int) -> DataFrame:
+        """The levels of every block. A team of senders asks as if it were one shard, and shares out the answer."""
+        if senders <= self._fan_in:
+            return blocks.groupBy("bucket").applyInArrow(_answer_blocks, _ANSWERS)
+        teams = blocks.selectExpr("*", f"CAST(shard DIV {self._fan_in:d} AS int) AS team").groupBy("team", "bucket")
+        answers = self._answers(teams.applyInArrow(_merge_blocks, _BLOCKS), math.ceil(senders / self._fan_in))
+        return teams.cogroup(answers.groupBy("shard", "bucket")).applyInArrow(_share_answer, _ANSWERS)
 
 
 def _in_order(shard: pa.Table) -> pa.Table:
@@ -104,10 +122,30 @@ def _count_blocks(shard: pa.Scalar, counters: np.ndarray) -> pa.Table:
     )
 
 
+def _added_up(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct slots of one bucket's blocks, their totals, and the place among them of each slot of each block."""
+    slots, places = np.unique(Texts(blocks["slots"]).data.view(np.uint32), return_inverse=True)
+    return slots, np.bincount(places, Texts(blocks["counts"]).data.view(np.uint32)), places
+
+
+def _merge_blocks(blocks: pa.Table) -> pa.Table:
+    slots, totals, _ = _added_up(blocks)
+    counts = np.minimum(totals, _LARGEST_COUNT).astype(np.uint32)
+    sender = {"shard": blocks["team"][:1], "bucket": blocks["bucket"][:1]}
+    return pa.table(sender | {"slots": [slots.tobytes()], "counts": [counts.tobytes()]})
+
+
 def _answer_blocks(blocks: pa.Table) -> pa.Table:
-    """Add up one bucket, and answer each block with a level per slot."""
-    slots = Texts(blocks["slots"])
-    _, places = np.unique(slots.data.view(np.uint32), return_inverse=True)
-    totals = np.bincount(places, Texts(blocks["counts"]).data.view(np.uint32))
-    levels = np.ceil(np.log2(totals)).astype(np.uint8)[places]
-    return blocks.select(["shard", "bucket"]).append_column("levels", binary_array(levels, slots.offsets // 4))
+    _, totals, places = _added_up(blocks)
+    return _with_levels(blocks, np.ceil(np.log2(totals)).astype(np.uint8)[places])
+
+
+def _share_answer(blocks: pa.Table, answer: pa.Table) -> pa.Table:
+    _, _, places = _added_up(blocks)
+    return _with_levels(blocks, Texts(answer["levels"]).data[places])
+
+
+def _with_levels(blocks: pa.Table, levels: np.ndarray) -> pa.Table:
+    """Answer each block with a level per slot."""
+    offsets = offsets_of(pc.binary_length(blocks["slots"]).to_numpy() // 4)
+    return blocks.select(["shard", "bucket"]).append_column("levels", binary_array(levels, offsets))

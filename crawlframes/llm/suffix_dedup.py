@@ -5,7 +5,8 @@ smallest hash in it. Equal windows have equal anchors, so the suffixes can be de
 Up to 64 neighbouring windows have the same anchor and travel together as one "piece" of text.
 
 1. Count the anchors of the whole corpus. A window whose anchor is unique cannot repeat and is not sorted.
-2. Each shard sorts its other pieces and sends on only the first of equal ones.
+2. Each shard sorts its other pieces and sends on only the first of equal ones. Ever larger teams of shards do the
+   same, so a passage that is everywhere reaches its bucket a bounded number of times.
 3. Each bucket sorts the suffixes of its pieces. All but the first of equal neighbours are repeats.
 4. The repeats return to their shards as bit masks and are cut out there.
 
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from crawlframes.llm import arrays
 from crawlframes.llm.arrays import GOLDEN, LOW_BYTES, Texts, binary_array, mix, offsets_of, ranges, runs
 from crawlframes.llm.deep_shallow import sort_suffixes
-from crawlframes.llm.shards import Levels, Shards
+from crawlframes.llm.shards import FAN_IN, Levels, Shards
 
 MIN_BYTES = 100
 
@@ -51,6 +52,7 @@ def remove_repeats(
     keep_columns: bool = False,
     shard_bytes: int = 4 << 20,
     hot_level: int = 15,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts earlier in the corpus.
 
@@ -61,6 +63,7 @@ def remove_repeats(
     With ``whole_characters`` a character stays unless all its bytes are covered, so ``kept`` is valid UTF-8.
     With ``keep_columns`` the struct ``columns`` holds all input columns but ``text``; otherwise they are ignored.
     The windows of an anchor that occurs over ``2 ** hot_level`` times are spread over several buckets by their hash.
+    No task gets the same window from more than ``fan_in`` senders. Neither changes the result.
 
     A null text is empty. Rows with the same id are separate documents in the order of their texts, so a repeated row
     loses its passages like any other copy. Rows without an id come last. An empty table gives an empty result.
@@ -71,13 +74,16 @@ def remove_repeats(
     if keep_columns:
         columns.append(F.struct("*").dropFields("text").alias("columns"))
     rows = documents.select(columns)
-    shards, cutter = Shards(rows, shard_bytes), _Cutter(min_bytes)
+    shards, cutter = Shards(rows, shard_bytes, fan_in), _Cutter(min_bytes)
     pieces = shards.apply_with_counts(
         lambda shard: cutter.pieces(Texts(shard["text"])).anchors,
         (cutter.choices + 1) / 2,
         partial(_pieces_to_sort, cutter, shards.count, hot_level),
         from_arrow_schema(_PIECES),
     )
+    for size in shards.team_sizes():
+        teams = pieces.selectExpr("*", f"shard DIV {size} AS team", f"bucket % {size} AS part").groupBy("team", "part")
+        pieces = teams.applyInArrow(lambda part: _thin_out(part, min_bytes), from_arrow_schema(_PIECES))
     repeats = pieces.groupBy("bucket").applyInArrow(
         lambda bucket: _find_repeats(bucket, min_bytes), from_arrow_schema(_REPEATS)
     )
@@ -192,20 +198,39 @@ def _salted(texts: Texts, min_bytes: int, pieces: _Pieces, salt_bits: np.ndarray
     return salted._replace(anchors=mix(salted.anchors + salts[heads])), masks
 
 
+def _thin_out(part: pa.Table, min_bytes: int) -> pa.Table:
+    """Move the windows that also start earlier in ``part`` from their pieces to repeats, which are spread by shard."""
+    part = part.select(_PIECES.names).cast(_PIECES)
+    pieces, known = part.filter(part["piece"].is_valid()), part.filter(part["piece"].is_null())
+    repeats = _repeated_windows(pieces, min_bytes)
+    firsts, columns = pieces["windows"].to_numpy() ^ repeats, dict(zip(_PIECES.names, pieces.columns))
+    kept = pa.table(columns | {"windows": firsts}, _PIECES)
+    found = pa.table(columns | {"windows": repeats, "bucket": pieces["shard"], "piece": pa.nulls(len(pieces))}, _PIECES)
+    return pa.concat_tables([kept.filter(firsts != 0), found.filter(repeats != 0), known])
+
+
 def _find_repeats(bucket: pa.Table, min_bytes: int) -> pa.Table:
-    """The windows of a bucket that also start earlier. A piece that is alone with its anchor has none."""
-    found = [bucket.filter(bucket["piece"].is_null()).select(_REPEATS.names)]
+    """The windows of a bucket that also start earlier, and the repeats that were found on the way there."""
     pieces = bucket.filter(bucket["piece"].is_valid())
-    anchors = pieces["route"].to_numpy() >> 6
+    repeats = _repeated_windows(pieces, min_bytes)
+    found = pieces.select(["shard", "row", "start"]).append_column("windows", pa.array(repeats)).filter(repeats != 0)
+    known = bucket.filter(bucket["piece"].is_null()).select(_REPEATS.names)
+    return pa.concat_tables(table.cast(_REPEATS) for table in (known, found))
+
+
+def _repeated_windows(pieces: pa.Table, min_bytes: int) -> np.ndarray:
+    """For each piece, a mask of its windows that also start earlier. One that is alone with its anchor has none."""
+    anchors, repeats = pieces["route"].to_numpy() >> 6, np.zeros(len(pieces), np.int64)
     order = np.lexsort([*(pieces[name].to_numpy() for name in ("start", "row", "shard", "doc_id")), anchors])
     heads, sizes = runs(anchors[order])
     heads, sizes = heads[sizes > 1], sizes[sizes > 1]
     for part in arrays.slices_by_weight(sizes, _SORTED_PIECES):
-        found.append(_later_windows(pieces.take(order[ranges(heads[part], sizes[part])]), min_bytes))
-    return pa.concat_tables(table.cast(_REPEATS) for table in found)
+        chosen = order[ranges(heads[part], sizes[part])]
+        repeats[chosen] = _later_windows(pieces.take(chosen), min_bytes)
+    return repeats
 
 
-def _later_windows(pieces: pa.Table, min_bytes: int) -> pa.Table:
+def _later_windows(pieces: pa.Table, min_bytes: int) -> np.ndarray:
     """Sort the suffixes of pieces that are in corpus order.
 
     Equal windows have their anchor in the same place, so a crowd of pieces is sorted a few such places at a time.
@@ -219,7 +244,7 @@ def _later_windows(pieces: pa.Table, min_bytes: int) -> pa.Table:
         starts, same_shift = texts.offsets[owners] + bits, routes[owners] - bits
         order, differs = sort_suffixes(texts.data, starts, np.full(len(starts), min_bytes), same_shift)
         np.add.at(repeats, owners[order[~differs]], np.int64(1) << bits[order[~differs]])
-    return pieces.select(["shard", "row", "start"]).append_column("windows", pa.array(repeats)).filter(repeats != 0)
+    return repeats
 
 
 def _cut_out(min_bytes: int, whole_characters: bool, shard: pa.Table, repeats: pa.Table) -> pa.Table:

@@ -62,7 +62,15 @@ def test_deep_shallow_sorting_is_a_stable_sort(parts, length, shallow_depth):
     assert differs.tolist() == [not place or keys[at] != keys[order[place - 1]] for place, at in enumerate(order)]
 
 
-@pytest.mark.parametrize(("length", "options"), [(100, {}), (100, {"hot_level": 1, "shard_bytes": 20_000}), (13, {})])
+@pytest.mark.parametrize(
+    ("length", "options"),
+    [
+        (100, {}),
+        (100, {"hot_level": 1, "shard_bytes": 20_000}),
+        (100, {"hot_level": 4, "shard_bytes": 40_000, "fan_in": 3}),
+        (13, {}),
+    ],
+)
 def test_matches_brute_force(spark, length, options):
     rows = awkward_corpus()
     assert collected(remove_repeats(table(spark, rows), length, **options)) == brute_force(rows, length)
