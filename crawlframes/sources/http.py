@@ -1,5 +1,6 @@
 """Fetching a DataFrame of URLs over HTTP."""
 
+import socket
 import threading
 import time
 from collections import deque
@@ -7,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,7 +17,9 @@ import requests
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from urllib3 import HTTPResponse
+from requests.adapters import HTTPAdapter
+from urllib3 import HTTPConnectionPool, HTTPResponse, Timeout
+from urllib3.connection import HTTPConnection, HTTPSConnection
 
 from crawlframes.functions.charsets import decode_body
 from crawlframes.functions.pages import HTML
@@ -48,9 +52,17 @@ class BodyTooLarge(requests.RequestException):
 class ForgetfulSession(requests.Session):
     """Reuses connections but keeps cookies only along one chain of redirects, so no fetch depends on earlier ones."""
 
-    def get(self, url: str, **options) -> requests.Response:
+    def __init__(self):
+        super().__init__()
+        self._adapter = _TimedAdapter()
+        for prefix in ("http://", "https://"):
+            self.mount(prefix, self._adapter)
+
+    def get(self, url: str, timeout: float | None = None, **options) -> requests.Response:
+        """``timeout`` is for all hops together, up to the last one's headers."""
         self.cookies.clear()
-        return super().get(url, **options)
+        self._adapter.deadline = None if timeout is None else _Deadline(timeout)
+        return super().get(url, timeout=timeout, **options)
 
 
 @dataclass(frozen=True)
@@ -61,7 +73,7 @@ class HttpClient:
     and ``close`` of ``requests.Session``. ``tasks`` is the number of fetching tasks, by default one per core; a host
     can see up to ``tasks * max_concurrent`` requests at once. Spark repeats the requests of a task that it loses.
 
-    ``timeout`` is the seconds that a whole fetch may take, its redirects and its body included. A page that takes
+    ``timeout`` is the seconds that a whole fetch may take, with its redirects, headers and body. A page that takes
     longer, or has more than ``max_body_bytes``, gives an error and never a part of its body.
     """
 
@@ -135,7 +147,7 @@ class HttpClient:
 
     def _body(self, answer: requests.Response, deadline: "_Deadline") -> bytearray:
         body = bytearray()
-        with deadline.watching(answer):
+        with deadline.watching(getattr(getattr(answer, "raw", None), "shutdown", None)):
             for chunk in answer.iter_content(_CHUNK_BYTES):
                 deadline.check()
                 body += chunk
@@ -147,12 +159,14 @@ class HttpClient:
 class _Deadline:
     """The time by which one fetch must be over. The timeout of ``requests`` itself applies to each read alone."""
 
-    def __init__(self, seconds: float):
-        self._end = time.monotonic() + seconds
+    def __init__(self, seconds: float, failure: type[Exception] = requests.ReadTimeout):
+        self._end, self._failure = time.monotonic() + seconds, failure
 
-    def check(self) -> None:
-        if time.monotonic() >= self._end:
-            raise requests.ReadTimeout()
+    def check(self) -> float:
+        """Fail if the time is up, and else return the seconds that are left."""
+        if (left := self._end - time.monotonic()) <= 0:
+            raise self._failure()
+        return left
 
     def check_hop(self, answer: requests.Response, **_) -> None:
         """Called for every answer in a chain of redirects, whose bodies the session would read without any limit."""
@@ -161,24 +175,57 @@ class _Deadline:
         self.check()
 
     @contextmanager
-    def watching(self, answer: requests.Response) -> Iterator[None]:
-        """Shut the answer's connection down when the time is up, since a read waits until its chunk is full."""
-        connection = getattr(answer, "raw", None)
+    def watching(self, shut_down: Callable[[], None] | None) -> Iterator[None]:
+        """Shut a connection down when the time is up, since a read waits until its line or chunk is full."""
 
         def interrupt() -> None:
-            # The body may have ended, and its connection gone, at this very moment.
+            # The answer may have ended, and its connection gone, at this very moment.
             with suppress(OSError, RuntimeError, ValueError):
-                connection.shutdown()
+                shut_down()
 
         with ExitStack() as afterwards:
             afterwards.callback(self.check)
-            if hasattr(connection, "shutdown"):
+            if shut_down:
                 timer = threading.Timer(self._end - time.monotonic(), interrupt)
                 afterwards.callback(timer.cancel)
                 timer.start()
             yield
 
 
+class _TimedConnection(HTTPConnection):
+    """Its timeout applies to all the headers of an answer, so a server cannot hold it by sending them byte by byte."""
+
+    def getresponse(self) -> HTTPResponse:
+        if self.timeout is None or not hasattr(self.sock, "shutdown"):
+            return super().getresponse()
+        with ExitStack() as if_too_late:
+            with _Deadline(self.timeout, TimeoutError).watching(partial(self.sock.shutdown, socket.SHUT_RDWR)):
+                answer = if_too_late.enter_context(closing(super().getresponse()))
+            if_too_late.pop_all()
+        return answer
+
+
+class _TimedSecureConnection(_TimedConnection, HTTPSConnection):
+    """The same over TLS."""
+
+
+class _TimedAdapter(HTTPAdapter):
+    """Gives each hop of a fetch the time that is left of its deadline, to connect and to get the headers."""
+
+    deadline: _Deadline | None = None
+
+    def send(self, request: requests.PreparedRequest, **options) -> requests.Response:
+        if self.deadline:
+            options["timeout"] = Timeout(total=self.deadline.check())
+        return super().send(request, **options)
+
+    def get_connection_with_tls_context(self, *arguments, **options) -> HTTPConnectionPool:
+        pool = super().get_connection_with_tls_context(*arguments, **options)
+        timed = {HTTPConnection: _TimedConnection, HTTPSConnection: _TimedSecureConnection}
+        pool.ConnectionCls = timed.get(pool.ConnectionCls, pool.ConnectionCls)
+        return pool
+
+
 def _in_batches(answers: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for answer in answers:

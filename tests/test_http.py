@@ -13,7 +13,7 @@ import requests
 import urllib3
 
 from crawlframes.plans import crawls, logs, measurements
-from crawlframes.sources.http import HttpClient
+from crawlframes.sources.http import ForgetfulSession, HttpClient
 from tests import small_site
 from tests.small_site import ORIGIN, PAGES
 from tests.support import assert_rows, at, rows_of, text_lines, write_tables
@@ -115,6 +115,50 @@ def test_the_deadline_covers_redirects_and_their_bodies_are_not_read():
         assert HttpClient(timeout=0.35)._get(session, ORIGIN) == {"url": ORIGIN, "error": "ReadTimeout"}
 
 
+class DrippingSocket(io.RawIOBase):
+    """Stands in for a socket that delivers ``start`` and then a byte now and then, for five seconds."""
+
+    def __init__(self, start: bytes):
+        self._chunks, self._is_down = iter([start, *[b"x"] * 250]), threading.Event()
+        self.sendall = self.settimeout = lambda _: None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        chunk = b"" if self._is_down.wait(0.02) else next(self._chunks, b"")
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def makefile(self, _) -> io.BufferedReader:
+        return io.BufferedReader(self)
+
+    def shutdown(self, _) -> None:
+        self._is_down.set()
+
+
+@pytest.mark.parametrize("scheme", ["http", "https"])
+@pytest.mark.parametrize(
+    ("start", "error", "html"),
+    [
+        (b"HTT", "ReadTimeout", None),
+        (b"HTTP/1.1 200 OK\r\nServer: ", "ReadTimeout", None),
+        (b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: 250\r\n\r\n", "ReadTimeout", None),
+        (b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: 2\r\n\r\n", None, "xx"),
+    ],
+    ids=["status line", "headers", "body", "in time"],
+)
+def test_the_deadline_holds_whichever_part_of_an_answer_drips(scheme, start, error, html):
+    def connect(connection):
+        connection.sock, connection.is_verified = DrippingSocket(start), True
+
+    with mock.patch(f"urllib3.connection.{scheme.upper()}Connection.connect", connect), ForgetfulSession() as session:
+        session.trust_env, began = False, time.monotonic()
+        row = HttpClient(timeout=0.5)._get(session, f"{scheme}://s.test/")
+    assert (row.get("error"), row.get("html")) == (error, html)
+    assert time.monotonic() - began < 3
+
+
 def test_stored_responses_are_fetched_once_however_often_they_are_read(spark, client, request_log, tmp_path):
     tables = write_tables(tmp_path, link_lists=[(1, "u", at(0), [f"{ORIGIN}/e", f"{ORIGIN}/down", f"{ORIGIN}/e"])])
     responses = crawls.fetch_concurrent(spark, tables, client=client)
