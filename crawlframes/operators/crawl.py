@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.operators.frontier import cap_frontier, drop_visited
+from crawlframes.operators.sketches import maybe_among
 from crawlframes.session import run_together
 from crawlframes.sources.folders import Folder, Manifest
 from crawlframes.sources.scratch import Scratch, write_measured
@@ -27,6 +28,8 @@ _VISITS = (
     "depth int, attempt int"
 )
 _FINGERPRINT = f"bit_xor(xxhash64({', '.join(_OPTIONS)}, url))"
+# Most links that lead back lead to one of the last few depths.
+_RECENT_DEPTHS = 6
 
 
 @dataclass(frozen=True)
@@ -179,10 +182,20 @@ class Crawl:
             found = links.groupBy(*_OPTIONS, "link").agg(F.expr("array_append(min_by(trail, url), link) AS trail"))
         else:
             found = links.select(*_OPTIONS, "link").distinct()
-        frontiers = self._manifest["frontiers"]
-        visited = self._read("frontier", [frontier["part"] for frontier in frontiers], _FRONTIER).where(goes_deeper)
-        unvisited = drop_visited(found.withColumnRenamed("link", "url"), visited, ["request_id"])
-        return cap_frontier(unvisited, ["request_id"], frontiers[-1]["largest_cap"])
+        found = found.withColumnRenamed("link", "url")
+        unvisited = drop_visited(found, self._visited_among(found).where(goes_deeper), ["request_id"])
+        return cap_frontier(unvisited, ["request_id"], self._manifest["frontiers"][-1]["largest_cap"])
+
+    def _visited_among(self, found: DataFrame) -> DataFrame:
+        """Rows of the frontiers so far, among them all whose URL is in ``found``.
+
+        Older frontiers are thinned out where they are read, so a long crawl doesn't shuffle its past at every depth.
+        """
+        parts = [frontier["part"] for frontier in self._manifest["frontiers"]]
+        visited = self._read("frontier", parts[-_RECENT_DEPTHS:], _FRONTIER)
+        if older := parts[:-_RECENT_DEPTHS]:
+            visited = visited.union(maybe_among(self._read("frontier", older, _FRONTIER), found))
+        return visited
 
     def _save_frontier(self, frontier: DataFrame, part: str) -> dict:
         measures = write_measured(

@@ -12,7 +12,7 @@ from crawlframes.plans import crawls
 from crawlframes.sources.tables import read_table
 from tests import small_site
 from tests.small_site import ORIGIN
-from tests.support import assert_rows, at, rows_of, write_tables
+from tests.support import NO_BROADCAST, assert_rows, at, moved_columns, rows_of, settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,25 @@ def test_modes_caps_and_fragments(spark, site, tmp_path):
     }
 
 
+def test_a_long_crawl_remembers_its_first_depths_without_shuffling_them(spark, tmp_path):
+    def page(number: int) -> tuple:
+        targets = [0, 1, number + 1, *(f"leaf{leaf}" for leaf in range(0 if number else 500))]
+        html = "".join(f'<a href="/{target}"></a>' for target in targets)
+        return number, f"{ORIGIN}/{number}", "s.test", at(0), 200, None, "text/html", None, html
+
+    def watched(crawl, frontier, part):
+        if part.startswith("depth=8/"):
+            shuffled.extend(rows for _, rows in moved_columns(frontier, with_rows=True))
+        return save_frontier(crawl, frontier, part)
+
+    shuffled, save_frontier = [], Crawl._save_frontier
+    chain = write_tables(tmp_path, responses=list(map(page, range(8))), start_urls=[(1, f"{ORIGIN}/0", at(0))])
+    with settings(spark, NO_BROADCAST), mock.patch.object(Crawl, "_save_frontier", watched):
+        visits = crawls.wide_crawl(spark, chain, max_depth=20)
+    assert levels(visits.where("url NOT LIKE '%leaf%'")) == [f"/{number}" for number in range(9)]
+    assert 0 < max(shuffled) < 20
+
+
 def test_a_capped_crawl_with_two_seeds_is_refused(spark, site, tmp_path):
     seeds = request_seeds(check_requests(read_table(spark, site, "crawl_requests"))).where("max_urls > 0")
     with pytest.raises(ValueError, match="single start URL"):
