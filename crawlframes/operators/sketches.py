@@ -46,7 +46,7 @@ def latency_quantiles(log: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
 def visited_filter(visited: DataFrame) -> DataFrame:
     """A compact summary of the ``url`` column, as a table, so that its size is not limited by one machine's memory."""
-    urls = visited.agg(F.approx_count_distinct("url", 0.02)).first()[0]
+    urls = visited.selectExpr("hll_sketch_estimate(hll_sketch_agg(xxhash64(url)))").first()[0]
     size = math.ceil(urls / _URLS_PER_WORD) + _MIN_WORDS
     words = _filter_positions(visited, size).groupBy("_word").agg(F.expr("bit_or(_bits) AS bits"))
     return (
