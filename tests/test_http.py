@@ -133,6 +133,9 @@ class DrippingSocket(io.RawIOBase):
     def makefile(self, _) -> io.BufferedReader:
         return io.BufferedReader(self)
 
+    def close(self) -> None:
+        """Closing a socket leaves the file that was made from it open."""
+
     def shutdown(self, _) -> None:
         self._is_down.set()
 
