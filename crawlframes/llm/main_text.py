@@ -8,11 +8,10 @@ Pages are worked on where they are read, without a shuffle.
 """
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, count, pairwise
 from operator import mul
 from typing import NamedTuple
 
@@ -21,28 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframes.llm import page_marks as marks
 from crawlframes.llm.min_cut import source_side
 from crawlframes.llm.page_blocks import HEADINGS, Block, Element, read_layout
 
 SAMPLE_PAGES = 2_000
 
-# Elements, and words in class names, ids and roles, by which pages commonly mark what is not their article.
-_BOILERPLATE_TAGS = frozenset("aside dialog fieldset footer menu nav search".split())
-_BOILERPLATE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond responses search share sharing signup social sponsor sponsored subscribe teaser toolbar topbar
-    trending""".split()
-)
-# Marks that are also put on a wrapper of the whole page, and those that an article's own heading may have.
-_LAYOUT_NAMES = frozenset("form rail side sidebar widget".split())
-_HEADER_NAMES = frozenset("head header".split())
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
-# Class names such as 'has-sidebar' or 'tag-social' describe an element's surroundings or topic, not its purpose.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:category|tag)-\S*|(?<![a-z])(?:has|no|with|without)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ITEMS = frozenset("dd dt li td th".split())
 _SENTENCE_ENDS = tuple(".!?:;\"'…”。！？")
 
 # Log-odds that marked boilerplate loses, and the capacity of an edge between blocks of the same element.
@@ -151,21 +135,27 @@ class _Page:
         in_core, tag = block.element in self._in_core, block.element.tag
         log_length, link_share = min(len(block.text).bit_length() / 10, 1), math.ceil(4 * block.link_share - 0.5) / 4
         ends_sentence = block.text.endswith(_SENTENCE_ENDS)
-        return Features(1, in_core, log_length, link_share, ends_sentence, tag == "p", block is self._headline)
+        is_paragraph = tag == "p" or tag in _ITEMS and not link_share
+        return Features(1, in_core, log_length, link_share, ends_sentence, is_paragraph, block is self._headline)
 
     def _find_headline(self) -> Block | None:
-        """The top heading that opens the core, or else one that stands at most a byline before it."""
+        """The top heading that opens the core after any menus, or else one that stands at most a byline before it."""
         unmarked = [block for block in self._blocks if block.element not in self._marked]
-        first = next((place for place, block in enumerate(unmarked) if block.element in self._in_core), 0)
+        opens = (b.element in self._in_core and (b.link_share < 0.5 or b.element.tag in HEADINGS) for b in unmarked)
+        first = next(compress(count(), opens), 0)
         nearest = reversed(unmarked[max(0, first - 2) : first + 1])
         return next((block for block in nearest if block.element.tag in ("h1", "h2")), None)
 
     def _edges(self) -> Iterator[tuple[int, int, int]]:
-        """Marked boilerplate is put between the parts of an article at will, so it has no hold on its neighbours."""
+        """Marked boilerplate is put between the parts of an article at will, so it has no hold on its neighbours.
+
+        Nor has whatever precedes the headline a hold on that, since an article begins there.
+        """
         last, last_child = {}, {}
         for node, block in enumerate(self._blocks):
             element, marked = block.element, block.element in self._marked
-            for earlier in {last.get(marked), last_child.get((element.parent, marked))} - {None}:
+            neighbours = {last.get(marked), last_child.get((element.parent, marked))} - {None}
+            for earlier in () if block is self._headline else neighbours:
                 distance = _tree_distance(element, self._blocks[earlier].element)
                 yield earlier, node, round(_UNITS * _SMOOTHNESS / 2 ** max(0, distance - 1))
             last[marked] = last_child[element.parent, marked] = node
@@ -195,15 +185,50 @@ class _Page:
         )
 
         def is_marked(element: Element) -> bool:
-            words = _name_words(element) | {element.tag}
+            words = marks.name_words(element.names) | {element.tag}
             signs = [element in has_title, element in has_content, 2 * prose[element] > prose[self._elements[0]]]
-            if element.tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_NAMES:
+            if element.tag in marks.BOILERPLATE_TAGS or words & marks.BOILERPLATE_NAMES:
                 return not (signs[0] and signs[2])
-            if words & _HEADER_NAMES:
-                return not (element in has_heading and (element in self._in_article or words & _ARTICLE_NAMES))
-            return bool(words & _LAYOUT_NAMES) and sum(signs) < 2
-
-        return set(filter(is_marked, self._elements))
+            if words & marks.HEADER_NAMES:
+                return not (element in has_heading and (element in self._in_article or words & marks.ARTICLE_NAMES))
+            return bool(words & marks.LAYOUT_NAMES) and sum(signs) < 2
+
+        wrappers = has_content | {element for element in prose if 2 * prose[element] > prose[self._elements[0]]}
+        implied = {*self._captioned(wrappers), *self._nested_articles(), *self._closing_notice()}
+        return set(filter(is_marked, self._elements)) | (implied - has_title - {self._elements[0]})
+
+    def _captioned(self, wrappers: set[Element]) -> Iterator[Element]:
+        """What a caption such as '3 comments' introduces: as a heading its section, and otherwise the box it opens."""
+        captions = [b for b in self._blocks if marks.CAPTION.fullmatch(b.text) and not self._title.startswith(b.text)]
+        if not captions:
+            return
+        openers = {}
+        for block in self._blocks:
+            element = block.element
+            while element and element not in openers:
+                openers[element], element = block, element.parent
+        for caption in captions:
+            is_label = caption.element.tag not in HEADINGS and not caption.link_share
+            boxes = [caption.element, caption.element.parent][: 1 + is_label]
+            yield from (box for box in boxes if openers.get(box) is caption and box not in wrappers)
+        headings, open_ranks = {caption.element for caption in captions if caption.element.tag != "h1"}, {}
+        for element in self._elements:
+            if element.tag in HEADINGS and element.tag <= (open_ranks.get(element.parent) or "h6"):
+                open_ranks[element.parent] = element.tag if element in headings else None
+            if open_ranks.get(element.parent):
+                yield element
+
+    def _nested_articles(self) -> set[Element]:
+        """Articles within an article that has paragraphs of its own, which is how HTML marks reader comments."""
+        nested = {e for e in self._in_article if e.tag == "article" and e.parent in self._in_article}
+        own = nested and self._in_article - self._within(set(nested))
+        return nested if any(element.tag == "p" and self._prose[element] for element in own) else set()
+
+    def _closing_notice(self) -> list[Element]:
+        """A copyright line that ends the page outside any container."""
+        last = self._elements[-1]
+        is_alone = last.depth == 1 and [block.element is last for block in self._blocks[-2:]] == [False, True]
+        return [last] if is_alone and marks.COPYRIGHT.match(self._blocks[-1].text) else []
 
     def _core(self) -> Element:
         """The element with the most unmarked prose close below it, or the article element around that one.
@@ -236,16 +261,10 @@ class _Page:
         return core
 
 
-def _name_words(element: Element) -> set[str]:
-    if not element.names:
-        return set()
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", element.names))}
-
-
 def _is_content(element: Element) -> bool:
     if element.tag in ("article", "main"):
         return True
-    return element.tag in ("div", "section", "td") and not _CONTENT_NAMES.isdisjoint(_name_words(element))
+    return element.tag in ("div", "section", "td") and bool(marks.CONTENT_NAMES & marks.name_words(element.names))
 
 
 def _tree_distance(one: Element, other: Element) -> int:

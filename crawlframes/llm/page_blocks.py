@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from crawlframes.llm.page_marks import CAPTION, is_inline_boilerplate
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements that begin and end a block of text.
@@ -31,6 +33,8 @@ _ENDS = {
     "p": HEADINGS,
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# What stands between the links of a menu.
+_SEPARATORS = " \t\r\n\xa0|/>»›·•-–"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight significant ones are already beyond all characters.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -38,7 +42,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` are its class, id, role and item property."""
+    """A block-level element. ``names`` are its class, id, role and whatever else tells its purpose."""
 
     tag: str
     names: str
@@ -90,7 +94,7 @@ class _BlockReader(HTMLParser):
         elif tag == "br":
             self._texts.append(" ")
             self._after_break = True
-        elif tag in _UNSEEN or attributes and tag not in _NOT_OPENED and _is_hidden(dict(attributes)):
+        elif tag in _UNSEEN or tag not in _NOT_OPENED and _is_left_out(tag, dict(attributes)):
             self._unseen_tag, self._open_unseen = tag, {tag: 1}
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attributes)
@@ -112,7 +116,10 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen_tag and not self._hidden_from:
             self._texts.append(data)
-            self._linked += len(data.strip()) if self._in_link else 0
+            if self._in_link:
+                self._linked += len(data.strip())
+            elif self._linked and not data.strip(_SEPARATORS):
+                self._linked += min(len(data), 3)
             self._after_break &= data.isspace()
         elif self._unseen_tag == "title":
             self.title += data
@@ -131,7 +138,7 @@ class _BlockReader(HTMLParser):
         self._end_block()
         while self._element.tag == "p" or self._element.tag in _ENDS.get(tag, ()):
             self._close()
-        names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES))) if attributes else ""
+        names = _names(attributes) if attributes else ""
         self._element = Element(tag, names, self._element, self._element.depth + 1)
         self.elements.append(self._element)
         self._open_counts[tag] += 1
@@ -151,5 +158,19 @@ class _BlockReader(HTMLParser):
             self._texts, self._linked = [], 0
 
 
+def _names(attributes: dict) -> str:
+    """A label for screen readers is free text, so it counts only if it is a caption."""
+    names = list(map(attributes.get, _NAMING_ATTRIBUTES))
+    if CAPTION.fullmatch(label := attributes.get("aria-label") or ""):
+        names.append(label)
+    names += (name for name in attributes if f"{name}-".startswith("data-ad-"))
+    return " ".join(filter(None, names))
+
+
+def _is_left_out(tag: str, attributes: dict) -> bool:
+    classes = attributes.get("class") or ""
+    return _is_hidden(attributes) or bool(classes or "-" in tag) and is_inline_boilerplate(tag, classes)
+
+
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"] or ""))

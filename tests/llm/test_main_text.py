@@ -84,6 +84,41 @@ CASES = {
         "Shown.",
     ),
     "broken": (f"</div><![if x]><![?]><article><p>{FIRST} &#{'9' * 5000};</b></li><p>Cut <a hre", f"{FIRST} �\nCut"),
+    "comments known by their heading": (
+        f"<article>{BODY}<h2>2 Comments</h2><p>{ASIDE}<h3>Ann</h3><p>{ASIDE}<h2>Update</h2><p>{FIRST}</article>",
+        f"{ARTICLE}\nUpdate\n{FIRST}",
+    ),
+    "comments longer than the article": (
+        f"<div><h1>Fog</h1><p>Short.</p></div><div><h3>Comments (12)</h3>{f'<p>{ASIDE}</p>' * 12}</div>",
+        "Fog\nShort.",
+    ),
+    "comments as nested articles": (f"<article>{BODY}{f'<article><p>{ASIDE}</p></article>' * 3}</article>", ARTICLE),
+    "an article that only wraps one": (f"<article><article><p>{FIRST}</p></article></article>", FIRST),
+    "an article about comments": (f"<div><h1>Comments</h1><p>{FIRST}</p></div>", f"Comments\n{FIRST}"),
+    "a label above the article": (f"<div><p>Advertisement</p><p>{FIRST}<p>{SECOND}</div>", f"{FIRST}\n{SECOND}"),
+    "labelled adverts": (
+        f"<article><h1>Fog</h1><div><small>Advertisement</small><p>{ASIDE}</p></div><p>{FIRST}</p><div data-ad-slot=3>"
+        f"{ASIDE}</div><p>Yes</p><div aria-label='Sponsored'>{ASIDE}</div><p>{SECOND}</p></article>",
+        ARTICLE,
+    ),
+    "inline adverts": (
+        f"<article><span class='ad'>{ASIDE}</span>{BODY}<ins class='adsbygoogle'>{ASIDE}</ins>"
+        "<p><b class='css-1ad7'>n = 1</b> <span class='comment'># one</span></p></article>",
+        f"{ARTICLE}\nn = 1 # one",
+    ),
+    "custom elements": (
+        f"<site-header>{ASIDE}</site-header><nav-layout>{BODY}</nav-layout><cookie-banner>{ASIDE}</cookie-banner>",
+        ARTICLE,
+    ),
+    "no containers": (
+        f"<div><a href=/>Home</a> | <a href=/a>About</a> | <a href=/b>Contact</a></div>{BODY}<p>&copy; The Post.</p>",
+        ARTICLE,
+    ),
+    "a table of figures": (
+        f"<article><p>{FIRST}</p><table><tr><td>1<td>2<tr><td>3<td>4</table><p>{SECOND}</p></article>",
+        f"{FIRST}\n1\n2\n3\n4\n{SECOND}",
+    ),
+    "other articles": (f"<article>{BODY}<h3>Related articles</h3>{MENU}</article>", ARTICLE),
     "only boilerplate": (f"<nav>{MENU}</nav><div class='ad'>{ASIDE}</div><article></article>", ""),
     "plain text": (FIRST, FIRST),
     "deep": ("<div>" * 5_000 + BODY, ARTICLE),
