@@ -1,7 +1,8 @@
 """Context-triggered piecewise hashing (Kornblum, 2006): fingerprints that change only where the text does.
 
 A chunk ends wherever the rolling hash of the last seven bytes falls into the lowest ``1 / block size`` of its range,
-so an edit moves no boundary but those next to it. Each chunk gives one character. A fingerprint is
+so an edit moves no boundary but those near it. Chunks are held between a half and two and a half block sizes, so
+repetition can neither flood a signature nor hide in one chunk. Each chunk gives one character. A fingerprint is
 ``block size:signature:signature at twice the block size``. It cannot be compared with those of other tools.
 """
 
@@ -18,6 +19,7 @@ from crawlframes.llm.arrays import GOLDEN, LOW_BYTES, mix, words_at
 
 WINDOW_BYTES = 7
 SMALLEST_BLOCK = 3
+# The length that the choice of the block size aims at. A repetitive text can reach a few times as much.
 SIGNATURE_LENGTH = 64
 # Signatures without a common run of this many characters are alike only by chance.
 COMMON_RUN = 4
@@ -69,9 +71,11 @@ def _fingerprint(data: bytes) -> str:
     while block * SIGNATURE_LENGTH < len(data):
         block *= 2
     hashes = _rolling_hashes(data)
-    while block > SMALLEST_BLOCK and np.count_nonzero(hashes < 2**32 // block) < SIGNATURE_LENGTH // 2:
+    fine, coarse = _boundaries(hashes, block), _boundaries(hashes, 2 * block)
+    while block > SMALLEST_BLOCK and len(fine) < SIGNATURE_LENGTH // 2:
         block //= 2
-    return f"{block}:{_signature(data, hashes, block)}:{_signature(data, hashes, 2 * block)}"
+        fine, coarse = _boundaries(hashes, block), fine
+    return f"{block}:{_signature(data, fine)}:{_signature(data, coarse)}"
 
 
 def _rolling_hashes(data: bytes) -> np.ndarray:
@@ -83,8 +87,21 @@ def _rolling_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
-def _signature(data: bytes, hashes: np.ndarray, block: int) -> str:
-    """The last character stands for all that follows the boundary before it, so every byte counts."""
-    ends = np.flatnonzero(hashes < 2**32 // block)[: SIGNATURE_LENGTH - 1] + WINDOW_BYTES
-    chunks = pairwise([0, *ends.tolist(), len(data)])
+def _boundaries(hashes: np.ndarray, block: int) -> list[int]:
+    """Where chunks end: at the first trigger after half a block or, if two blocks pass without, at their least hash."""
+    trigger, reach = 2**32 // block - 1, 2 * block
+    # All triggers rank alike, so the first of them is the minimum.
+    ranks = np.maximum(hashes, trigger)
+    ends, at = [], max(0, block // 2 - WINDOW_BYTES)
+    while at < len(ranks):
+        best = at + int(ranks[at : at + reach].argmin())
+        if at + reach > len(ranks) and ranks[best] > trigger:
+            break
+        ends.append(best + WINDOW_BYTES)
+        at = best + block // 2
+    return ends
+
+
+def _signature(data: bytes, ends: list[int]) -> str:
+    chunks = pairwise([0, *ends, len(data)])
     return "".join([_BASE64[xxhash.xxh3_64_intdigest(data[start:end]) % 64] for start, end in chunks if end])

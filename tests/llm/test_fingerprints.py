@@ -19,15 +19,25 @@ def byte_by_byte(text: str | None) -> str:
     hashes = list(enumerate((mix(np.array(windows, np.uint64) + GOLDEN) % 2**32).tolist(), 1))[6:]
 
     def ends(block: int) -> list[int]:
-        return [end for end, value in hashes if value < 2**32 // block]
+        cuts, passed, at = [0], [], 0
+        while at < len(hashes):
+            end, value = hashes[at]
+            at += 1
+            if end - cuts[-1] >= block // 2:
+                passed.append((value, end, at))
+                if value < 2**32 // block or len(passed) == 2 * block:
+                    _, end, at = min(passed)
+                    cuts.append(end)
+                    passed.clear()
+        return cuts[1:]
 
     def signature(block: int) -> str:
-        cuts = [0, *ends(block)[:63], len(data)]
+        cuts = [0, *ends(block), len(data)]
         codes = (xxhash.xxh3_64_intdigest(data[start:end]) % 64 for start, end in zip(cuts, cuts[1:]) if data)
         return "".join(base64.b64encode(bytes([code << 2])).decode()[0] for code in codes)
 
     blocks = [3 << power for power in range(40) if not power or 32 * (3 << power) < len(data)]
-    block = max(block for block in blocks if block == 3 or len(ends(block)) >= 32)
+    block = next(block for block in reversed(blocks) if block == 3 or len(ends(block)) >= 32)
     return f"{block}:{signature(block)}:{signature(2 * block)}"
 
 
@@ -66,3 +76,15 @@ def test_likeness_falls_with_the_share_that_is_replaced(spark):
     scores = prints.select([likeness(F.col("text"), F.col(name)) for name in texts.columns[1:]])
     for shifted, halved, unrelated in scores.collect():
         assert shifted > 0.8 > halved > 0.2 > unrelated
+
+
+def test_the_second_half_of_a_long_or_repetitive_text_counts_half(spark):
+    rng = random.Random(12)
+    texts = [(prose(rng, count) + "\n") * 400 for count in (1, 3, 8, 20, 50) * 3]
+    texts += ["ab" * 5_000, "\0" * 9_999, prose(rng, 100_000)]
+    rows = [(text, text[: len(text) // 2] + prose(rng, len(text) // 4)[: len(text) // 2]) for text in texts]
+    pairs = spark.createDataFrame(rows, "text string, halved string")
+    prints = pairs.select([fingerprint(F.col(name)).alias(name) for name in pairs.columns])
+    for whole, score in prints.select("text", likeness(F.col("text"), F.col("halved"))).collect():
+        assert score == pytest.approx(0.5, abs=0.15)
+        assert 32 <= len(whole.split(":")[1]) <= 128
