@@ -1,8 +1,8 @@
 """Language identification by prediction by partial matching (Cleary and Witten, 1984; escape method C, Moffat, 1990).
 
 Each language has a tree of byte contexts with the counts of what followed them. A text belongs to the language whose
-frozen tree codes it in the fewest bits. The counts cover all labelled text; only the finished trees, whose size is a
-parameter, leave Spark.
+frozen tree codes it in the fewest bits. The counts cover all labelled text. Trees that fit in memory are broadcast;
+larger ones stay in Spark as a table and give the same code lengths by joins.
 
 A string of bytes is held as a number: a 1 followed by its bytes. So ``gram >> 8`` is the context of its last byte.
 """
@@ -13,16 +13,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframes.llm.arrays import LOW_BYTES, Texts, release_memory, runs
-from crawlframes.operators.skew import top_per_group
-from crawlframes.sources.scratch import Scratch
+from crawlframes.operators.skew import lookup, top_per_group
+from crawlframes.sources.scratch import Scratch, materialize, materialize_measured
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
-MAX_NODES = 1 << 20
+BROADCAST_NODES = 1 << 22
 
 _SLICE_BYTES = 1 << 20
 _COUNTED_GRAMS = 1 << 19
@@ -31,6 +31,10 @@ _UNITS_PER_BIT = 1 << 24
 _BEYOND = np.iinfo(np.int64).max
 _COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("count", pa.int64())])
 _FIELDS = ["lang", "score", "bits_per_byte"]
+# A gram and all that are left of it as it loses its first bytes.
+_ENDINGS = "array_compact(array({}))".format(
+    ", ".join(f"IF(gram >= {1 << n}L, gram % {1 << n}L + {1 << n}L, NULL)" for n in range(8, 57, 8))
+)
 
 
 class ContextTree:
@@ -68,36 +72,51 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree per language, in the order of their names."""
+    """A context tree per language, in the order of their names, or the table of ``counts`` if those are too many."""
 
     trees: dict[str, ContextTree]
     max_order: int
+    counts: DataFrame | None = None
+
+    @property
+    def is_empty(self) -> bool:
+        return not self.trees and self.counts is None
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_order: int = MAX_ORDER, max_nodes: int = MAX_NODES) -> "LanguageModel":
+    def fit(
+        cls,
+        labelled: DataFrame,
+        max_order: int = MAX_ORDER,
+        max_nodes: int | None = None,
+        broadcast_nodes: int = BROADCAST_NODES,
+    ) -> "LanguageModel":
         """Count the contexts of up to ``max_order`` bytes in the whole ``text`` of every row that has a ``lang``.
 
-        The languages share ``max_nodes`` equally, and each keeps its most frequent grams, on a tie the shorter. That
-        bounds the model, which is broadcast, by 48 bytes a node. Rows with a null or empty text teach nothing, repeated
-        rows count each time, and other columns are ignored.
+        Every gram is kept. Up to ``broadcast_nodes`` of them become trees, of at most 48 bytes a node; more stay a
+        table, which is much slower to score with. Only if ``max_nodes`` is given is the model pruned: the languages
+        share it equally, and each keeps its most frequent grams, on a tie the shorter. Rows with a null or empty text
+        teach nothing, repeated rows count each time, and other columns are ignored.
         """
         if not 0 <= max_order <= 6:
             raise ValueError("max_order must be from 0 to 6")
         texts = labelled.selectExpr("CAST(lang AS string) AS lang", "CAST(text AS binary) AS text").dropna()
-        endings = ", ".join(f"IF(gram >= {1 << n}L, gram % {1 << n}L + {1 << n}L, NULL)" for n in range(8, 57, 8))
         counts = (
             texts.mapInArrow(partial(_count_grams, max_order), "lang string, gram bigint, count bigint")
             .groupBy("lang", "gram")
             .agg(F.sum("count").alias("count"))
-            .selectExpr("lang", f"explode(array_compact(array({endings}))) AS gram", "count")
+            .selectExpr("lang", f"explode({_ENDINGS}) AS gram", "count")
             .groupBy("lang", "gram")
             .agg(F.sum("count").alias("count"))
         )
         with Scratch(labelled.sparkSession) as scratch:
-            counts = scratch.table(counts)
-            share = max_nodes // max(1, counts.select("lang").distinct().count())
-            kept = top_per_group(counts, ["lang"], [F.desc("count"), "gram"], share, "place")
-            nodes = kept.select(_COUNTS.names).toArrow().sort_by("lang")
+            if max_nodes is not None:
+                counts = scratch.table(counts)
+                share = max_nodes // max(1, counts.select("lang").distinct().count())
+                counts = top_per_group(counts, ["lang"], [F.desc("count"), "gram"], share, "place").drop("place")
+            counts, found = materialize_measured(counts)
+            if found["rows"] > broadcast_nodes:
+                return cls({}, max_order, counts)
+            nodes = scratch.adopt(counts).toArrow().sort_by("lang")
         heads, sizes = runs(nodes["lang"].combine_chunks().dictionary_encode().indices.to_numpy())
         parts = (nodes.slice(head, size) for head, size in zip(heads, sizes))
         trees = {p["lang"][0].as_py(): ContextTree(p["gram"].to_numpy(), p["count"].to_numpy()) for p in parts}
@@ -108,11 +127,13 @@ class LanguageModel:
 
         ``score`` is the winner's share of the probabilities that all languages give the whole text; on a tie the first
         name wins. A text that is null or has no letter, and any text if no language was learnt, is 'und' with a score
-        of 0 and null ``bits_per_byte``. Rows and other columns stay as they are, and nothing is shuffled.
+        of 0 and null ``bits_per_byte``. Rows and other columns stay as they are. With trees nothing is shuffled.
         """
         unknown = F.struct(*map(Column.alias, (F.lit(UNDETERMINED), F.lit(0.0), F.lit(None).cast("double")), _FIELDS))
-        if not self.trees:
+        if self.is_empty:
             return documents.withColumn(output, unknown)
+        if self.counts is not None:
+            return self._identify_by_joins(documents, output, unknown)
         model = documents.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang string, score double, bits_per_byte double")
@@ -133,6 +154,18 @@ class LanguageModel:
             units[:, present] += self._summed_units(grams, bounds[present])
         return units / _UNITS_PER_BIT
 
+    def _identify_by_joins(self, documents: DataFrame, output: str, unknown: Column) -> DataFrame:
+        """Each distinct gram is priced once per language, and the texts add up the prices of theirs."""
+        rows = materialize(documents.selectExpr("struct(*) AS columns", "monotonically_increasing_id() AS row"))
+        texts = rows.where(has_letter(F.col("columns.text"))).selectExpr("row", "CAST(columns.text AS binary) AS text")
+        uses = texts.mapInArrow(partial(_grams_by_row, self.max_order), "row bigint, gram bigint, times bigint")
+        with Scratch(documents.sparkSession) as scratch:
+            costs = scratch.table(_joined_costs(scratch.table(uses.select("gram").distinct()), self.counts))
+            best = materialize(_joined_best(lookup(uses, costs, "gram")))
+        columns = {name: F.col("columns")[name] for name in documents.columns}
+        columns[output] = F.coalesce("best", unknown)
+        return rows.join(best, "row", "left").select([column.alias(name) for name, column in columns.items()])
+
     def _summed_units(self, grams: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         encoded = pa.array(grams).dictionary_encode()
         distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
@@ -150,6 +183,64 @@ def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}").eqNullSafe(True)
 
 
+def _joined_costs(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """``ContextTree.code_lengths`` over tables: the ``units`` that each ``gram`` costs in each ``lang``."""
+    shorter = counts.selectExpr("lang", "gram AS shorter", "count AS in_shorter_context")
+    nodes = counts.withColumn("shorter", F.expr(f"try_element_at({_ENDINGS}, -2)"))
+    contexts = (
+        lookup(nodes, shorter, ["lang", "shorter"], "left")
+        .groupBy("lang", F.expr("gram >> 8").alias("context"))
+        .agg(*map(F.expr, ["sum(count) AS total", "count(*) AS escapes", "sum(in_shorter_context) AS rules_out"]))
+    )
+    endings = (
+        grams.crossJoin(F.broadcast(counts.select("lang").distinct()))
+        .selectExpr("*", f"explode({_ENDINGS}) AS ending")
+        .withColumn("context", F.expr("ending >> 8"))
+    )
+    counted = lookup(endings, counts.withColumnRenamed("gram", "ending"), ["lang", "ending"], "left")
+    longest_first = Window.partitionBy("lang", "gram").orderBy(F.desc("ending"))
+    chance = """greatest(IF(count = 0, escapes, count), 1) / greatest(total - ruled_out + escapes, 1)
+                / IF(count = 0 AND context = 1, 256 - escapes, 1)"""
+    return (
+        lookup(counted, contexts, ["lang", "context"], "left")
+        .fillna(0, ["count", "total", "escapes", "rules_out"])
+        .withColumn("ruled_out", F.lag("rules_out", 1, 0).over(longest_first))
+        .withColumn("reached", F.lag("count", 1, 0).over(longest_first) == 0)
+        .where("reached")
+        .groupBy("lang", "gram")
+        .agg(F.expr(f"CAST(rint(-sum(log2({chance})) * {_UNITS_PER_BIT}) AS bigint) AS units"))
+    )
+
+
+def _joined_best(priced: DataFrame) -> DataFrame:
+    """The ``best`` language of each ``row``, from the ``times`` that it has each gram and that gram's ``units``."""
+    share = f"power(2, (ranked[0].units - other.units) / {_UNITS_PER_BIT})"
+    return (
+        priced.groupBy("row", "lang")
+        .agg(F.expr("sum(times * units) AS units"), F.expr("sum(times) AS bytes"))
+        .groupBy("row")
+        .agg(F.expr("sort_array(collect_list(struct(units, lang))) AS ranked"), F.expr("max(bytes) AS bytes"))
+        .selectExpr(
+            "row",
+            "ranked[0].lang AS lang",
+            f"1 / aggregate(ranked, 0D, (so_far, other) -> so_far + {share}) AS score",
+            f"ranked[0].units / {_UNITS_PER_BIT} / bytes AS bits_per_byte",
+        )
+        .select("row", F.struct(*_FIELDS).alias("best"))
+    )
+
+
+def _grams_by_row(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each row has each gram, slice by slice."""
+    for batch in batches:
+        release_memory()
+        texts = Texts(batch["text"])
+        for at, grams in _gram_slices(texts, max_order):
+            rows = np.repeat(batch["row"].to_numpy(), np.diff(np.clip(texts.offsets - at, 0, len(grams))))
+            uses = pa.table({"row": rows, "gram": grams}).group_by(["row", "gram"], use_threads=False)
+            yield from uses.aggregate([([], "count_all")]).rename_columns({"count_all": "times"}).to_batches()
+
+
 def _gram_slices(texts: Texts, max_order: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each slice of the bytes, where it begins and the gram that ends at each byte. No gram spans two texts."""
     for at in range(0, len(texts.data), _SLICE_BYTES):

@@ -28,7 +28,7 @@ def keep_known_languages(documents: DataFrame, min_score: float = 0.5, max_bits_
     judged alike.
     """
     model = LanguageModel.fit(documents)
-    if not model.trees:
+    if model.is_empty:
         return documents.where(has_letter(F.col("text")))
     identified = model.identify(_packed(documents))
     # A generator keeps the filter from being pushed below the scoring, which would then run twice.

@@ -65,6 +65,25 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark, training):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_a_large_language_among_many_keeps_all_its_grams(spark):
+    # The texts and the labels are made up for the test.
+    text = "".join(random.Random(16).choices("abcdefghijklmnop", k=6_000))
+    model = LanguageModel.fit(table(spark, [("big", text), *((f"small{n}", "ab") for n in range(255))], LABELLED))
+    assert model.code_lengths(Texts(pa.array([text])))[0, 0] == pytest.approx(bits_by_the_book([text], text, 4))
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, model, training):
+    tabled = LanguageModel.fit(table(spark, training, LABELLED), broadcast_nodes=100)
+    assert not tabled.trees and not tabled.is_empty
+    texts = [None, "", "12 ?!", "t", "t", "e", "\0\0a\0", "日本語 unseen!"]
+    texts += [prose(random.Random(14), 300, lang) for lang in model.trees]
+    documents = table(spark, list(enumerate(texts)))
+    found, expected = (sorted(each.identify(documents).collect()) for each in (tabled, model))
+    for row, wanted in zip(found, expected, strict=True):
+        assert tuple(row.language) == pytest.approx(tuple(wanted.language))
+        assert row.asDict() | {"language": None} == wanted.asDict() | {"language": None}
+
+
 def test_odd_texts(spark, model):
     long_text = prose(random.Random(15), 3, "fr") + " " + prose(random.Random(15), 50_000, "de")
     documents = table(spark, [(None, text) for text in (None, "", "12 ?! 😀", long_text, long_text, "日本語")])
