@@ -1,7 +1,6 @@
 """The page store that crawls read: each URL's newest valid fetch, parsed once and bucketed by URL."""
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from crawlframes.sources.bodies import decode_bodies
 from crawlframes.sources.buckets import read_buckets, write_buckets
 from crawlframes.sources.folders import Folder, Manifest
 from crawlframes.sources.scratch import Scratch
-from crawlframes.sources.stored_table import StoredTable
+from crawlframes.sources.stored_table import StoredTable, only_part
 
 # A page has the id of its response or that of its raw fetch. ``outcome`` tells whether the row from which the store
 # was built was 'kept' or 'updated', or the page was 'inserted'. The last four columns are those of ``index_pages``.
@@ -23,15 +22,13 @@ _SCHEMA = (
     "status_code int, error string, content_type string, final_url string, html string, lossy boolean, "
     "search_text string, has_bad_link boolean, links_found int, links array<string>"
 )
-# The base is rewritten once the pages merged since then are this share of it.
-_COMPACTED_SHARE = 0.25
 
 
 class PageStore:
-    """A base of pages and a smaller part of those merged in since, which replace their URLs in the base.
+    """A bucketed table of pages, of which every merge writes a new version.
 
-    Both are bucketed alike, so neither a read nor a lookup shuffles or sorts a stored page. A manifest names the
-    current parts, and a stop at any moment leaves the previous ones readable. A store has one writer at a time.
+    Neither a read nor a lookup shuffles or sorts a stored page. A manifest names the current version and the batches
+    merged, and a stop at any moment leaves the previous version readable. A store has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,12 +62,9 @@ class PageStore:
         return self
 
     def merge_pending(self, raw_fetches: DataFrame) -> None:
-        """Merge every batch that is not in the store yet, in ascending order, and compact the store if that is due."""
+        """Merge every batch that is not in the store yet, in ascending order."""
         for (batch_no,) in raw_fetches.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
             self.merge_batch(raw_fetches, batch_no)
-        base, *recent = self._parts()
-        if recent and recent[0].count() >= _COMPACTED_SHARE * base.count():
-            self.compact()
 
     def merge_batch(self, raw_fetches: DataFrame, batch_no: int) -> None:
         """Merge one batch, with its invalid fetches set aside. Batches may come in any order and more than once."""
@@ -81,16 +75,19 @@ class PageStore:
             lambda: self._rejected.upsert(invalid_responses(batch, "fetch_id"), load),
         )
 
-    def compact(self) -> None:
-        self._manifest.commit(parts=[self._rewrite(self.pages())])
-
     def pages(self) -> DataFrame:
         """One row per URL."""
-        return reduce(DataFrame.unionByName, self._current())
+        if not self.exists():
+            raise FileNotFoundError(f"No page store has been built in {self._folder.path}")
+        part = only_part(self._manifest["parts"], self._folder.path)
+        if part not in self._opened:
+            path = f"{self._folder.full_name}/{part}"
+            self._opened = {part: read_buckets(self._spark, path, _SCHEMA, "url", self._manifest["buckets"])}
+        return self._opened[part]
 
     def join(self, wanted: DataFrame) -> DataFrame:
         """The rows of ``wanted`` whose ``url`` is stored, each with its page."""
-        return reduce(DataFrame.unionByName, (wanted.join(part.hint("merge"), "url") for part in self._current()))
+        return wanted.join(self.pages().hint("merge"), "url")
 
     def rejected(self) -> DataFrame:
         return self._rejected.read()
@@ -108,26 +105,14 @@ class PageStore:
         )
         with Scratch(self._spark) as scratch:
             new = scratch.table(_indexed(decode_bodies(winners), keep_bodies=True))
-            remaining = (part.join(new, "url", "left_anti") for part in self._parts()[1:])
-            recent = self._rewrite(reduce(DataFrame.unionByName, remaining, new))
-        self._manifest.commit(parts=[self._manifest["parts"][0], recent], loads=[*self._manifest["loads"], load])
-
-    def _current(self) -> list[DataFrame]:
-        base, *recent = self._parts()
-        for part in recent:
-            base = base.join(part.select("url").hint("merge"), "url", "left_anti")
-        return [base, *recent]
-
-    def _parts(self) -> list[DataFrame]:
-        if not self.exists():
-            raise FileNotFoundError(f"No page store has been built in {self._folder.path}")
-        for part in self._manifest["parts"] - self._opened.keys():
-            path = f"{self._folder.full_name}/{part}"
-            self._opened[part] = read_buckets(self._spark, path, _SCHEMA, "url", self._manifest["buckets"])
-        return [self._opened[part] for part in self._manifest["parts"]]
-
-    def _rewrite(self, pages: DataFrame) -> str:
-        return self._write(pages.repartition(self._manifest["buckets"], "url"), self._manifest["buckets"])
+            part = self._write(self._with_pages(new), self._manifest["buckets"])
+        self._manifest.commit(parts=[part], loads=[*self._manifest["loads"], load])
+
+    def _with_pages(self, new: DataFrame) -> DataFrame:
+        """The stored pages and the new ones, which replace their URLs and travel to the buckets."""
+        old, new = (pages.selectExpr("url", "struct(*) AS page") for pages in (self.pages(), new))
+        both = old.join(new.withColumnRenamed("page", "newer").hint("merge"), "url", "full")
+        return both.selectExpr("coalesce(newer, page) AS page").select("page.*")
 
     def _write(self, pages: DataFrame, buckets: int) -> str:
         part = f"part-{uuid.uuid4().hex}"

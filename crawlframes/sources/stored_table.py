@@ -9,15 +9,11 @@ from pyspark.sql.types import StructType
 from crawlframes.sources.folders import Folder, Manifest
 from crawlframes.sources.scratch import write_measured
 
-MAX_PARTS = 16
-
 
 class StoredTable:
-    """Parquet folders ("parts") and a manifest that says which of them make up the table.
+    """A Parquet folder ("part") per version, and a manifest that names the current one and the loads applied.
 
-    An upsert writes only the new rows, so its cost follows the size of the load and not of the table. ``merge``
-    reduces rows to one per key; it is applied on reading, and to fold parts together when there are too many.
-    It must give the same result however the rows are split into parts.
+    An upsert writes a whole new version, in which ``merge`` has reduced the stored and the new rows to one per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
@@ -31,11 +27,6 @@ class StoredTable:
         """Names of the loads applied so far, oldest first."""
         return self._manifest["loads"]
 
-    @property
-    def stored_rows(self) -> int:
-        """The number of rows in all parts, before they are merged."""
-        return sum(self._parts.values())
-
     @property
     def _parts(self) -> dict[str, int]:
         return self._manifest["rows_by_part"]
@@ -46,13 +37,13 @@ class StoredTable:
     def read(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been committed in {self.path}")
-        return self._read(self._parts)
+        schema = StructType.fromJson(self._manifest["schema"])
+        return self._spark.read.schema(schema).parquet(f"{self.path}/{only_part(self._parts, self.path)}")
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table, unless it already is that load. Until then readers see the old content."""
         if load not in self.loads:
-            loads = [load] if load else []
-            self._manifest.commit(schema=rows.schema.jsonValue(), rows_by_part=self._write(rows), loads=loads)
+            self._commit(rows, [load] if load else [])
 
     def upsert(self, rows: DataFrame, load: str, forget_earlier_loads: bool = False) -> None:
         """Merge in ``rows``, which hold one row per key. A load whose name was applied before has no effect.
@@ -62,37 +53,21 @@ class StoredTable:
         if load in self.loads:
             return
         loads = [load] if forget_earlier_loads else [*self.loads, load]
-        self._manifest.commit(schema=rows.schema.jsonValue(), rows_by_part=self._parts | self._write(rows), loads=loads)
-        if len(self._parts) > MAX_PARTS:
-            self._fold(self._small_parts())
-
-    def compact(self) -> None:
-        """Rewrite the table as one part, which reads without a shuffle."""
-        self._fold(self._parts)
+        self._commit(self._merge(rows.unionByName(self.read())) if self.exists() else rows, loads)
 
     def unused_parts(self) -> list[str]:
         """Superseded and unfinished parts. They stay for running readers; a retention job may drop them."""
         parts = {name for name in Folder(self._spark, self.path).names() if name.startswith("part-")}
         return [f"{self.path}/{name}" for name in sorted(parts - self._parts.keys())]
 
-    def _small_parts(self) -> list[str]:
-        """The smallest parts, up to one that outweighs all before it. So a large part is seldom rewritten."""
-        small = []
-        for part in sorted(self._parts, key=self._parts.get):
-            if len(small) >= 2 and self._parts[part] > sum(map(self._parts.get, small)):
-                break
-            small.append(part)
-        return small
-
-    def _fold(self, parts: Collection[str]) -> None:
-        others = {part: rows for part, rows in self._parts.items() if part not in parts}
-        self._manifest.commit(rows_by_part=others | self._write(self._read(parts)))
+    def _commit(self, rows: DataFrame, loads: list[str]) -> None:
+        part = f"part-{uuid.uuid4().hex}"
+        written = write_measured(rows, f"{self.path}/{part}")["rows"]
+        self._manifest.commit(schema=rows.schema.jsonValue(), rows_by_part={part: written}, loads=loads)
 
-    def _read(self, parts: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest["schema"])
-        rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
-        return self._merge(rows) if len(parts) > 1 else rows
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        part = f"part-{uuid.uuid4().hex}"
-        return {part: write_measured(rows, f"{self.path}/{part}")["rows"]}
+def only_part(parts: Collection[str], path: str) -> str:
+    """The part that a manifest names. A table with unmerged parts is refused, since any one of them lacks rows."""
+    if len(parts) > 1:
+        raise ValueError(f"{path} has unmerged parts; call compact() on it with the release that wrote it")
+    return next(iter(parts))

@@ -36,7 +36,7 @@ class AppendSink:
 
 
 class UpsertSink:
-    """A table with the latest row per key of a streaming aggregation. A batch writes only the keys it touched."""
+    """A table with the latest row per key of a streaming aggregation. Each batch writes a new version of it."""
 
     def __init__(self, rows: DataFrame, folder: str, *keys: str):
         self._rows = rows

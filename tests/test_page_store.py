@@ -18,7 +18,7 @@ from tests.support import NO_BROADCAST, assert_rows, at, moved_columns, records,
 
 @pytest.fixture(scope="module")
 def store_dir(spark, awkward_dir, tmp_path_factory) -> str:
-    """A store with a base and a recent part."""
+    """A store with one batch merged into it."""
     folder = tmp_path_factory.mktemp("store")
     responses, fetches = read_tables(spark, awkward_dir, "responses", "raw_fetches")
     PageStore(spark, f"{folder}/it's 100%").initialize(responses).merge_batch(fetches, 1)
@@ -37,6 +37,12 @@ def test_reads_and_lookups_neither_shuffle_nor_sort_a_stored_page(spark, awkward
     assert not spark.catalog.listTables()
 
 
+def test_a_merged_store_is_one_table_with_a_file_per_bucket(spark, store_dir):
+    files = PageStore(spark, store_dir).pages().inputFiles()
+    assert len({name.rpartition("/")[0] for name in files}) == 1
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_depth_moves_no_text_and_only_the_links_that_it_reaches(spark, awkward_dir, store_dir, tmp_path):
     requests, responses = read_tables(spark, awkward_dir, "crawl_requests", "responses")
     crawl = Crawl(spark, tmp_path)
@@ -109,7 +115,11 @@ def test_recrawl_changes(spark, input_dir):
 
 
 def test_a_recrawl_survives_a_stop_after_the_merge_and_a_rerun(spark, awkward_dir, tmp_path):
-    with mock.patch.object(PageStore, "compact", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    def merge_then_stop(store, fetches, merge=PageStore.merge_pending):
+        merge(store, fetches)
+        raise InterruptedError
+
+    with mock.patch.object(PageStore, "merge_pending", merge_then_stop), pytest.raises(InterruptedError):
         crawls.recrawl_changes(spark, awkward_dir, tmp_path)
     for _ in range(2):
         assert_rows(crawls.recrawl_changes(spark, awkward_dir, tmp_path), expected_changes(awkward_dir))

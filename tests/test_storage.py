@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crawlframes.operators.page_store import PageStore
 from crawlframes.plans import logs, pages
-from crawlframes.sources import scratch, stored_table
+from crawlframes.sources import scratch
 from crawlframes.sources.folders import RUN_NAME_FORMAT, Manifest, latest_run_folder, new_run_folder
 from crawlframes.sources.stored_table import StoredTable
 from crawlframes.sources.tables import read_tables
@@ -26,25 +26,21 @@ def amounts(spark, keys):
     return spark.range(keys, numPartitions=1).selectExpr("id AS key", "1L AS amount")
 
 
-def test_a_load_counts_once_and_compaction_changes_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
+def test_a_load_counts_once_and_writes_one_version(spark, tmp_path):
     for load, keys in [("a", 1), ("b", 2), ("a", 1), ("c", 3), ("b", 2)]:
         StoredTable(spark, tmp_path, summed).upsert(amounts(spark, keys), load)
     table = StoredTable(spark, tmp_path, summed)
     assert_rows(table.read(), [(0, 3), (1, 2), (2, 1)])
-    assert len(table.unused_parts()) == 3
+    assert len(table.unused_parts()) == 2
 
 
-def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
+def test_a_merge_writes_a_whole_version_and_leaves_the_earlier_one(spark, tmp_path):
     table = StoredTable(spark, tmp_path, summed)
     table.replace(amounts(spark, 100))
-    large_part = set(table.read().inputFiles())
+    earlier = table.read()
     for load in "abc":
         table.upsert(amounts(spark, 1), load)
-    assert large_part < set(table.read().inputFiles())
-
-    table.compact()
+    assert_rows(earlier, [(key, 1) for key in range(100)])
     assert len(table.read().inputFiles()) == 1
     assert_rows(table.read(), [(0, 4), *((key, 1) for key in range(1, 100))])
 
