@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from crawlframes.functions.status import IS_LIMITED
 from crawlframes.functions.urls import host_of, section_of
-from crawlframes.operators.entries import count_entries, log_entries
-from crawlframes.operators.skew import lookup
+from crawlframes.operators.entries import log_entries
+from crawlframes.operators.skew import lookup, lookup_narrow
 from crawlframes.sources.http import CONCURRENT_REQUESTS
 from crawlframes.sources.scratch import discard, materialize_measured
 
@@ -48,9 +48,8 @@ _TIME_FEATURES = {
 
 def keyword_examples(log: DataFrame, options: DataFrame) -> DataFrame:
     """Log rows with ``KEYWORD_FEATURES``, all known before the fetch, and whether the keyword was found."""
-    return lookup(log, options.selectExpr("run_id", "lower(keyword) AS topic"), "run_id").withColumns(
-        {"host": host_of("url"), "section": section_of("url"), "label": F.col("keyword_found")}
-    )
+    labelled = log.withColumns({"host": host_of("url"), "section": section_of("url"), "label": F.col("keyword_found")})
+    return lookup_narrow(labelled, options.selectExpr("run_id", "lower(keyword) AS topic"), "run_id")
 
 
 def rate_limit_examples(log: DataFrame, options: DataFrame) -> DataFrame:
@@ -68,7 +67,8 @@ def fit_classifier(
     has ``2 ** hash_bits`` weights at any input size. The fit runs until it converges, and warns if ``max_iterations``
     stops it before that.
     """
-    merged = count_entries(examples, *features, "label").withColumn("label", F.expr("CAST(label AS double)"))
+    once = log_entries(examples, *features, F.expr("CAST(label AS double) AS label"))
+    merged = once.groupBy(*features, "label").agg(F.expr("count(*) AS entries"))
     weighted, seen = materialize_measured(merged, total=F.sum("entries"), positive=F.expr("sum(entries * label)"))
     if not seen["rows"]:
         return _constant("probability", 0.5)
@@ -104,10 +104,11 @@ def probabilities(examples: DataFrame, features: Sequence[str], model: PipelineM
 
     Hashing is the costly step, so each distinct combination of features is scored once.
     """
-    scored = model.transform(examples.select(*features).distinct())
+    once = log_entries(examples, *features)
+    scored = model.transform(once.select(*features).distinct())
     probability = vector_to_array("chances")[1] if "chances" in scored.columns else F.col("probability")
     by_features = scored.select(*features, probability.alias("probability"))
-    return log_entries(lookup(examples, by_features, features, "left"), "probability")
+    return lookup_narrow(once, by_features, features, "left").select("entry_id", "probability")
 
 
 def fit_run_time(runs: DataFrame) -> PipelineModel:
