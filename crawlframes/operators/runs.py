@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframes.functions.status import IS_LIMITED, classify_status
-from crawlframes.operators.entries import count_by_depth, count_entries, log_entries, run_options, visited_by_run
+from crawlframes.operators.entries import (
+    count_by_depth,
+    count_entries,
+    entry_blocks,
+    log_entries,
+    run_options,
+    visited_by_run,
+)
+from crawlframes.operators.partitions import spread
 from crawlframes.operators.skew import lookup, running_total, with_group_totals
 from crawlframes.sources.scratch import materialize
 
@@ -67,19 +75,19 @@ def level_stragglers(log: DataFrame) -> DataFrame:
     distinct values, so no depth has to be sorted in one task.
     """
     level = ["run_id", "depth"]
-    timed = log.where("fetch_ms >= 0").withColumn("end_us", F.unix_micros("logged_at"))
+    end = F.unix_micros("logged_at").alias("end_us")
+    timed = entry_blocks(log.where("fetch_ms >= 0"), *level, "url", "fetch_ms", end)
     extremes = timed.groupBy(*level).agg(
         F.expr("min(end_us - fetch_ms * 1000L) AS first_us"),
         F.expr("max(end_us) AS last_us"),
         F.expr("max(fetch_ms) AS slowest_ms"),
         F.expr("min_by(url, struct(-fetch_ms, entry_id)) AS slowest_url"),
     )
-    values = (
-        log_entries(timed, *level, "fetch_ms", "end_us")
-        .selectExpr(*level, "stack(2, false, CAST(fetch_ms AS bigint), true, end_us) AS (is_end, value)")
-        .groupBy(*level, "is_end", "value")
-        .count()
-    )
+    # Counting within blocks needs no shuffle, and keeps a frequent value, such as the timeout, from flooding one task.
+    key = [*level, "is_end", "value"]
+    both = "stack(2, false, CAST(fetch_ms AS bigint), true, end_us) AS (is_end, value)"
+    in_blocks = timed.selectExpr("_block", *level, both).groupBy("_block", *key).count()
+    values = spread(in_blocks, *key).groupBy(*key).agg(F.expr("sum(count) AS count"))
 
     def value_at(rank: str, measure: str) -> str:
         return f"min(value) FILTER (WHERE {measure} AND running >= {rank})"

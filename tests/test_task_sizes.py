@@ -54,3 +54,10 @@ def test_keyword_examples_are_not_sorted_and_move_no_url(spark, tables):
     examples = examples_of(spark, tables, models.keyword_examples).select("entry_id", *models.KEYWORD_FEATURES)
     moved = [columns for columns in moved_columns(examples) if "entry_id" in columns]
     assert len(moved) == 1 and "url" not in moved[0]
+
+
+def test_stragglers_are_ranked_in_as_many_tasks_as_the_log_needs(spark, tables):
+    stragglers = logs.level_stragglers(spark, tables)
+    plan = final_plan(stragglers)
+    assert min(fewest_partitions(plan, key) for key in ("value", "_chunk", "is_end")) >= TASKS
+    assert_matches_sql(stragglers, tables, logs_sql.LEVEL_STRAGGLERS)
