@@ -7,6 +7,7 @@ from crawlframes.functions.status import IS_LIMITED, classify_status
 from crawlframes.functions.times import period_number
 from crawlframes.functions.urls import host_of
 from crawlframes.operators.entries import log_entries
+from crawlframes.operators.partitions import spread
 from crawlframes.operators.skew import lookup, running_total
 
 
@@ -70,11 +71,8 @@ def host_peak_concurrency(log: DataFrame) -> DataFrame:
     fetches = log_entries(
         log.where("fetch_ms > 0"), host_of("url").alias("host"), "fetch_ms", F.expr("unix_micros(logged_at) AS end_us")
     )
-    changes = (
-        fetches.selectExpr("host", "stack(2, end_us - fetch_ms * 1000L, 1, end_us, -1) AS (instant, change)")
-        .groupBy("host", "instant")
-        .agg(F.expr("sum(change) AS change"))
-    )
+    events = fetches.selectExpr("host", "stack(2, end_us - fetch_ms * 1000L, 1, end_us, -1) AS (instant, change)")
+    changes = spread(events, "host", "instant").groupBy("host", "instant").agg(F.expr("sum(change) AS change"))
     # The busy time is the sum of the instants at which the host falls idle, less those at which it wakes.
     idles_or_wakes = "CAST(running = 0 AS int) - CAST(running = change AS int)"
     return (

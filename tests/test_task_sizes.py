@@ -61,3 +61,10 @@ def test_stragglers_are_ranked_in_as_many_tasks_as_the_log_needs(spark, tables):
     plan = final_plan(stragglers)
     assert min(fewest_partitions(plan, key) for key in ("value", "_chunk", "is_end")) >= TASKS
     assert_matches_sql(stragglers, tables, logs_sql.LEVEL_STRAGGLERS)
+
+
+def test_peaks_are_swept_in_as_many_tasks_as_the_log_needs(spark, tables):
+    peaks = logs.host_peak_concurrency(spark, tables)
+    plan = final_plan(peaks)
+    assert min(fewest_partitions(plan, key) for key in ("instant", "_chunk")) >= TASKS
+    assert_matches_sql(peaks, tables, logs_sql.HOST_PEAK_CONCURRENCY)
