@@ -68,3 +68,10 @@ def test_peaks_are_swept_in_as_many_tasks_as_the_log_needs(spark, tables):
     plan = final_plan(peaks)
     assert min(fewest_partitions(plan, key) for key in ("instant", "_chunk")) >= TASKS
     assert_matches_sql(peaks, tables, logs_sql.HOST_PEAK_CONCURRENCY)
+
+
+def test_the_links_of_a_run_are_gathered_as_numbers(spark, tables):
+    level = links.run_next_level(spark, tables)
+    moved = moved_columns(level, with_rows=True)
+    assert [rows for columns, rows in moved if {"url", "number"} <= set(columns)] == [250]
+    assert_matches_sql(level, tables, links_sql.RUN_NEXT_LEVEL)
