@@ -75,3 +75,9 @@ def test_the_links_of_a_run_are_gathered_as_numbers(spark, tables):
     moved = moved_columns(level, with_rows=True)
     assert [rows for columns, rows in moved if {"url", "number"} <= set(columns)] == [250]
     assert_matches_sql(level, tables, links_sql.RUN_NEXT_LEVEL)
+
+
+def test_entries_meet_their_runs_without_being_sorted(spark, tables):
+    combined = studies.combine_run_logs(spark, tables)
+    assert "Sort [run_id" not in final_plan(combined)
+    assert_matches_sql(combined, tables, studies_sql.COMBINE_RUN_LOGS)
