@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crawlframes.functions.status import IS_LIMITED
 from crawlframes.functions.urls import host_of, section_of
 from crawlframes.operators.entries import log_entries
-from crawlframes.operators.skew import lookup, lookup_narrow
+from crawlframes.operators.skew import lookup_narrow
 from crawlframes.sources.http import CONCURRENT_REQUESTS
 from crawlframes.sources.scratch import discard, materialize_measured
 
@@ -55,7 +55,7 @@ def keyword_examples(log: DataFrame, options: DataFrame) -> DataFrame:
 def rate_limit_examples(log: DataFrame, options: DataFrame) -> DataFrame:
     """Log rows with ``RATE_LIMIT_FEATURES`` and whether they got a 429. Load is the log of requests in flight."""
     loads = options.selectExpr("run_id", f"ln{_IN_FLIGHT} AS load")
-    return lookup(log, loads, "run_id").withColumns({"host": host_of("url"), "label": F.expr(IS_LIMITED)})
+    return lookup_narrow(log.withColumns({"host": host_of("url"), "label": F.expr(IS_LIMITED)}), loads, "run_id")
 
 
 def fit_classifier(

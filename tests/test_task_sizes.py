@@ -77,6 +77,12 @@ def test_the_links_of_a_run_are_gathered_as_numbers(spark, tables):
     assert_matches_sql(level, tables, links_sql.RUN_NEXT_LEVEL)
 
 
+def test_rate_limit_examples_are_not_sorted_and_move_no_url(spark, tables):
+    examples = examples_of(spark, tables, models.rate_limit_examples).select("entry_id", *models.RATE_LIMIT_FEATURES)
+    moved = [columns for columns in moved_columns(examples) if "entry_id" in columns]
+    assert len(moved) == 1 and "url" not in moved[0]
+
+
 def test_entries_meet_their_runs_without_being_sorted(spark, tables):
     combined = studies.combine_run_logs(spark, tables)
     assert "Sort [run_id" not in final_plan(combined)
