@@ -6,12 +6,14 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframes.functions.batches import SMALL_BATCHES
 from crawlframes.functions.pages import is_error_status, link_targets, terms_in
 from crawlframes.functions.status import fetch_status
 from crawlframes.functions.urls import clean_url, is_malformed, is_web
 from crawlframes.operators.pages import SKIP, analyze_pages, parse_responses, with_keyword_found
 from crawlframes.operators.skew import lookup, number_rows, top_per_group, with_group_totals
 from crawlframes.operators.snapshot import current_pages
+from crawlframes.session import settings_filled_in
 from crawlframes.sources.scratch import materialize
 
 TERMS_PER_PASS = 100_000
@@ -94,7 +96,9 @@ def broken_links(responses: DataFrame) -> DataFrame:
     """Every link on a current page whose target failed when it was last fetched."""
     failed = F.expr("error IS NOT NULL OR status_code >= 400")
     failure = F.when(failed, fetch_status(F.col("status_code"), F.col("error"))).alias("status")
-    pages = materialize(current_pages(parse_responses(responses), failure, "links").select("url", "status", "links"))
+    current = current_pages(parse_responses(responses), failure, "links")
+    with settings_filled_in(responses.sparkSession, SMALL_BATCHES):
+        pages = materialize(current.select("url", "status", "links"))
     links = pages.selectExpr("url AS src", "explode(links) AS dst")
     broken = (
         lookup(links, pages.where("status IS NOT NULL").selectExpr("url AS dst", "status"), "dst")

@@ -1,16 +1,19 @@
 """Jobs over stored pages: the page store, text and link extraction, and reports on what the pages contain."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.defaults import KEYWORD
 from crawlframes.functions import pages as page_columns
 from crawlframes.functions import urls
+from crawlframes.functions.batches import SMALL_BATCHES
 from crawlframes.operators import page_reports, pages, redirects, snapshot
 from crawlframes.operators.page_store import PageStore
-from crawlframes.session import run_together
+from crawlframes.session import run_together, settings_filled_in
 from crawlframes.sources import bodies
-from crawlframes.sources.scratch import output_folder
+from crawlframes.sources.scratch import materialize, output_folder
 from crawlframes.sources.stored_table import StoredTable
 from crawlframes.sources.tables import read_spread, read_table
 
@@ -26,6 +29,12 @@ def _once(responses: DataFrame, *columns) -> DataFrame:
     return responses.select("response_id", *columns).dropDuplicates(["response_id"])
 
 
+def _in_small_batches(report: Callable[..., DataFrame], responses: DataFrame, *options) -> DataFrame:
+    """Compute a report now, into a scratch table: Spark reads the size of a worker's batches only when rows are run."""
+    with settings_filled_in(responses.sparkSession, SMALL_BATCHES):
+        return materialize(report(responses, *options))
+
+
 def page_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the page store, the newest valid response per URL, with invalid rows set aside. A rerun replaces it.
 
@@ -131,29 +140,30 @@ def clean_urls(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def watch_term_hits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search all current pages for every term in ``watch_terms`` at once."""
-    return page_reports.watch_term_hits(_responses(spark, input_dir), read_table(spark, input_dir, "watch_terms"))
+    terms = read_table(spark, input_dir, "watch_terms")
+    return _in_small_batches(page_reports.watch_term_hits, _responses(spark, input_dir), terms)
 
 
 def keyword_hits_by_host(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """Which sites mention the keyword, and how much of each could be searched."""
-    return page_reports.keyword_hits_by_host(_responses(spark, input_dir), keyword)
+    return _in_small_batches(page_reports.keyword_hits_by_host, _responses(spark, input_dir), keyword)
 
 
 def sampled_hit_rate(
     spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD, per_host: int = 100, seed: int = 0
 ) -> DataFrame:
     """Estimate each site's hit rate from a random sample of its pages, before paying for a full search."""
-    return page_reports.sampled_hit_rate(_responses(spark, input_dir), keyword, per_host, seed)
+    return _in_small_batches(page_reports.sampled_hit_rate, _responses(spark, input_dir), keyword, per_host, seed)
 
 
 def fetch_mode_differences(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """The error pages on which blocking and concurrent mode disagree."""
-    return page_reports.fetch_mode_differences(read_table(spark, input_dir, "responses"), keyword)
+    return _in_small_batches(page_reports.fetch_mode_differences, read_table(spark, input_dir, "responses"), keyword)
 
 
 def malformed_link_pages(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """The pages that a crawl loses to a malformed link, and what skipping such links would recover."""
-    return page_reports.malformed_link_pages(_responses(spark, input_dir), keyword)
+    return _in_small_batches(page_reports.malformed_link_pages, _responses(spark, input_dir), keyword)
 
 
 def broken_links(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -168,7 +178,7 @@ def page_changes(spark: SparkSession, input_dir: str, *, keyword: str = KEYWORD)
 
 def redirect_link_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Links that a crawl gets wrong by resolving them against the requested URL and not the redirect's target."""
-    return page_reports.redirect_link_drift(read_table(spark, input_dir, "responses"))
+    return _in_small_batches(page_reports.redirect_link_drift, read_table(spark, input_dir, "responses"))
 
 
 def redirect_chains(spark: SparkSession, input_dir: str) -> DataFrame:

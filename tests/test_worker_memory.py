@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from crawlframes.functions import charsets, pages
 from crawlframes.operators import pages as analysis
 from crawlframes.operators.page_store import PageStore
+from crawlframes.plans import pages as page_jobs
 from crawlframes.sources.tables import read_table
-from tests.support import at, rows_of, settings, write_tables
+from tests.support import assert_rows, at, rows_of, settings, write_tables
 
 HTML = "<p>" + "ž" * 10_000 + "<a href='/next'>"
 
@@ -69,3 +70,34 @@ def test_a_store_sends_small_batches_to_its_workers_and_restores_the_session(spa
     sizes = [int(size) for (size,) in rows_of(store.pages().select("search_text"))]
     assert len(sizes) == 800 and max(sizes) < 3 << 20
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+@pytest.fixture
+def refetched(spark, tmp_path, monkeypatch):
+    """Tables with 5 MB of pages for each core, and their number of URLs. Parsing fails on a batch of 3 MB or more."""
+
+    @F.arrow_udf("string")
+    def guard(bodies: pa.Array) -> pa.Array:
+        if bodies.nbytes >= 3 << 20:
+            raise MemoryError(f"A batch of {bodies.nbytes} bytes")
+        return bodies
+
+    monkeypatch.setattr(analysis, "page_content", lambda html, *more: pages.page_content(guard(html), *more))
+    urls = 125 * spark.sparkContext.defaultParallelism
+    responses = [
+        (2 * n + later, f"http://a.test/{n}", "a.test", at(later), 200, None, "text/html", None, html)
+        for n in range(urls)
+        for later, html in enumerate([HTML, f"{HTML}lantern"])
+    ]
+    yield write_tables(tmp_path, responses=responses, watch_terms=[(1, "lantern")]), urls
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_hits_by_host_are_counted_from_small_batches(spark, refetched):
+    tables, urls = refetched
+    assert_rows(page_jobs.keyword_hits_by_host(spark, tables), [("a.test", urls, urls, urls, 1.0, urls)])
+
+
+@pytest.mark.parametrize(("report", "rows"), [("watch_term_hits", 1), ("malformed_link_pages", 0), ("broken_links", 0)])
+def test_other_reports_parse_small_batches(spark, refetched, report, rows):
+    assert len(rows_of(getattr(page_jobs, report)(spark, refetched[0]))) == rows
