@@ -101,3 +101,9 @@ def test_hits_by_host_are_counted_from_small_batches(spark, refetched):
 @pytest.mark.parametrize(("report", "rows"), [("watch_term_hits", 1), ("malformed_link_pages", 0), ("broken_links", 0)])
 def test_other_reports_parse_small_batches(spark, refetched, report, rows):
     assert len(rows_of(getattr(page_jobs, report)(spark, refetched[0]))) == rows
+
+
+def test_page_changes_are_found_in_small_batches(spark, refetched):
+    tables, urls = refetched
+    changes = [(2 * n + 1, f"http://a.test/{n}", 2 * n, True, "gained", 0, 0) for n in range(urls)]
+    assert_rows(page_jobs.page_changes(spark, tables), changes)
