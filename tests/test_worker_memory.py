@@ -11,6 +11,7 @@ from crawlframes.operators import pages as analysis
 from crawlframes.operators.page_store import PageStore
 from crawlframes.plans import pages as page_jobs
 from crawlframes.sources.tables import read_table
+from crawlframes.streaming import jobs as streams
 from tests.support import assert_rows, at, rows_of, settings, write_tables
 
 HTML = "<p>" + "ž" * 10_000 + "<a href='/next'>"
@@ -107,3 +108,9 @@ def test_page_changes_are_found_in_small_batches(spark, refetched):
     tables, urls = refetched
     changes = [(2 * n + 1, f"http://a.test/{n}", 2 * n, True, "gained", 0, 0) for n in range(urls)]
     assert_rows(page_jobs.page_changes(spark, tables), changes)
+
+
+def test_a_stream_parses_small_batches(spark, refetched):
+    tables, urls = refetched
+    outcomes = [(n, f"http://a.test/{n // 2}", at(n % 2), "200", n % 2 == 1, 1) for n in range(2 * urls)]
+    assert_rows(streams.stream_page_analysis(spark, tables), outcomes)
