recrawl_changes: stop rereading the page store

Symptom: recrawl_changes read 3.2 million rows to compare two crawls of a store of 85,000 pages.
Evidence: The store was scanned 24 times: twice for each of six batches, though only the last version is crawled, and twice at every depth, including the last, whose next frontier nothing reads.
Fix: Pending batches are merged as one version, a depth's answers are saved once for both its visits and its links, and the two crawls end at their depth. Other crawls and snapshot_upsert keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2543 -> 1122 s, shuffle 1.72 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 4.64 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 5432 -> 2955 s, shuffle 12.13 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 62.71 -> 26.96 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 373 -> 373 MB; with hot keys, at 1 GB of input CPU 2293 -> 1235 s, shuffle 1.72 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 4.64 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -83,7 +83,7 @@ class Crawl:
         self.rules = rules
         self._settings = {**asdict(rules), **settings}
         new = {"settings": self._settings, "attempt": 0, "frontiers": [], "visits": [], "seconds": 0.0}
-        self._manifest = Manifest(spark, self.folder, new | {"outputs": None})
+        self._manifest = Manifest(spark, self.folder, new | {"outputs": None, "closed": False})
         self._attempt = self._manifest["attempt"] + 1
         self._outputs = {}
         if (saved := self._manifest["settings"]) != self._settings:
@@ -126,10 +126,17 @@ class Crawl:
     def began_with(self, seeds: DataFrame) -> bool:
         return self._manifest["frontiers"][0]["fingerprint"] == seeds.selectExpr(_FINGERPRINT).first()[0]
 
-    def run(self, web: Web, max_depth: int | None = None) -> None:
-        """Crawl until no frontier is left, or until ``max_depth`` depths are done."""
+    def run(self, web: Web, max_depth: int | None = None, *, close: bool = False, save_answers: bool = False) -> None:
+        """Crawl until no frontier is left, or until ``max_depth`` depths are done.
+
+        close: work out no frontier beyond ``max_depth``. The crawl cannot be taken deeper later.
+        save_answers: look up a depth's pages once, into a scratch table, for both its visits and the next frontier.
+        That pays unless many crawls share a page, since each of them gets a copy of its links.
+        """
+        if self._manifest["closed"] and (max_depth is None or max_depth > self.depths_done):
+            raise SettingsChanged(f"{self.folder} holds a crawl that was closed after {self.depths_done} depths")
         while self.pending and (max_depth is None or self.depths_done < max_depth):
-            self._crawl_depth(web)
+            self._crawl_depth(web, close and self.depths_done + 1 == max_depth, save_answers)
 
     def output_path(self, name: str) -> str:
         """Where to write an output: under its name, or with a number after it if an interrupted attempt took that."""
@@ -151,12 +158,14 @@ class Crawl:
         """One row per crawl and visited URL, failures included, with the attempt that finished its depth."""
         return self._read("visits", self._manifest["visits"], _VISITS)
 
-    def _crawl_depth(self, web: Web) -> None:
+    def _crawl_depth(self, web: Web, close: bool, save_answers: bool) -> None:
         began, depth, size = time.monotonic(), self.depths_done, self.pending
         part, next_part = self._new_part(depth), self._new_part(depth + 1)
-        is_last = self._manifest["frontiers"][-1]["max_depth"] == depth + 1
+        is_last = close or self._manifest["frontiers"][-1]["max_depth"] == depth + 1
         with Scratch(self.spark) as scratch:
             reached = web.visit(self, scratch)
+            if save_answers and not is_last:
+                reached = scratch.table(reached)
             _, next_frontier = run_together(
                 self.spark,
                 lambda: reached.drop(*_OPTIONS[1:], "links").write.parquet(f"{self.folder}/visits/{part}"),
@@ -166,6 +175,7 @@ class Crawl:
             visits=[*self._manifest["visits"], part],
             frontiers=[*self._manifest["frontiers"], next_frontier],
             seconds=self.seconds + time.monotonic() - began,
+            closed=close,
         )
         log.info("Depth %d: visited %d URLs, %d are next", depth, size, self.pending)
 

@@ -1,6 +1,7 @@
 """The page store that crawls read: each URL's newest valid fetch, parsed once and bucketed by URL."""
 
 import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,12 @@ class PageStore:
 
     Neither a read nor a lookup shuffles or sorts a stored page. A manifest names the current version and the batches
     merged, and a stop at any moment leaves the previous version readable. A store has one writer at a time.
+    Without ``version_per_batch``, all pending batches go into one version, which rewrites the store just once.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, version_per_batch: bool = True):
         self._spark, self._folder = spark, Folder(spark, path)
+        self._version_per_batch = version_per_batch
         self._manifest = Manifest(spark, self._folder.path, {"parts": [], "loads": []})
         self._rejected = StoredTable(spark, f"{path}/rejected_fetches")
         self._opened: dict[str, DataFrame] = {}
@@ -65,16 +68,22 @@ class PageStore:
 
     def merge_pending(self, raw_fetches: DataFrame) -> None:
         """Merge every batch that is not in the store yet, in ascending order."""
-        for (batch_no,) in raw_fetches.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
-            self.merge_batch(raw_fetches, batch_no)
+        batch_nos = [no for (no,) in raw_fetches.select("batch_no").distinct().orderBy("batch_no").toLocalIterator()]
+        if self._version_per_batch:
+            for batch_no in batch_nos:
+                self.merge_batch(raw_fetches, batch_no)
+        elif batch_nos:
+            self.merge_batch(raw_fetches, *batch_nos)
 
-    def merge_batch(self, raw_fetches: DataFrame, batch_no: int) -> None:
-        """Merge one batch, with its invalid fetches set aside. Batches may come in any order and more than once."""
-        load, batch = f"batch {batch_no}", raw_fetches.where(F.col("batch_no") == batch_no)
+    def merge_batch(self, raw_fetches: DataFrame, batch_no: int, *more: int) -> None:
+        """Merge one batch, or several as one, with the invalid fetches set aside.
+
+        Batches may come in any order and more than once.
+        """
         run_together(
             self._spark,
-            lambda: self._merge(batch, load),
-            lambda: self._rejected.upsert(invalid_responses(batch, "fetch_id"), load),
+            lambda: self._merge(raw_fetches, [batch_no, *more]),
+            lambda: self._set_aside(raw_fetches, [batch_no, *more]),
         )
 
     def pages(self) -> DataFrame:
@@ -94,9 +103,16 @@ class PageStore:
     def rejected(self) -> DataFrame:
         return self._rejected.read()
 
-    def _merge(self, batch: DataFrame, load: str) -> None:
+    def _set_aside(self, raw_fetches: DataFrame, batch_nos: Sequence[int]) -> None:
+        applied = {name for load in self._rejected.loads for name in load.split(", ")}
+        batch, loads = _unapplied(raw_fetches, batch_nos, applied)
+        if loads:
+            self._rejected.upsert(invalid_responses(batch, "batch_no", "fetch_id"), ", ".join(loads))
+
+    def _merge(self, raw_fetches: DataFrame, batch_nos: Sequence[int]) -> None:
         """Winners are chosen on the stored times and ids alone. On a tie in time a raw fetch beats a response."""
-        if load in self._manifest["loads"]:
+        batch, loads = _unapplied(raw_fetches, batch_nos, self._manifest["loads"])
+        if not loads:
             return
         fetches = newest_per_url(valid_responses(batch), "fetch_id")
         stored = self.join(batch.select("url").distinct())
@@ -108,7 +124,7 @@ class PageStore:
         with Scratch(self._spark) as scratch, settings_filled_in(self._spark, SMALL_BATCHES):
             new = scratch.table(_indexed(decode_bodies(winners), keep_bodies=True))
             part = self._write(self._with_pages(new), self._manifest["buckets"])
-        self._manifest.commit(parts=[part], loads=[*self._manifest["loads"], load])
+        self._manifest.commit(parts=[part], loads=[*self._manifest["loads"], *loads])
 
     def _with_pages(self, new: DataFrame) -> DataFrame:
         """The stored pages and the new ones, which replace their URLs and travel to the buckets."""
@@ -122,6 +138,14 @@ class PageStore:
         return part
 
 
+def _unapplied(
+    raw_fetches: DataFrame, batch_nos: Sequence[int], applied: Collection[str]
+) -> tuple[DataFrame, list[str]]:
+    """The fetches and the load names of those batches whose name is not among the ``applied`` ones."""
+    new = {name: batch_no for batch_no in batch_nos if (name := f"batch {batch_no}") not in applied}
+    return raw_fetches.where(F.col("batch_no").isin(*new.values())), list(new)
+
+
 def _indexed(pages: DataFrame, keep_bodies: bool) -> DataFrame:
     """The pages parsed and in the store's columns, with nulls in those that they lack."""
     indexed = index_pages(pages.withColumn("body", F.col("html")))

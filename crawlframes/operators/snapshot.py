@@ -19,10 +19,10 @@ def valid_responses(responses: DataFrame) -> DataFrame:
     return responses.where(_VALID)
 
 
-def invalid_responses(responses: DataFrame, id_column: str) -> DataFrame:
+def invalid_responses(responses: DataFrame, *id_columns: str) -> DataFrame:
     """The other fetches, once each, with a ``reason``."""
     reason = F.expr("IF(error IS NULL, 'no_status_or_error', 'both_status_and_error')")
-    return responses.where(f"NOT ({_VALID})").dropDuplicates([id_column]).withColumn("reason", reason)
+    return responses.where(f"NOT ({_VALID})").dropDuplicates(list(id_columns)).withColumn("reason", reason)
 
 
 def newest_per_url(fetches: DataFrame, id_column: str = "response_id") -> DataFrame:

@@ -155,6 +155,7 @@ def _run_wide(
     max_depth: int | None,
     async_mode: bool = False,
     rules: CrawlRules = CrawlRules(),
+    **run_options: bool,
 ) -> Crawl:
     """Continue the crawl saved in ``output_dir``, or begin one. Other start URLs, keyword or mode are refused."""
     spark, seeds = start_urls.sparkSession, wide_seeds(start_urls, keyword, async_mode)
@@ -162,7 +163,7 @@ def _run_wide(
     if crawl.started and not crawl.began_with(seeds):
         raise SettingsChanged(f"{crawl.folder} holds a crawl from other start URLs")
     run_together(spark, lambda: web.prepare(crawl), lambda: crawl.start(seeds))
-    crawl.run(web, max_depth)
+    crawl.run(web, max_depth, **run_options)
     return crawl
 
 
@@ -243,17 +244,18 @@ def recrawl_changes(
     """Crawl the page store, merge new fetches into it, crawl it again, and report the pages and hits gained or lost.
 
     A crawl is kept under the version of the store that it read. So a stop during the merge doesn't lose the earlier
-    state, and the next delivery is compared with this one's second crawl without repeating it.
+    state, and the next delivery is compared with this one's second crawl without repeating it. Nothing reads
+    the store between two batches, so all that are pending go into one version.
     """
     folder = output_folder(spark, output_dir)
     store_dir = store_dir or f"{folder}/page_store"
-    store = PageStore(spark, store_dir).initialize(read_table(spark, input_dir, "responses"))
+    store = PageStore(spark, store_dir, version_per_batch=False).initialize(read_table(spark, input_dir, "responses"))
     start_urls = read_table(spark, input_dir, "start_urls", start_table)
     progress, changes = Manifest(spark, f"{folder}/crawls", {"before": None}), StoredTable(spark, f"{folder}/changes")
 
     def visits_at(version: str) -> DataFrame:
         web, crawl_dir = _stored_web(spark, input_dir, store_dir), f"{folder}/crawls/{version}-depth{max_depth}"
-        return _run_wide(web, start_urls, crawl_dir, keyword, max_depth).visits()
+        return _run_wide(web, start_urls, crawl_dir, keyword, max_depth, close=True, save_answers=True).visits()
 
     if progress["before"] and progress["max_depth"] != max_depth:
         raise SettingsChanged(f"{folder} holds an unfinished comparison of depth {progress['max_depth']}")

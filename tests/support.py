@@ -1,17 +1,18 @@
 """Writing small tables, and comparing results with expected rows or with SQL."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,6 +107,21 @@ def moved_columns(rows: DataFrame, with_rows: bool = False) -> list[tuple]:
     return found
 
 
+def written_by(action: Callable[[], object]) -> list[DataFrame]:
+    """The DataFrames that ``action`` writes, its intermediate tables included."""
+    with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as made:
+        action()
+    return [call.args[1] for call in made.call_args_list]
+
+
+def count_scans(written: Iterable[DataFrame], path: str) -> int:
+    """How often the plans of these DataFrames scan a folder with ``path`` in its name."""
+    plans = (rows._jdf.queryExecution().optimizedPlan().collectLeaves() for rows in written)
+    leaves = [plan.apply(place) for plan in plans for place in range(plan.size())]
+    tables = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return sum(path in table.location().rootPaths().toString() for table in tables)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from crawlframes.operators import page_reports
-from crawlframes.operators.crawl import Crawl
+from crawlframes.operators.crawl import Crawl, SettingsChanged
 from crawlframes.operators.crawl_requests import check_requests, request_seeds
 from crawlframes.operators.page_store import PageStore
 from crawlframes.operators.web import StoredWeb
@@ -13,7 +13,18 @@ from crawlframes.plans import crawls, pages
 from crawlframes.sources.scratch import Scratch
 from crawlframes.sources.tables import read_table, read_tables
 from tests import brute_force
-from tests.support import NO_BROADCAST, assert_rows, at, moved_columns, records, rows_of, settings, write_tables
+from tests.support import (
+    NO_BROADCAST,
+    assert_rows,
+    at,
+    count_scans,
+    moved_columns,
+    records,
+    rows_of,
+    settings,
+    write_tables,
+    written_by,
+)
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +40,33 @@ def page(number: int, html: str) -> tuple:
     return number, f"https://a.test/{number}", "a.test", at(0), 200, None, "text/html", None, html
 
 
+def fetch(fetch_id: int, batch_no: int | None, number: int, time: int, html: str | None, code=200) -> tuple:
+    headers = [{"name": "Content-Type", "value": "text/html; charset=utf-8"}]
+    return fetch_id, batch_no, f"https://a.test/{number}", at(time), code, None, headers, html and html.encode()
+
+
+@pytest.fixture
+def chain(tmp_path) -> str:
+    """Pages that each link to the next, and three batches with ties, late rows, copies, nulls and invalid fetches."""
+    fetches = [
+        fetch(1, 1, 1, 0, "<a href='/2'><a href='/7'>"),
+        fetch(2, 1, 7, 5, "first"),
+        fetch(3, 1, 0, 9, "invalid", code=None),
+        fetch(5, 2, 7, 5, "lantern"),
+        fetch(6, 2, 0, -1, "late"),
+        fetch(4, 3, 7, 5, "smaller id"),
+        fetch(7, 3, 2, 1, None),
+        fetch(3, 3, 0, 9, "invalid", code=None),
+        fetch(8, None, 0, 9, "in no batch"),
+    ]
+    return write_tables(
+        tmp_path / "tables",
+        responses=[page(number, f"lantern <a href='/{number + 1}'>") for number in range(4)],
+        raw_fetches=fetches * 2,
+        start_urls=[(0, "https://a.test/0", at(0)), (1, None, at(0))],
+    )
+
+
 def test_reads_and_lookups_neither_shuffle_nor_sort_a_stored_page(spark, awkward_dir, store_dir):
     store = PageStore(spark, store_dir)
     with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "5"}):
@@ -123,3 +161,39 @@ def test_a_recrawl_survives_a_stop_after_the_merge_and_a_rerun(spark, awkward_di
         crawls.recrawl_changes(spark, awkward_dir, tmp_path)
     for _ in range(2):
         assert_rows(crawls.recrawl_changes(spark, awkward_dir, tmp_path), expected_changes(awkward_dir))
+
+
+def test_a_recrawl_scans_the_store_once_per_depth(spark, chain, tmp_path):
+    written = written_by(lambda: crawls.recrawl_changes(spark, chain, tmp_path))
+    lookups = [rows for rows in written if "request_id" in rows.columns]
+    assert count_scans(lookups, "/page_store/part-") == 2 * 3
+
+
+def test_a_recrawl_rewrites_the_store_once_and_ends_at_its_depth(spark, chain, tmp_path):
+    assert_rows(
+        crawls.recrawl_changes(spark, chain, tmp_path),
+        [
+            ("https://a.test/0", 0, "200", True, 0, "200", True, "same"),
+            ("https://a.test/1", 1, "200", True, 1, "200", False, "hit_lost"),
+            ("https://a.test/2", 2, "200", True, 2, "200", False, "hit_lost"),
+            ("https://a.test/7", None, None, None, 2, "200", True, "reached"),
+        ],
+    )
+    assert len(list(tmp_path.glob("page_store/part-*"))) == 2
+    assert not list(tmp_path.glob("crawls/*/frontier/depth=3"))
+    with pytest.raises(SettingsChanged, match="closed after 3 depths"):
+        crawls.resume_crawl(spark, chain, next(tmp_path.glob("crawls/*-depth3")))
+
+
+def test_batches_merged_as_one_give_the_same_store_and_count_once(spark, chain, tmp_path):
+    responses, fetches = read_tables(spark, chain, "responses", "raw_fetches")
+    singly = PageStore(spark, tmp_path / "singly").initialize(responses)
+    singly.merge_pending(fetches)
+    as_one = PageStore(spark, tmp_path / "as_one", version_per_batch=False).initialize(responses)
+    as_one.merge_pending(fetches.limit(0))
+    as_one.merge_batch(fetches, 2)
+    as_one.merge_pending(fetches)
+    as_one.merge_batch(fetches, 3)
+    assert_rows(as_one.pages(), rows_of(singly.pages()))
+    assert_rows(as_one.rejected().select("batch_no", "fetch_id"), [(1, 3), (3, 3)])
+    assert len(list(tmp_path.glob("as_one/part-*"))) == 3
