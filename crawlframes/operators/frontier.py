run_next_level: shuffle the log and the links fewer times

Symptom: run_next_level shuffled 437 MB for 0.06 GB of input.
Evidence: Links crossed three shuffles as URL text (101 MB). The log crossed four (168 MB), one just to drop repeats and three with a random hash on every row, which doesn't compress.
Fix: Pages are numbered before their lists are flattened, and repeated links are dropped as numbers. Entries meet their run once, repeats are dropped where they matter, and joins with stored tables go without the hash column.
Effect: at 1 GB of input CPU 1284 -> 1138 s, shuffle 4.77 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.05 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 642 -> 436 MB; at 6 GB of input CPU 6190 -> 4513 s, shuffle 43.94 -> 25.21 GB, spill 0.08 -> 0.10 GB, read 8.94 -> 5.82 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 872 -> 977 MB; with hot keys, at 1 GB of input CPU 1196 -> 1328 s, shuffle 5.39 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.08 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 575 -> 436 MB.

@@ -58,48 +58,46 @@ def run_next_level(log: DataFrame, run_options: DataFrame, link_lists: DataFrame
 
     A page's links are repeated for every run that ends on it, so they travel as numbers that sort as the URLs do.
     Logged URLs that no list knows get no number: they count for the depth of their run, but neither have nor are links.
+    Where one side of a join is a stored table, a hot key can be split without the extra hash column of ``lookup``.
     """
     in_order = graph_nodes(link_lists).repartitionByRange("url").sortWithinPartitions("url")
     numbers = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
 
     def numbered(rows: DataFrame, column: str) -> DataFrame:
-        found = lookup(rows, numbers.withColumnRenamed("url", column), column, "left")
+        found = rows.join(numbers.withColumnRenamed("url", column), column)
         return found.drop(column).withColumnRenamed("number", column)
 
-    edges = materialize(numbered(numbered(graph_edges(link_lists), "src"), "dst"))
-    level = _next_level(numbered(log.select("run_id", "url", "depth"), "url"), run_options, edges)
-    return lookup(level.withColumnRenamed("url", "number"), numbers, "number").select("run_id", "url", "depth")
+    edges = materialize(graph_edges(link_lists, numbered))
+    runs = log.groupBy("run_id").agg(F.expr("max(depth) AS last_depth"), F.expr("count(*) AS entries"))
+    level = _next_level(numbered(log.select("run_id", "url", "depth"), "url"), runs.join(run_options, "run_id"), edges)
+    return level.withColumnRenamed("url", "number").join(numbers, "number").select("run_id", "url", "depth")
 
 
-def _next_level(log: DataFrame, run_options: DataFrame, edges: DataFrame) -> DataFrame:
-    """``run_next_level`` for URLs of any ordered type.
+def _next_level(log: DataFrame, runs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``run_next_level`` for URLs of any ordered type, and runs with ``last_depth``, ``entries`` and ``max_urls``.
 
-    A capped run can only take a page's smallest links: as many as its cap, plus those it has visited. Where that
+    A capped run can only take a page's smallest links: as many as its cap, plus one for each entry. Where that
     ``reach`` is small, as for most runs, the whole run is worked out on bounded arrays in one row.
     """
-    visited = materialize(log.groupBy("run_id", "url").agg(F.expr("max(depth) AS depth")))
-    reach = f"IF(max_urls > 0 AND pages + max_urls <= {_SMALL_REACH}, CAST(pages + max_urls AS int), NULL)"
+    reach = f"IF(max_urls > 0 AND entries + max_urls <= {_SMALL_REACH}, CAST(entries + max_urls AS int), NULL)"
     runs, caps = materialize_measured(
-        visited.groupBy("run_id")
-        .agg(F.expr("max(depth) AS last_depth"), F.expr("count(*) AS pages"))
-        .join(run_options, "run_id")
-        .selectExpr("run_id", "last_depth", "max_urls", f"{reach} AS reach"),
+        runs.selectExpr("run_id", "last_depth", "max_urls", f"{reach} AS reach"),
         largest=F.expr("max(IF(reach IS NULL, max_urls, 0))"),
     )
-    pages, links = lookup(visited, runs, "run_id"), edges.withColumnRenamed("src", "url")
+    pages, links = materialize(log.join(runs, "run_id")), edges.withColumnRenamed("src", "url")
     small = _next_level_by_arrays(pages.where("reach IS NOT NULL"), links)
     large = _next_level_by_rows(pages.where("reach IS NULL"), links, caps["largest"] or 0)
     return small.unionByName(large).selectExpr("run_id", "url", "last_depth + 1 AS depth")
 
 
 def _next_level_by_arrays(pages: DataFrame, links: DataFrame) -> DataFrame:
-    smallest_links = (
+    smallest_links = materialize(
         top_per_group(links, ["url"], ["dst"], _SMALL_REACH, "place")
         .groupBy("url")
         .agg(F.expr("sort_array(collect_list(dst)) AS links"))
     )
     return (
-        lookup(pages, smallest_links, "url", "left")
+        pages.join(smallest_links, "url", "left")
         .withColumn("links", F.expr("IF(depth = last_depth, slice(links, 1, reach), NULL)"))
         .groupBy("run_id", "last_depth", "max_urls")
         .agg(F.expr("collect_list(url) AS visited"), F.expr("flatten(collect_list(links)) AS found"))
@@ -109,7 +107,7 @@ def _next_level_by_arrays(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _next_level_by_rows(pages: DataFrame, links: DataFrame, largest_cap: int) -> DataFrame:
-    linked = lookup(pages.where("depth = last_depth"), links, "url")
+    linked = lookup(pages.where("depth = last_depth").distinct(), links, "url")
     found = linked.selectExpr("run_id", "last_depth", "max_urls", "dst AS url").distinct()
     return cap_frontier(drop_visited(found, pages, ["run_id"]), ["run_id"], largest_cap).drop("max_urls")
 

@@ -1,5 +1,7 @@
 """The graph of the link lists: a node per URL, and one edge from a page to each other URL in any of its lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,15 @@ def link_pairs(link_lists: DataFrame) -> DataFrame:
     return pairs.where("src IS NOT NULL AND dst IS NOT NULL").distinct()
 
 
-def graph_edges(link_lists: DataFrame) -> DataFrame:
-    return link_lists.selectExpr("url AS src", "explode(links) AS dst").where("src != dst").distinct()
+def graph_edges(
+    link_lists: DataFrame, relabel: Callable[[DataFrame, str], DataFrame] = lambda rows, column: rows
+) -> DataFrame:
+    """The distinct ``(src, dst)`` edges. ``relabel`` may replace the URLs of a column by shorter labels, one to one.
+
+    A page is relabelled before its list is flattened, and repeats are dropped last, when the rows are short.
+    """
+    links = relabel(link_lists.select("url", "links"), "url").selectExpr("url AS src", "explode(links) AS dst")
+    return relabel(links, "dst").where("src != dst").distinct()
 
 
 def graph_nodes(link_lists: DataFrame) -> DataFrame:

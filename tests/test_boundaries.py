@@ -37,6 +37,25 @@ def test_the_next_level_is_capped_after_visited_urls_are_removed(spark, tmp_path
     assert_rows(links.run_next_level(spark, tables), expected)
 
 
+def test_the_next_level_counts_unknown_urls_for_the_depth_and_repeated_entries_once(spark, tmp_path):
+    visits = {
+        1: [(0, "a"), (1, "unknown")],
+        2: [(0, "a"), (1, None)],
+        3: [(0, "b"), *[(1, "a")] * 600],
+        4: [(2, "a"), (2, "unknown"), (2, None), (0, "c")],
+    }
+    log = [entry(1000 * run_id + n, run_id, *visit) for run_id in visits for n, visit in enumerate(visits[run_id])]
+    lists = [("a", ["a", "e", None, "b", "c", "d", "c"]), (None, ["0"]), ("b", []), ("c", None)]
+    tables = write_tables(
+        tmp_path,
+        studies=[study(1, cap=2)],
+        crawl_runs=[run(run_id, 1) for run_id in range(1, 6)] * 2,
+        crawl_log=log,
+        link_lists=[(n, url, at(0), found) for n, (url, found) in enumerate(lists)] * 2,
+    )
+    assert_rows(links.run_next_level(spark, tables), [(3, "c", 2), (3, "d", 2), (4, "b", 3), (4, "d", 3)])
+
+
 def test_the_tail_of_a_level_begins_at_nine_tenths_rounded_up(spark, tmp_path):
     ten = [entry(n, 1, url=f"u{n}", time=n, ms=100 * min(n, 9)) for n in range(1, 11)]
     nine = [entry(20 + n, 2, url=f"u{n}", time=n, ms=0) for n in range(1, 10)]

@@ -9,7 +9,16 @@ from crawlframes.operators import models, partitions
 from crawlframes.operators.entries import log_entries, run_options
 from crawlframes.plans import links, links_sql, logs, logs_sql, studies, studies_sql
 from crawlframes.sources.tables import read_table, read_tables
-from tests.support import NO_BROADCAST, assert_matches_sql, at, final_plan, moved_columns, settings, write_tables
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    at,
+    final_plan,
+    moved_columns,
+    settings,
+    write_tables,
+    written_by,
+)
 
 TASKS = 20
 
@@ -77,6 +86,13 @@ def test_the_links_of_a_run_are_gathered_as_numbers(spark, tables):
     assert_matches_sql(level, tables, links_sql.RUN_NEXT_LEVEL)
 
 
+def test_links_and_entries_are_each_shuffled_twice_to_be_numbered_and_matched(spark, tables):
+    written = written_by(lambda: links.run_next_level(spark, tables))
+    moved = [set(columns) for rows in written for columns, _ in moved_columns(rows, with_rows=True)]
+    assert [columns for columns in moved if {"src", "dst"} <= columns] == [{"src", "dst"}] * 2
+    assert [columns for columns in moved if "depth" in columns] == [{"run_id", "url", "depth"}] * 2
+
+
 def test_rate_limit_examples_are_not_sorted_and_move_no_url(spark, tables):
     examples = examples_of(spark, tables, models.rate_limit_examples).select("entry_id", *models.RATE_LIMIT_FEATURES)
     moved = [columns for columns in moved_columns(examples) if "entry_id" in columns]
