@@ -197,3 +197,22 @@ def test_batches_merged_as_one_give_the_same_store_and_count_once(spark, chain,
     assert_rows(as_one.pages(), rows_of(singly.pages()))
     assert_rows(as_one.rejected().select("batch_no", "fetch_id"), [(1, 3), (3, 3)])
     assert len(list(tmp_path.glob("as_one/part-*"))) == 3
+
+
+def test_an_upsert_scans_the_store_and_the_fetches_once_per_batch(spark, chain, tmp_path):
+    written = written_by(lambda: pages.snapshot_upsert(spark, chain, tmp_path))
+    assert count_scans(written, f"{tmp_path}/part-") == 3
+    assert count_scans(written, "raw_fetches.parquet") == 3 + 1
+    assert len(list(tmp_path.glob("part-*"))) == 1 + 3
+    store = PageStore(spark, tmp_path)
+    assert_rows(store.rejected().select("batch_no", "fetch_id"), [(1, 3), (3, 3)])
+    assert_rows(
+        store.pages().select("url", "response_id", "fetch_id", "html", "outcome"),
+        [
+            ("https://a.test/0", 0, None, "lantern <a href='/1'>", "kept"),
+            ("https://a.test/1", None, 1, "<a href='/2'><a href='/7'>", "updated"),
+            ("https://a.test/2", None, 7, None, "updated"),
+            ("https://a.test/3", 3, None, "lantern <a href='/4'>", "kept"),
+            ("https://a.test/7", None, 5, "lantern", "inserted"),
+        ],
+    )
